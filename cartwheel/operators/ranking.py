@@ -68,9 +68,10 @@ def _histogram_before(
     pos = _running_before(hist, order, "_n")
     if groups:
         start = pos.groupBy(*groups).agg(F.min("_before").alias("_start"))
-        pos = (
-            pos.join(start, [pos[g].eqNullSafe(start[g]) for g in groups])
-            .select(*[pos[g] for g in groups], pos[value], "_n", (F.col("_before") - F.col("_start")).alias("_before"))
+        start = start.select(*[F.col(g).alias(f"_s{i}") for i, g in enumerate(groups)], "_start")
+        cond = [pos[g].eqNullSafe(start[f"_s{i}"]) for i, g in enumerate(groups)]
+        pos = pos.join(start, cond).select(
+            *groups, value, "_n", (F.col("_before") - F.col("_start")).alias("_before")
         )
     return pos
 
@@ -120,15 +121,15 @@ def nearest_rank_percentiles(
     pos = _histogram_before(present, groups, value, descending=False)
     sizes = pos.groupBy(*groups).agg(F.sum("_n").cast("long").alias("n"))
     targets = sizes.select(
-        *groups,
+        *[F.col(g).alias(f"_t{i}") for i, g in enumerate(groups)],
         "n",
         F.explode(F.array(*[F.lit(int(p)) for p in percents])).alias("_p"),
     ).withColumn("_t", F.greatest(F.lit(1), ((F.col("_p") * F.col("n") + F.lit(99)) / F.lit(100)).cast("long")))
-    cond = [pos[g].eqNullSafe(targets[g]) for g in groups] + [
+    cond = [pos[g].eqNullSafe(targets[f"_t{i}"]) for i, g in enumerate(groups)] + [
         pos["_before"] < targets["_t"],
         targets["_t"] <= pos["_before"] + pos["_n"],
     ]
     # One target row per group and percent: bounded by the number of groups.
-    hits = pos.join(F.broadcast(targets), cond).select(*[targets[g] for g in groups], "n", "_p", pos[value].alias("_val"))
+    hits = pos.join(F.broadcast(targets), cond).select(*groups, "n", "_p", F.col(value).alias("_val"))
     aggs = [F.max(F.when(F.col("_p") == F.lit(int(p)), F.col("_val"))).alias(f"p{int(p)}") for p in percents]
     return hits.groupBy(*groups).agg(F.max("n").alias("n"), *aggs)
