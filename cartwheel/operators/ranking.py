@@ -1,16 +1,19 @@
 """Distributed ranks, row numbers and exact percentiles.
 
 A window ordered over a whole table runs in one task. These helpers instead
-reduce the input to a histogram of distinct values, range-partition it across
-the cluster, and add per-partition offsets, so every task holds a bounded
-slice whatever the data size or skew:
+reduce the input to a histogram of distinct values and split it into ordered
+ranges, so every task holds a bounded slice whatever the data size or skew:
 
 1. ``histogram``: one row per distinct (group, value) with its row count.
-2. Range-partition and sort it, then checkpoint it so partition ids and
-   positions are stable for every later read.
-3. Running count within each range partition plus the total of all earlier
-   partitions (a table with one row per partition, broadcast) gives, for each
+2. Each histogram row gets a value bucket from approximate quantile cut
+   points; buckets are ordered like the values.
+3. A running count within each (group, bucket) plus the totals of all earlier
+   buckets of the group (one row per group and bucket) gives, for each
    distinct value, how many rows sort strictly before it.
+
+Numbering rows of a multi-column sort (reports) range-partitions the rows,
+checkpoints them so partition ids and positions are stable, and adds
+per-partition offsets.
 """
 
 from __future__ import annotations
@@ -59,21 +62,53 @@ def histogram(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
     return df.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_n"))
 
 
+def _bucket_count(df: DataFrame) -> int:
+    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")))
+
+
+def _value_bucket(hist: DataFrame, value: str, descending: bool) -> Column:
+    """A bucket id that increases with the sort order of ``value`` (NULLs last).
+
+    Cut points are approximate quantiles of the distinct values, so buckets
+    hold similar numbers of histogram rows whatever the skew of the raw data.
+    """
+    n = _bucket_count(hist)
+    cuts: list = []
+    if n > 1:
+        probs = [i / n for i in range(1, n)]
+        cuts = sorted({c for c in hist.where(F.col(value).isNotNull()).approxQuantile(value, probs, 0.001) if c is not None})
+    v = F.col(value)
+    above = F.lit(0)
+    for c in cuts:
+        above = above + (v > F.lit(c)).cast("int")
+    ordered = (F.lit(len(cuts)) - above) if descending else above
+    return F.when(v.isNull(), F.lit(len(cuts) + 1)).otherwise(ordered)
+
+
 def _histogram_before(
     df: DataFrame, groups: Sequence[str], value: str, descending: bool
 ) -> DataFrame:
-    """Distinct (group, value) rows with ``_n`` and ``_before`` counted within the group."""
+    """Distinct (group, value) rows with ``_n`` and ``_before``: rows of the group sorting strictly before."""
     hist = histogram(df, groups, value)
-    order = [*[F.col(g).asc_nulls_first() for g in groups], _value_order(value, descending)]
-    pos = _running_before(hist, order, "_n")
-    if groups:
-        start = pos.groupBy(*groups).agg(F.min("_before").alias("_start"))
-        start = start.select(*[F.col(g).alias(f"_s{i}") for i, g in enumerate(groups)], "_start")
-        cond = [pos[g].eqNullSafe(start[f"_s{i}"]) for i, g in enumerate(groups)]
-        pos = pos.join(start, cond).select(
-            *groups, value, "_n", (F.col("_before") - F.col("_start")).alias("_before")
-        )
-    return pos
+    hist = hist.withColumn("_b", _value_bucket(hist, value, descending))
+    within = (
+        Window.partitionBy(*groups, "_b")
+        .orderBy(_value_order(value, descending))
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    hist = hist.withColumn("_local", F.coalesce(F.sum("_n").over(within), F.lit(0)))
+    totals = hist.groupBy(*groups, "_b").agg(F.sum("_n").alias("_bt"))
+    earlier = Window.partitionBy(*groups).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        *[F.col(g).alias(f"_o{i}") for i, g in enumerate(groups)],
+        F.col("_b").alias("_ob"),
+        F.coalesce(F.sum("_bt").over(earlier), F.lit(0)).alias("_offset"),
+    )
+    cond = [hist[g].eqNullSafe(offsets[f"_o{i}"]) for i, g in enumerate(groups)] + [hist["_b"] == offsets["_ob"]]
+    # Groups times buckets: small unless groups are numerous, when Spark picks a shuffle join.
+    return hist.join(offsets, cond).select(
+        *groups, value, "_n", (F.col("_offset") + F.col("_local")).cast("long").alias("_before")
+    )
 
 
 def count_before(
