@@ -22,7 +22,7 @@ def render_column(field: T.StructField) -> Column:
     if isinstance(dt, T.TimestampType):
         return F.date_format(c, "yyyy-MM-dd HH:mm:ss")
     if isinstance(dt, (T.DoubleType, T.FloatType, T.DecimalType)):
-        return F.format_string("%.2f", c.cast(T.DecimalType(38, 2)))
+        return c.cast(T.DecimalType(38, 2)).cast("string")
     if isinstance(dt, T.BooleanType):
         return F.when(c, F.lit("true")).when(~c, F.lit("false"))
     return c.cast("string")
@@ -54,22 +54,30 @@ def report_lines(mart: DataFrame) -> DataFrame:
 
 
 def header_line(mart: DataFrame) -> str:
-    return ",".join(f.name for f in mart.schema.fields)
+    return ",".join(csv_text(f.name) for f in mart.schema.fields)
 
 
-def write_report(mart: DataFrame, path: str) -> None:
-    """Write ``mart`` as a header-first CSV folder at ``path``, replacing what was there."""
-    fields = mart.schema.fields
-    rendered = mart.select(*[render_column(f).alias(f.name) for f in fields], *[F.col(f.name).alias(f"_k{i}") for i, f in enumerate(fields)])
-    ordered = rendered.orderBy(*[F.col(f"_k{i}").asc_nulls_first() for i in range(len(fields))])
+def csv_text(value: str) -> str:
+    """Driver-side CSV quoting of a header name, matching :func:`csv_field`."""
+    if any(ch in value for ch in ',"\r\n'):
+        return '"' + value.replace('"', '""') + '"'
+    return value
+
+
+def write_report_text(lines: DataFrame, header: str, path: str) -> None:
+    """Write numbered report lines as a header-first CSV at ``path``, replacing it.
+
+    Lines are range-partitioned by line number and sorted within partitions,
+    so the part files, taken in name order, concatenate to the report; a
+    small report lands in a single file.
+    """
+    spark = lines.sparkSession
+    head = spark.createDataFrame([(0, header)], "line_no long, line string")
+    body = head.unionByName(lines.select("line_no", "line"))
     (
-        ordered.select(*[f.name for f in fields])
-        .coalesce(1)
+        body.repartitionByRange("line_no")
+        .sortWithinPartitions("line_no")
+        .select("line")
         .write.mode("overwrite")
-        .option("header", True)
-        .option("emptyValue", "")
-        .option("nullValue", "")
-        .option("quoteAll", False)
-        .option("escape", '"')
-        .csv(path)
+        .text(path)
     )
