@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartwheel.session import shared_dir
+
 
 def connected_components(pairs: DataFrame, node: str, link: str, max_rounds: int = 100) -> DataFrame:
     """Label every node with the smallest node of its component.
@@ -20,6 +22,7 @@ def connected_components(pairs: DataFrame, node: str, link: str, max_rounds: int
     ``pairs`` holds (link, node) rows. Returns (node, component) with
     ``component`` the smallest node value of the component.
     """
+    shared_dir(pairs.sparkSession)
     edges = pairs.select(F.col(link).alias("_link"), F.col(node).alias("_node")).distinct().checkpoint(eager=True)
     labels = edges.groupBy("_node").agg(F.min("_node").alias("_label"))
     for _ in range(max_rounds):

@@ -23,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwheel.session import shared_dir
+
 
 def _running_before(df: DataFrame, order: Sequence[Column], weight: str | None) -> DataFrame:
     """Adds ``_before``: total weight of all rows sorting strictly before each row.
@@ -30,6 +32,7 @@ def _running_before(df: DataFrame, order: Sequence[Column], weight: str | None)
     Rows that tie on ``order`` get distinct, consecutive positions in an
     arbitrary order among themselves.
     """
+    shared_dir(df.sparkSession)
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint(eager=True)
     w = F.col(weight) if weight else F.lit(1)
     pos = ranged.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())

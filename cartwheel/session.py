@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -42,15 +43,23 @@ def build_session(
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir``; a job that needs it fails when unset.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
+    When neither is set and Spark runs in local mode, a new temporary folder
+    is created and registered as the checkpoint folder; on a cluster an unset
+    folder is an error, since a machine-local folder is not shared.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
     if not root:
-        jsc = getattr(spark.sparkContext, "_jsc", None)
-        cp = jsc.sc().getCheckpointDir() if jsc is not None else None
-        root = cp.get() if cp is not None and cp.isDefined() else None
+        cp = sc._jsc.sc().getCheckpointDir()
+        root = cp.get() if cp.isDefined() else None
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor can reach")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor can reach")
+        root = tempfile.mkdtemp(prefix="cartwheel-")
+    cp = sc._jsc.sc().getCheckpointDir()
+    if not cp.isDefined():
+        sc.setCheckpointDir(root)
     return str(root).rstrip("/")
 
 
