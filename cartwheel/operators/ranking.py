@@ -5,8 +5,9 @@ reduce the input to a histogram of distinct values and split it into ordered
 ranges, so every task holds a bounded slice whatever the data size or skew:
 
 1. ``histogram``: one row per distinct (group, value) with its row count.
-2. Each histogram row gets a value bucket from approximate quantile cut
-   points; buckets are ordered like the values.
+2. A histogram of at most ``SMALL_HISTOGRAM`` rows (counted first) is
+   ordered in one window. A larger one is split into value buckets from
+   approximate quantile cut points; buckets are ordered like the values.
 3. A running count within each (group, bucket) plus the totals of all earlier
    buckets of the group (one row per group and bucket) gives, for each
    distinct value, how many rows sort strictly before it.
@@ -56,6 +57,11 @@ def _running_before(df: DataFrame, order: Sequence[Column], weight: str | None)
     )
 
 
+# Histograms up to this many distinct values are ordered in one window; larger
+# ones are split into value buckets.
+SMALL_HISTOGRAM = 1_000_000
+
+
 def _value_order(value: str, descending: bool) -> Column:
     c = F.col(value)
     return c.desc_nulls_last() if descending else c.asc_nulls_last()
@@ -93,6 +99,16 @@ def _histogram_before(
 ) -> DataFrame:
     """Distinct (group, value) rows with ``_n`` and ``_before``: rows of the group sorting strictly before."""
     hist = histogram(df, groups, value)
+    if hist.count() <= SMALL_HISTOGRAM:
+        # Checked size bound: a window over at most SMALL_HISTOGRAM distinct values.
+        before = (
+            Window.partitionBy(*groups)
+            .orderBy(_value_order(value, descending))
+            .rowsBetween(Window.unboundedPreceding, -1)
+        )
+        return hist.select(
+            *groups, value, "_n", F.coalesce(F.sum("_n").over(before), F.lit(0)).cast("long").alias("_before")
+        )
     hist = hist.withColumn("_b", _value_bucket(hist, value, descending))
     within = (
         Window.partitionBy(*groups, "_b")

@@ -18,6 +18,7 @@ from cartwheel.operators.staging import purchases
 from cartwheel.plans.ingest import DEFAULT_END, DEFAULT_START
 from cartwheel.plans.inputs import staged_from_source
 from cartwheel.plans.marts import buyers
+from cartwheel.session import shared_dir
 from cartwheel.sources.export import read_export, shard_range
 
 MICROS_PER_DAY = 86_400_000_000
@@ -92,8 +93,10 @@ def rfm_scores(staged: DataFrame) -> DataFrame:
     ties share a score. Counts come from the distributed rank helper, so no
     single task sorts all buyers.
     """
-    summary = customer_summary(staged)
-    last_day = staged.agg(F.max("event_date")).first()[0]
+    # One row per buyer: stored once so the three scores do not rescan the events.
+    shared_dir(staged.sparkSession)
+    summary = customer_summary(staged).checkpoint(eager=True)
+    last_day = summary.agg(F.max("last_purchase_date")).first()[0]
     n = summary.count()
     if last_day is None or n == 0:
         return summary.select(

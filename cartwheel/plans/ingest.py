@@ -80,15 +80,11 @@ def incremental_ingest(
     missing = sorted(r[0] for r in requested.join(listed, "event_date", "left_anti").collect())
     if missing:
         raise ShardMissingError(f"no shard for {len(missing)} requested day(s): {', '.join(missing[:10])}")
-    present = {
-        r[0] for r in raw.read().where(F.col("event_date").isin(days)).select("event_date").distinct().collect()
-    }
+    present = raw.days_present(days)
     todo = [d for d in days if d not in present]
     result = IngestResult(days_requested=days, days_loaded=todo, days_skipped=[d for d in days if d in present])
     if todo:
-        raw.write_days(flatten_events(export.where(F.col("event_date").isin(todo)), run_time))
-        counts = raw.day_counts(todo).agg(F.sum("row_count")).collect()[0][0]
-        result.rows_written = int(counts or 0)
+        result.rows_written = raw.write_days(flatten_events(export.where(F.col("event_date").isin(todo)), run_time))
     return result
 
 

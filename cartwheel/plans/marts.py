@@ -21,6 +21,7 @@ from cartwheel.operators.staging import purchases
 from cartwheel.plans.ingest import DEFAULT_END, DEFAULT_START
 from cartwheel.plans.inputs import staged_from_source
 from cartwheel.schemas import DAILY_COLUMNS, PRODUCT_COLUMNS, WEEKLY_COLUMNS
+from cartwheel.session import shared_dir
 from cartwheel.sources.export import read_export, shard_range
 
 SESSION_START = "session_start"
@@ -173,6 +174,9 @@ def top_products(export: DataFrame, start_day: str = DEFAULT_START, end_day: str
         F.count(F.lit(1)).cast("long").alias("total_transactions"),
         safe_mean(F.sum(money("price")), F.count("price")).alias("avg_price"),
     )
+    # One row per product: stored once so the two ranks do not rescan the export.
+    shared_dir(export.sparkSession)
+    products = products.checkpoint(eager=True)
     ranked = rank_by(products, "total_revenue", "revenue_rank", descending=True)
     ranked = rank_by(ranked, "total_quantity_sold", "quantity_rank", descending=True)
     return ranked.select(*PRODUCT_COLUMNS)

@@ -8,7 +8,7 @@ retried job cannot duplicate a day.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.schemas import RAW_COLUMNS, RAW_SCHEMA
@@ -21,29 +21,48 @@ class RawTable:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def read(self) -> DataFrame:
-        """The table in raw column order; empty when it does not exist yet."""
+    def _open(self) -> DataFrame | None:
         try:
-            df = self.spark.read.schema(RAW_SCHEMA).parquet(self.path)
+            return self.spark.read.schema(RAW_SCHEMA).parquet(self.path)
         except AnalysisException as err:
             if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
                 raise
+            return None
+
+    def read(self) -> DataFrame:
+        """The table in raw column order; empty when it does not exist yet."""
+        df = self._open()
+        if df is None:
             df = self.spark.createDataFrame([], RAW_SCHEMA)
         return df.select(*RAW_COLUMNS)
 
+    def days_present(self, days: list[str]) -> set[str]:
+        """Which of ``days`` hold at least one row (only those partitions are read)."""
+        df = self._open()
+        if df is None or not days:
+            return set()
+        rows = df.where(F.col("event_date").isin(days)).select("event_date").distinct().collect()
+        return {r[0] for r in rows}
+
     def loaded_days(self) -> DataFrame:
         """Distinct days that hold at least one row."""
         return self.read().select("event_date").distinct()
 
-    def write_days(self, rows: DataFrame) -> None:
-        """Replace the days present in ``rows`` (and only those) with ``rows``."""
+    def write_days(self, rows: DataFrame) -> int:
+        """Replace the days present in ``rows`` (and only those) with ``rows``.
+
+        Returns the number of rows written, counted while writing.
+        """
+        seen = Observation("raw_write")
         (
             rows.select(*RAW_COLUMNS)
+            .observe(seen, F.count(F.lit(1)).alias("rows"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("event_date")
             .parquet(self.path)
         )
+        return int(seen.get.get("rows", 0))
 
     def replace_all(self, rows: DataFrame) -> None:
         """Replace the whole table with ``rows`` in one job commit."""
