@@ -158,7 +158,13 @@ def rank_by(df: DataFrame, value: str, out: str, descending: bool = True, groups
 
 
 def sequence_numbers(df: DataFrame, order: Sequence[Column], out: str) -> DataFrame:
-    """Number rows 1..N in ``order`` (ties in arbitrary order) without a one-task sort."""
+    """Number rows 1..N in ``order`` (ties in arbitrary order).
+
+    Up to ``SMALL_HISTOGRAM`` rows (counted first) are numbered in one ordered
+    window; larger inputs are range-partitioned and numbered per partition.
+    """
+    if df.count() <= SMALL_HISTOGRAM:
+        return df.withColumn(out, F.row_number().over(Window.orderBy(*order)).cast("long"))
     return _running_before(df, order, None).withColumn(out, (F.col("_before") + F.lit(1)).cast("long")).drop("_before")
 
 

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from cartwheel.plans.inputs import staged_from_source
 from cartwheel.plans.marts import daily_metrics, top_products, weekly_metrics
+from cartwheel.operators.ranking import SMALL_HISTOGRAM
 from cartwheel.schemas import DAILY_COLUMNS, PRODUCT_COLUMNS, WEEKLY_COLUMNS
+from cartwheel.session import shared_dir
 from cartwheel.session import fresh_dir
 from cartwheel.sources.export import read_export
 from cartwheel.sources.reports import header_line, report_lines, write_report_text
@@ -32,12 +34,15 @@ def report_folder(name: str) -> str:
 
 def publish_report(name: str, mart: DataFrame, reports_dir: str) -> DataFrame:
     """Write one report and return its numbered data lines (report, line_no, line)."""
-    mart = mart.select(*REPORTS.get(name, mart.columns))
+    shared_dir(mart.sparkSession)
+    # Stored once: counting, numbering and rendering all read the same rows.
+    mart = mart.select(*REPORTS.get(name, mart.columns)).checkpoint(eager=True)
     folder = f"{reports_dir.rstrip('/')}/{report_folder(name)}"
     numbered = report_lines(mart).select(F.lit(name).alias("report"), "line_no", "line")
     numbered.write.mode("overwrite").parquet(f"{folder}/lines")
     stored = mart.sparkSession.read.parquet(f"{folder}/lines")
-    write_report_text(stored, header_line(mart), f"{folder}/csv")
+    single = stored.count() <= SMALL_HISTOGRAM
+    write_report_text(stored, header_line(mart), f"{folder}/csv", single_file=single)
     return stored
 
 

@@ -64,20 +64,16 @@ def csv_text(value: str) -> str:
     return value
 
 
-def write_report_text(lines: DataFrame, header: str, path: str) -> None:
+def write_report_text(lines: DataFrame, header: str, path: str, single_file: bool = True) -> None:
     """Write numbered report lines as a header-first CSV at ``path``, replacing it.
 
-    Lines are range-partitioned by line number and sorted within partitions,
-    so the part files, taken in name order, concatenate to the report; a
-    small report lands in a single file.
+    With ``single_file`` (for reports of a checked, bounded size) the lines go
+    through one sorted partition into one file. Otherwise they are
+    range-partitioned by line number and sorted within partitions, so the part
+    files, taken in name order, concatenate to the report.
     """
     spark = lines.sparkSession
     head = spark.createDataFrame([(0, header)], "line_no long, line string")
     body = head.unionByName(lines.select("line_no", "line"))
-    (
-        body.repartitionByRange("line_no")
-        .sortWithinPartitions("line_no")
-        .select("line")
-        .write.mode("overwrite")
-        .text(path)
-    )
+    placed = body.repartition(1) if single_file else body.repartitionByRange("line_no")
+    placed.sortWithinPartitions("line_no").select("line").write.mode("overwrite").text(path)

@@ -62,7 +62,10 @@ def test_nearest_rank_percentiles(spark, monkeypatch, small):
         assert got[g] == (n, *want)
 
 
-def test_sequence_numbers_follow_sort(spark):
+@pytest.mark.parametrize("small", [True, False])
+def test_sequence_numbers_follow_sort(spark, monkeypatch, small):
+    if not small:
+        monkeypatch.setattr(ranking, "SMALL_HISTOGRAM", 0)
     df = spark.createDataFrame([(i % 7, f"k{i:03d}") for i in range(100)], "a long, b string")
     got = [r.b for r in ranking.sequence_numbers(df, [F.col("a"), F.col("b")], "n").orderBy("n").collect()]
     assert got == [b for _, b in sorted((i % 7, f"k{i:03d}") for i in range(100))]
