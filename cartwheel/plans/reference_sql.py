@@ -180,3 +180,256 @@ SELECT *, CAST(rank() OVER (ORDER BY total_revenue DESC) AS BIGINT) AS revenue_r
   CAST(rank() OVER (ORDER BY total_quantity_sold DESC NULLS LAST) AS BIGINT) AS quantity_rank
 FROM prod
 """
+
+
+def _pct_places(part: str, whole: str, places: int) -> str:
+    """round(100 * part / whole, places) half away from zero for non-negative counts."""
+    scale = 10**places
+    return (
+        f"CASE WHEN coalesce({whole}, 0) = 0 THEN NULL ELSE CAST((2 * {100 * scale} * CAST({part} AS HUGEINT)"
+        f" + CAST({whole} AS HUGEINT)) // (2 * CAST({whole} AS HUGEINT)) AS DOUBLE) / {scale}.0 END"
+    )
+
+
+_STG = f"({STAGED_EVENTS_SQL})"
+_BUYER_ROWS = f"(SELECT * FROM {_STG} WHERE event_name = 'purchase' AND user_pseudo_id IS NOT NULL)"
+
+CUSTOMER_SUMMARY_SQL = f"""
+SELECT user_pseudo_id, min(event_date) AS first_purchase_date, max(event_date) AS last_purchase_date,
+  CAST(count(DISTINCT order_key) AS BIGINT) AS orders, CAST(count(DISTINCT event_date) AS BIGINT) AS purchase_days,
+  {_round2(f"sum({_money('purchase_revenue')})")} AS gross_revenue,
+  {_round2(f"sum({_money('refund_value')})")} AS refund_amount,
+  {_round_div(f"sum({_money('purchase_revenue')})", "count(DISTINCT order_key)")} AS avg_order_value,
+  count(DISTINCT event_date) > 1 AS is_repeat
+FROM {_BUYER_ROWS} GROUP BY user_pseudo_id
+"""
+
+COHORT_RETENTION_SQL = f"""
+WITH m AS (SELECT DISTINCT user_pseudo_id, CAST(date_trunc('month', event_date) AS DATE) AS month FROM {_BUYER_ROWS}),
+c AS (SELECT user_pseudo_id, min(month) AS cohort_month FROM m GROUP BY 1),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM c GROUP BY 1),
+cells AS (
+  SELECT c.cohort_month, CAST(date_diff('month', c.cohort_month, m.month) AS INTEGER) AS months_since,
+         count(*) AS active_buyers
+  FROM m JOIN c USING (user_pseudo_id) GROUP BY 1, 2)
+SELECT cohort_month, months_since, CAST(cohort_size AS BIGINT) AS cohort_size,
+  CAST(active_buyers AS BIGINT) AS active_buyers, {_pct('active_buyers', 'cohort_size')} AS retention_pct
+FROM cells JOIN sizes USING (cohort_month)
+"""
+
+REPEAT_PURCHASE_RATE_SQL = f"""
+WITH b AS (SELECT user_pseudo_id, min(event_date) AS f, count(DISTINCT order_key) AS o FROM {_BUYER_ROWS} GROUP BY 1)
+SELECT CAST(date_trunc('week', f) AS DATE) AS week_start_date, CAST(count(*) AS BIGINT) AS new_buyers,
+  CAST(count(*) FILTER (WHERE o >= 2) AS BIGINT) AS repeat_buyers,
+  {_pct('count(*) FILTER (WHERE o >= 2)', 'count(*)')} AS repeat_rate_pct
+FROM b GROUP BY 1
+"""
+
+NEW_VS_RETURNING_MONTHLY_SQL = f"""
+WITH p AS (SELECT *, CAST(date_trunc('month', event_date) AS DATE) AS month FROM {_STG} WHERE event_name = 'purchase'),
+f AS (SELECT user_pseudo_id, min(month) AS fm FROM p WHERE user_pseudo_id IS NOT NULL GROUP BY 1),
+t AS (SELECT p.*, CASE WHEN p.user_pseudo_id IS NULL THEN 'unknown' WHEN p.month = f.fm THEN 'new' ELSE 'returning' END AS buyer_type
+      FROM p LEFT JOIN f USING (user_pseudo_id))
+SELECT month, buyer_type, CAST(count(DISTINCT user_pseudo_id) AS BIGINT) AS buyers,
+  CAST(count(DISTINCT order_key) AS BIGINT) AS orders, {_round2(f"sum({_money('purchase_revenue')})")} AS gross_revenue
+FROM t GROUP BY 1, 2
+"""
+
+TIME_TO_FIRST_PURCHASE_SQL = f"""
+WITH d AS (
+  SELECT user_pseudo_id, min(user_first_touch_timestamp) AS ft,
+         min(CASE WHEN event_name = 'purchase' THEN event_timestamp END) AS fp
+  FROM event_export WHERE event_date BETWEEN '{RANGE_START}' AND '{RANGE_END}' AND user_pseudo_id IS NOT NULL
+  GROUP BY 1 HAVING min(user_first_touch_timestamp) IS NOT NULL)
+SELECT CAST(date_trunc('week', CAST(to_timestamp(ft / 1000000) AS DATE)) AS DATE) AS week_start_date,
+  CAST(count(*) AS BIGINT) AS visitors,
+  CAST(count(*) FILTER (WHERE fp >= ft AND fp - ft <= 86400000000) AS BIGINT) AS buyers_1d,
+  CAST(count(*) FILTER (WHERE fp >= ft AND fp - ft <= 7 * 86400000000) AS BIGINT) AS buyers_7d,
+  CAST(count(*) FILTER (WHERE fp >= ft AND fp - ft <= 30 * 86400000000) AS BIGINT) AS buyers_30d
+FROM d GROUP BY 1
+"""
+
+ORDER_FACTS_SQL = f"""
+SELECT order_key, min(user_pseudo_id) AS user_pseudo_id, min(event_date) AS event_date,
+  CAST(count(*) AS BIGINT) AS purchase_rows, {_round2(f"sum({_money('purchase_revenue')})")} AS revenue,
+  {_round2(f"sum({_money('refund_value')})")} AS refund,
+  coalesce(list_sort(list(DISTINCT transaction_id) FILTER (WHERE transaction_id IS NOT NULL)), []) AS transaction_ids
+FROM {_STG} WHERE event_name = 'purchase' AND order_key IS NOT NULL GROUP BY order_key
+"""
+
+_SESS = f"(SELECT * FROM {_STG} WHERE user_pseudo_id IS NOT NULL AND session_id IS NOT NULL)"
+
+SESSION_SUMMARY_SQL = f"""
+SELECT user_pseudo_id, session_id, min(event_date) AS first_event_date, min(event_timestamp) AS started_at_us,
+  max(event_timestamp) AS ended_at_us, (max(event_timestamp) - min(event_timestamp)) / 1000000.0 AS duration_s,
+  CAST(count(*) AS BIGINT) AS events, CAST(count(*) FILTER (WHERE event_name = 'page_view') AS BIGINT) AS page_views,
+  bool_or(event_name = 'session_start') AS has_session_start, bool_or(session_engaged) AS engaged,
+  CAST(count(DISTINCT CASE WHEN event_name = 'purchase' THEN order_key END) AS BIGINT) AS orders,
+  {_round2(f"sum(CASE WHEN event_name = 'purchase' THEN {_money('purchase_revenue')} ELSE 0 END)")} AS revenue
+FROM {_SESS} GROUP BY 1, 2
+"""
+
+_FLAGS = f"""(SELECT user_pseudo_id, session_id, min(event_date) AS f,
+  bool_or(event_name = 'view_item') AS v, bool_or(event_name = 'add_to_cart') AS c,
+  bool_or(event_name = 'begin_checkout') AS k, bool_or(event_name = 'purchase') AS p
+  FROM {_SESS} GROUP BY 1, 2)"""
+
+PURCHASE_FUNNEL_SQL = f"""
+SELECT f AS event_date, CAST(count(*) AS BIGINT) AS sessions, CAST(count(*) FILTER (WHERE v) AS BIGINT) AS viewed,
+  CAST(count(*) FILTER (WHERE c) AS BIGINT) AS carted, CAST(count(*) FILTER (WHERE k) AS BIGINT) AS checked_out,
+  CAST(count(*) FILTER (WHERE p) AS BIGINT) AS purchased
+FROM {_FLAGS} GROUP BY 1
+"""
+
+CART_ABANDONMENT_SQL = f"""
+SELECT CAST(date_trunc('week', f) AS DATE) AS week_start_date, CAST(count(*) AS BIGINT) AS carting_sessions,
+  CAST(count(*) FILTER (WHERE NOT p) AS BIGINT) AS abandoned_sessions,
+  {_pct('count(*) FILTER (WHERE NOT p)', 'count(*)')} AS abandonment_rate_pct
+FROM {_FLAGS} WHERE c GROUP BY 1
+"""
+
+ENGAGED_SESSION_RATE_SQL = f"""
+WITH s AS (SELECT event_date, user_pseudo_id, session_id, bool_or(session_engaged) AS e FROM {_SESS} GROUP BY 1, 2, 3)
+SELECT event_date, CAST(count(*) AS BIGINT) AS sessions, CAST(count(*) FILTER (WHERE e) AS BIGINT) AS engaged_sessions,
+  {_pct('count(*) FILTER (WHERE e)', 'count(*)')} AS engaged_rate_pct
+FROM s GROUP BY 1
+"""
+
+ACTIVE_USERS_SQL = f"""
+WITH u AS (SELECT DISTINCT event_date, user_pseudo_id FROM {_STG} WHERE user_pseudo_id IS NOT NULL),
+b AS (SELECT event_date, count(DISTINCT user_pseudo_id) AS buyers FROM {_STG}
+      WHERE user_pseudo_id IS NOT NULL AND event_name = 'purchase' GROUP BY 1),
+days AS (SELECT CAST(unnest(generate_series(min(event_date), max(event_date), INTERVAL 1 DAY)) AS DATE) AS event_date FROM {_STG})
+SELECT d.event_date,
+  CAST((SELECT count(DISTINCT user_pseudo_id) FROM u WHERE u.event_date = d.event_date) AS BIGINT) AS dau,
+  CAST((SELECT count(DISTINCT user_pseudo_id) FROM u WHERE u.event_date BETWEEN d.event_date - 6 AND d.event_date) AS BIGINT) AS wau,
+  CAST((SELECT count(DISTINCT user_pseudo_id) FROM u WHERE u.event_date BETWEEN d.event_date - 27 AND d.event_date) AS BIGINT) AS mau28,
+  CAST(coalesce(b.buyers, 0) AS BIGINT) AS buyers
+FROM days d LEFT JOIN b USING (event_date)
+"""
+
+HOURLY_TRAFFIC_SQL = f"""
+WITH t AS (SELECT *, make_timestamp(event_timestamp - 8 * 3600000000) AS lt FROM {_STG})
+SELECT CAST(isodow(lt) AS INTEGER) AS weekday, CAST(hour(lt) AS INTEGER) AS hour, CAST(count(*) AS BIGINT) AS events,
+  CAST(count(DISTINCT user_pseudo_id) AS BIGINT) AS users,
+  CAST(count(*) FILTER (WHERE event_name = 'purchase') AS BIGINT) AS purchases,
+  {_round2(f"sum(CASE WHEN event_name = 'purchase' THEN {_money('purchase_revenue')} ELSE 0 END)")} AS gross_revenue
+FROM t GROUP BY 1, 2
+"""
+
+USER_ACTIVITY_SQL = f"""
+WITH total AS (SELECT count(*) AS n FROM {_STG})
+SELECT user_pseudo_id, CAST(count(*) AS BIGINT) AS events, CAST(count(DISTINCT session_id) AS BIGINT) AS sessions,
+  CAST(count(DISTINCT event_date) AS BIGINT) AS active_days, min(event_date) AS first_seen, max(event_date) AS last_seen,
+  CAST(count(*) FILTER (WHERE event_name = 'purchase') AS BIGINT) AS purchases,
+  CAST((2 * 100 * CAST(count(*) AS HUGEINT) + count(DISTINCT event_date)) // (2 * count(DISTINCT event_date)) AS DOUBLE) / 100.0 AS events_per_active_day,
+  {_pct_places('count(*)', 'any_value(total.n)', 4)} AS event_share_pct
+FROM {_STG}, total WHERE user_pseudo_id IS NOT NULL GROUP BY user_pseudo_id
+"""
+
+HEAVY_USER_DETECTION_SQL = f"""
+WITH total AS (SELECT count(*) AS n FROM event_export),
+d AS (SELECT user_pseudo_id, event_date, count(*) AS c, count(*) FILTER (WHERE event_name = 'purchase') AS p
+      FROM event_export WHERE user_pseudo_id IS NOT NULL GROUP BY 1, 2)
+SELECT user_pseudo_id, CAST(count(*) FILTER (WHERE c >= 150) AS BIGINT) AS flagged_days,
+  CAST(max(c) AS BIGINT) AS max_daily_events, CAST(sum(c) AS BIGINT) AS total_events,
+  {_pct_places('sum(c)', 'any_value(total.n)', 4)} AS share_pct, CAST(sum(p) AS BIGINT) AS purchases
+FROM d, total GROUP BY user_pseudo_id HAVING count(*) FILTER (WHERE c >= 150) > 0
+"""
+
+EVENT_NAME_PROFILE_SQL = f"""
+SELECT event_date, event_name, CAST(count(*) AS BIGINT) AS events, CAST(count(DISTINCT user_pseudo_id) AS BIGINT) AS users,
+  CAST(count(DISTINCT CASE WHEN user_pseudo_id IS NOT NULL AND session_id IS NOT NULL THEN (user_pseudo_id, session_id) END) AS BIGINT) AS sessions,
+  CAST(count(*) FILTER (WHERE user_pseudo_id IS NULL) AS BIGINT) AS null_user_events
+FROM {_STG} GROUP BY 1, 2
+"""
+
+_PAGES = f"""(SELECT event_name, event_timestamp, user_pseudo_id,
+  (list_filter(event_params, lambda p: p.key = 'ga_session_id'))[1].value.int_value AS session_id,
+  regexp_extract((list_filter(event_params, lambda p: p.key = 'page_location'))[1].value.string_value, '^([^?#]*)', 1) AS page,
+  len(list_filter(event_params, lambda p: p.key = 'entrances' AND p.value.int_value = 1)) > 0 AS entrance
+  FROM event_export WHERE event_date BETWEEN '{RANGE_START}' AND '{RANGE_END}'
+    AND (list_filter(event_params, lambda p: p.key = 'page_location'))[1].value.string_value IS NOT NULL)"""
+
+PAGE_POPULARITY_SQL = f"""
+SELECT page, CAST(count(*) FILTER (WHERE event_name = 'page_view') AS BIGINT) AS page_views,
+  CAST(count(DISTINCT user_pseudo_id) AS BIGINT) AS users,
+  CAST(count(DISTINCT CASE WHEN user_pseudo_id IS NOT NULL AND session_id IS NOT NULL THEN (user_pseudo_id, session_id) END) AS BIGINT) AS sessions,
+  CAST(count(*) FILTER (WHERE entrance) AS BIGINT) AS entrances
+FROM {_PAGES} GROUP BY page
+"""
+
+PAGE_TRANSITIONS_SQL = f"""
+WITH v AS (SELECT user_pseudo_id, session_id, event_timestamp, page FROM {_PAGES}
+           WHERE event_name = 'page_view' AND user_pseudo_id IS NOT NULL AND session_id IS NOT NULL),
+m AS (SELECT user_pseudo_id, session_id, page AS from_page,
+        lead(page) OVER (PARTITION BY user_pseudo_id, session_id ORDER BY event_timestamp, page) AS to_page FROM v)
+SELECT from_page, to_page, CAST(count(*) AS BIGINT) AS transitions,
+  CAST(count(DISTINCT (user_pseudo_id, session_id)) AS BIGINT) AS sessions
+FROM m WHERE to_page IS NOT NULL GROUP BY 1, 2
+"""
+
+SESSION_PATHS_SQL = f"""
+WITH r AS (SELECT user_pseudo_id, session_id, event_name,
+             row_number() OVER (PARTITION BY user_pseudo_id, session_id ORDER BY event_timestamp, event_name) AS rn
+           FROM {_SESS}),
+s AS (SELECT user_pseudo_id, session_id, string_agg(event_name, ' > ' ORDER BY rn) FILTER (WHERE rn <= 3) AS path,
+        bool_or(event_name = 'purchase') AS bought FROM r GROUP BY 1, 2),
+p AS (SELECT path, count(*) AS sessions, count(*) FILTER (WHERE bought) AS purchasing FROM s GROUP BY 1)
+SELECT path, CAST(sessions AS BIGINT) AS sessions, CAST(purchasing AS BIGINT) AS purchasing_sessions,
+  {_pct('sessions', 'sum(sessions) OVER ()')} AS share_pct
+FROM p
+"""
+
+SESSION_LENGTH_PERCENTILES_SQL = f"""
+WITH s AS (SELECT CAST(date_trunc('week', min(event_date)) AS DATE) AS w,
+             (max(event_timestamp) - min(event_timestamp)) / 1000000.0 AS d, count(*) AS e
+           FROM {_SESS} GROUP BY user_pseudo_id, session_id),
+r AS (SELECT w, d, e, count(*) OVER (PARTITION BY w) AS n,
+        row_number() OVER (PARTITION BY w ORDER BY d) AS rd, row_number() OVER (PARTITION BY w ORDER BY e) AS re FROM s)
+SELECT w AS week_start_date, CAST(any_value(n) AS BIGINT) AS sessions,
+  max(d) FILTER (WHERE rd = greatest(1, ceil(50 * n / 100.0))) AS p50_duration_s,
+  max(d) FILTER (WHERE rd = greatest(1, ceil(90 * n / 100.0))) AS p90_duration_s,
+  max(d) FILTER (WHERE rd = greatest(1, ceil(99 * n / 100.0))) AS p99_duration_s,
+  CAST(max(e) FILTER (WHERE re = greatest(1, ceil(50 * n / 100.0))) AS BIGINT) AS p50_events,
+  CAST(max(e) FILTER (WHERE re = greatest(1, ceil(90 * n / 100.0))) AS BIGINT) AS p90_events,
+  max(d) AS max_duration_s
+FROM r GROUP BY w
+"""
+
+_PURCH = f"(SELECT * FROM {_STG} WHERE event_name = 'purchase')"
+
+REVENUE_BY_TRAFFIC_SOURCE_SQL = f"""
+SELECT event_date, traffic_source, traffic_medium, {_round2(f"sum({_money('purchase_revenue')})")} AS gross_revenue,
+  {_round2(f"sum({_money('refund_value')})")} AS refund_amount, CAST(count(DISTINCT order_key) AS BIGINT) AS total_orders,
+  CAST(count(DISTINCT user_pseudo_id) AS BIGINT) AS buyers
+FROM {_PURCH} GROUP BY 1, 2, 3
+"""
+
+REVENUE_BY_DEVICE_SQL = f"""
+WITH g AS (SELECT CAST(date_trunc('week', event_date) AS DATE) AS week_start_date, device_category,
+             sum({_money('purchase_revenue')}) AS g, count(DISTINCT order_key) AS o FROM {_PURCH} GROUP BY 1, 2)
+SELECT week_start_date, device_category, {_round2('g')} AS gross_revenue, CAST(o AS BIGINT) AS total_orders,
+  {_round_div('g', 'o')} AS avg_order_value,
+  CASE WHEN sum(g) OVER (PARTITION BY week_start_date) = 0 THEN NULL ELSE
+    CAST((2 * CAST(g * 10000000000 AS HUGEINT) * 100 * 100 + CAST(sum(g) OVER (PARTITION BY week_start_date) * 10000000000 AS HUGEINT))
+      // (2 * CAST(sum(g) OVER (PARTITION BY week_start_date) * 10000000000 AS HUGEINT)) AS DOUBLE) / 100.0 END AS share_of_week_pct
+FROM g
+"""
+
+REVENUE_BY_COUNTRY_SQL = f"""
+SELECT CAST(date_trunc('month', event_date) AS DATE) AS month, country,
+  {_round2(f"sum({_money('purchase_revenue')})")} AS gross_revenue,
+  {_round2(f"sum({_money('purchase_revenue')} - {_money('refund_value')})")} AS net_revenue,
+  CAST(count(DISTINCT order_key) AS BIGINT) AS total_orders, CAST(count(DISTINCT user_pseudo_id) AS BIGINT) AS buyers
+FROM {_PURCH} GROUP BY 1, 2
+"""
+
+CONVERSION_BY_TRAFFIC_SOURCE_SQL = f"""
+SELECT traffic_source, traffic_medium,
+  CAST(count(DISTINCT CASE WHEN event_name = 'session_start' AND user_pseudo_id IS NOT NULL AND session_id IS NOT NULL
+                           THEN (user_pseudo_id, session_id) END) AS BIGINT) AS total_sessions,
+  CAST(count(DISTINCT CASE WHEN event_name = 'purchase' THEN order_key END) AS BIGINT) AS total_orders,
+  {_pct("count(DISTINCT CASE WHEN event_name = 'purchase' THEN order_key END)", "count(DISTINCT CASE WHEN event_name = 'session_start' AND user_pseudo_id IS NOT NULL AND session_id IS NOT NULL THEN (user_pseudo_id, session_id) END)")} AS conversion_rate_pct
+FROM {_STG} GROUP BY 1, 2
+"""
