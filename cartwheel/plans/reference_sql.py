@@ -433,3 +433,250 @@ SELECT traffic_source, traffic_medium,
   {_pct("count(DISTINCT CASE WHEN event_name = 'purchase' THEN order_key END)", "count(DISTINCT CASE WHEN event_name = 'session_start' AND user_pseudo_id IS NOT NULL AND session_id IS NOT NULL THEN (user_pseudo_id, session_id) END)")} AS conversion_rate_pct
 FROM {_STG} GROUP BY 1, 2
 """
+
+_LINES = f"({ITEM_LINES_SQL})"
+
+TOP_PRODUCTS_BY_CATEGORY_SQL = f"""
+WITH p AS ({TOP_PRODUCTS_SQL}),
+r AS (SELECT *, rank() OVER (PARTITION BY item_category ORDER BY total_revenue DESC) AS category_rank,
+        sum(CAST(total_revenue AS DECIMAL(28,10))) OVER (PARTITION BY item_category) AS cat FROM p)
+SELECT item_category, item_id, item_name, total_revenue, total_quantity_sold, CAST(category_rank AS BIGINT) AS category_rank,
+  {_round2('cat')} AS category_revenue
+FROM r WHERE category_rank <= 5
+"""
+
+PRODUCT_PAIRS_SQL = f"""
+WITH b AS (SELECT DISTINCT user_pseudo_id, event_timestamp, item_id FROM {_LINES} WHERE user_pseudo_id IS NOT NULL),
+n AS (SELECT count(*) AS t FROM (SELECT DISTINCT user_pseudo_id, event_timestamp FROM b)),
+o AS (SELECT item_id, count(*) AS c FROM b GROUP BY 1),
+pr AS (SELECT x.item_id AS item_a, y.item_id AS item_b, count(*) AS together
+       FROM b x JOIN b y ON x.user_pseudo_id = y.user_pseudo_id AND x.event_timestamp = y.event_timestamp
+         AND x.item_id < y.item_id GROUP BY 1, 2 HAVING count(*) >= 2)
+SELECT item_a, item_b, CAST(together AS BIGINT) AS orders_together, CAST(oa.c AS BIGINT) AS orders_a,
+  CAST(ob.c AS BIGINT) AS orders_b, together * n.t / (oa.c * ob.c) AS lift
+FROM pr JOIN o oa ON oa.item_id = item_a JOIN o ob ON ob.item_id = item_b, n
+"""
+
+PRODUCT_DAILY_SALES_SQL = f"""
+SELECT event_date, item_id, {_round2(f"sum({_money('item_revenue')})")} AS revenue, CAST(sum(quantity) AS BIGINT) AS units,
+  CAST(count(*) AS BIGINT) AS lines,
+  CAST(count(DISTINCT CASE WHEN user_pseudo_id IS NOT NULL THEN (user_pseudo_id, event_timestamp) END) AS BIGINT) AS orders
+FROM {_LINES} GROUP BY 1, 2
+"""
+
+CATEGORY_REVENUE_SHARE_SQL = f"""
+WITH c AS (SELECT CAST(date_trunc('month', event_date) AS DATE) AS month, item_category,
+             sum({_money('item_revenue')}) AS r, count(*) AS n FROM {_LINES} GROUP BY 1, 2)
+SELECT month, item_category, {_round2('r')} AS revenue, CAST(n AS BIGINT) AS lines,
+  CAST((2 * CAST(r * 10000000000 AS HUGEINT) * 10000 + CAST(sum(r) OVER (PARTITION BY month) * 10000000000 AS HUGEINT))
+    // (2 * CAST(sum(r) OVER (PARTITION BY month) * 10000000000 AS HUGEINT)) AS DOUBLE) / 100.0 AS share_pct
+FROM c
+"""
+
+BASKET_SIZE_SQL = f"""
+WITH o AS (SELECT event_date, user_pseudo_id, event_timestamp, count(*) AS l, coalesce(sum(quantity), 0) AS u
+           FROM {_LINES} WHERE user_pseudo_id IS NOT NULL GROUP BY 1, 2, 3)
+SELECT event_date, CAST(count(*) AS BIGINT) AS orders, CAST(sum(l) AS BIGINT) AS lines, CAST(sum(u) AS BIGINT) AS units,
+  CAST((2 * 100 * CAST(sum(l) AS HUGEINT) + count(*)) // (2 * count(*)) AS DOUBLE) / 100.0 AS avg_lines_per_order,
+  CAST((2 * 100 * CAST(sum(u) AS HUGEINT) + count(*)) // (2 * count(*)) AS DOUBLE) / 100.0 AS avg_units_per_order,
+  CAST(max(l) AS BIGINT) AS max_lines_in_order
+FROM o GROUP BY 1
+"""
+
+VIEW_TO_PURCHASE_RATE_SQL = f"""
+WITH l AS (SELECT event_name, unnest(items) AS it FROM event_export
+           WHERE event_date BETWEEN '{RANGE_START}' AND '{RANGE_END}' AND event_name IN ('view_item', 'add_to_cart', 'purchase')),
+c AS (SELECT it.item_id AS item_id, count(*) FILTER (WHERE event_name = 'view_item') AS v,
+        count(*) FILTER (WHERE event_name = 'add_to_cart') AS a,
+        count(*) FILTER (WHERE event_name = 'purchase' AND it.item_name IS NOT NULL AND it.item_name <> '(not set)'
+                               AND it.item_revenue > 0) AS p
+      FROM l WHERE it.item_id IS NOT NULL GROUP BY 1)
+SELECT item_id, CAST(v AS BIGINT) AS views, CAST(a AS BIGINT) AS carts, CAST(p AS BIGINT) AS purchases,
+  {_pct('a', 'v')} AS view_to_cart_pct, {_pct('p', 'v')} AS view_to_purchase_pct
+FROM c WHERE v > 0
+"""
+
+COUPON_USAGE_SQL = f"""
+WITH l AS (SELECT user_pseudo_id, event_timestamp, unnest(items) AS it FROM event_export
+           WHERE event_date BETWEEN '{RANGE_START}' AND '{RANGE_END}' AND event_name = 'purchase'),
+v AS (SELECT * FROM l WHERE it.item_id IS NOT NULL AND it.item_name IS NOT NULL AND it.item_name <> '(not set)' AND it.item_revenue > 0)
+SELECT it.coupon AS coupon, CAST(count(*) AS BIGINT) AS lines, {_round2(f"sum({_money('it.item_revenue')})")} AS revenue,
+  CAST(count(DISTINCT CASE WHEN user_pseudo_id IS NOT NULL THEN (user_pseudo_id, event_timestamp) END) AS BIGINT) AS orders,
+  {_round_div(f"sum({_money('it.item_revenue')})", "count(*)")} AS avg_line_revenue
+FROM v GROUP BY 1
+"""
+
+PRODUCT_IDENTITY_CHANGES_SQL = f"""
+SELECT item_id, list_sort(list(DISTINCT item_name)) AS names, list_sort(list(DISTINCT item_category)) AS categories,
+  min(event_date) AS first_seen, max(event_date) AS last_seen, CAST(count(*) AS BIGINT) AS lines
+FROM {_LINES} GROUP BY 1 HAVING count(DISTINCT item_name) >= 2 OR count(DISTINCT item_category) >= 2
+"""
+
+_PURCH_EXPORT = f"(SELECT * FROM event_export WHERE event_date BETWEEN '{RANGE_START}' AND '{RANGE_END}' AND event_name = 'purchase')"
+
+TRANSACTION_ID_QUALITY_SQL = f"""
+WITH p AS {_PURCH_EXPORT},
+s AS (SELECT ecommerce.transaction_id AS tid FROM p
+      WHERE ecommerce.transaction_id IS NOT NULL AND ecommerce.transaction_id <> '(not set)'
+      GROUP BY 1 HAVING count(DISTINCT (user_pseudo_id, event_timestamp)) >= 2),
+d AS (SELECT event_date, count(*) AS n FROM (SELECT DISTINCT * FROM p) GROUP BY 1),
+sd AS (SELECT event_date, count(DISTINCT ecommerce.transaction_id) AS k FROM p
+       WHERE ecommerce.transaction_id IN (SELECT tid FROM s) GROUP BY 1)
+SELECT event_date, CAST(count(*) AS BIGINT) AS purchase_rows,
+  CAST(count(*) FILTER (WHERE ecommerce.transaction_id = '(not set)') AS BIGINT) AS not_set_ids,
+  CAST(count(*) FILTER (WHERE ecommerce.transaction_id IS NULL) AS BIGINT) AS null_ids,
+  CAST(coalesce(any_value(sd.k), 0) AS BIGINT) AS shared_ids, CAST(count(*) - any_value(d.n) AS BIGINT) AS repeated_rows
+FROM p LEFT JOIN sd USING (event_date) LEFT JOIN d USING (event_date) GROUP BY event_date
+"""
+
+DUPLICATE_EVENTS_REPORT_SQL = """
+WITH c AS (SELECT event_date, event_name, count(*) AS k FROM event_export GROUP BY ALL)
+SELECT event_date, CAST(sum(k) AS BIGINT) AS row_count, CAST(count(*) AS BIGINT) AS distinct_rows,
+  CAST(sum(k) - count(*) AS BIGINT) AS repeated_rows,
+  CAST(coalesce(sum(k - 1) FILTER (WHERE event_name = 'purchase'), 0) AS BIGINT) AS repeated_purchase_rows,
+  CAST(max(k) AS BIGINT) AS max_copies
+FROM (SELECT event_date, event_name, count(*) AS k FROM event_export
+      GROUP BY event_date, event_timestamp, event_name, event_bundle_sequence_id, event_server_timestamp_offset,
+        user_pseudo_id, user_first_touch_timestamp, platform, stream_id, event_params, traffic_source, ecommerce,
+        device, geo, items) GROUP BY event_date
+"""
+
+LATE_EVENTS_REPORT_SQL = """
+SELECT event_date,
+  CAST(date_diff('day', CAST(make_timestamp(event_timestamp - 8 * 3600000000) AS DATE), CAST(strptime(event_date, '%Y%m%d') AS DATE)) AS INTEGER) AS lag_days,
+  CAST(count(*) AS BIGINT) AS row_count, CAST(count(DISTINCT user_pseudo_id) AS BIGINT) AS users,
+  CAST(count(*) FILTER (WHERE event_name = 'purchase') AS BIGINT) AS purchases
+FROM event_export GROUP BY 1, 2
+"""
+
+PARAM_KEY_PROFILE_SQL = """
+WITH r AS (SELECT row_number() OVER () AS rid, event_name, event_params FROM event_export),
+e AS (SELECT rid, event_name, unnest(event_params) AS p FROM r),
+k AS (SELECT rid, event_name, p.key AS param_key, count(*) AS occ,
+        count(p.value.string_value) AS s, count(p.value.int_value) AS i, count(p.value.double_value) AS d
+      FROM e GROUP BY rid, event_name, p.key)
+SELECT param_key, CAST(count(*) AS BIGINT) AS rows_with_key, CAST(sum(occ) AS BIGINT) AS occurrences,
+  CAST(count(*) FILTER (WHERE occ >= 2) AS BIGINT) AS rows_with_repeats, CAST(sum(s) AS BIGINT) AS string_values,
+  CAST(sum(i) AS BIGINT) AS int_values, CAST(sum(d) AS BIGINT) AS double_values,
+  list_sort(list(DISTINCT event_name)) AS event_names
+FROM k GROUP BY param_key
+"""
+
+REFUND_SUMMARY_SQL = f"""
+WITH s AS {_STG},
+pt AS (SELECT DISTINCT transaction_id FROM s WHERE event_name = 'purchase' AND transaction_id IS NOT NULL)
+SELECT event_date,
+  {_round2(f"coalesce(sum({_money('refund_value')}) FILTER (WHERE event_name = 'purchase'), 0)")} AS purchase_row_refunds,
+  CAST(count(*) FILTER (WHERE event_name = 'refund') AS BIGINT) AS refund_events,
+  {_round2(f"coalesce(sum({_money('refund_value')}) FILTER (WHERE event_name = 'refund'), 0)")} AS refund_event_amount,
+  CAST(count(*) FILTER (WHERE event_name = 'refund' AND transaction_id IN (SELECT transaction_id FROM pt)) AS BIGINT) AS matched_refund_events
+FROM s WHERE event_name IN ('purchase', 'refund') GROUP BY event_date
+HAVING count(*) FILTER (WHERE event_name = 'refund') > 0 OR count(*) FILTER (WHERE event_name = 'purchase' AND refund_value > 0) > 0
+"""
+
+SHARD_INVENTORY_SQL = """
+WITH l AS (SELECT substr(table_name, 8) AS d, created_at, last_modified_at FROM export_shards
+           WHERE regexp_matches(table_name, '^events_[0-9]{8}$')),
+c AS (SELECT event_date AS d, count(*) AS n FROM event_export GROUP BY 1),
+a AS (SELECT coalesce(l.d, c.d) AS shard_day, l.d IS NOT NULL AS listed, l.created_at, l.last_modified_at,
+        coalesce(c.n, 0) AS event_rows FROM l FULL JOIN c ON l.d = c.d)
+SELECT shard_day, listed, created_at, last_modified_at, CAST(event_rows AS BIGINT) AS event_rows,
+  CASE WHEN listed THEN CAST(floor((epoch_us(created_at) - epoch_us(CAST(CAST(strptime(shard_day, '%Y%m%d') AS DATE) + 1 AS TIMESTAMP) + INTERVAL 8 HOUR)) / 3600000000.0) AS BIGINT) END AS hours_to_create,
+  CASE WHEN NOT listed THEN 'missing' WHEN event_rows = 0 THEN 'empty' WHEN last_modified_at > created_at THEN 'rewritten' ELSE 'ok' END AS status
+FROM a
+"""
+
+INGEST_PLAN_SQL = """
+WITH d AS (SELECT strftime(CAST(unnest(generate_series(DATE '2020-12-01', DATE '2021-02-05', INTERVAL 1 DAY)) AS DATE), '%Y%m%d') AS event_date),
+l AS (SELECT DISTINCT substr(table_name, 8) AS event_date FROM export_shards WHERE regexp_matches(table_name, '^events_[0-9]{8}$')),
+c AS (SELECT event_date, count(*) AS n FROM event_export GROUP BY 1)
+SELECT d.event_date, l.event_date IS NOT NULL AS shard_listed, CAST(coalesce(c.n, 0) AS BIGINT) AS export_rows,
+  d.event_date BETWEEN '20201101' AND '20201231' AND coalesce(c.n, 0) > 0 AS already_loaded,
+  CASE WHEN l.event_date IS NULL THEN 'missing_shard'
+       WHEN d.event_date BETWEEN '20201101' AND '20201231' AND coalesce(c.n, 0) > 0 THEN 'skip' ELSE 'load' END AS action
+FROM d LEFT JOIN l USING (event_date) LEFT JOIN c USING (event_date)
+"""
+
+_DAYS_GROSS = f"""(WITH p AS (SELECT * FROM {_STG} WHERE event_name = 'purchase'),
+  days AS (SELECT CAST(unnest(generate_series(min(event_date), max(event_date), INTERVAL 1 DAY)) AS DATE) AS event_date FROM p),
+  g AS (SELECT event_date, sum({_money('purchase_revenue')}) AS g FROM p GROUP BY 1)
+  SELECT days.event_date, coalesce(g.g, 0) AS g,
+    (SELECT count(DISTINCT order_key) FROM p WHERE p.event_date BETWEEN days.event_date - 6 AND days.event_date) AS o7
+  FROM days LEFT JOIN g USING (event_date))"""
+
+ROLLING_7DAY_REVENUE_SQL = f"""
+WITH d AS {_DAYS_GROSS},
+w AS (SELECT event_date, g, o7, sum(g) OVER (ORDER BY event_date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS g7 FROM d)
+SELECT event_date, {_round2('g')} AS day_gross, {_round2('g7')} AS gross_7d, CAST(o7 AS BIGINT) AS orders_7d,
+  {_round_div('g7', '7')} AS avg_daily_gross_7d
+FROM w
+"""
+
+WEEK_OVER_WEEK_GROWTH_SQL = f"""
+WITH w AS ({WEEKLY_METRICS_ISO_YEAR_SQL})
+SELECT w.week_start_date, w.gross_revenue, p.gross_revenue AS prev_gross_revenue,
+  CASE WHEN p.gross_revenue IS NULL OR p.gross_revenue = 0 THEN NULL ELSE
+    CAST(round(CAST((CAST(w.gross_revenue AS DECIMAL(20,2)) - CAST(p.gross_revenue AS DECIMAL(20,2))) * 100 AS DECIMAL(38,10))
+      / CAST(p.gross_revenue AS DECIMAL(20,2)), 2) AS DOUBLE) END AS gross_growth_pct,
+  w.total_orders, w.total_orders - p.total_orders AS orders_change, w.total_sessions,
+  w.total_sessions - p.total_sessions AS sessions_change
+FROM w LEFT JOIN w p ON p.week_start_date = w.week_start_date - 7
+"""
+
+CHECK_NOT_NULL_SQL = f"""
+WITH m AS ({DAILY_METRICS_SQL})
+SELECT column_name, CAST(position AS INTEGER) AS position, CAST(null_count AS BIGINT) AS null_count, null_count = 0 AS passed
+FROM (VALUES
+  ('event_date', 1, (SELECT count(*) FILTER (WHERE event_date IS NULL) FROM m)),
+  ('gross_revenue', 2, (SELECT count(*) FILTER (WHERE gross_revenue IS NULL) FROM m)),
+  ('refund_amount', 3, (SELECT count(*) FILTER (WHERE refund_amount IS NULL) FROM m)),
+  ('net_revenue', 4, (SELECT count(*) FILTER (WHERE net_revenue IS NULL) FROM m)),
+  ('total_orders', 5, (SELECT count(*) FILTER (WHERE total_orders IS NULL) FROM m)),
+  ('avg_order_value', 6, (SELECT count(*) FILTER (WHERE avg_order_value IS NULL) FROM m)),
+  ('unique_customers', 7, (SELECT count(*) FILTER (WHERE unique_customers IS NULL) FROM m)),
+  ('new_customers', 8, (SELECT count(*) FILTER (WHERE new_customers IS NULL) FROM m)),
+  ('returning_customers', 9, (SELECT count(*) FILTER (WHERE returning_customers IS NULL) FROM m)),
+  ('total_sessions', 10, (SELECT count(*) FILTER (WHERE total_sessions IS NULL) FROM m)),
+  ('conversion_rate_pct', 11, (SELECT count(*) FILTER (WHERE conversion_rate_pct IS NULL) FROM m))
+) t(column_name, position, null_count)
+"""
+
+CHECK_UNIQUE_DAYS_SQL = f"""
+SELECT event_date, CAST(count(*) AS BIGINT) AS occurrences FROM ({DAILY_METRICS_SQL}) GROUP BY 1 HAVING count(*) > 1
+"""
+
+CHECK_ROW_COUNT_SQL = f"""
+WITH d AS (SELECT strftime(CAST(unnest(generate_series(DATE '2020-11-01', DATE '2021-01-31', INTERVAL 1 DAY)) AS DATE), '%Y%m%d') AS event_date),
+c AS (SELECT event_date, count(*) AS n FROM event_export WHERE event_date BETWEEN '{RANGE_START}' AND '{RANGE_END}' GROUP BY 1)
+SELECT event_date, CAST(coalesce(n, 0) AS BIGINT) AS row_count, coalesce(n, 0) >= 1 AS passed FROM d LEFT JOIN c USING (event_date)
+"""
+
+RFM_SCORES_SQL = f"""
+WITH s AS ({CUSTOMER_SUMMARY_SQL}),
+a AS (SELECT max(event_date) + 1 AS as_of FROM {_STG}),
+b AS (SELECT user_pseudo_id, CAST(date_diff('day', last_purchase_date, as_of) AS INTEGER) AS recency_days,
+        orders AS frequency, gross_revenue AS monetary FROM s, a),
+n AS (SELECT count(*) AS n FROM b)
+SELECT user_pseudo_id, recency_days, frequency, monetary,
+  CAST(least(5, 1 + (5 * (SELECT count(*) FROM b x WHERE x.recency_days > b.recency_days)) // n.n) AS INTEGER) AS r_score,
+  CAST(least(5, 1 + (5 * (SELECT count(*) FROM b x WHERE x.frequency < b.frequency)) // n.n) AS INTEGER) AS f_score,
+  CAST(least(5, 1 + (5 * (SELECT count(*) FROM b x WHERE x.monetary < b.monetary)) // n.n) AS INTEGER) AS m_score,
+  CAST(100 * least(5, 1 + (5 * (SELECT count(*) FROM b x WHERE x.recency_days > b.recency_days)) // n.n)
+     + 10 * least(5, 1 + (5 * (SELECT count(*) FROM b x WHERE x.frequency < b.frequency)) // n.n)
+     + least(5, 1 + (5 * (SELECT count(*) FROM b x WHERE x.monetary < b.monetary)) // n.n) AS INTEGER) AS rfm
+FROM b, n
+"""
+
+COHORT_REVENUE_SQL = f"""
+WITH p AS (SELECT user_pseudo_id, CAST(date_trunc('week', event_date) AS DATE) AS w, {_money('purchase_revenue')} AS r FROM {_BUYER_ROWS}),
+c AS (SELECT user_pseudo_id, min(w) AS cw FROM p GROUP BY 1),
+sizes AS (SELECT cw, count(*) AS n FROM c GROUP BY 1),
+lastw AS (SELECT max(w) AS lw FROM p),
+grid AS (SELECT cw, n, unnest(range(0, CAST(date_diff('day', cw, lw) / 7 AS BIGINT) + 1)) AS k FROM sizes, lastw),
+rev AS (SELECT c.cw, CAST(date_diff('day', c.cw, p.w) / 7 AS BIGINT) AS k, sum(p.r) AS r FROM p JOIN c USING (user_pseudo_id) GROUP BY 1, 2),
+cum AS (SELECT grid.cw, grid.k, grid.n, sum(coalesce(rev.r, 0)) OVER (PARTITION BY grid.cw ORDER BY grid.k) AS cr
+        FROM grid LEFT JOIN rev ON rev.cw = grid.cw AND rev.k = grid.k)
+SELECT cw AS cohort_week, CAST(k AS INTEGER) AS weeks_since, CAST(n AS BIGINT) AS cohort_size, {_round2('cr')} AS cumulative_revenue,
+  {_round_div('cr', 'n')} AS revenue_per_buyer
+FROM cum
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cartwheel.plans import inputs, marts, reference_sql as ref
+from cartwheel.plans import audits, customers, ingest, inputs, marts, products, quality, reference_sql as ref, sessions, trends
 from cartwheel.plans.products import item_lines_job
 from cartwheel.testing import diff_rows, duckdb_rows, spark_rows
 
@@ -17,6 +17,51 @@ CASES = {
     "top_products": (marts.top_products_job, ref.TOP_PRODUCTS_SQL),
     "item_lines": (item_lines_job, ref.ITEM_LINES_SQL),
     "stg_events": (lambda s, d: inputs.stg_events_job(s, d).drop("ingested_at"), ref.STG_EVENTS_SQL),
+    "customer_summary": (customers.customer_summary_job, ref.CUSTOMER_SUMMARY_SQL),
+    "cohort_retention": (customers.cohort_retention_job, ref.COHORT_RETENTION_SQL),
+    "repeat_purchase_rate": (customers.repeat_purchase_rate_job, ref.REPEAT_PURCHASE_RATE_SQL),
+    "new_vs_returning_monthly": (customers.new_vs_returning_monthly_job, ref.NEW_VS_RETURNING_MONTHLY_SQL),
+    "time_to_first_purchase": (customers.time_to_first_purchase_job, ref.TIME_TO_FIRST_PURCHASE_SQL),
+    "order_facts": (customers.order_facts_job, ref.ORDER_FACTS_SQL),
+    "session_summary": (sessions.session_summary_job, ref.SESSION_SUMMARY_SQL),
+    "purchase_funnel": (sessions.purchase_funnel_job, ref.PURCHASE_FUNNEL_SQL),
+    "cart_abandonment": (sessions.cart_abandonment_job, ref.CART_ABANDONMENT_SQL),
+    "engaged_session_rate": (sessions.engaged_session_rate_job, ref.ENGAGED_SESSION_RATE_SQL),
+    "active_users": (sessions.active_users_job, ref.ACTIVE_USERS_SQL),
+    "hourly_traffic": (sessions.hourly_traffic_job, ref.HOURLY_TRAFFIC_SQL),
+    "user_activity": (sessions.user_activity_job, ref.USER_ACTIVITY_SQL),
+    "heavy_user_detection": (sessions.heavy_user_detection_job, ref.HEAVY_USER_DETECTION_SQL),
+    "event_name_profile": (sessions.event_name_profile_job, ref.EVENT_NAME_PROFILE_SQL),
+    "page_popularity": (sessions.page_popularity_job, ref.PAGE_POPULARITY_SQL),
+    "page_transitions": (sessions.page_transitions_job, ref.PAGE_TRANSITIONS_SQL),
+    "session_paths": (sessions.session_paths_job, ref.SESSION_PATHS_SQL),
+    "session_length_percentiles": (sessions.session_length_percentiles_job, ref.SESSION_LENGTH_PERCENTILES_SQL),
+    "revenue_by_traffic_source": (sessions.revenue_by_traffic_source_job, ref.REVENUE_BY_TRAFFIC_SOURCE_SQL),
+    "revenue_by_device": (sessions.revenue_by_device_job, ref.REVENUE_BY_DEVICE_SQL),
+    "revenue_by_country": (sessions.revenue_by_country_job, ref.REVENUE_BY_COUNTRY_SQL),
+    "conversion_by_traffic_source": (sessions.conversion_by_traffic_source_job, ref.CONVERSION_BY_TRAFFIC_SOURCE_SQL),
+    "top_products_by_category": (products.top_products_by_category_job, ref.TOP_PRODUCTS_BY_CATEGORY_SQL),
+    "product_pairs": (products.product_pairs_job, ref.PRODUCT_PAIRS_SQL),
+    "product_daily_sales": (products.product_daily_sales_job, ref.PRODUCT_DAILY_SALES_SQL),
+    "category_revenue_share": (products.category_revenue_share_job, ref.CATEGORY_REVENUE_SHARE_SQL),
+    "basket_size": (products.basket_size_job, ref.BASKET_SIZE_SQL),
+    "view_to_purchase_rate": (products.view_to_purchase_rate_job, ref.VIEW_TO_PURCHASE_RATE_SQL),
+    "coupon_usage": (products.coupon_usage_job, ref.COUPON_USAGE_SQL),
+    "product_identity_changes": (products.product_identity_changes_job, ref.PRODUCT_IDENTITY_CHANGES_SQL),
+    "transaction_id_quality": (audits.transaction_id_quality_job, ref.TRANSACTION_ID_QUALITY_SQL),
+    "duplicate_events_report": (audits.duplicate_events_report_job, ref.DUPLICATE_EVENTS_REPORT_SQL),
+    "late_events_report": (audits.late_events_report_job, ref.LATE_EVENTS_REPORT_SQL),
+    "param_key_profile": (audits.param_key_profile_job, ref.PARAM_KEY_PROFILE_SQL),
+    "refund_summary": (audits.refund_summary_job, ref.REFUND_SUMMARY_SQL),
+    "shard_inventory": (audits.shard_inventory_job, ref.SHARD_INVENTORY_SQL),
+    "ingest_plan": (ingest.ingest_plan_job, ref.INGEST_PLAN_SQL),
+    "rolling_7day_revenue": (trends.rolling_7day_revenue_job, ref.ROLLING_7DAY_REVENUE_SQL),
+    "week_over_week_growth": (trends.week_over_week_growth_job, ref.WEEK_OVER_WEEK_GROWTH_SQL),
+    "check_not_null": (quality.check_not_null_job, ref.CHECK_NOT_NULL_SQL),
+    "check_unique_days": (quality.check_unique_days_job, ref.CHECK_UNIQUE_DAYS_SQL),
+    "check_row_count": (quality.check_row_count_job, ref.CHECK_ROW_COUNT_SQL),
+    "rfm_scores": (customers.rfm_scores_job, ref.RFM_SCORES_SQL),
+    "cohort_revenue": (customers.cohort_revenue_job, ref.COHORT_REVENUE_SQL),
 }
 
 
