@@ -680,3 +680,106 @@ SELECT cw AS cohort_week, CAST(k AS INTEGER) AS weeks_since, CAST(n AS BIGINT) A
   {_round_div('cr', 'n')} AS revenue_per_buyer
 FROM cum
 """
+
+_LISTED = """(SELECT substr(table_name, 8) AS d, created_at, last_modified_at FROM export_shards
+  WHERE regexp_matches(table_name, '^events_[0-9]{8}$'))"""
+
+_REPLAY_ACTIONS = f"""(
+WITH r AS (SELECT request_id, requested_at, start_day, end_day FROM load_requests),
+days AS (SELECT request_id, requested_at,
+           strftime(unnest(generate_series(strptime(start_day, '%Y%m%d'), strptime(end_day, '%Y%m%d'), INTERVAL 1 DAY)), '%Y%m%d') AS d
+         FROM r WHERE start_day <= end_day),
+st AS (SELECT days.request_id, bool_and(coalesce(l.created_at <= days.requested_at, false)) AS ok
+       FROM days LEFT JOIN {_LISTED} l USING (d) GROUP BY 1),
+cnt AS (SELECT event_date AS d, count(*) AS n FROM event_export GROUP BY 1),
+dd AS (SELECT days.*, st.ok, coalesce(cnt.n, 0) AS n FROM days JOIN st USING (request_id) LEFT JOIN cnt USING (d)),
+f AS (SELECT d, min(request_id) FILTER (WHERE ok) AS first_ok FROM dd GROUP BY d)
+SELECT dd.*, CASE WHEN NOT ok THEN 'none' WHEN n = 0 OR request_id = f.first_ok THEN 'load' ELSE 'skip' END AS action
+FROM dd JOIN f USING (d))"""
+
+REPLAY_LOAD_REQUESTS_SQL = f"""
+WITH a AS {_REPLAY_ACTIONS},
+per AS (SELECT request_id, bool_and(ok) AS ok, count(*) FILTER (WHERE action = 'load') AS l,
+          count(*) FILTER (WHERE action = 'skip') AS s, sum(CASE WHEN action = 'load' THEN n ELSE 0 END) AS w
+        FROM a GROUP BY 1)
+SELECT r.request_id, CASE WHEN coalesce(per.ok, true) THEN 'ok' ELSE 'failed' END AS status,
+  CAST(CASE WHEN start_day <= end_day THEN date_diff('day', strptime(start_day, '%Y%m%d'), strptime(end_day, '%Y%m%d')) + 1 ELSE 0 END AS BIGINT) AS days_requested,
+  CAST(CASE WHEN coalesce(per.ok, true) THEN coalesce(l, 0) ELSE 0 END AS BIGINT) AS days_loaded,
+  CAST(CASE WHEN coalesce(per.ok, true) THEN coalesce(s, 0) ELSE 0 END AS BIGINT) AS days_skipped,
+  CAST(coalesce(w, 0) AS BIGINT) AS rows_written,
+  CAST(sum(coalesce(w, 0)) OVER (ORDER BY r.request_id) AS BIGINT) AS raw_rows_after
+FROM load_requests r LEFT JOIN per USING (request_id)
+"""
+
+RELOAD_CHANGED_DAYS_SQL = f"""
+WITH a AS {_REPLAY_ACTIONS}
+SELECT a.d AS event_date, a.request_id AS loaded_by_request_id, a.requested_at AS loaded_at,
+  l.last_modified_at AS shard_modified_at, CAST(a.n AS BIGINT) AS rows_reloaded
+FROM a JOIN {_LISTED} l USING (d)
+WHERE a.action = 'load' AND a.n > 0 AND l.last_modified_at > a.requested_at
+"""
+
+VALIDATE_EXPORT_SQL = f"""
+WITH c AS (
+  SELECT event_date, [
+    CASE WHEN NOT regexp_matches(event_date, '^[0-9]{{8}}$') OR try_strptime(event_date, '%Y%m%d') IS NULL THEN 'bad_event_date' END,
+    CASE WHEN regexp_matches(event_date, '^[0-9]{{8}}$') AND try_strptime(event_date, '%Y%m%d') IS NOT NULL
+              AND event_date NOT IN (SELECT d FROM {_LISTED}) THEN 'unlisted_shard' END,
+    CASE WHEN len(list_filter(event_params, lambda p: p.key = 'ga_session_id')) > 1 THEN 'repeated_session_id_key' END,
+    CASE WHEN len(list_filter(event_params, lambda p: p.key = 'ga_session_id')) > 0
+              AND (list_filter(event_params, lambda p: p.key = 'ga_session_id'))[1].value.int_value IS NULL THEN 'session_id_not_int' END,
+    CASE WHEN user_pseudo_id IS NULL THEN 'null_user' END,
+    CASE WHEN event_name = 'purchase' AND ecommerce IS NULL THEN 'null_ecommerce_on_purchase' END] AS checks
+  FROM event_export)
+SELECT event_date, check_name, CAST(count(*) AS BIGINT) AS violating_rows
+FROM (SELECT event_date, unnest(checks) AS check_name FROM c) WHERE check_name IS NOT NULL GROUP BY 1, 2
+"""
+
+REVENUE_ANOMALIES_SQL = f"""
+WITH d AS (SELECT event_date, CAST(g AS DOUBLE) AS day_gross FROM {_DAYS_GROSS}),
+w AS (SELECT event_date, day_gross,
+        count(day_gross) OVER (ORDER BY event_date ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING) AS k,
+        avg(day_gross) OVER (ORDER BY event_date ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING) AS baseline_mean,
+        stddev_pop(day_gross) OVER (ORDER BY event_date ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING) AS baseline_sd FROM d),
+z AS (SELECT *, CASE WHEN baseline_sd <> 0 THEN (day_gross - baseline_mean) / baseline_sd END AS z FROM w WHERE k = 28)
+SELECT event_date, day_gross, baseline_mean, baseline_sd, z, CASE WHEN z > 0 THEN 'high' ELSE 'low' END AS direction
+FROM z WHERE abs(z) > 3
+"""
+
+IDENTITY_STITCHING_SQL = """
+WITH RECURSIVE e AS (
+  SELECT DISTINCT ecommerce.transaction_id AS t, user_pseudo_id AS u FROM event_export
+  WHERE event_name IN ('purchase', 'refund') AND user_pseudo_id IS NOT NULL
+    AND ecommerce.transaction_id IS NOT NULL AND ecommerce.transaction_id <> '(not set)'),
+adj AS (SELECT DISTINCT a.u AS x, b.u AS y FROM e a JOIN e b USING (t)),
+reach(x, y) AS (SELECT x, y FROM adj UNION SELECT reach.x, adj.y FROM reach JOIN adj ON reach.y = adj.x),
+comp AS (SELECT x AS u, min(y) AS person_id, count(DISTINCT y) AS size FROM reach GROUP BY x),
+shared AS (SELECT t FROM e GROUP BY t HAVING count(*) >= 2),
+st AS (SELECT u, count(*) AS k FROM e WHERE t IN (SELECT t FROM shared) GROUP BY u)
+SELECT comp.u AS user_pseudo_id, person_id, CAST(size AS BIGINT) AS component_size,
+  CAST(coalesce(st.k, 0) AS BIGINT) AS shared_transactions
+FROM comp LEFT JOIN st USING (u) WHERE size >= 2
+"""
+
+STREAMING_DAILY_REVENUE_SQL = f"""
+SELECT event_date, {_round2(f"sum(coalesce({_money('ecommerce.purchase_revenue')}, 0))")} AS gross_revenue,
+  {_round2(f"sum(coalesce({_money('ecommerce.refund_value')}, 0))")} AS refund_amount,
+  CAST(count(DISTINCT CASE WHEN user_pseudo_id IS NOT NULL THEN (user_pseudo_id, event_timestamp) END) AS BIGINT) AS total_orders,
+  CAST(count(*) AS BIGINT) AS purchase_rows
+FROM event_export WHERE event_name = 'purchase' GROUP BY 1
+"""
+
+STREAMING_SESSION_COUNTS_SQL = """
+WITH s AS (SELECT event_date, user_pseudo_id,
+             (list_filter(event_params, lambda p: p.key = 'ga_session_id'))[1].value.int_value AS sid
+           FROM event_export WHERE event_name = 'session_start')
+SELECT event_date,
+  CAST(count(DISTINCT CASE WHEN user_pseudo_id IS NOT NULL AND sid IS NOT NULL THEN (user_pseudo_id, sid) END) AS BIGINT) AS sessions,
+  CAST(count(*) AS BIGINT) AS session_start_rows, CAST(count(DISTINCT user_pseudo_id) AS BIGINT) AS users
+FROM s GROUP BY 1
+"""
+
+STREAMING_HEAVY_USER_ALERTS_SQL = """
+SELECT user_pseudo_id, event_date, CAST(count(*) AS BIGINT) AS events FROM event_export
+WHERE user_pseudo_id IS NOT NULL GROUP BY 1, 2 HAVING count(*) >= 150
+"""

@@ -6,6 +6,7 @@ import pytest
 
 from cartwheel.plans import audits, customers, ingest, inputs, marts, products, quality, reference_sql as ref, sessions, trends
 from cartwheel.plans.products import item_lines_job
+from cartwheel.streaming import alerts, rollups
 from cartwheel.testing import diff_rows, duckdb_rows, spark_rows
 
 CASES = {
@@ -62,6 +63,14 @@ CASES = {
     "check_row_count": (quality.check_row_count_job, ref.CHECK_ROW_COUNT_SQL),
     "rfm_scores": (customers.rfm_scores_job, ref.RFM_SCORES_SQL),
     "cohort_revenue": (customers.cohort_revenue_job, ref.COHORT_REVENUE_SQL),
+    "replay_load_requests": (ingest.replay_load_requests_job, ref.REPLAY_LOAD_REQUESTS_SQL),
+    "reload_changed_days": (ingest.reload_changed_days_job, ref.RELOAD_CHANGED_DAYS_SQL),
+    "validate_export": (audits.validate_export_job, ref.VALIDATE_EXPORT_SQL),
+    "revenue_anomalies": (trends.revenue_anomalies_job, ref.REVENUE_ANOMALIES_SQL),
+    "identity_stitching": (customers.identity_stitching_job, ref.IDENTITY_STITCHING_SQL),
+    "streaming_daily_revenue": (rollups.streaming_daily_revenue_job, ref.STREAMING_DAILY_REVENUE_SQL),
+    "streaming_session_counts": (rollups.streaming_session_counts_job, ref.STREAMING_SESSION_COUNTS_SQL),
+    "streaming_heavy_user_alerts": (alerts.streaming_heavy_user_alerts_job, ref.STREAMING_HEAVY_USER_ALERTS_SQL),
 }
 
 
