@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.functions.params import param_int, param_string
+from cartwheel.functions.params import key_count, param_int, param_string
 from cartwheel.schemas import RAW_COLUMNS
 
 SESSION_ID_KEY = "ga_session_id"
@@ -61,5 +61,4 @@ def flatten_events(export: DataFrame, run_time: _dt.datetime | Column | None = N
 
 def repeated_session_key(params: str = "event_params") -> Column:
     """True when the session id parameter occurs more than once in the row."""
-    hits = F.filter(F.col(params), lambda p: p["key"] == F.lit(SESSION_ID_KEY))
-    return F.coalesce(F.size(hits) > 1, F.lit(False))
+    return F.coalesce(key_count(SESSION_ID_KEY, params) > 1, F.lit(False))

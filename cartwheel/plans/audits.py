@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.calendar import MICROS_PER_DAY, MICROS_PER_HOUR, local_day_of_micros, parse_day
 from cartwheel.functions.money import money, round_money
+from cartwheel.functions.params import key_count, param_first
 from cartwheel.operators.flatten import SESSION_ID_KEY
 from cartwheel.plans.ingest import DEFAULT_END, DEFAULT_START
 from cartwheel.plans.inputs import staged_from_source
@@ -27,13 +28,13 @@ def export_checks(export: DataFrame, shards: DataFrame) -> DataFrame:
     """The export with an array ``_failed`` of the names of the checks each row fails."""
     listed = listed_shard_days(shards).select("event_date", F.lit(True).alias("_listed"))
     parsed = parse_day("event_date", strict=False)
-    hits = F.filter("event_params", lambda p: p["key"] == F.lit(SESSION_ID_KEY))
-    first_hit = F.try_element_at(hits, F.lit(1))
+    hits = key_count(SESSION_ID_KEY)
+    position = F.array_position(F.col("event_params.key"), F.lit(SESSION_ID_KEY))
     checks = {
         "bad_event_date": parsed.isNull(),
         "unlisted_shard": parsed.isNotNull() & F.col("_listed").isNull(),
-        "repeated_session_id_key": F.coalesce(F.size(hits) > 1, F.lit(False)),
-        "session_id_not_int": first_hit.isNotNull() & first_hit["value"]["int_value"].isNull(),
+        "repeated_session_id_key": F.coalesce(hits > 1, F.lit(False)),
+        "session_id_not_int": F.coalesce(position > 0, F.lit(False)) & param_first(SESSION_ID_KEY, "int_value").isNull(),
         "null_user": F.col("user_pseudo_id").isNull(),
         "null_ecommerce_on_purchase": _is("purchase") & F.col("ecommerce").isNull(),
     }

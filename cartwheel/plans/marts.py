@@ -76,15 +76,38 @@ def _sessions(staged: DataFrame, keys: list[Column]) -> DataFrame:
 def daily_metrics(staged: DataFrame) -> DataFrame:
     """One row per day with a purchase row.
 
+    Purchases are reduced once to one row per (day, buyer) holding the day's
+    sums and distinct orders of that buyer (order keys include the buyer, so
+    these add up to the day's distinct orders); each buyer's first purchase
+    day is a window over that buyer's few rows; one more aggregation gives the
+    day. NULL buyers keep their revenue but add no order or customer.
+
     Sessions are NULL on a day without 'session_start' rows and 0 when those
     rows all lack a key; new and returning are NULL on a day without an
     identified buyer, while unique customers is then 0.
     """
-    day = [F.col("event_date")]
-    rev = _revenue(staged, day)
-    cust = customer_counts(staged, F.col("event_date")).withColumnRenamed("period", "event_date")
-    sess = _sessions(staged, day)
-    out = rev.join(cust, "event_date", "left").join(sess, "event_date", "left")
+    per_buyer = purchases(staged).groupBy("event_date", "user_pseudo_id").agg(
+        F.sum(money("purchase_revenue")).alias("_g"),
+        F.sum(money("refund_value")).alias("_r"),
+        F.count_distinct("order_key").alias("_o"),
+    )
+    first = F.min("event_date").over(Window.partitionBy("user_pseudo_id"))
+    known = F.col("user_pseudo_id").isNotNull()
+    rev = (
+        per_buyer.withColumn("_first", first)
+        .groupBy("event_date")
+        .agg(
+            F.sum("_g").alias("_gross"),
+            F.sum("_r").alias("_refund"),
+            F.sum("_o").alias("total_orders"),
+            F.count_if(known).alias("unique_customers"),
+            F.count_if(known & (F.col("event_date") == F.col("_first"))).alias("_new"),
+            F.count_if(known & (F.col("event_date") > F.col("_first"))).alias("_returning"),
+        )
+    )
+    sess = _sessions(staged, [F.col("event_date")])
+    out = rev.join(sess, "event_date", "left")
+    has_buyer = F.col("unique_customers") > 0
     return out.select(
         "event_date",
         round_money("_gross").alias("gross_revenue"),
@@ -92,9 +115,9 @@ def daily_metrics(staged: DataFrame) -> DataFrame:
         round_money(F.col("_gross") - F.col("_refund")).alias("net_revenue"),
         F.col("total_orders").cast("long"),
         safe_mean("_gross", "total_orders").alias("avg_order_value"),
-        F.coalesce(F.col("unique_customers"), F.lit(0)).cast("long").alias("unique_customers"),
-        F.col("new_customers").cast("long"),
-        F.col("returning_customers").cast("long"),
+        F.col("unique_customers").cast("long"),
+        F.when(has_buyer, F.col("_new")).cast("long").alias("new_customers"),
+        F.when(has_buyer, F.col("_returning")).cast("long").alias("returning_customers"),
         F.col("total_sessions").cast("long"),
         pct("total_orders", "total_sessions").alias("conversion_rate_pct"),
     ).select(*DAILY_COLUMNS)

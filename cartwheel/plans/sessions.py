@@ -19,7 +19,7 @@ from cartwheel.functions.calendar import (
 )
 from cartwheel.functions.keys import session_pair
 from cartwheel.functions.money import money, pct, round_money, safe_mean
-from cartwheel.functions.params import page_path, param_int
+from cartwheel.functions.params import has_int_param, page_path, param_int
 from cartwheel.operators.ranking import nearest_rank_percentiles
 from cartwheel.operators.trailing import day_spine_between, trailing_distinct
 from cartwheel.plans.ingest import DEFAULT_END, DEFAULT_START
@@ -211,7 +211,7 @@ def _pages(export: DataFrame, start_day: str, end_day: str) -> DataFrame:
         "user_pseudo_id",
         param_int("ga_session_id", unique=False).alias("session_id"),
         page_path().alias("page"),
-        F.exists("event_params", lambda p: (p["key"] == F.lit("entrances")) & (p["value"]["int_value"] == F.lit(1))).alias("_entrance"),
+        has_int_param("entrances", 1).alias("_entrance"),
     ).where(F.col("page").isNotNull())
 
 
