@@ -55,6 +55,11 @@ def iso_week(c: str | Column) -> Column:
     return F.weekofyear(_col(c)).cast("long")
 
 
+def calendar_year(c: str | Column) -> Column:
+    """Calendar year of a date (not the ISO week-numbering year)."""
+    return F.year(_col(c)).cast("long")
+
+
 def iso_year(c: str | Column) -> Column:
     """ISO week-numbering year: the calendar year of the Thursday of the date's week."""
     return F.year(F.date_add(week_start(c), 3)).cast("long")

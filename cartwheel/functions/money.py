@@ -29,6 +29,11 @@ def round_money(c: str | Column, places: int = 2) -> Column:
     return F.round(_col(c), places).cast(T.DoubleType())
 
 
+def safe_divide(num: str | Column, den: str | Column) -> Column:
+    """num / den, NULL when den is 0 or NULL (never an error)."""
+    return F.try_divide(_col(num), _col(den))
+
+
 def safe_mean(total: str | Column, count: str | Column, places: int = 2) -> Column:
     """round(total / count) in decimal; NULL when count is 0 or NULL."""
     return round_money(F.try_divide(_col(total), _col(count).cast(_COUNT)), places)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions.calendar import parse_day
@@ -12,6 +12,21 @@ from cartwheel.schemas import STAGED_COLUMNS
 NOT_SET = "(not set)"
 
 
+def flag_to_boolean(c: str) -> Column:
+    """'1' is true; anything else, NULL included, is false."""
+    return F.col(c).eqNullSafe(F.lit("1"))
+
+
+def sentinel_to_null(c: str, sentinel: str = NOT_SET) -> Column:
+    """The placeholder value becomes NULL."""
+    return F.nullif(F.col(c), F.lit(sentinel))
+
+
+def null_money_to_zero(c: str) -> Column:
+    """A missing amount counts as 0."""
+    return F.coalesce(F.col(c), F.lit(0.0))
+
+
 def stage_events(raw: DataFrame) -> DataFrame:
     """Parse the day, turn the engagement flag into a boolean, clean ids and amounts.
 
@@ -28,14 +43,14 @@ def stage_events(raw: DataFrame) -> DataFrame:
         "event_name",
         "user_pseudo_id",
         "session_id",
-        F.col("session_engaged").eqNullSafe(F.lit("1")).alias("session_engaged"),
+        flag_to_boolean("session_engaged").alias("session_engaged"),
         "traffic_source",
         "traffic_medium",
-        F.nullif(F.col("transaction_id"), F.lit(NOT_SET)).alias("transaction_id"),
-        F.coalesce(F.col("purchase_revenue"), F.lit(0.0)).alias("purchase_revenue"),
-        F.coalesce(F.col("refund_value"), F.lit(0.0)).alias("refund_value"),
-        F.coalesce(F.col("tax_value"), F.lit(0.0)).alias("tax_value"),
-        F.coalesce(F.col("shipping_value"), F.lit(0.0)).alias("shipping_value"),
+        sentinel_to_null("transaction_id").alias("transaction_id"),
+        null_money_to_zero("purchase_revenue").alias("purchase_revenue"),
+        null_money_to_zero("refund_value").alias("refund_value"),
+        null_money_to_zero("tax_value").alias("tax_value"),
+        null_money_to_zero("shipping_value").alias("shipping_value"),
         "device_category",
         "country",
         "ingested_at",

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartwheel.operators.staging import stage_events
 from cartwheel.plans.ingest import DEFAULT_END, DEFAULT_START, incremental_ingest
 from cartwheel.plans.inputs import publish_staging
-from cartwheel.plans.marts import daily_metrics, top_products, weekly_metrics
+from cartwheel.plans.marts import daily_metrics, sorted_mart, top_products, weekly_metrics
 from cartwheel.plans.reports import export_reports
 from cartwheel.session import fresh_dir
 from cartwheel.sources.export import read_export, read_shards
@@ -50,7 +50,7 @@ def daily_run(
         return result.rows_written
 
     def mart(name: str, build: Callable[[], DataFrame]) -> Callable[[], int]:
-        return lambda: write_table(build(), tables[name])
+        return lambda: write_table(sorted_mart(name, build()), tables[name])
 
     def publish() -> int:
         marts = {

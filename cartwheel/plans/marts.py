@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartwheel.functions.calendar import iso_week, iso_year, month_start, week_end, week_start
+from cartwheel.functions.calendar import calendar_year, iso_week, iso_year, month_start, week_end, week_start
 from cartwheel.functions.keys import session_pair
 from cartwheel.functions.money import money, pct, round_money, safe_mean
 from cartwheel.operators.items import sold_lines
@@ -164,7 +164,7 @@ def weekly_metrics(staged: DataFrame, iso_year_label: bool = False) -> DataFrame
     d = F.col("event_date")
     keys = {"week_start_date": week_start(d)}
     if not iso_year_label:
-        keys["year"] = F.year(d).cast("long")
+        keys["year"] = calendar_year(d)
     mart = _period_mart(staged, keys, "week_start_date", week_start(d))
     if iso_year_label:
         mart = mart.withColumn("year", iso_year("week_start_date"))
@@ -205,6 +205,19 @@ def top_products(export: DataFrame, start_day: str = DEFAULT_START, end_day: str
     return ranked.select(*PRODUCT_COLUMNS)
 
 
+# Sort order of each stored mart; later columns only break ties.
+MART_ORDER = {
+    "daily_metrics": ["event_date"],
+    "weekly_metrics": ["week_start_date", "year"],
+    "top_products": ["revenue_rank", "item_id", "item_name", "item_category"],
+}
+
+
+def sorted_mart(name: str, mart: DataFrame) -> DataFrame:
+    """A mart in its stored order (by day, week start or revenue rank)."""
+    return mart.orderBy(*MART_ORDER[name])
+
+
 # ---------------------------------------------------------------- jobs
 
 

@@ -61,3 +61,21 @@ def listed_shard_days(shards: DataFrame, as_of: Column | None = None) -> DataFra
 def export_day_counts(export: DataFrame) -> DataFrame:
     """Rows per shard day of the export (one row per day present)."""
     return export.groupBy("event_date").agg(F.count(F.lit(1)).alias("export_rows"))
+
+
+class ShardNotListed(RuntimeError):
+    """A requested day has no daily shard table."""
+
+
+def read_day_shard(spark: SparkSession, source_dir: str, day: str) -> DataFrame:
+    """One day's shard; a day without a listed shard table is an error."""
+    listed = listed_shard_days(read_shards(spark, source_dir)).where(F.col("event_date") == F.lit(day))
+    if listed.limit(1).count() == 0:
+        raise ShardNotListed(f"no shard table for {day}")
+    return read_export(spark, source_dir).where(F.col("event_date") == F.lit(day))
+
+
+def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """A raw table, mart or report table stored as Parquet."""
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(path)
