@@ -16,3 +16,13 @@ def session_pair(user: str = "user_pseudo_id", session: str = "session_id") -> C
     return F.when(
         F.col(user).isNotNull() & F.col(session).isNotNull(), F.struct(F.col(user), F.col(session))
     )
+
+
+def row_digest(columns: list[str]) -> Column:
+    """A 256-bit digest of whole rows: every column, nested values in order.
+
+    Grouping or deduplicating on it moves 32 bytes per row through a shuffle
+    instead of the row itself. Distinct rows collide with probability about
+    2^-256, so row equality on the digest is exact in practice.
+    """
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.calendar import MICROS_PER_DAY, MICROS_PER_HOUR, local_day_of_micros, parse_day
 from cartwheel.functions.money import money, round_money
+from cartwheel.functions.keys import row_digest
 from cartwheel.functions.params import key_count, param_first
 from cartwheel.operators.flatten import SESSION_ID_KEY
 from cartwheel.plans.ingest import DEFAULT_END, DEFAULT_START
@@ -111,7 +112,12 @@ def transaction_id_quality(export: DataFrame, start_day: str = DEFAULT_START, en
     shared_per_day = (
         day_ids.join(shared, "_tid", "left_semi").groupBy("event_date").agg(F.count(F.lit(1)).alias("_shared"))
     )
-    distinct_rows = p.distinct().groupBy("event_date").agg(F.count(F.lit(1)).alias("_distinct"))
+    distinct_rows = (
+        p.select("event_date", row_digest(EXPORT_COLUMNS).alias("_row"))
+        .distinct()
+        .groupBy("event_date")
+        .agg(F.count(F.lit(1)).alias("_distinct"))
+    )
     per = p.groupBy("event_date").agg(
         F.count(F.lit(1)).cast("long").alias("purchase_rows"),
         F.count_if(tid == F.lit("(not set)")).cast("long").alias("not_set_ids"),
@@ -133,7 +139,11 @@ def transaction_id_quality(export: DataFrame, start_day: str = DEFAULT_START, en
 
 def duplicate_events_report(export: DataFrame) -> DataFrame:
     """Per day: rows, distinct rows, repeated rows (all and purchases) and most copies of a row."""
-    copies = export.groupBy(*EXPORT_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    # Rows are compared through a digest of all their columns, so the shuffle
+    # carries a 32-byte key per row instead of the whole nested row.
+    copies = export.groupBy("event_date", "event_name", row_digest(EXPORT_COLUMNS).alias("_row")).agg(
+        F.count(F.lit(1)).alias("_copies")
+    )
     per = copies.groupBy("event_date").agg(
         F.sum("_copies").cast("long").alias("row_count"),
         F.count(F.lit(1)).cast("long").alias("distinct_rows"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cartwheel.functions.keys import row_digest
 from cartwheel.operators.flatten import flat_columns, repeated_session_key
 from cartwheel.schemas import EXPORT_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 from cartwheel.session import fresh_dir
@@ -49,23 +50,15 @@ def start_stream_ingest(
     return [raw_q, quarantine_q]
 
 
-def row_digest() -> F.Column:
-    """A 256-bit digest of a whole export row (every column, nested values in order).
-
-    Used as the dedup key so the state keeps 32 bytes per distinct row rather
-    than the row itself.
-    """
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in EXPORT_COLUMNS])), 256)
-
-
 def start_stream_dedup(stream: DataFrame, out_path: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
     """Pass on the first copy of every distinct export row, whatever the arrival order.
 
-    Seen rows are kept as (day, digest) keys in the checkpointed state; the
+    Seen rows are kept as (day, digest) keys in the checkpointed state, 32
+    bytes per distinct row rather than the row itself; the
     file sink commits each batch once, so a restart re-emits nothing.
     """
     trigger = trigger or {"availableNow": True}
-    keyed = stream.withColumn("_digest", row_digest())
+    keyed = stream.withColumn("_digest", row_digest(EXPORT_COLUMNS))
     return (
         keyed.dropDuplicates(["event_date", "_digest"])
         .select(*EXPORT_COLUMNS)
