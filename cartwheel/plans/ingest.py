@@ -84,7 +84,8 @@ def incremental_ingest(
     todo = [d for d in days if d not in present]
     result = IngestResult(days_requested=days, days_loaded=todo, days_skipped=[d for d in days if d in present])
     if todo:
-        result.rows_written = raw.write_days(flatten_events(export.where(F.col("event_date").isin(todo)), run_time))
+        raw.write_days(flatten_events(export.where(F.col("event_date").isin(todo)), run_time))
+        result.rows_written = raw.rows_in(todo)
     return result
 
 

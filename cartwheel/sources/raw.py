@@ -8,7 +8,7 @@ retried job cannot duplicate a day.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.schemas import RAW_COLUMNS, RAW_SCHEMA
@@ -48,21 +48,15 @@ class RawTable:
         """Distinct days that hold at least one row."""
         return self.read().select("event_date").distinct()
 
-    def write_days(self, rows: DataFrame) -> int:
-        """Replace the days present in ``rows`` (and only those) with ``rows``.
-
-        Returns the number of rows written, counted while writing.
-        """
-        seen = Observation("raw_write")
+    def write_days(self, rows: DataFrame) -> None:
+        """Replace the days present in ``rows`` (and only those) with ``rows``."""
         (
             rows.select(*RAW_COLUMNS)
-            .observe(seen, F.count(F.lit(1)).alias("rows"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("event_date")
             .parquet(self.path)
         )
-        return int(seen.get.get("rows", 0))
 
     def replace_all(self, rows: DataFrame) -> None:
         """Replace the whole table with ``rows`` in one job commit."""
@@ -74,6 +68,13 @@ class RawTable:
             .parquet(self.path)
         )
 
+    def rows_in(self, days: list[str]) -> int:
+        """Rows held by the given days (read from the written partitions only)."""
+        df = self._open()
+        if df is None or not days:
+            return 0
+        return df.where(F.col("event_date").isin(days)).count()
+
     def day_counts(self, days: list[str] | None = None) -> DataFrame:
         """Rows per day, optionally restricted to some days (partition pruned)."""
         df = self.read()
