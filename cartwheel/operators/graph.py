@@ -16,11 +16,14 @@ from pyspark.sql import functions as F
 from cartwheel.session import shared_dir
 
 
-def connected_components(pairs: DataFrame, node: str, link: str, max_rounds: int = 100) -> DataFrame:
+def connected_components(pairs: DataFrame, node: str, link: str, max_rounds: int = 1000) -> DataFrame:
     """Label every node with the smallest node of its component.
 
     ``pairs`` holds (link, node) rows. Returns (node, component) with
-    ``component`` the smallest node value of the component.
+    ``component`` the smallest node value of the component. The number of
+    rounds grows with the longest chain of links in a component; a graph
+    that has not settled after ``max_rounds`` is an error, never a partial
+    answer.
     """
     shared_dir(pairs.sparkSession)
     edges = pairs.select(F.col(link).alias("_link"), F.col(node).alias("_node")).distinct().checkpoint(eager=True)
