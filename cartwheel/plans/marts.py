@@ -123,19 +123,55 @@ def daily_metrics(staged: DataFrame) -> DataFrame:
     ).select(*DAILY_COLUMNS)
 
 
-def _period_mart(staged: DataFrame, keys: dict[str, Column], period_name: str, customer_period: Column) -> DataFrame:
+def _period_mart(staged: DataFrame, keys: dict[str, Column], period_name: str) -> DataFrame:
     """Revenue, orders, sessions and buyers per period: the weekly and monthly marts.
 
-    Every period with any event appears; revenue is 0 and sessions 0 where
-    there were none. Buyer counts join on ``period_name`` alone.
+    ``keys`` holds the period column (``period_name``) and possibly a year
+    splitting it. Every period with any event appears; revenue and sessions
+    are 0 where there were none. Buyer counts cover the whole period, so each
+    year row of a split week carries the week's counts.
+
+    Purchases are reduced once to one row per (keys, buyer); each buyer's
+    first period is a window over that buyer's few rows, and one row per
+    (period, buyer) is marked to count buyers across a year split.
     """
     key_cols = [c.alias(k) for k, c in keys.items()]
     names = list(keys)
     periods = staged.select(*key_cols).distinct()
-    rev = _revenue(staged, key_cols)
+    per_buyer = purchases(staged).groupBy(*key_cols, "user_pseudo_id").agg(
+        F.sum(money("purchase_revenue")).alias("_g"),
+        F.sum(money("refund_value")).alias("_r"),
+        F.count_distinct("order_key").alias("_o"),
+    )
+    first = F.min(period_name).over(Window.partitionBy("user_pseudo_id"))
+    # A buyer's rows in one period: one per year at most, so two at a New-Year split.
+    counted_once = F.row_number().over(Window.partitionBy(period_name, "user_pseudo_id").orderBy(*names)) == 1
+    known = F.col("user_pseudo_id").isNotNull() & counted_once
+    rev = (
+        per_buyer.withColumn("_first", first)
+        .withColumn("_known", known)
+        .groupBy(*names)
+        .agg(
+            F.sum("_g").alias("_gross"),
+            F.sum("_r").alias("_refund"),
+            F.sum("_o").alias("total_orders"),
+            F.count_if("_known").alias("_u"),
+            F.count_if(F.col("_known") & (F.col(period_name) == F.col("_first"))).alias("_n"),
+            F.count_if(F.col("_known") & (F.col(period_name) > F.col("_first"))).alias("_ret"),
+        )
+    )
+    # At most two rows per period (the year split): spread the period's buyer counts.
+    whole = Window.partitionBy(period_name)
+    rev = rev.select(
+        *names,
+        "_gross",
+        "_refund",
+        "total_orders",
+        *[F.sum(c).over(whole).alias(c) for c in ("_u", "_n", "_ret")],
+    )
     sess = _sessions(staged, key_cols)
-    cust = customer_counts(staged, customer_period).withColumnRenamed("period", period_name)
-    out = periods.join(rev, names, "left").join(sess, names, "left").join(cust, period_name, "left")
+    out = periods.join(rev, names, "left").join(sess, names, "left")
+    has_buyer = F.coalesce(F.col("_u"), F.lit(0)) > 0
     gross = F.coalesce(F.col("_gross"), F.lit(0).cast("decimal(38,10)"))
     refund = F.coalesce(F.col("_refund"), F.lit(0).cast("decimal(38,10)"))
     orders = F.coalesce(F.col("total_orders"), F.lit(0)).cast("long")
@@ -147,9 +183,9 @@ def _period_mart(staged: DataFrame, keys: dict[str, Column], period_name: str, c
         round_money(gross - refund).alias("net_revenue"),
         orders.alias("total_orders"),
         safe_mean(F.round(gross, 2), orders).alias("avg_order_value"),
-        F.col("unique_customers").cast("long"),
-        F.col("new_customers").cast("long"),
-        F.col("returning_customers").cast("long"),
+        F.when(has_buyer, F.col("_u")).cast("long").alias("unique_customers"),
+        F.when(has_buyer, F.col("_n")).cast("long").alias("new_customers"),
+        F.when(has_buyer, F.col("_ret")).cast("long").alias("returning_customers"),
         sessions.alias("total_sessions"),
         pct(orders, sessions).alias("conversion_rate_pct"),
     )
@@ -165,7 +201,7 @@ def weekly_metrics(staged: DataFrame, iso_year_label: bool = False) -> DataFrame
     keys = {"week_start_date": week_start(d)}
     if not iso_year_label:
         keys["year"] = calendar_year(d)
-    mart = _period_mart(staged, keys, "week_start_date", week_start(d))
+    mart = _period_mart(staged, keys, "week_start_date")
     if iso_year_label:
         mart = mart.withColumn("year", iso_year("week_start_date"))
     return mart.select(
@@ -180,7 +216,7 @@ def weekly_metrics(staged: DataFrame, iso_year_label: bool = False) -> DataFrame
 def monthly_metrics(staged: DataFrame) -> DataFrame:
     """The weekly mart's measures per calendar month."""
     month = month_start(F.col("event_date"))
-    return _period_mart(staged, {"month": month}, "month", month)
+    return _period_mart(staged, {"month": month}, "month")
 
 
 def top_products(export: DataFrame, start_day: str = DEFAULT_START, end_day: str = DEFAULT_END) -> DataFrame:

@@ -783,3 +783,20 @@ STREAMING_HEAVY_USER_ALERTS_SQL = """
 SELECT user_pseudo_id, event_date, CAST(count(*) AS BIGINT) AS events FROM event_export
 WHERE user_pseudo_id IS NOT NULL GROUP BY 1, 2 HAVING count(*) >= 150
 """
+
+LANDING_PAGES_SQL = f"""
+WITH v AS (SELECT user_pseudo_id, session_id, event_timestamp, page FROM {_PAGES}
+           WHERE event_name = 'page_view' AND user_pseudo_id IS NOT NULL AND session_id IS NOT NULL),
+s AS (SELECT user_pseudo_id, session_id, arg_min(page, (event_timestamp, page)) AS landing_page, count(*) AS views
+      FROM v GROUP BY 1, 2),
+b AS (SELECT DISTINCT user_pseudo_id,
+        (list_filter(event_params, lambda p: p.key = 'ga_session_id'))[1].value.int_value AS session_id
+      FROM event_export WHERE event_date BETWEEN '{RANGE_START}' AND '{RANGE_END}' AND event_name = 'purchase'
+        AND user_pseudo_id IS NOT NULL),
+j AS (SELECT s.*, b.user_pseudo_id IS NOT NULL AS bought FROM s LEFT JOIN b USING (user_pseudo_id, session_id))
+SELECT landing_page, CAST(count(*) AS BIGINT) AS sessions, CAST(count(*) FILTER (WHERE views = 1) AS BIGINT) AS bounced_sessions,
+  CAST(count(*) FILTER (WHERE bought) AS BIGINT) AS purchasing_sessions,
+  {_pct('count(*) FILTER (WHERE views = 1)', 'count(*)')} AS bounce_rate_pct,
+  {_pct('count(*) FILTER (WHERE bought)', 'count(*)')} AS purchase_rate_pct
+FROM j GROUP BY 1
+"""

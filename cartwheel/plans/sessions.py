@@ -260,6 +260,44 @@ def page_transitions(export: DataFrame, start_day: str = DEFAULT_START, end_day:
     )
 
 
+def landing_pages(export: DataFrame, start_day: str = DEFAULT_START, end_day: str = DEFAULT_END) -> DataFrame:
+    """Per landing page: sessions that started there, bounces and purchasing sessions.
+
+    A session's landing page is the page of its first page view (by time,
+    ties by page). A bounce is a session with exactly one page view; a
+    purchasing session has any 'purchase' row. Only the first view per
+    session crosses the shuffle, so long sessions stay cheap.
+    """
+    rows = _pages(export, start_day, end_day).where(
+        F.col("user_pseudo_id").isNotNull() & F.col("session_id").isNotNull()
+    )
+    views = rows.where(_is("page_view"))
+    order = Window.partitionBy(*SESSION).orderBy("event_timestamp", "page")
+    first = views.select(*SESSION, "page", F.row_number().over(order).alias("_rn")).where(F.col("_rn") == 1)
+    counts = views.groupBy(*SESSION).agg(F.count(F.lit(1)).alias("_views"))
+    bought = (
+        shard_range(export, start_day, end_day)
+        .where(_is("purchase") & F.col("user_pseudo_id").isNotNull())
+        .select("user_pseudo_id", param_int("ga_session_id", unique=False).alias("session_id"))
+        .where(F.col("session_id").isNotNull())
+        .distinct()
+        .withColumn("_bought", F.lit(True))
+    )
+    per = (
+        first.join(counts, SESSION)
+        .join(bought, SESSION, "left")
+        .groupBy(F.col("page").alias("landing_page"))
+        .agg(
+            F.count(F.lit(1)).cast("long").alias("sessions"),
+            F.count_if(F.col("_views") == 1).cast("long").alias("bounced_sessions"),
+            F.count_if(F.coalesce(F.col("_bought"), F.lit(False))).cast("long").alias("purchasing_sessions"),
+        )
+    )
+    return per.withColumn("bounce_rate_pct", pct("bounced_sessions", "sessions")).withColumn(
+        "purchase_rate_pct", pct("purchasing_sessions", "sessions")
+    )
+
+
 def session_paths(staged: DataFrame, steps: int = 3) -> DataFrame:
     """Frequency of each session's opening sequence of event names.
 
@@ -399,5 +437,9 @@ def page_popularity_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return page_popularity(read_export(spark, source_dir))
 
 
+def landing_pages_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return landing_pages(read_export(spark, source_dir))
+
+
 def page_transitions_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return page_transitions(read_export(spark, source_dir))

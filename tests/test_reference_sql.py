@@ -63,6 +63,7 @@ CASES = {
     "check_row_count": (quality.check_row_count_job, ref.CHECK_ROW_COUNT_SQL),
     "rfm_scores": (customers.rfm_scores_job, ref.RFM_SCORES_SQL),
     "cohort_revenue": (customers.cohort_revenue_job, ref.COHORT_REVENUE_SQL),
+    "landing_pages": (sessions.landing_pages_job, ref.LANDING_PAGES_SQL),
     "replay_load_requests": (ingest.replay_load_requests_job, ref.REPLAY_LOAD_REQUESTS_SQL),
     "reload_changed_days": (ingest.reload_changed_days_job, ref.RELOAD_CHANGED_DAYS_SQL),
     "validate_export": (audits.validate_export_job, ref.VALIDATE_EXPORT_SQL),
