@@ -137,7 +137,9 @@ def _period_mart(staged: DataFrame, keys: dict[str, Column], period_name: str) -
     """
     key_cols = [c.alias(k) for k, c in keys.items()]
     names = list(keys)
-    periods = staged.select(*key_cols).distinct()
+    # Every period with any event, with its sessions (0 when none), in one pass.
+    starts = F.when(F.col("event_name") == F.lit(SESSION_START), session_pair())
+    periods = staged.groupBy(*key_cols).agg(F.count_distinct(starts).alias("total_sessions"))
     per_buyer = purchases(staged).groupBy(*key_cols, "user_pseudo_id").agg(
         F.sum(money("purchase_revenue")).alias("_g"),
         F.sum(money("refund_value")).alias("_r"),
@@ -169,8 +171,7 @@ def _period_mart(staged: DataFrame, keys: dict[str, Column], period_name: str) -
         "total_orders",
         *[F.sum(c).over(whole).alias(c) for c in ("_u", "_n", "_ret")],
     )
-    sess = _sessions(staged, key_cols)
-    out = periods.join(rev, names, "left").join(sess, names, "left")
+    out = periods.join(rev, names, "left")
     has_buyer = F.coalesce(F.col("_u"), F.lit(0)) > 0
     gross = F.coalesce(F.col("_gross"), F.lit(0).cast("decimal(38,10)"))
     refund = F.coalesce(F.col("_refund"), F.lit(0).cast("decimal(38,10)"))
