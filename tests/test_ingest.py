@@ -69,6 +69,7 @@ def test_missing_shard_fails_before_any_write(spark, tmp_path, source):
 
 def test_repeated_session_key_writes_nothing(spark, tmp_path, source):
     export, shards = source
+    # A row with a deliberately repeated session key, made up for the test.
     bad = export.unionByName(export_rows(spark, [ev("20201231", 7, event_params=params(ga_session_id=[1, 2]))]))
     raw = RawTable(spark, str(tmp_path / "raw"))
     with pytest.raises(Exception):

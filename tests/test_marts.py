@@ -160,10 +160,12 @@ def test_flatten_and_stage_edge_cases(spark):
 
 
 def test_repeated_session_key_fails(spark):
+    # A deliberately broken parameter bag, made up for the test.
     with pytest.raises((PySparkException, CapturedException, Exception)):
         flat(spark, event_params=params(ga_session_id=[1, 2]))
 
 
 def test_malformed_day_fails(spark):
+    # A day that does not exist in the calendar, made up for the test.
     with pytest.raises(Exception):
         flat(spark, event_date="20210229")
