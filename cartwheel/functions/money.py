@@ -47,8 +47,3 @@ def pct(part: str | Column, whole: str | Column, places: int = 2) -> Column:
     """
     num = _col(part).cast(_COUNT) * F.lit(100)
     return round_money(F.try_divide(num, _col(whole).cast(_COUNT)), places)
-
-
-def pct_of_money(part: str | Column, whole: str | Column, places: int = 2) -> Column:
-    """round(100 * part / whole) for exact decimal sums; NULL when whole is 0."""
-    return round_money(F.try_divide(_col(part) * F.lit(100), _col(whole)), places)

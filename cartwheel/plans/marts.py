@@ -40,34 +40,6 @@ def first_purchase_date(staged: DataFrame) -> DataFrame:
     )
 
 
-def customer_counts(staged: DataFrame, period: Column) -> DataFrame:
-    """Unique, new and returning buyers per period.
-
-    Each buyer's first period is the minimum over all their purchase periods,
-    i.e. the period of their first purchase. Reduced to distinct (buyer,
-    period) pairs first, so a buyer's window holds at most one row per period.
-    """
-    pairs = buyers(staged).select("user_pseudo_id", period.alias("period")).distinct()
-    first = F.min("period").over(Window.partitionBy("user_pseudo_id"))
-    return (
-        pairs.withColumn("_first", first)
-        .groupBy("period")
-        .agg(
-            F.count(F.lit(1)).alias("unique_customers"),
-            F.count_if(F.col("period") == F.col("_first")).alias("new_customers"),
-            F.count_if(F.col("period") > F.col("_first")).alias("returning_customers"),
-        )
-    )
-
-
-def _revenue(staged: DataFrame, keys: list[Column]) -> DataFrame:
-    return purchases(staged).groupBy(*keys).agg(
-        F.sum(money("purchase_revenue")).alias("_gross"),
-        F.sum(money("refund_value")).alias("_refund"),
-        F.count_distinct("order_key").alias("total_orders"),
-    )
-
-
 def _sessions(staged: DataFrame, keys: list[Column]) -> DataFrame:
     starts = staged.where(F.col("event_name") == F.lit(SESSION_START))
     return starts.groupBy(*keys).agg(F.count_distinct(session_pair()).alias("total_sessions"))

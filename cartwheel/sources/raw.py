@@ -74,10 +74,3 @@ class RawTable:
         if df is None or not days:
             return 0
         return df.where(F.col("event_date").isin(days)).count()
-
-    def day_counts(self, days: list[str] | None = None) -> DataFrame:
-        """Rows per day, optionally restricted to some days (partition pruned)."""
-        df = self.read()
-        if days is not None:
-            df = df.where(F.col("event_date").isin(days))
-        return df.groupBy("event_date").agg(F.count(F.lit(1)).alias("row_count"))
