@@ -27,7 +27,7 @@ from cartwheel.plans.inputs import staged_from_source
 from cartwheel.sources.export import read_export, shard_range
 
 SESSION = ["user_pseudo_id", "session_id"]
-MICROS_PER_HOUR = 3_600_000_000
+MICROS_PER_MINUTE = 60_000_000
 
 
 def _is(name: str):
@@ -225,18 +225,24 @@ def page_popularity(export: DataFrame, start_day: str = DEFAULT_START, end_day:
     )
 
 
-def page_transitions(export: DataFrame, start_day: str = DEFAULT_START, end_day: str = DEFAULT_END) -> DataFrame:
+def page_transitions(
+    export: DataFrame,
+    start_day: str = DEFAULT_START,
+    end_day: str = DEFAULT_END,
+    bucket_micros: int = MICROS_PER_MINUTE,
+) -> DataFrame:
     """Moves from one viewed page to the next within a session.
 
     Rows are ordered by time, ties by page. Consecutive rows are paired inside
-    (session, hour) buckets; the last row of each bucket is paired with the
-    first row of the session's next non-empty bucket. A session with very many
-    views is thus spread over many tasks.
+    (session, time bucket) groups; the last row of each bucket is paired with
+    the first row of the session's next non-empty bucket, a window over one
+    small row per bucket. A session with very many views is thus spread over
+    many tasks, whatever its length.
     """
     views = _pages(export, start_day, end_day).where(
         _is("page_view") & F.col("user_pseudo_id").isNotNull() & F.col("session_id").isNotNull()
     ).select(*SESSION, "event_timestamp", "page")
-    views = views.withColumn("_bucket", F.floor(F.col("event_timestamp") / F.lit(MICROS_PER_HOUR)))
+    views = views.withColumn("_bucket", F.floor(F.col("event_timestamp") / F.lit(bucket_micros)))
     inner_w = Window.partitionBy(*SESSION, "_bucket").orderBy("event_timestamp", "page")
     inner = (
         views.withColumn("to_page", F.lead("page").over(inner_w))

@@ -93,7 +93,7 @@ def test_connected_components(spark):
     assert got == {"a": "a", "b": "a", "c": "a", "y": "a", "d": "d", "e": "d", "z": "z"}
 
 
-def test_page_transitions_cross_hour_buckets(spark):
+def test_page_transitions_cross_time_buckets(spark):
     hour = 3_600_000_000
     base = 1_606_000_000_000_000
 
