@@ -117,11 +117,14 @@ def purchase_propensity(staged: DataFrame, early_events: int = 5, holdout_days:
     )
 
 
-def product_recommendations(lines: DataFrame, k: int = 5, min_orders: int = 1) -> DataFrame:
+def product_recommendations(lines: DataFrame, k: int = 5, min_orders: int = 2) -> DataFrame:
     """Top ``k`` products per buyer, scored by how often they were bought with the buyer's products.
 
-    Candidates are the co-purchase partners of every product the buyer bought,
-    excluding products already bought; ties go to the smaller id.
+    Candidates are the co-purchase partners (pairs bought together in at least
+    ``min_orders`` orders, as in ``product_pairs``) of every product the buyer
+    bought, excluding products already bought; a candidate's score is the sum
+    of its co-purchase counts with the buyer's products; ties go to the
+    smaller id. Only the top ``k`` per buyer cross the final shuffle.
     """
     pairs = product_pairs(lines, min_orders)
     both = pairs.select(F.col("item_a").alias("_from"), F.col("item_b").alias("_to"), "orders_together").unionByName(
