@@ -93,7 +93,7 @@ def test_models_produce_well_formed_results(spark, source):
     assert all(0.0 <= r.propensity <= 1.0 for r in prop)
     assert any(r.in_training for r in prop) and any(not r.in_training for r in prop)
     lines = products.item_lines(read_export(spark, source))
-    recs = models.product_recommendations(lines, k=3)
+    recs = models.product_recommendations(lines, k=3, min_orders=1)
     owned = lines.select("user_pseudo_id", "item_id").distinct()
     assert recs.join(owned, ["user_pseudo_id", "item_id"]).count() == 0
     assert recs.groupBy("user_pseudo_id").count().agg(F.max("count")).first()[0] <= 3
