@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cartwheel.functions.keys import row_digest
@@ -11,7 +12,7 @@ from cartwheel.operators.flatten import flat_columns, repeated_session_key
 from cartwheel.schemas import EXPORT_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 from cartwheel.session import fresh_dir
 from cartwheel.sources.stream import read_export_stream
-from cartwheel.streaming.common import run_to_end
+from cartwheel.streaming.common import KeyLedger, batch_days, read_table, run_to_end
 
 EXPORT_COLUMNS = [f.name for f in EXPORT_SCHEMA.fields]
 
@@ -53,23 +54,50 @@ def start_stream_ingest(
 def start_stream_dedup(stream: DataFrame, out_path: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
     """Pass on the first copy of every distinct export row, whatever the arrival order.
 
-    Seen rows are kept as (day, digest) keys in the checkpointed state, 32
-    bytes per distinct row rather than the row itself; the
-    file sink commits each batch once, so a restart re-emits nothing.
+    Rows are compared through a digest of all their columns. Each micro-batch
+    drops its own copies with an ordinary aggregation (combined map-side, so
+    a row repeated across much of the stream never lands whole on one task),
+    then keeps only digests no earlier batch has seen, from a ledger of
+    (day, digest) keys under the checkpoint folder. Output files are keyed by
+    batch id, so a replayed batch rewrites the same files and a restart
+    re-emits nothing.
     """
-    trigger = trigger or {"availableNow": True}
-    keyed = stream.withColumn("_digest", row_digest(EXPORT_COLUMNS))
+    ledger = KeyLedger(f"{checkpoint_dir}/seen_rows", "_digest string")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        keyed = batch.withColumn("_digest", row_digest(EXPORT_COLUMNS)).dropDuplicates(["event_date", "_digest"]).persist()
+        try:
+            days = batch_days(keyed)
+            if not days:
+                return
+            new = ledger.add_batch(keyed, batch_id, days)
+            fresh = keyed.join(new.select("event_date", "_digest"), ["event_date", "_digest"], "left_semi")
+            (
+                fresh.select(*EXPORT_COLUMNS)
+                .withColumn("batch_id", F.lit(batch_id).cast("long"))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("event_date", "batch_id")
+                .parquet(out_path)
+            )
+        finally:
+            keyed.unpersist()
+
     return (
-        keyed.dropDuplicates(["event_date", "_digest"])
-        .select(*EXPORT_COLUMNS)
-        .writeStream.queryName("stream_dedup")
-        .format("parquet")
+        stream.writeStream.queryName("stream_dedup")
+        .foreachBatch(write)
         .option("checkpointLocation", checkpoint_dir)
-        .trigger(**trigger)
-        .start(out_path)
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
     )
 
 
+def deduplicated_events(spark: SparkSession, out_path: str) -> DataFrame:
+    """The deduplicated export rows written by :func:`start_stream_dedup`."""
+    stored = T.StructType([*EXPORT_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
+    return read_table(spark, out_path, stored).select(*EXPORT_COLUMNS)
+
+
 def streaming_ingest_job(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream every export file in ``source_dir`` into a raw table and return the table."""
     work = work_dir or fresh_dir(spark, "stream_ingest")
@@ -82,4 +110,4 @@ def streaming_ingest_job(spark: SparkSession, source_dir: str, work_dir: str | N
 def streaming_dedup_events_job(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
     work = work_dir or fresh_dir(spark, "stream_dedup")
     run_to_end([start_stream_dedup(read_export_stream(spark, source_dir), f"{work}/events", f"{work}/checkpoint")])
-    return spark.read.schema(EXPORT_SCHEMA).parquet(f"{work}/events")
+    return deduplicated_events(spark, f"{work}/events")

@@ -13,7 +13,7 @@ from cartwheel.sources.raw import RawTable
 from cartwheel.sources.stream import read_export_stream
 from cartwheel.streaming.alerts import alerted_pairs, start_heavy_user_alerts
 from cartwheel.streaming.common import run_to_end
-from cartwheel.streaming.ingest import start_stream_dedup, start_stream_ingest
+from cartwheel.streaming.ingest import deduplicated_events, start_stream_dedup, start_stream_ingest
 from cartwheel.streaming.rollups import daily_revenue_table, start_daily_revenue
 
 
@@ -91,7 +91,7 @@ def test_stream_dedup_and_running_revenue_across_restart(spark, tmp_path):
     _write_batch(spark, [p1, p2], str(land), "b")
     run_to_end([start_stream_dedup(read_export_stream(spark, str(land)), f"{out}/dedup", f"{out}/cp_dedup")])
     run_to_end(start_daily_revenue(read_export_stream(spark, str(land)), f"{out}/rev", f"{out}/cp_rev"))
-    assert spark.read.schema(EXPORT_SCHEMA).parquet(f"{out}/dedup").count() == 2
+    assert deduplicated_events(spark, f"{out}/dedup").count() == 2
     assert [tuple(r) for r in daily_revenue_table(spark, f"{out}/rev").collect()] == [("20201201", 5.02, 0.5, 1, 4)]
 
 
