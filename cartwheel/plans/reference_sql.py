@@ -800,3 +800,52 @@ SELECT landing_page, CAST(count(*) AS BIGINT) AS sessions, CAST(count(*) FILTER
   {_pct('count(*) FILTER (WHERE bought)', 'count(*)')} AS purchase_rate_pct
 FROM j GROUP BY 1
 """
+
+
+def _report_field(col: str, kind: str) -> str:
+    if kind == "date":
+        return f"coalesce(strftime({col}, '%Y-%m-%d'), '')"
+    if kind == "money":
+        return f"coalesce(CAST(CAST({col} AS DECIMAL(38,2)) AS VARCHAR), '')"
+    if kind == "int":
+        return f"coalesce(CAST({col} AS VARCHAR), '')"
+    return (
+        f"CASE WHEN {col} IS NULL THEN '' WHEN regexp_matches({col}, '[,\"\\r\\n]') "
+        f"THEN '\"' || replace({col}, '\"', '\"\"') || '\"' ELSE {col} END"
+    )
+
+
+def _report_sql(report: str, mart_sql: str, cols: list[tuple[str, str]]) -> str:
+    line = " || ',' || ".join(_report_field(c, k) for c, k in cols)
+    order = ", ".join(f"{c} ASC NULLS FIRST" for c, _ in cols)
+    return f"""SELECT '{report}' AS report, CAST(row_number() OVER (ORDER BY {order}) AS BIGINT) AS line_no,
+  {line} AS line FROM ({mart_sql})"""
+
+
+_MONEY_COLS = ["gross_revenue", "refund_amount", "net_revenue"]
+_DAILY_REPORT = [("event_date", "date"), *[(c, "money") for c in _MONEY_COLS], ("total_orders", "int"),
+                 ("avg_order_value", "money"), ("unique_customers", "int"), ("new_customers", "int"),
+                 ("returning_customers", "int"), ("total_sessions", "int"), ("conversion_rate_pct", "money")]
+_WEEKLY_REPORT = [("week_start_date", "date"), ("week_end_date", "date"), ("iso_week_number", "int"), ("year", "int"),
+                  *_DAILY_REPORT[1:]]
+_PRODUCT_REPORT = [("item_id", "text"), ("item_name", "text"), ("item_category", "text"), ("total_revenue", "money"),
+                   ("total_quantity_sold", "int"), ("total_transactions", "int"), ("avg_price", "money"),
+                   ("revenue_rank", "int"), ("quantity_rank", "int")]
+
+EXPORT_REPORTS_SQL = (
+    _report_sql("Daily Metrics", DAILY_METRICS_SQL, _DAILY_REPORT)
+    + "\nUNION ALL\n"
+    + _report_sql("Weekly Metrics", WEEKLY_METRICS_SQL, _WEEKLY_REPORT)
+    + "\nUNION ALL\n"
+    + _report_sql("Top Products", TOP_PRODUCTS_SQL, _PRODUCT_REPORT)
+)
+
+END_TO_END_RUN_SQL = f"""
+SELECT stage, CAST(stage_no AS INTEGER) AS stage_no, status, CAST(rows_written AS BIGINT) AS rows_written FROM (VALUES
+  ('ingest', 1, 'ok', (SELECT count(*) FROM event_export WHERE event_date BETWEEN '{RANGE_START}' AND '{RANGE_END}')),
+  ('daily_metrics', 2, 'ok', (SELECT count(*) FROM ({DAILY_METRICS_SQL}))),
+  ('weekly_metrics', 3, 'ok', (SELECT count(*) FROM ({WEEKLY_METRICS_SQL}))),
+  ('top_products', 4, 'ok', (SELECT count(*) FROM ({TOP_PRODUCTS_SQL}))),
+  ('export', 5, 'ok', (SELECT count(*) FROM ({EXPORT_REPORTS_SQL})))
+) t(stage, stage_no, status, rows_written)
+"""

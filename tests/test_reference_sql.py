@@ -4,7 +4,20 @@ from __future__ import annotations
 
 import pytest
 
-from cartwheel.plans import audits, customers, ingest, inputs, marts, products, quality, reference_sql as ref, sessions, trends
+from cartwheel.plans import (
+    audits,
+    customers,
+    daily_run,
+    ingest,
+    inputs,
+    marts,
+    products,
+    quality,
+    reports,
+    sessions,
+    trends,
+)
+from cartwheel.plans import reference_sql as ref
 from cartwheel.plans.products import item_lines_job
 from cartwheel.streaming import alerts, rollups
 from cartwheel.testing import diff_rows, duckdb_rows, spark_rows
@@ -64,6 +77,8 @@ CASES = {
     "rfm_scores": (customers.rfm_scores_job, ref.RFM_SCORES_SQL),
     "cohort_revenue": (customers.cohort_revenue_job, ref.COHORT_REVENUE_SQL),
     "landing_pages": (sessions.landing_pages_job, ref.LANDING_PAGES_SQL),
+    "export_reports": (reports.export_reports_job, ref.EXPORT_REPORTS_SQL),
+    "end_to_end_run": (daily_run.end_to_end_run_job, ref.END_TO_END_RUN_SQL),
     "replay_load_requests": (ingest.replay_load_requests_job, ref.REPLAY_LOAD_REQUESTS_SQL),
     "reload_changed_days": (ingest.reload_changed_days_job, ref.RELOAD_CHANGED_DAYS_SQL),
     "validate_export": (audits.validate_export_job, ref.VALIDATE_EXPORT_SQL),
