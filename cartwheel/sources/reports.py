@@ -1,9 +1,10 @@
 """CSV reports: one header-first file per report, replaced as a whole.
 
-Each report is rendered to text columns on the executors (dates as
-YYYY-MM-DD, money with two decimals, NULL as an empty field), globally sorted
-by all its columns, and written as one CSV file. The write goes to a fresh
-folder; the previous version is never appended to.
+Each report is rendered to text on the executors (dates as YYYY-MM-DD, money
+with two decimals, NULL as an empty field, RFC 4180 quoting), sorted by all
+its columns and numbered. A report of bounded size is written as one CSV
+file; a larger one as ordered part files that concatenate to the report.
+Writing replaces the previous version as a whole.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cartwheel.operators.ranking import sequence_numbers
+
 
 def render_column(field: T.StructField) -> Column:
     """A mart column as report text; NULL stays NULL and is written as an empty field."""
@@ -39,11 +42,10 @@ def report_lines(mart: DataFrame) -> DataFrame:
     """The data lines of a report in order: (line_no, line), header excluded.
 
     Rows sort ascending by the first column, then by the following columns;
-    NULLs sort first. Line numbers come from a distributed sort plus
-    per-partition offsets, so no single task holds the whole report.
+    NULLs sort first. Line numbers come from :func:`sequence_numbers`: one
+    ordered window for a report of checked, bounded size, otherwise a
+    distributed sort plus per-partition offsets.
     """
-    from cartwheel.operators.ranking import sequence_numbers
-
     fields = mart.schema.fields
     ordered = mart.select(*[F.col(f.name) for f in fields])
     rendered = [render_column(f) for f in fields]
