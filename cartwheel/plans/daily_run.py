@@ -58,7 +58,7 @@ def daily_run(
             "Weekly Metrics": spark.read.parquet(tables["weekly_metrics"]),
             "Top Products": spark.read.parquet(tables["top_products"]),
         }
-        return export_reports(marts, f"{warehouse}/reports").count()
+        return export_reports(marts, f"{warehouse}/reports", stored=True).count()
 
     steps = [
         ingest,

@@ -32,25 +32,30 @@ def report_folder(name: str) -> str:
     return name.lower().replace(" ", "_")
 
 
-def publish_report(name: str, mart: DataFrame, reports_dir: str) -> DataFrame:
-    """Write one report and return its numbered data lines (report, line_no, line)."""
-    shared_dir(mart.sparkSession)
-    # Stored once: counting, numbering and rendering all read the same rows.
-    mart = mart.select(*REPORTS.get(name, mart.columns)).checkpoint(eager=True)
+def publish_report(name: str, mart: DataFrame, reports_dir: str, stored: bool = False) -> DataFrame:
+    """Write one report and return its numbered data lines (report, line_no, line).
+
+    Unless the mart is already a ``stored`` table, it is checkpointed first so
+    counting, numbering and rendering all read the same rows once computed.
+    """
+    mart = mart.select(*REPORTS.get(name, mart.columns))
+    if not stored:
+        shared_dir(mart.sparkSession)
+        mart = mart.checkpoint(eager=True)
     folder = f"{reports_dir.rstrip('/')}/{report_folder(name)}"
     numbered = report_lines(mart).select(F.lit(name).alias("report"), "line_no", "line")
     numbered.write.mode("overwrite").parquet(f"{folder}/lines")
-    stored = mart.sparkSession.read.parquet(f"{folder}/lines")
-    single = stored.count() <= SMALL_HISTOGRAM
-    write_report_text(stored, header_line(mart), f"{folder}/csv", single_file=single)
-    return stored
+    lines = mart.sparkSession.read.parquet(f"{folder}/lines")
+    single = lines.count() <= SMALL_HISTOGRAM
+    write_report_text(lines, header_line(mart), f"{folder}/csv", single_file=single)
+    return lines
 
 
-def export_reports(marts: dict[str, DataFrame], reports_dir: str) -> DataFrame:
+def export_reports(marts: dict[str, DataFrame], reports_dir: str, stored: bool = False) -> DataFrame:
     """Publish the three mart reports; one row per data line of each."""
     out = None
     for name, mart in marts.items():
-        lines = publish_report(name, mart, reports_dir)
+        lines = publish_report(name, mart, reports_dir, stored)
         out = lines if out is None else out.unionByName(lines)
     return out
 
