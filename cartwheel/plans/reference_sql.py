@@ -849,3 +849,18 @@ SELECT stage, CAST(stage_no AS INTEGER) AS stage_no, status, CAST(rows_written A
   ('export', 5, 'ok', (SELECT count(*) FROM ({EXPORT_REPORTS_SQL})))
 ) t(stage, stage_no, status, rows_written)
 """
+
+PROMOTION_PERFORMANCE_SQL = f"""
+WITH s AS (SELECT user_pseudo_id, session_id, min(event_date) AS f, bool_or(event_name = 'view_promotion') AS v,
+             bool_or(event_name = 'select_promotion') AS sel, bool_or(event_name = 'purchase') AS p,
+             sum(CASE WHEN event_name = 'purchase' THEN {_money('purchase_revenue')} ELSE 0 END) AS r
+           FROM {_SESS} GROUP BY 1, 2)
+SELECT f AS event_date, CAST(count(*) AS BIGINT) AS sessions, CAST(count(*) FILTER (WHERE v) AS BIGINT) AS promo_viewed_sessions,
+  CAST(count(*) FILTER (WHERE sel) AS BIGINT) AS promo_selected_sessions,
+  CAST(count(*) FILTER (WHERE sel AND p) AS BIGINT) AS selected_purchasing_sessions,
+  {_round2('coalesce(sum(r) FILTER (WHERE sel), 0)')} AS selected_revenue,
+  {_pct('count(*) FILTER (WHERE sel)', 'count(*) FILTER (WHERE v)')} AS selection_rate_pct,
+  {_pct('count(*) FILTER (WHERE sel AND p)', 'count(*) FILTER (WHERE sel)')} AS selected_purchase_rate_pct,
+  {_pct('count(*) FILTER (WHERE NOT sel AND p)', 'count(*) FILTER (WHERE NOT sel)')} AS other_purchase_rate_pct
+FROM s GROUP BY 1
+"""

@@ -87,6 +87,40 @@ def purchase_funnel(staged: DataFrame) -> DataFrame:
     )
 
 
+def promotion_performance(staged: DataFrame) -> DataFrame:
+    """Per session start day: promotion views and selections, and how selecting sessions converted.
+
+    A session counts once per flag, from any of its rows on any day; revenue
+    is the exact purchase revenue of the sessions that selected a promotion.
+    """
+    per = session_rows(staged).groupBy(*SESSION).agg(
+        F.min("event_date").alias("_first"),
+        F.max(_is("view_promotion")).alias("_viewed"),
+        F.max(_is("select_promotion")).alias("_selected"),
+        F.max(_is("purchase")).alias("_purchased"),
+        F.sum(F.when(_is("purchase"), money("purchase_revenue")).otherwise(F.lit(0).cast("decimal(28,10)"))).alias("_rev"),
+    )
+    day = per.groupBy(F.col("_first").alias("event_date")).agg(
+        F.count(F.lit(1)).cast("long").alias("sessions"),
+        F.count_if("_viewed").cast("long").alias("promo_viewed_sessions"),
+        F.count_if("_selected").cast("long").alias("promo_selected_sessions"),
+        F.count_if(F.col("_selected") & F.col("_purchased")).cast("long").alias("selected_purchasing_sessions"),
+        F.count_if(~F.col("_selected") & F.col("_purchased")).cast("long").alias("_other_buying"),
+        F.sum(F.when(F.col("_selected"), F.col("_rev")).otherwise(F.lit(0).cast("decimal(38,10)"))).alias("_sel_rev"),
+    )
+    return day.select(
+        "event_date",
+        "sessions",
+        "promo_viewed_sessions",
+        "promo_selected_sessions",
+        "selected_purchasing_sessions",
+        round_money("_sel_rev").alias("selected_revenue"),
+        pct("promo_selected_sessions", "promo_viewed_sessions").alias("selection_rate_pct"),
+        pct("selected_purchasing_sessions", "promo_selected_sessions").alias("selected_purchase_rate_pct"),
+        pct("_other_buying", F.col("sessions") - F.col("promo_selected_sessions")).alias("other_purchase_rate_pct"),
+    )
+
+
 def cart_abandonment(staged: DataFrame) -> DataFrame:
     """Per week: sessions that added to cart, and those among them that never purchased."""
     carting = _session_flags(staged).where("_carted")
@@ -422,6 +456,7 @@ def _on_staged(fn):
 session_summary_job = _on_staged(session_summary)
 purchase_funnel_job = _on_staged(purchase_funnel)
 cart_abandonment_job = _on_staged(cart_abandonment)
+promotion_performance_job = _on_staged(promotion_performance)
 engaged_session_rate_job = _on_staged(engaged_session_rate)
 active_users_job = _on_staged(active_users)
 hourly_traffic_job = _on_staged(hourly_traffic)
