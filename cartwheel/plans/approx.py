@@ -18,6 +18,7 @@ from cartwheel.functions.params import param_int
 from cartwheel.plans.customers import order_facts
 from cartwheel.plans.inputs import staged_from_source
 from cartwheel.plans.products import item_lines
+from cartwheel.session import shared_dir
 from cartwheel.sources.export import read_export
 
 # HyperLogLog++ relative standard deviation: 1 % keeps estimates well inside 5 %.
@@ -62,8 +63,10 @@ def approx_order_value_quantiles(orders: DataFrame) -> DataFrame:
 
 def approx_top_items(lines: DataFrame, share: float = 0.01) -> DataFrame:
     """Items with at least ``share`` of all lines, with their line counts."""
-    total = lines.count()
-    per = lines.groupBy("item_id").agg(F.count(F.lit(1)).alias("_n"))
+    shared_dir(lines.sparkSession)
+    # Per-item counts are stored once; the total is their sum, so lines are read once.
+    per = lines.groupBy("item_id").agg(F.count(F.lit(1)).alias("_n")).checkpoint(eager=True)
+    total = per.agg(F.sum("_n")).first()[0] or 0
     return per.where(F.col("_n") >= F.lit(share * total)).select(
         "item_id",
         F.col("_n").cast("double").alias("est_lines"),

@@ -24,6 +24,7 @@ from cartwheel.plans.inputs import staged_from_source
 from cartwheel.plans.products import item_lines, product_pairs
 from cartwheel.plans.sessions import SESSION, session_rows
 from cartwheel.plans.trends import daily_gross
+from cartwheel.session import shared_dir
 from cartwheel.sources.export import read_export
 
 # Event names whose counts among a session's first events describe its start.
@@ -49,6 +50,7 @@ def customer_segments(staged: DataFrame, k: int = 4, seed: int = 7) -> DataFrame
     """K-means segments of buyers on log-scaled, standardized recency, frequency and money."""
     summary = customer_summary(staged)
     last_day = staged.agg(F.max("event_date")).first()[0]
+    shared_dir(staged.sparkSession)
     feats = summary.select(
         "user_pseudo_id",
         F.datediff(F.date_add(F.lit(last_day), 1), "last_purchase_date").cast("int").alias("recency_days"),
@@ -59,7 +61,7 @@ def customer_segments(staged: DataFrame, k: int = 4, seed: int = 7) -> DataFrame
         F.log1p("recency_days").alias("_r"),
         F.log1p("frequency").alias("_f"),
         F.log1p("monetary").alias("_m"),
-    )
+    ).checkpoint(eager=True)
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=["_r", "_f", "_m"], outputCol="_raw"),
@@ -97,7 +99,9 @@ def purchase_propensity(staged: DataFrame, early_events: int = 5, holdout_days:
     A logistic regression is trained on sessions that started before the last
     ``holdout_days`` days and scores every session.
     """
-    feats = session_start_features(staged, early_events)
+    shared_dir(staged.sparkSession)
+    # One row per session, stored once for the cutoff, the fit and the scoring.
+    feats = session_start_features(staged, early_events).checkpoint(eager=True)
     cols = [f"n_{n}" for n in EARLY_EVENT_NAMES] + ["early_engaged"]
     last_day = feats.agg(F.max("first_event_date")).first()[0]
     cutoff = last_day - _dt.timedelta(days=holdout_days) if last_day else None
@@ -145,9 +149,10 @@ def product_recommendations(lines: DataFrame, k: int = 5, min_orders: int = 2) -
 
 def revenue_forecast(staged: DataFrame, horizon: int = 14) -> DataFrame:
     """Daily gross for the ``horizon`` days after the history, from trend plus weekday effects."""
-    days = daily_gross(staged).select("event_date", F.col("_gross").cast("double").alias("label"))
-    first = days.agg(F.min("event_date")).first()[0]
-    last = days.agg(F.max("event_date")).first()[0]
+    shared_dir(staged.sparkSession)
+    # One row per calendar day, stored once for the bounds, the fit and the scoring.
+    days = daily_gross(staged).select("event_date", F.col("_gross").cast("double").alias("label")).checkpoint(eager=True)
+    first, last = days.agg(F.min("event_date"), F.max("event_date")).first()
     spark = staged.sparkSession
 
     def featurize(df: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from cartwheel.operators.items import explode_items, sold_lines
 from cartwheel.operators.ranking import rank_by
 from cartwheel.plans.ingest import DEFAULT_END, DEFAULT_START
 from cartwheel.plans.marts import top_products
+from cartwheel.session import shared_dir
 from cartwheel.sources.export import read_export, shard_range
 
 ORDER = ["user_pseudo_id", "event_timestamp"]
@@ -69,7 +70,9 @@ def product_pairs(lines: DataFrame, min_orders: int = 2) -> DataFrame:
     each other, so work per order grows with the square of the distinct items
     on that one purchase event, never with the size of a user or a day.
     """
-    baskets = lines.where(F.col("user_pseudo_id").isNotNull()).select(*ORDER, "item_id").distinct()
+    shared_dir(lines.sparkSession)
+    # Stored once: the order total and the pair counts both read it.
+    baskets = lines.where(F.col("user_pseudo_id").isNotNull()).select(*ORDER, "item_id").distinct().checkpoint(eager=True)
     total_orders = baskets.select(*ORDER).distinct().count()
     per_item = baskets.groupBy("item_id").agg(F.count(F.lit(1)).cast("long").alias("_orders"))
     a = baskets.select(*ORDER, F.col("item_id").alias("item_a"))

@@ -24,6 +24,7 @@ from cartwheel.operators.ranking import nearest_rank_percentiles
 from cartwheel.operators.trailing import day_spine_between, trailing_distinct
 from cartwheel.plans.ingest import DEFAULT_END, DEFAULT_START
 from cartwheel.plans.inputs import staged_from_source
+from cartwheel.session import shared_dir
 from cartwheel.sources.export import read_export, shard_range
 
 SESSION = ["user_pseudo_id", "session_id"]
@@ -366,7 +367,13 @@ def session_paths(staged: DataFrame, steps: int = 3) -> DataFrame:
 
 def session_length_percentiles(staged: DataFrame) -> DataFrame:
     """Exact nearest-rank percentiles of session duration and events per week."""
-    sessions = session_summary(staged).withColumn("week_start_date", week_start("first_event_date"))
+    shared_dir(staged.sparkSession)
+    # One row per session, stored once: both percentile passes and the maximum read it.
+    sessions = (
+        session_summary(staged)
+        .select(week_start("first_event_date").alias("week_start_date"), "duration_s", "events")
+        .checkpoint(eager=True)
+    )
     dur = nearest_rank_percentiles(sessions, ["week_start_date"], "duration_s", [50, 90, 99])
     ev = nearest_rank_percentiles(sessions, ["week_start_date"], "events", [50, 90]).select(
         "week_start_date", F.col("p50").alias("p50_events"), F.col("p90").alias("p90_events")
