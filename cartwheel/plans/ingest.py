@@ -84,8 +84,11 @@ def incremental_ingest(
     todo = [d for d in days if d not in present]
     result = IngestResult(days_requested=days, days_loaded=todo, days_skipped=[d for d in days if d in present])
     if todo:
-        raw.write_days(flatten_events(export.where(F.col("event_date").isin(todo)), run_time))
-        result.rows_written = raw.rows_in(todo)
+        rows = export.where(F.col("event_date").isin(todo))
+        raw.write_days(flatten_events(rows, run_time))
+        # Flattening writes one row per export row, so the source count is the
+        # written count; it reads only the day column of the loaded days.
+        result.rows_written = rows.count()
     return result
 
 
