@@ -37,11 +37,20 @@ class ShardMissingError(RuntimeError):
 
 @dataclass
 class IngestResult:
+    """What one ingest run did: the requested, loaded and skipped days and rows written."""
+
     days_requested: list[str] = field(default_factory=list)
     days_loaded: list[str] = field(default_factory=list)
     days_skipped: list[str] = field(default_factory=list)
     rows_written: int = 0
 
+    def summary(self, spark: SparkSession) -> DataFrame:
+        """The run as a one-row table, for logging next to the loaded data."""
+        return spark.createDataFrame(
+            [(len(self.days_requested), len(self.days_loaded), len(self.days_skipped), self.rows_written)],
+            "days_requested long, days_loaded long, days_skipped long, rows_written long",
+        )
+
 
 def day_list(start_day: str, end_day: str) -> list[str]:
     """The ``YYYYMMDD`` days from start to end inclusive; empty when reversed."""

@@ -46,7 +46,8 @@ def test_incremental_ingest_steps(spark, tmp_path, source):
         return len(r.days_loaded), len(r.days_skipped), raw.read().count()
 
     assert run("20201230", "20201231") == (2, 0, 5)
-    assert run("20201230", "20201231") == (0, 2, 5)
+    again = incremental_ingest(spark, export, shards, raw, "20201230", "20201231", RUN)
+    assert [tuple(r) for r in again.summary(spark).collect()] == [(2, 0, 2, 0)]
     assert run("20201230", "20210101") == (1, 2, 6)
     late = export.unionByName(export_rows(spark, [ev("20201231", 99)]))
     assert run("20201230", "20210101", late) == (0, 3, 6)
