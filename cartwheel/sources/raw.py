@@ -67,10 +67,3 @@ class RawTable:
             .partitionBy("event_date")
             .parquet(self.path)
         )
-
-    def rows_in(self, days: list[str]) -> int:
-        """Rows held by the given days (read from the written partitions only)."""
-        df = self._open()
-        if df is None or not days:
-            return 0
-        return df.where(F.col("event_date").isin(days)).count()
