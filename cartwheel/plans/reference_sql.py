@@ -36,7 +36,9 @@ def _pct(part: str, whole: str) -> str:
     )
 
 
-RAW_EVENTS_SQL = f"""
+def _raw_events(where: str) -> str:
+    """Flattened raw rows (all columns but the load time) of the export rows meeting ``where``."""
+    return f"""
 SELECT event_date, event_timestamp, event_name, user_pseudo_id,
   (list_filter(event_params, lambda p: p.key = 'ga_session_id'))[1].value.int_value AS session_id,
   (list_filter(event_params, lambda p: p.key = 'session_engaged'))[1].value.string_value AS session_engaged,
@@ -45,9 +47,17 @@ SELECT event_date, event_timestamp, event_name, user_pseudo_id,
   ecommerce.refund_value AS refund_value, ecommerce.tax_value AS tax_value,
   ecommerce.shipping_value AS shipping_value, device.category AS device_category,
   device.operating_system AS operating_system, geo.country AS country
-FROM event_export WHERE event_date BETWEEN '{RANGE_START}' AND '{RANGE_END}'
+FROM event_export WHERE {where}
 """
 
+
+RAW_EVENTS_SQL = _raw_events(f"event_date BETWEEN '{RANGE_START}' AND '{RANGE_END}'")
+PREVIOUS_DAY_RAW_EVENTS_SQL = _raw_events("event_date = '20210115'")
+REBUILT_RAW_EVENTS_SQL = _raw_events(
+    "event_date IN (SELECT substr(table_name, 8) FROM export_shards WHERE regexp_matches(table_name, '^events_[0-9]{8}$'))"
+)
+ALL_RAW_EVENTS_SQL = _raw_events("true")
+
 STAGED_EVENTS_SQL = f"""
 SELECT CAST(strptime(event_date, '%Y%m%d') AS DATE) AS event_date, event_timestamp, event_name,
   user_pseudo_id, session_id, coalesce(session_engaged = '1', false) AS session_engaged,

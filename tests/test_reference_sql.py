@@ -20,6 +20,7 @@ from cartwheel.plans import (
 from cartwheel.plans import reference_sql as ref
 from cartwheel.plans.products import item_lines_job
 from cartwheel.streaming import alerts, rollups
+from cartwheel.streaming import ingest as stream_ingest
 from cartwheel.testing import diff_rows, duckdb_rows, spark_rows
 
 CASES = {
@@ -100,3 +101,29 @@ def test_job_matches_reference_sql(spark, data_root, folder, name):
     want_cols, want = duckdb_rows(sql, source)
     assert cols == want_cols
     assert diff_rows(got, want) == ""
+
+
+def _without_load_time(job):
+    def run(spark, source):
+        return job(spark, source).drop("ingested_at")
+
+    return run
+
+
+RAW_CASES = {
+    "incremental_ingest": (ingest.incremental_ingest_job, ref.RAW_EVENTS_SQL),
+    "ingest_previous_day": (ingest.ingest_previous_day_job, ref.PREVIOUS_DAY_RAW_EVENTS_SQL),
+    "rebuild_raw_events": (ingest.rebuild_raw_events_job, ref.REBUILT_RAW_EVENTS_SQL),
+    "streaming_ingest": (stream_ingest.streaming_ingest_job, ref.ALL_RAW_EVENTS_SQL),
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(RAW_CASES))
+def test_raw_table_jobs_match_flattened_export(spark, data_root, folder, name):
+    job, sql = RAW_CASES[name]
+    source = f"{data_root}/{folder}"
+    cols, got = spark_rows(_without_load_time(job)(spark, source))
+    want_cols, want = duckdb_rows(sql, source)
+    assert cols == want_cols
+    assert diff_rows(got, want) == ""
