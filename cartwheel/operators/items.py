@@ -22,7 +22,8 @@ def explode_items(events: DataFrame, fields: list[str], keep: list[str], positio
     """
     arrays = [F.col(f"items.{f}").alias(f) for f in fields]
     if position:
-        n = F.size("items")
+        # The length of one leaf array is the list length, and keeps the scan pruned.
+        n = F.size(F.col(f"items.{fields[0]}"))
         arrays.append(F.when(n > 0, F.sequence(F.lit(1), n)).alias("line_no"))
     zipped = F.arrays_zip(*arrays)
     out = events.select(*keep, F.inline(zipped))

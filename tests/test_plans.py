@@ -53,9 +53,9 @@ def test_item_scan_reads_only_needed_item_fields(spark, source):
     from pyspark.sql import functions as F
 
     events = read_export(spark, source).where(F.col("event_name") == "purchase")
-    plan = plan_of(sold_lines(events, keep=[]))
-    schema = [line for line in plan.split("\n") if "ReadSchema" in line][0]
-    assert "item_brand" not in schema and "coupon" not in schema and "item_revenue" in schema
+    for lines in (sold_lines(events, keep=[]), sold_lines(events, keep=[], position=True)):
+        schema = [line for line in plan_of(lines).split("\n") if "ReadSchema" in line][0]
+        assert "item_brand" not in schema and "coupon" not in schema and "item_revenue" in schema
 
 
 def test_marts_have_no_python_cartesian_or_nested_loop(spark, source):
