@@ -874,3 +874,15 @@ SELECT f AS event_date, CAST(count(*) AS BIGINT) AS sessions, CAST(count(*) FILT
   {_pct('count(*) FILTER (WHERE NOT sel AND p)', 'count(*) FILTER (WHERE NOT sel)')} AS other_purchase_rate_pct
 FROM s GROUP BY 1
 """
+
+PAGE_ENGAGEMENT_SQL = f"""
+WITH e AS (
+  SELECT regexp_extract((list_filter(event_params, lambda p: p.key = 'page_location'))[1].value.string_value, '^([^?#]*)', 1) AS page,
+    (list_filter(event_params, lambda p: p.key = 'engagement_time_msec'))[1].value.int_value AS ms, user_pseudo_id
+  FROM event_export WHERE event_date BETWEEN '{RANGE_START}' AND '{RANGE_END}'
+    AND (list_filter(event_params, lambda p: p.key = 'page_location'))[1].value.string_value IS NOT NULL)
+SELECT page, CAST(count(*) AS BIGINT) AS engagement_events, CAST(sum(ms) / 1000.0 AS DOUBLE) AS total_engagement_s,
+  CAST((2 * CAST(sum(ms) AS HUGEINT) + 10 * count(*)) // (20 * count(*)) AS DOUBLE) / 100.0 AS avg_engagement_s,
+  CAST(count(DISTINCT user_pseudo_id) AS BIGINT) AS engaged_users
+FROM e WHERE ms IS NOT NULL GROUP BY page
+"""

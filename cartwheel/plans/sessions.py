@@ -19,7 +19,7 @@ from cartwheel.functions.calendar import (
 )
 from cartwheel.functions.keys import session_pair
 from cartwheel.functions.money import money, pct, round_money, safe_mean
-from cartwheel.functions.params import has_int_param, page_path, param_int
+from cartwheel.functions.params import has_int_param, page_path, param_first, param_int
 from cartwheel.operators.ranking import nearest_rank_percentiles
 from cartwheel.operators.trailing import day_spine_between, trailing_distinct
 from cartwheel.plans.ingest import DEFAULT_END, DEFAULT_START
@@ -247,9 +247,32 @@ def _pages(export: DataFrame, start_day: str, end_day: str) -> DataFrame:
         param_int("ga_session_id", unique=False).alias("session_id"),
         page_path().alias("page"),
         has_int_param("entrances", 1).alias("_entrance"),
+        param_first("engagement_time_msec", "int_value").alias("_engaged_ms"),
     ).where(F.col("page").isNotNull())
 
 
+def page_engagement(export: DataFrame, start_day: str = DEFAULT_START, end_day: str = DEFAULT_END) -> DataFrame:
+    """Per page path: rows reporting engagement time, total and mean engaged seconds, engaged users.
+
+    Engagement time is the integer ``engagement_time_msec`` parameter of any
+    event on the page; pages without it are left out.
+    """
+    engaged = _pages(export, start_day, end_day).where(F.col("_engaged_ms").isNotNull())
+    per = engaged.groupBy("page").agg(
+        F.count(F.lit(1)).cast("long").alias("engagement_events"),
+        F.sum("_engaged_ms").cast("decimal(38,3)").alias("_ms"),
+        F.count_distinct("user_pseudo_id").cast("long").alias("engaged_users"),
+    )
+    seconds = F.col("_ms") / F.lit(1000)
+    return per.select(
+        "page",
+        "engagement_events",
+        round_money(seconds, 3).alias("total_engagement_s"),
+        safe_mean(seconds, "engagement_events").alias("avg_engagement_s"),
+        "engaged_users",
+    )
+
+
 def page_popularity(export: DataFrame, start_day: str = DEFAULT_START, end_day: str = DEFAULT_END) -> DataFrame:
     """Per page path: views, users, sessions and landing entrances."""
     return _pages(export, start_day, end_day).groupBy("page").agg(
@@ -485,6 +508,10 @@ def page_popularity_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return page_popularity(read_export(spark, source_dir))
 
 
+def page_engagement_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return page_engagement(read_export(spark, source_dir))
+
+
 def landing_pages_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return landing_pages(read_export(spark, source_dir))
 

@@ -78,6 +78,7 @@ CASES = {
     "rfm_scores": (customers.rfm_scores_job, ref.RFM_SCORES_SQL),
     "cohort_revenue": (customers.cohort_revenue_job, ref.COHORT_REVENUE_SQL),
     "landing_pages": (sessions.landing_pages_job, ref.LANDING_PAGES_SQL),
+    "page_engagement": (sessions.page_engagement_job, ref.PAGE_ENGAGEMENT_SQL),
     "promotion_performance": (sessions.promotion_performance_job, ref.PROMOTION_PERFORMANCE_SQL),
     "export_reports": (reports.export_reports_job, ref.EXPORT_REPORTS_SQL),
     "end_to_end_run": (daily_run.end_to_end_run_job, ref.END_TO_END_RUN_SQL),
