@@ -141,8 +141,8 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame, sample_rows: int
         .toArrow()
         .sort_by("doc_id")
     )
-    found = zip(rows["buckets"].to_pylist(), rows["shares"].to_pylist(), rows["quality"].to_pylist())
-    return train([(np.array(b, np.int64), np.array(s), q) for b, s, q in found])
+    found = zip(rows["buckets"], rows["shares"], rows["quality"])
+    return train([(b.values.to_numpy(), s.values.to_numpy(), q.as_py()) for b, s, q in found])
 
 
 def quality_score(spark: SparkSession, text: Column, model: QualityModel) -> Column:
