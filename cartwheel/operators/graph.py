@@ -1,11 +1,8 @@
-"""Connected components of a bipartite (node, link) graph.
-
-Nodes sharing a link value belong together, transitively. Labels start as the
-smallest node of each link and propagate as minimums through the links until
-no label changes. Each round is two grouped aggregations over the distinct
-(link, node) pairs; no pair of nodes is ever materialized, so a link shared by
-many nodes costs one row per node, not one per pair. Every round is
-checkpointed to cut the lineage.
+"""Connected components of large graphs.
+
+Edges are rewritten until every node points straight at the smallest node of
+its component, by turns for the larger and for the smaller neighbours of each
+node. The number of rounds grows with the logarithm of the longest chain.
 """
 
 from __future__ import annotations
@@ -16,34 +13,73 @@ from pyspark.sql import functions as F
 from cartwheel.session import shared_dir
 
 
-def connected_components(pairs: DataFrame, node: str, link: str, max_rounds: int = 1000) -> DataFrame:
-    """Label every node with the smallest node of its component.
+def _with_smallest(edges: DataFrame) -> DataFrame:
+    """Add each node's smallest neighbour.
 
-    ``pairs`` holds (link, node) rows. Returns (node, component) with
-    ``component`` the smallest node value of the component. The number of
-    rounds grows with the longest chain of links in a component; a graph
-    that has not settled after ``max_rounds`` is an error, never a partial
-    answer.
+    The smallest neighbours are checkpointed, so that both sides of the join
+    are plain shuffles and adaptive execution can split a node with very many edges.
     """
-    shared_dir(pairs.sparkSession)
-    edges = pairs.select(F.col(link).alias("_link"), F.col(node).alias("_node")).distinct().checkpoint(eager=True)
-    labels = edges.groupBy("_node").agg(F.min("_node").alias("_label"))
-    for _ in range(max_rounds):
-        link_min = (
-            edges.join(labels, "_node").groupBy("_link").agg(F.min("_label").alias("_m"))
+    smallest = edges.groupBy("_node").agg(F.min("_other").alias("_least")).checkpoint()
+    return edges.join(smallest, "_node")
+
+
+def components_of_edges(edges: DataFrame, one: str, other: str) -> DataFrame:
+    """Label every node of an edge with the smallest node of its component.
+
+    Returns (node, component). Edges with a null end and loops are left out.
+    """
+    shared_dir(edges.sparkSession)
+    down = edges.where(F.col(one) != F.col(other)).select(
+        F.greatest(one, other).alias("_node"), F.least(one, other).alias("_other")
+    )
+    down = down.distinct().checkpoint()
+    state = None
+    while True:
+        # Larger neighbours of a node move to its smallest neighbour, or to itself if that is smaller.
+        both = down.unionByName(down.select(F.col("_other").alias("_node"), F.col("_node").alias("_other")))
+        larger = (
+            _with_smallest(both)
+            .where(F.col("_other") > F.col("_node"))
+            .select(F.col("_other").alias("_node"), F.least("_node", "_least").alias("_other"))
+            .distinct()
+            .checkpoint()
         )
-        new = (
-            edges.join(link_min, "_link")
-            .groupBy("_node")
-            .agg(F.min("_m").alias("_new"))
-            .join(labels, "_node")
-            .select("_node", F.least("_label", "_new").alias("_label"), (F.col("_new") < F.col("_label")).alias("_changed"))
-            .checkpoint(eager=True)
+        # Then a node and its smaller neighbours move to the smallest of them.
+        found = _with_smallest(larger)
+        down = (
+            found.select("_node", F.col("_least").alias("_other"))
+            .unionByName(
+                found.where(F.col("_other") > F.col("_least")).select(
+                    F.col("_other").alias("_node"), F.col("_least").alias("_other")
+                )
+            )
+            .distinct()
+            .checkpoint()
         )
-        changed = new.where("_changed").limit(1).count()
-        labels = new.select("_node", "_label")
-        if changed == 0:
+        # Each round lowers some end of an edge until nothing is left to move.
+        before, state = state, tuple(
+            down.agg(F.count(F.lit(1)), F.sum(F.xxhash64("_node", "_other").cast("decimal(20,0)"))).first()
+        )
+        if before == state:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.select(F.col("_node").alias(node), F.col("_label").alias("component"))
+    roots = down.select(F.col("_other").alias("node"), F.col("_other").alias("component")).distinct()
+    return down.select(F.col("_node").alias("node"), F.col("_other").alias("component")).unionByName(roots)
+
+
+def connected_components(pairs: DataFrame, node: str, link: str) -> DataFrame:
+    """Label every node with the smallest node that it shares links with, directly or through others.
+
+    ``pairs`` holds (link, node) rows. Returns (node, component). Each node is
+    tied to the smallest one of its links only, so a link shared by many nodes
+    costs one row per node, not one per pair.
+    """
+    shared_dir(pairs.sparkSession)
+    members = pairs.select(F.col(link).alias("_link"), F.col(node).alias("_member")).distinct().checkpoint()
+    first = members.groupBy("_link").agg(F.min("_member").alias("_first")).checkpoint()
+    found = components_of_edges(members.join(first, "_link"), "_member", "_first")
+    return (
+        members.select("_member")
+        .distinct()
+        .join(found, F.col("_member") == F.col("node"), "left")
+        .select(F.col("_member").alias(node), F.coalesce("component", "_member").alias("component"))
+    )
