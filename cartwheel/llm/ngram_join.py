@@ -175,12 +175,11 @@ def _first_shingles(fragments: DataFrame) -> DataFrame:
     )
 
 
-def near_duplicate_groups(documents: DataFrame, slots: int = 1 << 25) -> DataFrame:
-    """Number of different shingles and component of every document, one row per input row.
+def _joined_sets(documents: DataFrame, slots: int) -> tuple[DataFrame, DataFrame]:
+    """Each document's set (doc_id, set_id, n_shingles), and each set's component.
 
-    ``component_id`` is the smallest id that a document reaches by links, its
-    own included. Texts without words link with nothing. Rows without an id
-    keep a null component unless a document with an id links with them.
+    The second table (set_id, n_shingles, component_id, chosen_set) holds the
+    smallest id of a component and a set that goes with it.
     """
     spark = documents.sparkSession
     folder = fresh_dir(spark, "ngram-join")
@@ -231,13 +230,46 @@ def near_duplicate_groups(documents: DataFrame, slots: int = 1 << 25) -> DataFra
     joined = components_of_edges(links.unionByName(more), "one", "other").withColumnRenamed("node", "set_id")
 
     labelled = classes.join(joined, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    smallest = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    labels = stored(labelled.join(smallest, "component").select("set_id", "n_shingles", "component_id"), "labels")
+    smallest = labelled.groupBy("component").agg(F.min(F.struct(F.isnull("doc_id").alias("unknown"), "doc_id", "set_id")).alias("first"))
+    labels = labelled.join(smallest, "component").select(
+        "set_id", "n_shingles", F.col("first.doc_id").alias("component_id"), F.col("first.set_id").alias("chosen_set")
+    )
+    return sets.drop("sampled"), stored(labels, "labels")
+
+
+def near_duplicate_groups(documents: DataFrame, slots: int = 1 << 25) -> DataFrame:
+    """Number of different shingles and component of every document, one row per input row.
+
+    ``component_id`` is the smallest id that a document reaches by links, its
+    own included. Texts without words link with nothing. Rows without an id
+    are joined to documents with the same shingles only; a group of them alone has no component.
+    """
+    sets, labels = _joined_sets(documents, slots)
     return sets.join(labels, ["set_id", "n_shingles"], "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
 
 
+def drop_near_duplicates(documents: DataFrame, slots: int = 1 << 25) -> DataFrame:
+    """One document of each group of near duplicates, the one with the smallest id.
+
+    Of repeated rows one stays. Documents without words all stay. All columns are kept.
+    """
+    _, labels = _joined_sets(documents, slots)
+    own = "set_of_" + "_".join(documents.columns)
+    known = labels.select(*(F.col(c).alias(f"{own}_{c}") for c in ("set_id", "component_id")), "chosen_set")
+    known = known.where(F.col("chosen_set") == F.col(f"{own}_set_id")).drop("chosen_set")
+    rows = documents.withColumn(own, _fingerprint(F.col("text")))
+    worded = rows.where(F.col(f"`{own}`.n_shingles") > 0).withColumn(own, F.col(f"`{own}`.set_id"))
+    chosen = worded.join(known, F.col(f"`{own}`") == F.col(f"`{own}_set_id`")).where(
+        F.col("doc_id").eqNullSafe(F.col(f"`{own}_component_id`"))
+    )
+    columns = [F.col(f"`{c}`") for c in documents.columns]
+    return chosen.dropDuplicates([own]).select(*columns).unionByName(
+        rows.where(F.col(f"`{own}`.n_shingles") == 0).select(*columns)
+    )
+
+
 def near_duplicate_groups_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents."""
     return near_duplicate_groups(spark.read.parquet(f"{sf_dir}/documents.parquet"))

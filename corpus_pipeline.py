@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm import decontamination, quality_classifier, secret_scan
+from cartwheel.llm import decontamination, ngram_join, quality_classifier, secret_scan, sentence_pieces
 from cartwheel.session import fresh_dir
 
 
@@ -22,6 +22,11 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return docs.where(quality_classifier.quality_score(spark, F.col("text"), model) >= 0.5)
 
 
+def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of each group of near duplicates."""
+    return ngram_join.drop_near_duplicates(docs)
+
+
 def cut_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without benchmark passages."""
     return decontamination.remove_contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
@@ -33,10 +38,17 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return secret_scan.redact_secrets(docs, ratios)
 
 
+def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Ids of the pieces of each text."""
+    return sentence_pieces.encode_documents(docs, sentence_pieces.Pieces.read(sentence_pieces.model_path()))
+
+
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
     ("quality", keep_good_quality),
+    ("near_duplicates", keep_one_of_each_group),
     ("decontaminate", cut_benchmarks),
     ("secrets", redact_secrets),
+    ("pieces", encode),
 ]
 
 

@@ -3,7 +3,7 @@ from __future__ import annotations
 import random
 import re
 
-from cartwheel.llm.ngram_join import near_duplicate_groups
+from cartwheel.llm.ngram_join import drop_near_duplicates, near_duplicate_groups
 
 
 def brute_force(rows):
@@ -52,3 +52,13 @@ def test_groups_match_all_pairs(spark):
 
 def test_empty_table(spark):
     assert near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_one_document_of_each_group_stays(spark):
+    text = " ".join(f"w{i}" for i in range(80))
+    rows = [(5, text, "a"), (3, text + " end", "b"), (3, text + " end", "b"), (9, "other words here", "c")]
+    rows += [(1, None, "d"), (2, "", "e"), (2, "", "e"), (9, "same id and new text", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, set_id string")
+    kept = sorted((tuple(r) for r in drop_near_duplicates(docs).collect()), key=str)
+    assert kept == sorted([rows[1], *rows[3:]], key=str)
+    assert drop_near_duplicates(docs.limit(0)).count() == 0
