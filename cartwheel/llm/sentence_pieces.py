@@ -155,7 +155,7 @@ def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
     return whole.withColumn("path", path).select("word", ids.alias("ids"))
 
 
-def encode_documents(documents: DataFrame, pieces: Pieces, most_words: int = 100_000, most_chars: int = 40) -> DataFrame:
+def encode_documents(documents: DataFrame, pieces: Pieces, most_words: int = 300_000, most_chars: int = 40) -> DataFrame:
     """Piece ids (doc_id, ids) of every text, one row per input row; null gives null, an empty text no ids."""
     spark = documents.sparkSession
     folder = f"{fresh_dir(spark, 'pieces')}/words"
