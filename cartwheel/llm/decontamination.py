@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Words are runs of digits, letters and all characters beyond ASCII, with A-Z as a-z.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Words are runs of digits, letters and all characters beyond ASCII; A-Z count as a-z.
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 # Every other ASCII byte becomes a space, A-Z become a-z.
 _NORMAL_BYTES = bytes(

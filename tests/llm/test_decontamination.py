@@ -59,12 +59,12 @@ def test_removal_cuts_passages_and_drops_copies(spark):
     item = " ".join(f"q{i}" for i in range(12))
     clean = " ".join(f"w{i}" for i in range(40))
     docs = spark.createDataFrame(
-        [(1, f"{clean} {item}. {clean}", "x"), (2, item, "x"), (3, clean, "x"), (4, None, None), (3, clean, "x")],
+        [(1, f"A B, {clean} {item.upper()}. {clean}", "x"), (2, item, "x"), (3, clean, "x"), (4, None, None), (3, clean, "x")],
         "doc_id long, text string, items string",
     )
     benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
     rows = sorted((tuple(r) for r in remove_contamination(docs, benchmark).collect()), key=str)
-    assert rows == [(1, f"{clean} . {clean}", "x"), (3, clean, "x"), (3, clean, "x"), (4, None, None)]
+    assert rows == [(1, f"A B, {clean} . {clean}", "x"), (3, clean, "x"), (3, clean, "x"), (4, None, None)]
 
 
 def test_empty_tables(spark):
