@@ -47,3 +47,18 @@ def pct(part: str | Column, whole: str | Column, places: int = 2) -> Column:
     """
     num = _col(part).cast(_COUNT) * F.lit(100)
     return round_money(F.try_divide(num, _col(whole).cast(_COUNT)), places)
+
+
+def money_share_pct(part: str | Column, whole: str | Column) -> Column:
+    """Share of an amount in a total in percent, rounded once to two places; NULL when the total is 0 or NULL.
+
+    Dividing decimals of this size would cut the quotient before it is rounded,
+    so both amounts are turned into whole numbers of their last place first.
+    """
+    last_place = F.lit(10**10).cast("decimal(11,0)")
+    units = lambda c: (_col(c).cast("decimal(26,10)") * last_place).cast("decimal(38,0)")
+    twice = F.abs(units(whole)) * F.lit(2).cast("decimal(1,0)")
+    # Half a unit more before whole-number division rounds half away from zero.
+    above = F.abs(units(part)) * F.lit(20_000).cast("decimal(5,0)") + F.abs(units(whole))
+    hundredths = F.floor(F.try_divide(above - above % F.nullif(twice, F.lit(0).cast("decimal(1,0)")), twice))
+    return (hundredths * F.signum(_col(part)) * F.signum(_col(whole))).cast("double") / 100

@@ -134,16 +134,10 @@ def _period_mart(staged: DataFrame, keys: dict[str, Column], period_name: str) -
             F.count_if(F.col("_known") & (F.col(period_name) > F.col("_first"))).alias("_ret"),
         )
     )
-    # At most two rows per period (the year split): spread the period's buyer counts.
+    # At most two rows per period (the year split). Both carry the period's buyer counts, also a row without purchases.
     whole = Window.partitionBy(period_name)
-    rev = rev.select(
-        *names,
-        "_gross",
-        "_refund",
-        "total_orders",
-        *[F.sum(c).over(whole).alias(c) for c in ("_u", "_n", "_ret")],
-    )
-    out = periods.join(rev, names, "left")
+    spread = {c: F.sum(c).over(whole) for c in ("_u", "_n", "_ret")}
+    out = periods.join(rev, names, "left").withColumns(spread)
     has_buyer = F.coalesce(F.col("_u"), F.lit(0)) > 0
     gross = F.coalesce(F.col("_gross"), F.lit(0).cast("decimal(38,10)"))
     refund = F.coalesce(F.col("_refund"), F.lit(0).cast("decimal(38,10)"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.calendar import month_start, parse_day
 from cartwheel.functions.categories import valid_line
-from cartwheel.functions.money import money, pct, round_money, safe_mean
+from cartwheel.functions.money import money, money_share_pct, pct, round_money, safe_mean
 from cartwheel.operators.items import explode_items, sold_lines
 from cartwheel.operators.ranking import rank_by
 from cartwheel.plans.ingest import DEFAULT_END, DEFAULT_START
@@ -122,7 +122,7 @@ def category_revenue_share(lines: DataFrame) -> DataFrame:
         "item_category",
         round_money("_rev").alias("revenue"),
         "lines",
-        round_money(F.try_divide(F.col("_rev") * F.lit(100), month_total)).alias("share_pct"),
+        money_share_pct("_rev", month_total).alias("share_pct"),
     )
 
 

@@ -18,7 +18,7 @@ from cartwheel.functions.calendar import (
     week_start,
 )
 from cartwheel.functions.keys import session_pair
-from cartwheel.functions.money import money, pct, round_money, safe_mean
+from cartwheel.functions.money import money, money_share_pct, pct, round_money, safe_mean
 from cartwheel.functions.params import has_int_param, page_path, param_first, param_int
 from cartwheel.operators.ranking import nearest_rank_percentiles
 from cartwheel.operators.trailing import day_spine_between, trailing_distinct
@@ -447,7 +447,7 @@ def revenue_by_device(staged: DataFrame) -> DataFrame:
         round_money("_g").alias("gross_revenue"),
         "total_orders",
         safe_mean("_g", "total_orders").alias("avg_order_value"),
-        round_money(F.try_divide(F.col("_g") * F.lit(100), week_total)).alias("share_of_week_pct"),
+        money_share_pct("_g", week_total).alias("share_of_week_pct"),
     )
 
 

@@ -15,8 +15,11 @@ def read_export_stream(
     file_pattern: str = EXPORT_FILES,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Export files arriving in ``folder`` (matching ``file_pattern``), read with the explicit schema."""
-    reader = spark.readStream.schema(EXPORT_SCHEMA).option("pathGlobFilter", file_pattern)
+    """Export files arriving in ``folder``, read with the explicit schema.
+
+    ``file_pattern`` names single files and folders of part files alike.
+    """
+    reader = spark.readStream.schema(EXPORT_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{file_pattern}")

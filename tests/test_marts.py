@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql.utils import CapturedException
 
 from builders import export_rows, item, params, purchase, raw_rows
+from cartwheel.functions.money import money, money_share_pct
 from cartwheel.operators.flatten import flatten_events
 from cartwheel.operators.staging import stage_events
 from cartwheel.plans.marts import daily_metrics, first_purchase_date, top_products, weekly_metrics
@@ -169,3 +170,16 @@ def test_malformed_day_fails(spark):
     # A day that does not exist in the calendar, made up for the test.
     with pytest.raises(Exception):
         flat(spark, event_date="20210229")
+
+
+def test_new_year_week_without_purchases_after_the_turn_has_the_weeks_buyers(spark):
+    rows = [purchase("20201230", 1, "u1", 10.0), {"event_date": "20210102", "event_timestamp": 2, "event_name": "page_view", "user_pseudo_id": "u1"}]
+    week = weekly_metrics(stage_events(flatten_events(export_rows(spark, rows)))).orderBy("year").collect()
+    assert [(r.year, r.unique_customers, r.new_customers, r.returning_customers) for r in week] == [(2020, 1, 1, 0), (2021, 1, 1, 0)]
+
+
+def test_shares_are_rounded_once(spark):
+    amounts = [(1234499.96, 10000000.0), (0.005, 100.0), (-1.0, 8.0), (1.0, 0.0), (None, 5.0), (3.0, 3.0)]
+    df = spark.createDataFrame(amounts, "part double, whole double").select(money("part").alias("part"), money("whole").alias("whole"))
+    shares = [r[0] for r in df.select(money_share_pct("part", "whole")).collect()]
+    assert shares == [12.34, 0.01, -12.5, None, None, 100.0]

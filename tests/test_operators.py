@@ -140,3 +140,12 @@ def test_session_paths(spark):
         "session_start": (1, 0, 33.33),
         "page_view > purchase": (1, 1, 33.33),
     }
+
+
+def test_connected_components_of_long_chains_and_shared_links(spark):
+    chain = [(i, f"a{i}") for i in range(300)] + [(i + 1, f"a{i}") for i in range(300)]
+    star = [(1000 + i, "hub") for i in range(500)] + [(5000, "alone")]
+    pairs = spark.createDataFrame(chain + star, "dev long, tid string")
+    got = {r.dev: r.component for r in connected_components(pairs, "dev", "tid").collect()}
+    expected = {i: 0 for i in range(301)} | {1000 + i: 1000 for i in range(500)} | {5000: 5000}
+    assert got == expected

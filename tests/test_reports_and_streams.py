@@ -105,3 +105,10 @@ def test_heavy_user_alert_once(spark, tmp_path):
     run_to_end([start_heavy_user_alerts(read_export_stream(spark, str(land)), f"{out}/t", f"{out}/cp", threshold=3)])
     assert [tuple(r) for r in alerted_pairs(spark, f"{out}/t").collect()] == [("u1", "20201201", 5)]
     assert spark.read.parquet(f"{out}/t/alerts").count() == 1
+
+
+def test_stream_reads_an_export_of_part_files(spark, tmp_path):
+    export_rows(spark, [ev("20201201", t) for t in range(10)]).repartition(3).write.parquet(f"{tmp_path}/event_export.parquet")
+    out = f"{tmp_path}/out"
+    run_to_end(start_stream_ingest(read_export_stream(spark, str(tmp_path)), f"{out}/raw", f"{out}/q", f"{out}/cp"))
+    assert RawTable(spark, f"{out}/raw").read().count() == 10
