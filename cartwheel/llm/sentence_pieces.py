@@ -97,11 +97,23 @@ class Pieces:
 
 
 def frequent_words(documents: DataFrame, most_words: int, most_chars: int) -> DataFrame:
-    """The words found most often in all texts, up to ``most_words``; ties go by the word."""
+    """The words found most often in all texts, up to ``most_words``.
+
+    Words are taken by steps of frequency, eight to a doubling, as long as a
+    whole step fits. So no task has to sort or hold them all.
+    """
     text = F.concat(F.lit(" "), F.translate("text", SPACE, " "))
     words = documents.select(F.explode(F.regexp_extract_all(text, F.lit(WORD), 0)).alias("word"))
     counts = words.where(F.length("word") <= most_chars).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    return counts.orderBy(F.desc("n"), "word").limit(most_words).select("word")
+    stepped = counts.withColumn("step", F.floor(8 * F.log2("n")))
+    least, total = None, 0
+    # There are at most a few hundred steps.
+    for row in stepped.groupBy("step").agg(F.count(F.lit(1)).alias("words")).orderBy(F.desc("step")).collect():
+        total += row["words"]
+        if total > most_words:
+            break
+        least = row["step"]
+    return stepped.where(F.lit(False) if least is None else F.col("step") >= least).select("word")
 
 
 def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
