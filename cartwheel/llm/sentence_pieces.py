@@ -16,9 +16,11 @@ from __future__ import annotations
 import heapq
 import os
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,10 +104,14 @@ def frequent_words(documents: DataFrame, most_words: int, most_chars: int) -> Da
     Words are taken by steps of frequency, eight to a doubling, as long as a
     whole step fits. So no task has to sort or hold them all.
     """
+    spark = documents.sparkSession
     text = F.concat(F.lit(" "), F.translate("text", SPACE, " "))
     words = documents.select(F.explode(F.regexp_extract_all(text, F.lit(WORD), 0)).alias("word"))
     counts = words.where(F.length("word") <= most_chars).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    stepped = counts.withColumn("step", F.floor(8 * F.log2("n")))
+    # Stored, as it is read twice and takes a pass over all texts.
+    folder = f"{fresh_dir(spark, 'pieces')}/steps"
+    counts.select("word", F.floor(8 * F.log2("n")).alias("step")).write.parquet(folder)
+    stepped = spark.read.parquet(folder)
     least, total = None, 0
     # There are at most a few hundred steps.
     for row in stepped.groupBy("step").agg(F.count(F.lit(1)).alias("words")).orderBy(F.desc("step")).collect():
@@ -167,40 +173,48 @@ def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
     return whole.withColumn("path", path).select("word", ids.alias("ids"))
 
 
+class WordIds(dict[str, bytes]):
+    """Ids of the words met so far, each as the bytes of 32-bit numbers; new words are looked up or encoded."""
+
+    def __init__(self, pieces: Pieces, known: dict[str, bytes]) -> None:
+        super().__init__()
+        self.pieces, self.known = pieces, known
+
+    def __missing__(self, word: str) -> bytes:
+        found = self.known.get(word)
+        if found is None:
+            found = np.array(self.pieces.encode_word(word), np.int32).tobytes()
+        self[word] = found
+        return found
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """A list of ids for each text; null gives null."""
+        words = (re.findall(WORD, " " + text.replace(SPACE, " ")) if text else () for text in texts.to_pylist())
+        ids = [b"".join(map(self.__getitem__, found)) for found in words]
+        offsets = np.cumsum([0, *map(len, ids)]) // 4
+        values = np.frombuffer(b"".join(ids), np.int32)
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values), mask=texts.is_null())
+
+
 def encode_documents(documents: DataFrame, pieces: Pieces, most_words: int = 300_000, most_chars: int = 40) -> DataFrame:
     """Piece ids (doc_id, ids) of every text, one row per input row; null gives null, an empty text no ids."""
     spark = documents.sparkSession
     folder = f"{fresh_dir(spark, 'pieces')}/words"
     encode_words(frequent_words(documents, most_words, most_chars), pieces).write.parquet(folder)
     words = spark.read.parquet(folder).toArrow()
-    known = dict(zip(words["word"].to_pylist(), map(tuple, words["ids"].to_pylist())))
+    # At most ``most_words`` short words.
+    known = {w: np.array(ids, np.int32).tobytes() for w, ids in zip(words["word"].to_pylist(), words["ids"].to_pylist())}
     shared = spark.sparkContext.broadcast((pieces, known))
-    pattern = re.compile(WORD)
 
     @F.arrow_udf("array<int>")
-    def encoded(texts: pa.Array) -> pa.Array:
-        pieces, known = shared.value
-        rare: dict[str, tuple[int, ...]] = {}
-
-        def word_ids(word: str) -> tuple[int, ...]:
-            found = known.get(word) or rare.get(word)
-            if found is None:
-                found = rare[word] = pieces.encode_word(word)
-            return found
-
-        rows = []
-        for text in texts:
-            text = text.as_py()
-            words = pattern.findall(" " + text.replace(SPACE, " ")) if text else []
-            ids = None if text is None else pa.array(chain.from_iterable(map(word_ids, words)), pa.int32())
-            rows.append(ids)
-            if len(rare) > 50_000:
-                rare.clear()
-        lengths = [0 if r is None else len(r) for r in rows]
-        offsets = pa.array([0, *lengths], pa.int64()).to_numpy().cumsum()
-        values = pa.concat_arrays([r for r in rows if r is not None]) if any(lengths) else pa.array([], pa.int32())
-        missing = pa.array([r is None for r in rows], pa.bool_())
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values, mask=missing)
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        met = WordIds(*shared.value)
+        for texts in batches:
+            # Few texts at a time, so that their words and ids take little memory.
+            for start in range(0, len(texts), 200):
+                yield met.encode(texts.slice(start, 200))
+                if len(met) > 200_000:
+                    met.clear()
 
     return documents.select("doc_id", encoded(F.col("text")).alias("ids"))
 
