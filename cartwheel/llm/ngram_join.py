@@ -13,8 +13,11 @@ through a common partner aren't compared with each other.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,18 +103,21 @@ def _whole_sets(documents: DataFrame, wanted: DataFrame, slots: int) -> DataFram
     marked = documents.sparkSession.sparkContext.broadcast(_marked_slots(wanted, slots))
 
     @F.arrow_udf("array<array<long>>")
-    def fragments(texts: pa.Array, slot: pa.Array) -> pa.Array:
-        at = slot.to_numpy(zero_copy_only=False)
-        use = (marked.value[at // 32] >> (at % 32).astype(np.uint32)) & 1 == 1
-        found: list[list[np.ndarray] | None] = [None] * len(at)
-        rows = iter(np.flatnonzero(use))
-        for part in blocks(texts.filter(pa.array(use))):
-            hashes, first = _sets(part)
-            piece = (hashes >> np.uint64(32)) * np.uint64(FRAGMENTS) >> np.uint64(32)
-            for start, stop in zip(first[:-1], first[1:]):
-                cuts = np.searchsorted(piece[start:stop], np.arange(1, FRAGMENTS))
-                found[next(rows)] = np.split(hashes[start:stop].view(np.int64), cuts)
-        return pa.array(found, pa.list_(pa.list_(pa.int64())))
+    def fragments(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, slot in batches:
+            at = slot.to_numpy(zero_copy_only=False)
+            use = (marked.value[at // 32] >> (at % 32).astype(np.uint32)) & 1 == 1
+            done = 0
+            # Each slice is passed on by itself: together the shingles take more memory than the texts.
+            for part in blocks(pc.if_else(pa.array(use), texts, None)):
+                hashes, first = _sets(part)
+                piece = (hashes >> np.uint64(32)) * np.uint64(FRAGMENTS) >> np.uint64(32)
+                place = np.repeat(np.arange(len(part)) * FRAGMENTS, np.diff(first)) + piece.astype(np.int64)
+                cuts = np.searchsorted(place, np.arange(len(part) * FRAGMENTS + 1))
+                whole = pa.array(np.arange(len(part) + 1) * FRAGMENTS, pa.int32())
+                unused = pa.array(~use[done : done + len(part)])
+                yield pa.ListArray.from_arrays(whole, _lists(hashes, cuts), mask=unused)
+                done += len(part)
 
     rows = documents.select("doc_id", fragments(F.col("text"), _slot(F.col("doc_id"), slots)).alias("parts"))
     n = F.aggregate("parts", F.lit(0), lambda total, part: total + F.size(part)).cast("long")
