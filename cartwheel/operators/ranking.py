@@ -5,16 +5,13 @@ reduce the input to a histogram of distinct values and split it into ordered
 ranges, so every task holds a bounded slice whatever the data size or skew:
 
 1. ``histogram``: one row per distinct (group, value) with its row count.
-2. A histogram of at most ``SMALL_HISTOGRAM`` rows (counted first) is
-   ordered in one window. A larger one is split into value buckets from
-   approximate quantile cut points; buckets are ordered like the values.
-3. A running count within each (group, bucket) plus the totals of all earlier
-   buckets of the group (one row per group and bucket) gives, for each
-   distinct value, how many rows sort strictly before it.
-
-Numbering rows of a multi-column sort (reports) range-partitions the rows,
-checkpoints them so partition ids and positions are stable, and adds
-per-partition offsets.
+2. The histogram is range-partitioned in sort order and checkpointed, so
+   partition ids and positions are stable.
+3. A running count within each partition plus the totals of all earlier
+   partitions (one row each) gives, for each distinct value, how many rows
+   sort before it. What lies before its group is taken off.
+
+Rows of a multi-column sort (reports) are numbered the same way.
 """
 
 from __future__ import annotations
@@ -57,11 +54,6 @@ def _running_before(df: DataFrame, order: Sequence[Column], weight: str | None)
     )
 
 
-# Histograms up to this many distinct values are ordered in one window; larger
-# ones are split into value buckets.
-SMALL_HISTOGRAM = 1_000_000
-
-
 def _value_order(value: str, descending: bool) -> Column:
     c = F.col(value)
     return c.desc_nulls_last() if descending else c.asc_nulls_last()
@@ -71,63 +63,17 @@ def histogram(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
     return df.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_n"))
 
 
-def _bucket_count(df: DataFrame) -> int:
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")))
-
-
-def _value_bucket(hist: DataFrame, value: str, descending: bool) -> Column:
-    """A bucket id that increases with the sort order of ``value`` (NULLs last).
-
-    Cut points are approximate quantiles of the distinct values, so buckets
-    hold similar numbers of histogram rows whatever the skew of the raw data.
-    """
-    n = _bucket_count(hist)
-    cuts: list = []
-    if n > 1:
-        probs = [i / n for i in range(1, n)]
-        cuts = sorted({c for c in hist.where(F.col(value).isNotNull()).approxQuantile(value, probs, 0.001) if c is not None})
-    v = F.col(value)
-    above = F.lit(0)
-    for c in cuts:
-        above = above + (v > F.lit(c)).cast("int")
-    ordered = (F.lit(len(cuts)) - above) if descending else above
-    return F.when(v.isNull(), F.lit(len(cuts) + 1)).otherwise(ordered)
-
-
 def _histogram_before(
     df: DataFrame, groups: Sequence[str], value: str, descending: bool
 ) -> DataFrame:
     """Distinct (group, value) rows with ``_n`` and ``_before``: rows of the group sorting strictly before."""
-    hist = histogram(df, groups, value)
-    if hist.count() <= SMALL_HISTOGRAM:
-        # Checked size bound: a window over at most SMALL_HISTOGRAM distinct values.
-        before = (
-            Window.partitionBy(*groups)
-            .orderBy(_value_order(value, descending))
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
-        return hist.select(
-            *groups, value, "_n", F.coalesce(F.sum("_n").over(before), F.lit(0)).cast("long").alias("_before")
-        )
-    hist = hist.withColumn("_b", _value_bucket(hist, value, descending))
-    within = (
-        Window.partitionBy(*groups, "_b")
-        .orderBy(_value_order(value, descending))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    hist = hist.withColumn("_local", F.coalesce(F.sum("_n").over(within), F.lit(0)))
-    totals = hist.groupBy(*groups, "_b").agg(F.sum("_n").alias("_bt"))
-    earlier = Window.partitionBy(*groups).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *[F.col(g).alias(f"_o{i}") for i, g in enumerate(groups)],
-        F.col("_b").alias("_ob"),
-        F.coalesce(F.sum("_bt").over(earlier), F.lit(0)).alias("_offset"),
-    )
-    cond = [hist[g].eqNullSafe(offsets[f"_o{i}"]) for i, g in enumerate(groups)] + [hist["_b"] == offsets["_ob"]]
-    # Groups times buckets: small unless groups are numerous, when Spark picks a shuffle join.
-    return hist.join(offsets, cond).select(
-        *groups, value, "_n", (F.col("_offset") + F.col("_local")).cast("long").alias("_before")
-    )
+    order = [*(F.col(g).asc_nulls_first() for g in groups), _value_order(value, descending)]
+    pos = _running_before(histogram(df, groups, value), order, "_n").select(*groups, value, "_n", "_before")
+    if not groups:
+        return pos
+    starts = pos.groupBy(*[F.col(g).alias(f"_o{i}") for i, g in enumerate(groups)]).agg(F.min("_before").alias("_start"))
+    cond = [pos[g].eqNullSafe(starts[f"_o{i}"]) for i, g in enumerate(groups)]
+    return pos.join(starts, cond).select(*groups, value, "_n", (F.col("_before") - F.col("_start")).alias("_before"))
 
 
 def count_before(
@@ -158,13 +104,7 @@ def rank_by(df: DataFrame, value: str, out: str, descending: bool = True, groups
 
 
 def sequence_numbers(df: DataFrame, order: Sequence[Column], out: str) -> DataFrame:
-    """Number rows 1..N in ``order`` (ties in arbitrary order).
-
-    Up to ``SMALL_HISTOGRAM`` rows (counted first) are numbered in one ordered
-    window; larger inputs are range-partitioned and numbered per partition.
-    """
-    if df.count() <= SMALL_HISTOGRAM:
-        return df.withColumn(out, F.row_number().over(Window.orderBy(*order)).cast("long"))
+    """Number rows 1..N in ``order`` (ties in arbitrary order)."""
     return _running_before(df, order, None).withColumn(out, (F.col("_before") + F.lit(1)).cast("long")).drop("_before")
 
 
@@ -189,7 +129,6 @@ def nearest_rank_percentiles(
         pos["_before"] < targets["_t"],
         targets["_t"] <= pos["_before"] + pos["_n"],
     ]
-    # One target row per group and percent: bounded by the number of groups.
-    hits = pos.join(F.broadcast(targets), cond).select(*groups, "n", "_p", F.col(value).alias("_val"))
+    hits = pos.join(targets, cond).select(*groups, "n", "_p", F.col(value).alias("_val"))
     aggs = [F.max(F.when(F.col("_p") == F.lit(int(p)), F.col("_val"))).alias(f"p{int(p)}") for p in percents]
     return hits.groupBy(*groups).agg(F.max("n").alias("n"), *aggs)

@@ -9,6 +9,7 @@ marts and reports.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,8 @@ from cartwheel.session import fresh_dir
 from cartwheel.sources.export import read_export, read_shards
 from cartwheel.sources.raw import RawTable
 
+LOG = logging.getLogger(__name__)
+
 STAGES = ["ingest", "daily_metrics", "weekly_metrics", "top_products", "export"]
 
 
@@ -76,6 +79,7 @@ def daily_run(
         try:
             results.append((stage, no, "ok", int(step())))
         except Exception:
+            LOG.exception("stage %s failed; later stages are not run", stage)
             failed = True
             results.append((stage, no, "failed", None))
     return results

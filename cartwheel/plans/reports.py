@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from cartwheel.plans.inputs import staged_from_source
 from cartwheel.plans.marts import daily_metrics, top_products, weekly_metrics
-from cartwheel.operators.ranking import SMALL_HISTOGRAM
 from cartwheel.schemas import DAILY_COLUMNS, PRODUCT_COLUMNS, WEEKLY_COLUMNS
 from cartwheel.session import shared_dir
 from cartwheel.session import fresh_dir
@@ -36,7 +35,7 @@ def publish_report(name: str, mart: DataFrame, reports_dir: str, stored: bool =
     """Write one report and return its numbered data lines (report, line_no, line).
 
     Unless the mart is already a ``stored`` table, it is checkpointed first so
-    counting, numbering and rendering all read the same rows once computed.
+    sorting, numbering and rendering all read the same rows once computed.
     """
     mart = mart.select(*REPORTS.get(name, mart.columns))
     if not stored:
@@ -46,8 +45,7 @@ def publish_report(name: str, mart: DataFrame, reports_dir: str, stored: bool =
     numbered = report_lines(mart).select(F.lit(name).alias("report"), "line_no", "line")
     numbered.write.mode("overwrite").parquet(f"{folder}/lines")
     lines = mart.sparkSession.read.parquet(f"{folder}/lines")
-    single = lines.count() <= SMALL_HISTOGRAM
-    write_report_text(lines, header_line(mart), f"{folder}/csv", single_file=single)
+    write_report_text(lines, header_line(mart), f"{folder}/csv")
     return lines
 
 

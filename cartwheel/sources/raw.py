@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.schemas import RAW_COLUMNS, RAW_SCHEMA
+from cartwheel.session import fresh_dir
 
 
 class RawTable:
@@ -59,9 +60,17 @@ class RawTable:
         )
 
     def replace_all(self, rows: DataFrame) -> None:
-        """Replace the whole table with ``rows`` in one job commit."""
+        """Replace the whole table with ``rows``.
+
+        They are first computed in full into a new folder of the shared storage.
+        Rows that can't be computed are an error that leaves the table as it was.
+        """
+        staged = fresh_dir(self.spark, "raw-rebuild")
+        rows.select(*RAW_COLUMNS).write.partitionBy("event_date").parquet(staged)
         (
-            rows.select(*RAW_COLUMNS)
+            self.spark.read.schema(RAW_SCHEMA)
+            .parquet(staged)
+            .select(*RAW_COLUMNS)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "static")
             .partitionBy("event_date")

@@ -2,8 +2,8 @@
 
 Each report is rendered to text on the executors (dates as YYYY-MM-DD, money
 with two decimals, NULL as an empty field, RFC 4180 quoting), sorted by all
-its columns and numbered. A report of bounded size is written as one CSV
-file; a larger one as ordered part files that concatenate to the report.
+its columns and numbered. Adaptive execution keeps a small report in one CSV
+file; a larger one has ordered part files that concatenate to the report.
 Writing replaces the previous version as a whole.
 """
 
@@ -42,8 +42,7 @@ def report_lines(mart: DataFrame) -> DataFrame:
     """The data lines of a report in order: (line_no, line), header excluded.
 
     Rows sort ascending by the first column, then by the following columns;
-    NULLs sort first. Line numbers come from :func:`sequence_numbers`: one
-    ordered window for a report of checked, bounded size, otherwise a
+    NULLs sort first. Line numbers come from :func:`sequence_numbers`, a
     distributed sort plus per-partition offsets.
     """
     fields = mart.schema.fields
@@ -66,16 +65,13 @@ def csv_text(value: str) -> str:
     return value
 
 
-def write_report_text(lines: DataFrame, header: str, path: str, single_file: bool = True) -> None:
+def write_report_text(lines: DataFrame, header: str, path: str) -> None:
     """Write numbered report lines as a header-first CSV at ``path``, replacing it.
 
-    With ``single_file`` (for reports of a checked, bounded size) the lines go
-    through one sorted partition into one file. Otherwise they are
-    range-partitioned by line number and sorted within partitions, so the part
-    files, taken in name order, concatenate to the report.
+    Lines are range-partitioned by number and sorted within partitions, so the
+    part files, taken in name order, concatenate to the report.
     """
     spark = lines.sparkSession
     head = spark.createDataFrame([(0, header)], "line_no long, line string")
     body = head.unionByName(lines.select("line_no", "line"))
-    placed = body.repartition(1) if single_file else body.repartitionByRange("line_no")
-    placed.sortWithinPartitions("line_no").select("line").write.mode("overwrite").text(path)
+    body.repartitionByRange("line_no").sortWithinPartitions("line_no").select("line").write.mode("overwrite").text(path)

@@ -90,6 +90,18 @@ def test_previous_day_and_rebuild(spark, tmp_path, source):
     assert sorted(r.event_date for r in raw.read().collect()) == ["20201230"] * 2 + ["20201231"] * 3 + ["20210101"]
 
 
+def test_failed_rebuild_keeps_the_old_table(spark, tmp_path, source):
+    export, shards = source
+    raw = RawTable(spark, str(tmp_path / "raw"))
+    rebuild_raw_events(export, shards, raw, RUN)
+    before = sorted(map(str, raw.read().collect()))
+    # A row with a deliberately repeated session key, made up for the test.
+    bad = export.unionByName(export_rows(spark, [ev("20201231", 7, event_params=params(ga_session_id=[1, 2]))]))
+    with pytest.raises(Exception, match="session"):
+        rebuild_raw_events(bad, shards, raw, RUN)
+    assert before and sorted(map(str, raw.read().collect())) == before
+
+
 def test_ingest_plan(spark, source):
     export, shards = source
     plan = ingest_plan(spark, export, shards, "20201230", "20210103", "20201230", "20201231")

@@ -29,10 +29,10 @@ def brute_rank(values, descending=True):
     return out
 
 
-@pytest.mark.parametrize("small", [True, False])
-def test_rank_by_matches_brute_force(spark, monkeypatch, small):
-    if not small:
-        monkeypatch.setattr(ranking, "SMALL_HISTOGRAM", 0)
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_rank_by_matches_brute_force(spark, set_conf, adaptive):
+    # Without adaptive execution the rows stay spread over all shuffle partitions.
+    set_conf("spark.sql.adaptive.enabled", adaptive)
     rnd = random.Random(3)
     groups = ["a", "b", None]
     rows = [(i, rnd.choice(groups), rnd.choice([None, 1.5, 2.0, 2.0, 3.25, 7.0, float(rnd.randint(0, 30))])) for i in range(300)]
@@ -47,10 +47,10 @@ def test_rank_by_matches_brute_force(spark, monkeypatch, small):
         assert {k: got_g[k] for k in want_g} == want_g
 
 
-@pytest.mark.parametrize("small", [True, False])
-def test_nearest_rank_percentiles(spark, monkeypatch, small):
-    if not small:
-        monkeypatch.setattr(ranking, "SMALL_HISTOGRAM", 0)
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_nearest_rank_percentiles(spark, set_conf, adaptive):
+    # Without adaptive execution the rows stay spread over all shuffle partitions.
+    set_conf("spark.sql.adaptive.enabled", adaptive)
     rnd = random.Random(5)
     rows = [(rnd.choice(["w1", "w2", "w3"]), float(rnd.randint(0, 50))) for _ in range(500)] + [("w4", 9.0)]
     df = spark.createDataFrame(rows, "g string, v double")
@@ -62,15 +62,23 @@ def test_nearest_rank_percentiles(spark, monkeypatch, small):
         assert got[g] == (n, *want)
 
 
-@pytest.mark.parametrize("small", [True, False])
-def test_sequence_numbers_follow_sort(spark, monkeypatch, small):
-    if not small:
-        monkeypatch.setattr(ranking, "SMALL_HISTOGRAM", 0)
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_sequence_numbers_follow_sort(spark, set_conf, adaptive):
+    # Without adaptive execution the rows stay spread over all shuffle partitions.
+    set_conf("spark.sql.adaptive.enabled", adaptive)
     df = spark.createDataFrame([(i % 7, f"k{i:03d}") for i in range(100)], "a long, b string")
     got = [r.b for r in ranking.sequence_numbers(df, [F.col("a"), F.col("b")], "n").orderBy("n").collect()]
     assert got == [b for _, b in sorted((i % 7, f"k{i:03d}") for i in range(100))]
 
 
+def test_ranks_and_percentiles_with_many_shuffle_partitions(spark, set_conf):
+    set_conf("spark.sql.shuffle.partitions", "2000")
+    df = spark.range(3000).select((F.col("id") % 1500).alias("v"))
+    assert ranking.rank_by(df, "v", "rk", descending=False).where("rk != 2 * v + 1").count() == 0
+    (row,) = ranking.nearest_rank_percentiles(df, [], "v", [50]).collect()
+    assert (row.n, row.p50) == (3000, 749)
+
+
 def test_trailing_distinct_matches_brute_force(spark):
     rnd = random.Random(11)
     start = dt.date(2021, 1, 1)
