@@ -32,6 +32,7 @@ from cartwheel.session import fresh_dir
 WORD = r" *[^ \n]+| +|\n"
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
+NO_PIECE = float("-inf")
 
 
 @dataclass
@@ -42,6 +43,13 @@ class Pieces:
     texts: list[bytes]
     first_byte: int
 
+    def __post_init__(self) -> None:
+        self.scores = {piece: score for piece, (_, score) in self.ids.items()}
+
+    def score(self, text: str) -> float:
+        """Score of a piece; other texts are below all pieces."""
+        return self.scores.get(text, NO_PIECE)
+
     @staticmethod
     def read(model_file: str) -> Pieces:
         model = SentencePieceProcessor(model_file=model_file)
@@ -62,7 +70,25 @@ class Pieces:
 
     def encode_word(self, word: str) -> tuple[int, ...]:
         """Ids of one word of any length."""
-        parts: list[str] = list(word)
+        # Looking through all neighbours for each merge is quickest for few, but grows with their square.
+        parts = self._merge_few(word) if len(word) <= 100 else self._merge_many(word)
+        return tuple(chain.from_iterable(map(self._part_ids, parts)))
+
+    def _merge_few(self, word: str) -> list[str]:
+        parts = list(word)
+        scores = [self.score(a + b) for a, b in zip(parts, parts[1:])]
+        while scores and (best := max(scores)) > NO_PIECE:
+            left = scores.index(best)
+            parts[left] += parts.pop(left + 1)
+            del scores[left]
+            if left < len(scores):
+                scores[left] = self.score(parts[left] + parts[left + 1])
+            if left:
+                scores[left - 1] = self.score(parts[left - 1] + parts[left])
+        return parts
+
+    def _merge_many(self, word: str) -> list[str]:
+        parts = list(word)
         after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
         waiting: list[tuple[float, int, str]] = []
 
@@ -86,7 +112,7 @@ class Pieces:
                 before[after[left]] = left
             offer(before[left])
             offer(left)
-        return tuple(chain.from_iterable(self._part_ids(part) for part in parts if part))
+        return [part for part in parts if part]
 
     def _part_ids(self, part: str) -> list[int]:
         if part in self.ids:
@@ -213,7 +239,7 @@ def encode_documents(documents: DataFrame, pieces: Pieces, most_words: int = 300
             # Few texts at a time, so that their words and ids take little memory.
             for start in range(0, len(texts), 200):
                 yield met.encode(texts.slice(start, 200))
-                if len(met) > 200_000:
+                if len(met) > 100_000:
                     met.clear()
 
     return documents.select("doc_id", encoded(F.col("text")).alias("ids"))

@@ -54,7 +54,7 @@ class RunHashes:
         return mixed((self.sums[ends] - self.sums[starts]) * shift[starts])
 
 
-def blocks(texts: pa.Array, most_bytes: int = 500_000) -> Iterator[pa.Array]:
+def blocks(texts: pa.Array, most_bytes: int = 150_000) -> Iterator[pa.Array]:
     """Consecutive slices of about ``most_bytes``, so that work arrays stay small.
 
     A longer text makes a slice of its own. Nulls become empty texts.
