@@ -19,13 +19,16 @@ def normalize_category(c: str | Column = "item_category") -> Column:
 
 
 def valid_line(
-    item_id: str = "item_id", item_name: str = "item_name", item_revenue: str = "item_revenue"
+    item_id: str | Column = "item_id",
+    item_name: str | Column = "item_name",
+    item_revenue: str | Column = "item_revenue",
 ) -> Column:
     """A sold line: id present, a real name, positive revenue (NULLs fail)."""
+    item_id, item_name, item_revenue = (F.col(c) if isinstance(c, str) else c for c in (item_id, item_name, item_revenue))
     return F.coalesce(
-        F.col(item_id).isNotNull()
-        & F.col(item_name).isNotNull()
-        & (F.col(item_name) != F.lit(NOT_SET))
-        & (F.col(item_revenue) > 0),
+        item_id.isNotNull()
+        & item_name.isNotNull()
+        & (item_name != F.lit(NOT_SET))
+        & (item_revenue > 0),
         F.lit(False),
     )

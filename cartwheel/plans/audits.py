@@ -9,12 +9,15 @@ from cartwheel.functions.calendar import MICROS_PER_DAY, MICROS_PER_HOUR, local_
 from cartwheel.functions.money import money, round_money
 from cartwheel.functions.keys import row_digest
 from cartwheel.functions.params import key_count, param_first
-from cartwheel.operators.flatten import SESSION_ID_KEY
+from cartwheel.operators.flatten import SESSION_ID_KEY, flatten_events
+from cartwheel.operators.staging import stage_events
 from cartwheel.plans.ingest import DEFAULT_END, DEFAULT_START
 from cartwheel.plans.inputs import staged_from_source
+from cartwheel.plans.marts import daily_metrics
 from cartwheel.schemas import EXPORT_SCHEMA
 from cartwheel.session import fresh_dir
 from cartwheel.sources.export import listed_shard_days, read_export, read_shards, shard_range
+from cartwheel.sources.raw import RawTable
 
 EXPORT_COLUMNS = [f.name for f in EXPORT_SCHEMA.fields]
 # Checks whose failure would break a load: such rows are quarantined.
@@ -68,6 +71,52 @@ def validate_export(export: DataFrame, shards: DataFrame, quarantine_path: str,
     return export.sparkSession.read.parquet(counts_path)
 
 
+def load_validated_events(export: DataFrame, shards: DataFrame, raw: RawTable, quarantine_path: str) -> DataFrame:
+    """Load all sound rows into the raw table and write the others, with the checks they fail, to a quarantine table.
+
+    Both are replaced by day or as a whole, so a second run changes neither.
+    One row per day of the export with its rows and where they went.
+    """
+    checked = export_checks(export, shards)
+    fatal = F.arrays_overlap("_failed", F.array(*[F.lit(c) for c in FATAL_CHECKS]))
+    checked.where(fatal).withColumnRenamed("_failed", "failed_checks").write.mode("overwrite").parquet(quarantine_path)
+    raw.write_days(flatten_events(checked.where(~fatal)))
+    counted = {
+        "export_rows": export,
+        "loaded_rows": raw.read(),
+        "quarantined_rows": export.sparkSession.read.parquet(quarantine_path),
+    }
+    days = None
+    for name, rows in counted.items():
+        per_day = rows.groupBy("event_date").agg(F.count(F.lit(1)).alias(name))
+        days = per_day if days is None else days.join(per_day, "event_date", "left")
+    return days.fillna(0)
+
+
+def backfill_impact(
+    export: DataFrame,
+    loaded: tuple[str, str] = (DEFAULT_START, DEFAULT_END),
+    backfilled: tuple[str, str] = ("20201025", "20201031"),
+) -> DataFrame:
+    """Values of the daily mart that change when earlier days are loaded too, one row per day and metric."""
+    day = F.col("event_date")
+    before = daily_metrics(stage_events(flatten_events(export.where(day.between(*loaded)))))
+    after = daily_metrics(stage_events(flatten_events(export.where(day.between(*loaded) | day.between(*backfilled)))))
+    metrics = [c for c in before.columns if c != "event_date"]
+    values = [
+        F.struct(
+            F.lit(m).alias("metric"),
+            F.col(f"b.{m}").cast("double").alias("value_before"),
+            F.col(f"a.{m}").cast("double").alias("value_after"),
+        )
+        for m in metrics
+    ]
+    both = before.alias("b").join(after.alias("a"), F.col("a.event_date") == F.col("b.event_date"), "full")
+    return both.select(
+        F.coalesce("a.event_date", "b.event_date").alias("event_date"), F.inline(F.array(*values))
+    ).where("not value_before <=> value_after")
+
+
 def shard_inventory(export: DataFrame, shards: DataFrame) -> DataFrame:
     """Per shard day or export day: listing, rows, hours to creation and a status."""
     listed = listed_shard_days(shards).withColumn("_listed", F.lit(True))
@@ -263,3 +312,18 @@ def param_key_profile_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def refund_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return refund_summary(staged_from_source(spark, source_dir))
+
+
+def load_validated_events_job(
+    spark: SparkSession, source_dir: str, raw_path: str | None = None, quarantine_path: str | None = None
+) -> DataFrame:
+    return load_validated_events(
+        read_export(spark, source_dir),
+        read_shards(spark, source_dir),
+        RawTable(spark, raw_path or fresh_dir(spark, "raw")),
+        quarantine_path or fresh_dir(spark, "quarantine"),
+    )
+
+
+def backfill_impact_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return backfill_impact(read_export(spark, source_dir))

@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.plans.ingest import DEFAULT_END, DEFAULT_START, spine
-from cartwheel.plans.inputs import raw_from_export
-from cartwheel.plans.marts import daily_metrics
-from cartwheel.plans.inputs import staged_from_source
-from cartwheel.sources.export import read_export
+from cartwheel.operators.staging import stage_events
+from cartwheel.plans.ingest import DEFAULT_END, DEFAULT_START, incremental_ingest, spine
+from cartwheel.plans.inputs import raw_from_export, staged_from_source
+from cartwheel.plans.marts import daily_metrics, top_products, weekly_metrics
+from cartwheel.plans.reports import export_reports
+from cartwheel.session import fresh_dir, shared_dir
+from cartwheel.sources.export import read_export, read_shards
+from cartwheel.sources.raw import RawTable
+
+LOG = logging.getLogger(__name__)
 
 
 class QualityCheckFailed(RuntimeError):
@@ -60,6 +67,60 @@ def assert_passed(name: str, result: DataFrame, mode: str = "passed") -> None:
         raise QualityCheckFailed(f"quality check {name} failed")
 
 
+def failed_subjects(
+    mart: DataFrame, raw: DataFrame, start_day: str, end_day: str, min_rows: int, accepted: tuple[str, ...]
+) -> dict[str, list[str]]:
+    """Per check, the mart columns or days (YYYYMMDD) that fail it, without the ``accepted`` ones."""
+    bad = {
+        "not_null": check_not_null(mart).where("not passed").select("column_name"),
+        "unique_days": check_unique(mart).select(F.date_format("event_date", "yyyyMMdd")),
+        "row_count": check_row_count(raw, start_day, end_day, min_rows).where("not passed").select("event_date"),
+    }
+    # Columns and calendar days are few.
+    return {name: sorted({str(row[0]) for row in rows.collect()} - set(accepted)) for name, rows in bad.items()}
+
+
+def quality_gate(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse: str,
+    start_day: str = DEFAULT_START,
+    end_day: str = DEFAULT_END,
+    min_rows: int = 1,
+    accepted: tuple[str, ...] = (),
+) -> DataFrame:
+    """Load the range, build the marts, run every check, and publish the reports only if all pass.
+
+    After a failure the earlier reports stay as they were, and the failed
+    checks are logged as an error. One row per check.
+    """
+    export = read_export(spark, source_dir)
+    table = RawTable(spark, f"{warehouse}/raw_events")
+    incremental_ingest(spark, export, read_shards(spark, source_dir), table, start_day, end_day)
+    staged = stage_events(table.read())
+    shared_dir(spark)
+    daily = daily_metrics(staged).checkpoint(eager=True)
+    failed = failed_subjects(daily, table.read(), start_day, end_day, min_rows, accepted)
+    published = not any(failed.values())
+    if published:
+        marts = {
+            "Daily Metrics": daily,
+            "Weekly Metrics": weekly_metrics(staged),
+            "Top Products": top_products(export, start_day, end_day),
+        }
+        export_reports(marts, f"{warehouse}/reports")
+    else:
+        LOG.error("quality stage failed, reports are not published: %s", {k: v for k, v in failed.items() if v})
+    return spark.createDataFrame(
+        [(name, not subjects, subjects, published) for name, subjects in failed.items()],
+        "check_name string, passed boolean, failed_subjects array<string>, reports_published boolean",
+    )
+
+
+def quality_gate_job(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    return quality_gate(spark, source_dir, warehouse or fresh_dir(spark, "warehouse"))
+
+
 def check_not_null_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return check_not_null(daily_metrics(staged_from_source(spark, source_dir)))
 

@@ -2,7 +2,7 @@
 
 Each constant is an independent statement of one job's result over the input
 tables registered as views under their own names (``event_export``,
-``export_shards``, ``load_requests``). Tests run them in DuckDB and compare
+``export_shards``, ``load_requests`` and so on). Tests run them in DuckDB and compare
 with the Spark jobs. Money uses decimals; rounded divisions use integer
 arithmetic, because DuckDB divides decimals in floating point.
 """
@@ -886,3 +886,115 @@ SELECT page, CAST(count(*) AS BIGINT) AS engagement_events, CAST(sum(ms) / 1000.
   CAST(count(DISTINCT user_pseudo_id) AS BIGINT) AS engaged_users
 FROM e WHERE ms IS NOT NULL GROUP BY page
 """
+
+
+def _param(key: str, slot: str) -> str:
+    return f"list_filter(event_params, lambda p: p.key = '{key}')[1].value.{slot}"
+
+
+_AMOUNT = _money("coalesce(ecommerce.purchase_revenue, 0)")
+
+REFERRER_SOURCES_SQL = f"""
+WITH e AS (
+  SELECT user_pseudo_id AS u, {_param("ga_session_id", "int_value")} AS s, event_timestamp AS t,
+         event_name = 'purchase' AS p, {_AMOUNT} AS a,
+         lower(regexp_extract({_param("page_referrer", "string_value")}, '://([^/?#]*)', 1)) AS h
+  FROM event_export),
+s AS (
+  SELECT (list(h ORDER BY t, h) FILTER (WHERE h NOT IN ('', 'shop.example')))[1] AS referrer_host,
+         bool_or(p) AS p, coalesce(sum(a) FILTER (WHERE p), 0) AS a
+  FROM e WHERE u IS NOT NULL AND s IS NOT NULL GROUP BY u, s)
+SELECT referrer_host, count(*) AS sessions, count(*) FILTER (WHERE p) AS purchasing_sessions, {_round2("sum(a)")} AS revenue
+FROM s GROUP BY 1
+"""
+
+CAMPAIGN_ATTRIBUTION_SQL = f"""
+WITH e AS (
+  SELECT user_pseudo_id AS u, event_timestamp AS t, event_name = 'purchase' AS p, {_AMOUNT} AS a,
+         nullif(regexp_extract(regexp_extract({_param("page_location", "string_value")}, '^[^?]*[?]([^#]*)', 1),
+                               '(?:^|&)utm_campaign=([^&]*)', 1), '') AS c
+  FROM event_export),
+b AS (
+  SELECT u, t, a, (SELECT arg_max(k.c, k.t) FROM (SELECT u, t, min(c) AS c FROM e WHERE c IS NOT NULL GROUP BY 1, 2) k
+                   WHERE k.u = e.u AND k.t <= e.t) AS campaign
+  FROM e WHERE p)
+SELECT campaign, count(DISTINCT (u, t)) FILTER (WHERE u IS NOT NULL) AS orders, count(DISTINCT u) AS buyers,
+       {_round2("sum(a)")} AS revenue
+FROM b GROUP BY 1
+"""
+
+DAILY_METRICS_BY_PLATFORM_SQL = f"""
+WITH e AS (
+  SELECT *, {_param("ga_session_id", "int_value")} AS s
+  FROM (SELECT * FROM event_export UNION ALL BY NAME SELECT * FROM other_stream_export)
+  WHERE event_date BETWEEN '{RANGE_START}' AND '{RANGE_END}')
+SELECT CAST(strptime(event_date, '%Y%m%d') AS DATE) AS event_date, platform, stream_id,
+       {_round2(f"coalesce(sum({_AMOUNT}) FILTER (WHERE event_name = 'purchase'), 0)")} AS gross_revenue,
+       count(DISTINCT (user_pseudo_id, event_timestamp))
+         FILTER (WHERE event_name = 'purchase' AND user_pseudo_id IS NOT NULL) AS total_orders,
+       count(DISTINCT (user_pseudo_id, s))
+         FILTER (WHERE event_name = 'session_start' AND user_pseudo_id IS NOT NULL AND s IS NOT NULL) AS total_sessions
+FROM e GROUP BY 1, 2, 3
+"""
+
+
+def _pct_of(part: str, whole: str) -> str:
+    """round(100 * part / whole, 2) half away from zero, in whole numbers, for a positive whole."""
+    units = lambda x: f"CAST(({x}) * 10000000000 AS HUGEINT)"
+    return (
+        f"CASE WHEN {whole} = 0 THEN NULL ELSE sign({part}) * CAST((20000 * abs({units(part)}) + {units(whole)})"
+        f" // (2 * {units(whole)}) AS DOUBLE) / 100 END"
+    )
+
+
+PRODUCT_MARGINS_SQL = f"""
+WITH l AS (
+  SELECT i.*, (SELECT arg_max(p, (p.valid_from, p.price_id)) FROM product_prices p
+               WHERE p.item_id = i.item_id AND p.valid_from <= i.event_date) AS p
+  FROM ({ITEM_LINES_SQL}) i),
+v AS (
+  SELECT CAST(date_trunc('month', event_date) AS DATE) AS month, item_id, {_money("item_revenue")} AS r,
+         quantity * CAST(p.list_price AS DECIMAL(18,6)) AS lv, quantity * CAST(p.unit_cost AS DECIMAL(18,6)) AS c
+  FROM l),
+s AS (
+  SELECT month, item_id,
+         CAST(coalesce(sum(r) FILTER (WHERE lv IS NOT NULL AND c IS NOT NULL), 0) AS DECIMAL(28,10)) AS r,
+         CAST(coalesce(sum(lv) FILTER (WHERE lv IS NOT NULL AND c IS NOT NULL), 0) AS DECIMAL(28,10)) AS lv,
+         CAST(coalesce(sum(c) FILTER (WHERE lv IS NOT NULL AND c IS NOT NULL), 0) AS DECIMAL(28,10)) AS c,
+         coalesce(sum(r) FILTER (WHERE lv IS NULL OR c IS NULL), 0) AS u
+  FROM v GROUP BY 1, 2)
+SELECT month, item_id, {_round2("r")} AS revenue, {_round2("lv")} AS list_value, {_round2("c")} AS cost,
+       {_pct_of("lv - r", "lv")} AS discount_pct, {_pct_of("r - c", "r")} AS margin_pct, {_round2("u")} AS unpriced_revenue
+FROM s
+"""
+
+ABANDONED_CARTS_SQL = f"""
+WITH b AS (SELECT user_pseudo_id AS u, max(event_timestamp) AS t FROM event_export WHERE event_name = 'purchase' GROUP BY 1),
+a AS (
+  SELECT user_pseudo_id AS u, event_timestamp AS t, unnest(items) AS i
+  FROM event_export WHERE event_name = 'add_to_cart' AND user_pseudo_id IS NOT NULL),
+o AS (
+  SELECT a.u, a.i.item_id AS item_id, a.t, coalesce(a.i.price, 0) AS price,
+         row_number() OVER (PARTITION BY a.u, a.i.item_id ORDER BY a.t DESC, coalesce(a.i.price, 0) DESC) AS n
+  FROM a LEFT JOIN b USING (u) WHERE a.i.item_id IS NOT NULL AND (b.t IS NULL OR b.t < a.t))
+SELECT u AS user_pseudo_id, max(t) AS last_added_us, list(item_id ORDER BY item_id) AS item_ids,
+       {_round2(f"sum({_money('price')})")} AS cart_value
+FROM o WHERE n = 1 GROUP BY 1
+"""
+
+REVENUE_RECONCILIATION_SQL = f"""
+WITH p AS (
+  SELECT CAST(strptime(event_date, '%Y%m%d') AS DATE) AS event_date, {_AMOUNT} AS o, ecommerce.purchase_revenue IS NULL AS missing,
+         [{_money("i.item_revenue")} FOR i IN items
+          IF i.item_id IS NOT NULL AND i.item_name IS NOT NULL AND i.item_name <> '(not set)' AND i.item_revenue > 0] AS l
+  FROM event_export WHERE event_name = 'purchase' AND event_date BETWEEN '{RANGE_START}' AND '{RANGE_END}'),
+g AS (
+  SELECT event_date, o, coalesce(list_sum(l), 0) AS i,
+         CASE WHEN coalesce(len(l), 0) = 0 THEN 'no_items' WHEN missing THEN 'no_amount' ELSE 'other' END AS cause
+  FROM p)
+SELECT event_date, {_round2("sum(o)")} AS order_revenue, {_round2("sum(i)")} AS item_revenue, {_round2("sum(o - i)")} AS difference,
+       {_round2("coalesce(sum(o - i) FILTER (WHERE cause = 'no_items'), 0)")} AS no_items,
+       {_round2("coalesce(sum(o - i) FILTER (WHERE cause = 'no_amount'), 0)")} AS no_amount,
+       {_round2("coalesce(sum(o - i) FILTER (WHERE cause = 'other'), 0)")} AS other
+FROM g GROUP BY 1
+"""

@@ -16,6 +16,8 @@ from cartwheel.schemas import EXPORT_SCHEMA, REQUESTS_SCHEMA, SHARDS_SCHEMA
 EXPORT_TABLE = "event_export"
 SHARDS_TABLE = "export_shards"
 REQUESTS_TABLE = "load_requests"
+OTHER_STREAMS_TABLE = "other_stream_export"
+PRICES_TABLE = "product_prices"
 # Daily shard tables are named events_ plus the YYYYMMDD day; intraday tables differ.
 SHARD_NAME_PATTERN = r"^events_([0-9]{8})$"
 
@@ -25,9 +27,14 @@ def table_path(source_dir: str, table: str) -> str:
     return f"{source_dir.rstrip('/')}/{table}.parquet"
 
 
-def read_export(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All shards of the export, read with the explicit export schema."""
-    return spark.read.schema(EXPORT_SCHEMA).parquet(table_path(source_dir, EXPORT_TABLE))
+def read_export(spark: SparkSession, source_dir: str, table: str = EXPORT_TABLE) -> DataFrame:
+    """All shards of an export, read with the explicit export schema."""
+    return spark.read.schema(EXPORT_SCHEMA).parquet(table_path(source_dir, table))
+
+
+def read_prices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The price list: what a product costs from a day on."""
+    return spark.read.parquet(table_path(source_dir, PRICES_TABLE))
 
 
 def read_shards(spark: SparkSession, source_dir: str) -> DataFrame:

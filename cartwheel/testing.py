@@ -11,7 +11,7 @@ import decimal
 import math
 from collections import Counter
 
-TABLES = ("event_export", "export_shards", "load_requests")
+TABLES = ("event_export", "export_shards", "load_requests", "other_stream_export", "product_prices")
 
 
 def duckdb_rows(sql: str, source_dir: str, tables=TABLES) -> tuple[list[str], list[tuple]]:

@@ -6,11 +6,13 @@ import pytest
 
 from cartwheel.plans import (
     audits,
+    channels,
     customers,
     daily_run,
     ingest,
     inputs,
     marts,
+    merchandising,
     products,
     quality,
     reports,
@@ -24,6 +26,12 @@ from cartwheel.streaming import ingest as stream_ingest
 from cartwheel.testing import diff_rows, duckdb_rows, spark_rows
 
 CASES = {
+    "referrer_sources": (channels.referrer_sources_job, ref.REFERRER_SOURCES_SQL),
+    "campaign_attribution": (channels.campaign_attribution_job, ref.CAMPAIGN_ATTRIBUTION_SQL),
+    "daily_metrics_by_platform": (channels.daily_metrics_by_platform_job, ref.DAILY_METRICS_BY_PLATFORM_SQL),
+    "product_margins": (merchandising.product_margins_job, ref.PRODUCT_MARGINS_SQL),
+    "abandoned_carts": (merchandising.abandoned_carts_job, ref.ABANDONED_CARTS_SQL),
+    "revenue_reconciliation": (merchandising.revenue_reconciliation_job, ref.REVENUE_RECONCILIATION_SQL),
     "daily_metrics": (marts.daily_metrics_job, ref.DAILY_METRICS_SQL),
     "weekly_metrics": (marts.weekly_metrics_job, ref.WEEKLY_METRICS_SQL),
     "weekly_metrics_iso_year": (marts.weekly_metrics_iso_year_job, ref.WEEKLY_METRICS_ISO_YEAR_SQL),
