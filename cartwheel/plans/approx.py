@@ -81,13 +81,15 @@ def sampled_daily_revenue(staged: DataFrame, fraction: float = 0.1, seed: int =
     An order is in the sample when a seeded hash of its key falls below
     ``fraction``, so every row of a sampled order is kept and the sample is
     the same on every run. Estimates scale the sample by 1 / fraction.
+    Purchases without a user are sampled by their time and add revenue only.
+    A purchase day without any sampled order has estimates of 0.
     """
-    p = staged.where((F.col("event_name") == "purchase") & F.col("order_key").isNotNull())
-    bucket = F.pmod(F.xxhash64(F.lit(seed), "order_key"), F.lit(1_000_000))
-    sample = p.where(bucket < F.lit(int(fraction * 1_000_000)))
-    per = sample.groupBy("event_date").agg(
-        F.sum(money("purchase_revenue")).alias("_g"),
-        F.count_distinct("order_key").cast("long").alias("sampled_orders"),
+    p = staged.where(F.col("event_name") == "purchase")
+    bucket = F.pmod(F.xxhash64(F.lit(seed), F.coalesce("order_key", F.col("event_timestamp").cast("string"))), F.lit(1_000_000))
+    sampled = bucket < F.lit(int(fraction * 1_000_000))
+    per = p.groupBy("event_date").agg(
+        F.coalesce(F.sum(F.when(sampled, money("purchase_revenue"))), F.lit(0)).alias("_g"),
+        F.count_distinct(F.when(sampled, F.col("order_key"))).cast("long").alias("sampled_orders"),
     )
     return per.select(
         "event_date",

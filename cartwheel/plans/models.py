@@ -76,21 +76,27 @@ def customer_segments(staged: DataFrame, k: int = 4, seed: int = 7) -> DataFrame
 
 
 def session_start_features(staged: DataFrame, early_events: int = 5) -> DataFrame:
-    """Per session: counts of each event name among its first rows, and whether it purchased."""
+    """Per session: counts of each event name among its first rows, and whether it purchased.
+
+    Rows from the first purchase on are no features, as they tell the outcome.
+    """
     rows = session_rows(staged)
     order = Window.partitionBy(*SESSION).orderBy("event_timestamp", "event_name")
     first = rows.select(*SESSION, "event_name", "session_engaged", F.row_number().over(order).alias("_rn")).where(
         F.col("_rn") <= early_events
     )
-    early = first.groupBy(*SESSION).agg(
+    bought_at = F.min(F.when(F.col("event_name") == "purchase", F.col("_rn"))).over(Window.partitionBy(*SESSION))
+    before = first.withColumn("_bought", bought_at).where("_bought is null or _rn < _bought")
+    early = before.groupBy(*SESSION).agg(
         *[F.count_if(F.col("event_name") == n).cast("double").alias(f"n_{n}") for n in EARLY_EVENT_NAMES],
+        F.count_if(~F.col("event_name").isin(EARLY_EVENT_NAMES)).cast("double").alias("n_other"),
         F.max(F.col("session_engaged").cast("double")).alias("early_engaged"),
     )
     outcome = rows.groupBy(*SESSION).agg(
         F.min("event_date").alias("first_event_date"),
         F.max(F.col("event_name") == "purchase").alias("purchased"),
     )
-    return early.join(outcome, SESSION)
+    return outcome.join(early, SESSION, "left").fillna(0.0)
 
 
 def purchase_propensity(staged: DataFrame, early_events: int = 5, holdout_days: int = 14) -> DataFrame:
@@ -102,7 +108,7 @@ def purchase_propensity(staged: DataFrame, early_events: int = 5, holdout_days:
     shared_dir(staged.sparkSession)
     # One row per session, stored once for the cutoff, the fit and the scoring.
     feats = session_start_features(staged, early_events).checkpoint(eager=True)
-    cols = [f"n_{n}" for n in EARLY_EVENT_NAMES] + ["early_engaged"]
+    cols = [f"n_{n}" for n in EARLY_EVENT_NAMES] + ["n_other", "early_engaged"]
     last_day = feats.agg(F.max("first_event_date")).first()[0]
     cutoff = last_day - _dt.timedelta(days=holdout_days) if last_day else None
     labelled = feats.withColumn("label", F.col("purchased").cast("double")).withColumn(
@@ -129,6 +135,7 @@ def product_recommendations(lines: DataFrame, k: int = 5, min_orders: int = 1) -
     bought, excluding products already bought; a candidate's score is the sum
     of its co-purchase counts with the buyer's products; ties go to the
     smaller id. Only the top ``k`` per buyer cross the final shuffle.
+    Buyers without any candidate get the products with most buyers, scored 0.
     """
     pairs = product_pairs(lines, min_orders)
     both = pairs.select(F.col("item_a").alias("_from"), F.col("item_b").alias("_to"), "orders_together").unionByName(
@@ -140,8 +147,17 @@ def product_recommendations(lines: DataFrame, k: int = 5, min_orders: int = 1) -
         .groupBy("user_pseudo_id", F.col("_to").alias("item_id"))
         .agg(F.sum("orders_together").cast("long").alias("score"))
         .join(owned, ["user_pseudo_id", "item_id"], "left_anti")
+        .withColumn("place", F.lit(0))
     )
-    rank = F.row_number().over(Window.partitionBy("user_pseudo_id").orderBy(F.desc("score"), "item_id"))
+    popular = owned.groupBy("item_id").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "item_id").limit(4 * k)
+    places = [F.struct(F.lit(row.item_id).alias("item_id"), F.lit(i).alias("place")) for i, row in enumerate(popular.collect())]
+    if places:
+        others = owned.select("user_pseudo_id").distinct().join(cand, "user_pseudo_id", "left_anti")
+        offered = others.select("user_pseudo_id", F.inline(F.array(*places))).join(
+            owned, ["user_pseudo_id", "item_id"], "left_anti"
+        )
+        cand = cand.unionByName(offered.withColumn("score", F.lit(0).cast("long")))
+    rank = F.row_number().over(Window.partitionBy("user_pseudo_id").orderBy(F.desc("score"), "place", "item_id"))
     return cand.withColumn("rank", rank).where(F.col("rank") <= k).select(
         "user_pseudo_id", "item_id", "score", F.col("rank").cast("int")
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -79,10 +80,21 @@ def test_approx_top_items(spark, source):
 def test_full_sample_equals_exact(spark, source):
     staged = staged_from_source(spark, source)
     full = {r.event_date: (r.est_gross_revenue, r.sampled_orders) for r in approx.sampled_daily_revenue(staged, 1.0).collect()}
-    exact = daily_metrics(staged.where(F.col("user_pseudo_id").isNotNull()))
-    assert full == {r.event_date: (r.gross_revenue, r.total_orders) for r in exact.collect()}
+    assert full == {r.event_date: (r.gross_revenue, r.total_orders) for r in daily_metrics(staged).collect()}
     tenth = approx.sampled_daily_revenue(staged, 0.1).collect()
-    assert sum(r.sampled_orders for r in tenth) <= sum(v[1] for v in full.values())
+    assert {r.event_date for r in tenth} == set(full)
+    assert 0 < sum(r.sampled_orders for r in tenth) < sum(v[1] for v in full.values()) / 2
+
+
+def test_events_from_the_purchase_on_are_no_features(spark):
+    names = ["view_item", "purchase", "scroll"]
+    rows = [{"event_date": date(2020, 11, 1), "event_timestamp": i, "event_name": n, "user_pseudo_id": "u", "session_id": 1,
+             "session_engaged": True} for i, n in enumerate(names)]
+    staged = spark.createDataFrame(rows)
+    got = models.session_start_features(staged).first()
+    assert (got.purchased, got.n_view_item, got.n_scroll, got.n_other) == (True, 1, 0, 0)
+    only_purchase = models.session_start_features(staged.where("event_name = 'purchase'")).first()
+    assert (only_purchase.purchased, only_purchase.n_other, only_purchase.early_engaged) == (True, 0, 0)
 
 
 def test_models_produce_well_formed_results(spark, source):
@@ -97,5 +109,7 @@ def test_models_produce_well_formed_results(spark, source):
     owned = lines.select("user_pseudo_id", "item_id").distinct()
     assert recs.join(owned, ["user_pseudo_id", "item_id"]).count() == 0
     assert recs.groupBy("user_pseudo_id").count().agg(F.max("count")).first()[0] <= 3
+    buyers = owned.where("user_pseudo_id is not null").select("user_pseudo_id").distinct()
+    assert recs.select("user_pseudo_id").distinct().count() == buyers.count()
     fc = models.revenue_forecast(staged).collect()
     assert len(fc) == 14 and all(r.forecast_gross_revenue >= 0 for r in fc)
