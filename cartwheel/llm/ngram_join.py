@@ -1,8 +1,8 @@
 """N-gram Jaccard join: groups of documents whose word shingles nearly agree.
 
 All shingles have one global order, from rare to frequent. Two sets that agree
-to 90 % must share one of their first shingles in it, which picks the candidate
-pairs. The order is then cut into fragments: each fragment of two candidates is
+to the wanted percentage must share one of their first shingles in it, which
+picks the candidate pairs. The order is then cut into fragments: each fragment of two candidates is
 compared by itself, and the partial overlaps are summed per pair.
 
 Three things keep the work small without losing a link. Documents with equal
@@ -25,15 +25,16 @@ from cartwheel.llm.word_arrays import LOWER_ASCII, RunHashes, Words, blocks, byt
 from cartwheel.operators.graph import components_of_edges
 from cartwheel.session import fresh_dir
 
+# Words of a shingle, and the least percentage of intersection in union with which two sets link.
 SHINGLE_WORDS = 3
-# Sets link when 100 * intersection >= 90 * union, so when 19 * intersection >= 9 * (sum of sizes).
+LEAST_PERCENT = 90
 FRAGMENTS = 4
 # Rarity is first counted on the shingles with the lowest fifth of hash values.
 _SAMPLED_BELOW = np.uint64((1 << 64) // 5)
 
 
-def _sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Different shingle hashes of each text of a slice, in rising order, and where each text's begin."""
+def _sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Different hashes of the shingles of ``size`` words of each text of a slice, in rising order, and where each text's begin."""
     data, offsets = text_bytes(texts)
     data = LOWER_ASCII[data]
     words = Words(data, offsets)
@@ -42,9 +43,9 @@ def _sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     last = words.first[1:][text]
     at = np.arange(len(text))
     # A text of fewer words is one shingle as a whole.
-    starts = (at + SHINGLE_WORDS <= last) | ((words.counts[text] < SHINGLE_WORDS) & (at == words.first[text]))
+    starts = (at + size <= last) | ((words.counts[text] < size) & (at == words.first[text]))
     at, text = at[starts], text[starts]
-    hashes = runs.of(at, np.minimum(at + SHINGLE_WORDS, last[starts]))
+    hashes = runs.of(at, np.minimum(at + size, last[starts]))
     order = np.lexsort((hashes, text))
     hashes, text = hashes[order], text[order]
     new = np.ones(len(text), dtype=bool)
@@ -56,7 +57,7 @@ def _lists(values: np.ndarray, first: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(values.view(np.int64), pa.int64()))
 
 
-def _fingerprint(text: Column) -> Column:
+def _fingerprint(text: Column, size: int) -> Column:
     """Struct of a text's set as one hash, its size, and the shingles on which rarity is counted."""
 
     @F.arrow_udf("set_id long, n_shingles long, sampled array<long>")
@@ -64,7 +65,7 @@ def _fingerprint(text: Column) -> Column:
         kind = pa.struct({"set_id": pa.int64(), "n_shingles": pa.int64(), "sampled": pa.list_(pa.int64())})
         parts = []
         for part in blocks(texts):
-            hashes, first = _sets(part)
+            hashes, first = _sets(part, size)
             low = hashes < _SAMPLED_BELOW
             before = np.concatenate([[0], np.cumsum(low)])
             columns = [
@@ -94,7 +95,7 @@ def _marked_slots(ids: DataFrame, slots: int) -> np.ndarray:
     return marked
 
 
-def _whole_sets(documents: DataFrame, wanted: DataFrame, slots: int) -> DataFrame:
+def _whole_sets(documents: DataFrame, wanted: DataFrame, slots: int, size: int) -> DataFrame:
     """The shingles (set_id, n_shingles, part, shingles) of wanted (doc_id, set_id) rows, cut into fragments.
 
     A bit map of the wanted ids goes to the tasks, so that other texts are
@@ -110,7 +111,7 @@ def _whole_sets(documents: DataFrame, wanted: DataFrame, slots: int) -> DataFram
             done = 0
             # Each slice is passed on by itself: together the shingles take more memory than the texts.
             for part in blocks(pc.if_else(pa.array(use), texts, None)):
-                hashes, first = _sets(part)
+                hashes, first = _sets(part, size)
                 piece = (hashes >> np.uint64(32)) * np.uint64(FRAGMENTS) >> np.uint64(32)
                 place = np.repeat(np.arange(len(part)) * FRAGMENTS, np.diff(first)) + piece.astype(np.int64)
                 cuts = np.searchsorted(place, np.arange(len(part) * FRAGMENTS + 1))
@@ -131,20 +132,28 @@ def _whole_sets(documents: DataFrame, wanted: DataFrame, slots: int) -> DataFram
     )
 
 
-def _least_overlap(one: Column, other: Column) -> Column:
-    """Smallest intersection with which sets of these sizes link."""
-    return F.ceil(9 * (one + other) / 19)
+def _least_overlap(one: Column, other: Column, percent: int) -> Column:
+    """Smallest intersection with which sets of these sizes link.
+
+    100 * intersection >= percent * union, where the union is the sum of sizes less the intersection.
+    """
+    return F.ceil(percent * (one + other) / (100 + percent))
+
+
+def _most_missing(n: Column, percent: int) -> Column:
+    """Number of a set's shingles that a partner may lack."""
+    return n - F.ceil(percent * n / 100)
 
 
-def _may_link(a: str, b: str) -> Column:
+def _may_link(a: str, b: str, percent: int) -> Column:
     """Whether two sets that share a shingle at these places in their order have enough left to link."""
-    least = _least_overlap(F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles"))
+    least = _least_overlap(F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles"), percent)
     return (F.col(f"{a}.n_shingles") - F.col(f"{a}.place") >= least) & (
         F.col(f"{b}.n_shingles") - F.col(f"{b}.place") >= least
     )
 
 
-def _links(pairs: DataFrame, fragments: DataFrame) -> DataFrame:
+def _links(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
     """Those of the pairs (one, other) that link, by the sum of the fragments' overlaps."""
     a = fragments.select(F.col("set_id").alias("one"), "part", F.col("shingles").alias("a"), F.col("n_shingles").alias("na"))
     b = fragments.select(F.col("set_id").alias("other"), "part", F.col("shingles").alias("b"), F.col("n_shingles").alias("nb"))
@@ -153,12 +162,12 @@ def _links(pairs: DataFrame, fragments: DataFrame) -> DataFrame:
         .join(b, ["other", "part"])
         .groupBy("one", "other", "na", "nb")
         .agg(F.sum(F.size(F.array_intersect("a", "b"))).alias("overlap"))
-        .where(F.col("overlap") >= _least_overlap(F.col("na"), F.col("nb")))
+        .where(F.col("overlap") >= _least_overlap(F.col("na"), F.col("nb"), percent))
         .select("one", "other")
     )
 
 
-def _first_shingles(fragments: DataFrame) -> DataFrame:
+def _first_shingles(fragments: DataFrame, percent: int) -> DataFrame:
     """The first shingles of each set in the global order (shingle, set_id, n_shingles, place).
 
     The order is by number of sets, then by hash. Shingles of one set alone come
@@ -172,7 +181,7 @@ def _first_shingles(fragments: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("sets", "shingle"))).alias("shared"))
     )
     alone = F.col("n_shingles") - F.size("shared")
-    places = F.col("n_shingles") - F.ceil(9 * F.col("n_shingles") / 10) + 1
+    places = _most_missing(F.col("n_shingles"), percent) + 1
     return (
         ordered.where(places > alone)
         .withColumn("alone", alone)
@@ -181,7 +190,7 @@ def _first_shingles(fragments: DataFrame) -> DataFrame:
     )
 
 
-def _joined_sets(documents: DataFrame, slots: int) -> tuple[DataFrame, DataFrame]:
+def _joined_sets(documents: DataFrame, slots: int, size: int, percent: int) -> tuple[DataFrame, DataFrame]:
     """Each document's set (doc_id, set_id, n_shingles), and each set's component.
 
     The second table (set_id, n_shingles, component_id, chosen_set) holds the
@@ -194,7 +203,7 @@ def _joined_sets(documents: DataFrame, slots: int) -> tuple[DataFrame, DataFrame
         rows.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    found = documents.select("doc_id", _fingerprint(F.col("text")).alias("f")).select("doc_id", "f.*")
+    found = documents.select("doc_id", _fingerprint(F.col("text"), size).alias("f")).select("doc_id", "f.*")
     sets = stored(found, "sets")
     classes = sets.where("n_shingles > 0").groupBy("set_id", "n_shingles").agg(F.min("doc_id").alias("doc_id"))
     alone = (
@@ -205,22 +214,21 @@ def _joined_sets(documents: DataFrame, slots: int) -> tuple[DataFrame, DataFrame
         .groupBy("set_id")
         .agg(F.count(F.lit(1)).alias("alone"))
     )
-    # A partner lacks at most a tenth of the set.
-    may = F.coalesce("alone", F.lit(0)) <= F.col("n_shingles") - F.ceil(9 * F.col("n_shingles") / 10)
+    may = F.coalesce("alone", F.lit(0)) <= _most_missing(F.col("n_shingles"), percent)
     wanted = stored(classes.join(alone, "set_id", "left").where(may).drop("alone"), "wanted")
-    fragments = stored(_whole_sets(documents, wanted, slots), "fragments")
-    members = stored(_first_shingles(fragments), "members")
+    fragments = stored(_whole_sets(documents, wanted, slots, size), "fragments")
+    members = stored(_first_shingles(fragments, percent), "members")
 
     # First each set is compared with one set for each of its shingles, then with those it isn't joined to yet.
     centre = members.groupBy("shingle").agg(F.min(F.struct("place", "set_id", "n_shingles")).alias("b"))
     pairs = (
         members.alias("a")
         .join(centre.select("shingle", "b.*").alias("b"), "shingle")
-        .where((F.col("a.set_id") != F.col("b.set_id")) & _may_link("a", "b"))
+        .where((F.col("a.set_id") != F.col("b.set_id")) & _may_link("a", "b", percent))
         .select(F.col("b.set_id").alias("one"), F.col("a.set_id").alias("other"))
         .distinct()
     )
-    links = stored(_links(pairs, fragments), "links")
+    links = stored(_links(pairs, fragments, percent), "links")
     joined = components_of_edges(links, "one", "other").withColumnRenamed("node", "set_id")
     grouped = stored(
         members.join(joined, "set_id", "left").withColumn("component", F.coalesce("component", "set_id")), "grouped"
@@ -228,11 +236,11 @@ def _joined_sets(documents: DataFrame, slots: int) -> tuple[DataFrame, DataFrame
     rest = (
         grouped.alias("a")
         .join(grouped.alias("b"), "shingle")
-        .where((F.col("a.set_id") < F.col("b.set_id")) & (F.col("a.component") != F.col("b.component")) & _may_link("a", "b"))
+        .where((F.col("a.set_id") < F.col("b.set_id")) & (F.col("a.component") != F.col("b.component")) & _may_link("a", "b", percent))
         .select(F.col("a.set_id").alias("one"), F.col("b.set_id").alias("other"))
         .distinct()
     )
-    more = stored(_links(rest, fragments), "more_links")
+    more = stored(_links(rest, fragments, percent), "more_links")
     joined = components_of_edges(links.unionByName(more), "one", "other").withColumnRenamed("node", "set_id")
 
     labelled = classes.join(joined, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
@@ -243,29 +251,34 @@ def _joined_sets(documents: DataFrame, slots: int) -> tuple[DataFrame, DataFrame
     return sets.drop("sampled"), stored(labels, "labels")
 
 
-def near_duplicate_groups(documents: DataFrame, slots: int = 1 << 25) -> DataFrame:
+def near_duplicate_groups(
+    documents: DataFrame, slots: int = 1 << 25, size: int = SHINGLE_WORDS, percent: int = LEAST_PERCENT
+) -> DataFrame:
     """Number of different shingles and component of every document, one row per input row.
 
-    ``component_id`` is the smallest id that a document reaches by links, its
+    Documents link when their sets of shingles of ``size`` words agree to
+    ``percent``. ``component_id`` is the smallest id that a document reaches by links, its
     own included. Texts without words link with nothing. Rows without an id
     are joined to documents with the same shingles only; a group of them alone has no component.
     """
-    sets, labels = _joined_sets(documents, slots)
+    sets, labels = _joined_sets(documents, slots, size, percent)
     return sets.join(labels, ["set_id", "n_shingles"], "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
 
 
-def drop_near_duplicates(documents: DataFrame, slots: int = 1 << 25) -> DataFrame:
+def drop_near_duplicates(
+    documents: DataFrame, slots: int = 1 << 25, size: int = SHINGLE_WORDS, percent: int = LEAST_PERCENT
+) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest id.
 
     Of repeated rows one stays. Documents without words all stay. All columns are kept.
     """
-    _, labels = _joined_sets(documents, slots)
+    _, labels = _joined_sets(documents, slots, size, percent)
     own = "set_of_" + "_".join(documents.columns)
     known = labels.select(*(F.col(c).alias(f"{own}_{c}") for c in ("set_id", "component_id")), "chosen_set")
     known = known.where(F.col("chosen_set") == F.col(f"{own}_set_id")).drop("chosen_set")
-    rows = documents.withColumn(own, _fingerprint(F.col("text")))
+    rows = documents.withColumn(own, _fingerprint(F.col("text"), size))
     worded = rows.where(F.col(f"`{own}`.n_shingles") > 0).withColumn(own, F.col(f"`{own}`.set_id"))
     chosen = worded.join(known, F.col(f"`{own}`") == F.col(f"`{own}_set_id`")).where(
         F.col("doc_id").eqNullSafe(F.col(f"`{own}_component_id`"))

@@ -23,8 +23,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    return ngram_join.drop_near_duplicates(docs)
+    """One document of each group whose shingles of five words agree to 80 %."""
+    return ngram_join.drop_near_duplicates(docs, size=5, percent=80)
 
 
 def cut_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, keep_one_of_each_group, run
 
 
 def test_stages_keep_the_columns_and_clean_documents(spark, data_root):
@@ -20,3 +20,11 @@ def test_stages_keep_the_columns_and_clean_documents(spark, data_root):
 def test_run_gives_ids_of_all_remaining_documents(spark, data_root):
     rows = run(spark, f"{data_root}/sf0.001")
     assert rows.columns == ["doc_id", "ids"] and rows.where("ids is null").count() == 0 < rows.count()
+
+
+def test_copies_with_a_changed_passage_are_dropped(spark):
+    words = [f"w{i}" for i in range(100)]
+    # 86 of 106 shingles of five words are in both; of three words, 90 of 106 are.
+    changed = words[:50] + [f"x{i}" for i in range(6)] + words[56:]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed))], "doc_id long, text string")
+    assert [r.doc_id for r in keep_one_of_each_group(spark, docs, "").collect()] == [1]

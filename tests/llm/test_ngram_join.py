@@ -6,12 +6,12 @@ import re
 from cartwheel.llm.ngram_join import drop_near_duplicates, near_duplicate_groups
 
 
-def brute_force(rows):
+def brute_force(rows, size=3, percent=90):
     sets = []
     for _, text in rows:
         lowered = "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "")
         words = re.findall(r"[^\x20\x09-\x0D]+", lowered)
-        sets.append({tuple(words[i : i + 3]) for i in range(max(len(words) - 2, 1))} if words else set())
+        sets.append({tuple(words[i : i + size]) for i in range(max(len(words) - size + 1, 1))} if words else set())
     group = list(range(len(rows)))
 
     def root(i):
@@ -21,7 +21,7 @@ def brute_force(rows):
 
     for i, a in enumerate(sets):
         for j in range(i):
-            if a and 100 * len(a & sets[j]) >= 90 * len(a | sets[j]):
+            if a and 100 * len(a & sets[j]) >= percent * len(a | sets[j]):
                 group[root(i)] = root(j)
     least = {}
     for i, (doc_id, _) in enumerate(rows):
@@ -48,6 +48,9 @@ def test_groups_match_all_pairs(spark):
     expected = brute_force(rows)
     assert sorted(map(tuple, found)) == expected
     assert len({r[2] for r in expected}) < len(expected) - 40
+    looser = brute_force(rows, 5, 80)
+    found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), size=5, percent=80).collect()
+    assert sorted(map(tuple, found)) == looser != expected
 
 
 def test_empty_table(spark):
