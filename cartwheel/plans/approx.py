@@ -115,5 +115,7 @@ def approx_top_items_job(spark: SparkSession, source_dir: str, share: float = 0.
     return approx_top_items(item_lines(read_export(spark, source_dir)), share)
 
 
-def sampled_daily_revenue_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sampled_daily_revenue(staged_from_source(spark, source_dir))
+def sampled_daily_revenue_job(
+    spark: SparkSession, source_dir: str, start_day: str | None = None, end_day: str | None = None
+) -> DataFrame:
+    return sampled_daily_revenue(staged_from_source(spark, source_dir, start_day, end_day))

@@ -20,7 +20,10 @@ STAGING_VIEW = "stg_events"
 
 
 def raw_from_export(
-    export: DataFrame, start_day: str = DEFAULT_START, end_day: str = DEFAULT_END, run_time: _dt.datetime | None = None
+    export: DataFrame,
+    start_day: str | None = DEFAULT_START,
+    end_day: str | None = DEFAULT_END,
+    run_time: _dt.datetime | None = None,
 ) -> DataFrame:
     """The raw rows an ingest of the range would hold, without writing them."""
     return flatten_events(shard_range(export, start_day, end_day), run_time)
@@ -29,11 +32,11 @@ def raw_from_export(
 def staged_from_source(
     spark: SparkSession,
     source_dir: str,
-    start_day: str = DEFAULT_START,
-    end_day: str = DEFAULT_END,
+    start_day: str | None = DEFAULT_START,
+    end_day: str | None = DEFAULT_END,
     run_time: _dt.datetime | None = None,
 ) -> DataFrame:
-    """Staged events of the range, read from an export folder."""
+    """Staged events of the range, read from an export folder; None leaves a side of it open."""
     return stage_events(raw_from_export(read_export(spark, source_dir), start_day, end_day, run_time))
 
 

@@ -192,17 +192,25 @@ def revenue_forecast(staged: DataFrame, horizon: int = 14) -> DataFrame:
     )
 
 
-def customer_segments_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return customer_segments(staged_from_source(spark, source_dir))
+def customer_segments_job(
+    spark: SparkSession, source_dir: str, start_day: str | None = None, end_day: str | None = None
+) -> DataFrame:
+    return customer_segments(staged_from_source(spark, source_dir, start_day, end_day))
 
 
-def purchase_propensity_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return purchase_propensity(staged_from_source(spark, source_dir))
+def purchase_propensity_job(
+    spark: SparkSession, source_dir: str, start_day: str | None = None, end_day: str | None = None
+) -> DataFrame:
+    return purchase_propensity(staged_from_source(spark, source_dir, start_day, end_day))
 
 
-def product_recommendations_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return product_recommendations(item_lines(read_export(spark, source_dir)))
+def product_recommendations_job(
+    spark: SparkSession, source_dir: str, start_day: str | None = None, end_day: str | None = None
+) -> DataFrame:
+    return product_recommendations(item_lines(read_export(spark, source_dir), start_day, end_day))
 
 
-def revenue_forecast_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return revenue_forecast(staged_from_source(spark, source_dir))
+def revenue_forecast_job(
+    spark: SparkSession, source_dir: str, start_day: str | None = None, end_day: str | None = None
+) -> DataFrame:
+    return revenue_forecast(staged_from_source(spark, source_dir, start_day, end_day))

@@ -22,7 +22,9 @@ from cartwheel.sources.export import read_export, shard_range
 ORDER = ["user_pseudo_id", "event_timestamp"]
 
 
-def item_lines(export: DataFrame, start_day: str = DEFAULT_START, end_day: str = DEFAULT_END) -> DataFrame:
+def item_lines(
+    export: DataFrame, start_day: str | None = DEFAULT_START, end_day: str | None = DEFAULT_END
+) -> DataFrame:
     """Valid sold lines with their event context and 1-based position in the item list."""
     events = shard_range(export, start_day, end_day).where(F.col("event_name") == F.lit("purchase"))
     events = events.select(

@@ -12,6 +12,11 @@ RANGE_START = "20201101"
 RANGE_END = "20210131"
 
 
+def _whole_export(sql: str) -> str:
+    """The same statement over all days of the export."""
+    return sql.replace(f"event_date BETWEEN '{RANGE_START}' AND '{RANGE_END}'", "true")
+
+
 def _money(x: str) -> str:
     return f"CAST({x} AS DECIMAL(28,10))"
 
@@ -794,7 +799,7 @@ SELECT user_pseudo_id, event_date, CAST(count(*) AS BIGINT) AS events FROM event
 WHERE user_pseudo_id IS NOT NULL GROUP BY 1, 2 HAVING count(*) >= 150
 """
 
-LANDING_PAGES_SQL = f"""
+LANDING_PAGES_SQL = _whole_export(f"""
 WITH v AS (SELECT user_pseudo_id, session_id, event_timestamp, page FROM {_PAGES}
            WHERE event_name = 'page_view' AND user_pseudo_id IS NOT NULL AND session_id IS NOT NULL),
 s AS (SELECT user_pseudo_id, session_id, arg_min(page, (event_timestamp, page)) AS landing_page, count(*) AS views
@@ -809,7 +814,7 @@ SELECT landing_page, CAST(count(*) AS BIGINT) AS sessions, CAST(count(*) FILTER
   {_pct('count(*) FILTER (WHERE views = 1)', 'count(*)')} AS bounce_rate_pct,
   {_pct('count(*) FILTER (WHERE bought)', 'count(*)')} AS purchase_rate_pct
 FROM j GROUP BY 1
-"""
+""")
 
 
 def _report_field(col: str, kind: str) -> str:
@@ -860,7 +865,7 @@ SELECT stage, CAST(stage_no AS INTEGER) AS stage_no, status, CAST(rows_written A
 ) t(stage, stage_no, status, rows_written)
 """
 
-PROMOTION_PERFORMANCE_SQL = f"""
+PROMOTION_PERFORMANCE_SQL = _whole_export(f"""
 WITH s AS (SELECT user_pseudo_id, session_id, min(event_date) AS f, bool_or(event_name = 'view_promotion') AS v,
              bool_or(event_name = 'select_promotion') AS sel, bool_or(event_name = 'purchase') AS p,
              sum(CASE WHEN event_name = 'purchase' THEN {_money('purchase_revenue')} ELSE 0 END) AS r
@@ -873,9 +878,9 @@ SELECT f AS event_date, CAST(count(*) AS BIGINT) AS sessions, CAST(count(*) FILT
   {_pct('count(*) FILTER (WHERE sel AND p)', 'count(*) FILTER (WHERE sel)')} AS selected_purchase_rate_pct,
   {_pct('count(*) FILTER (WHERE NOT sel AND p)', 'count(*) FILTER (WHERE NOT sel)')} AS other_purchase_rate_pct
 FROM s GROUP BY 1
-"""
+""")
 
-PAGE_ENGAGEMENT_SQL = f"""
+PAGE_ENGAGEMENT_SQL = _whole_export(f"""
 WITH e AS (
   SELECT regexp_extract((list_filter(event_params, lambda p: p.key = 'page_location'))[1].value.string_value, '^([^?#]*)', 1) AS page,
     (list_filter(event_params, lambda p: p.key = 'engagement_time_msec'))[1].value.int_value AS ms, user_pseudo_id
@@ -885,7 +890,7 @@ SELECT page, CAST(count(*) AS BIGINT) AS engagement_events, CAST(sum(ms) / 1000.
   CAST((2 * CAST(sum(ms) AS HUGEINT) + 10 * count(*)) // (20 * count(*)) AS DOUBLE) / 100.0 AS avg_engagement_s,
   CAST(count(DISTINCT user_pseudo_id) AS BIGINT) AS engaged_users
 FROM e WHERE ms IS NOT NULL GROUP BY page
-"""
+""")
 
 
 def _param(key: str, slot: str) -> str:

@@ -238,7 +238,7 @@ def event_name_profile(staged: DataFrame) -> DataFrame:
     )
 
 
-def _pages(export: DataFrame, start_day: str, end_day: str) -> DataFrame:
+def _pages(export: DataFrame, start_day: str | None, end_day: str | None) -> DataFrame:
     rows = shard_range(export, start_day, end_day)
     return rows.select(
         "event_name",
@@ -251,7 +251,7 @@ def _pages(export: DataFrame, start_day: str, end_day: str) -> DataFrame:
     ).where(F.col("page").isNotNull())
 
 
-def page_engagement(export: DataFrame, start_day: str = DEFAULT_START, end_day: str = DEFAULT_END) -> DataFrame:
+def page_engagement(export: DataFrame, start_day: str | None = None, end_day: str | None = None) -> DataFrame:
     """Per page path: rows reporting engagement time, total and mean engaged seconds, engaged users.
 
     Engagement time is the integer ``engagement_time_msec`` parameter of any
@@ -324,7 +324,7 @@ def page_transitions(
     )
 
 
-def landing_pages(export: DataFrame, start_day: str = DEFAULT_START, end_day: str = DEFAULT_END) -> DataFrame:
+def landing_pages(export: DataFrame, start_day: str | None = None, end_day: str | None = None) -> DataFrame:
     """Per landing page: sessions that started there, bounces and purchasing sessions.
 
     A session's landing page is the page of its first page view (by time,
@@ -486,7 +486,6 @@ def _on_staged(fn):
 session_summary_job = _on_staged(session_summary)
 purchase_funnel_job = _on_staged(purchase_funnel)
 cart_abandonment_job = _on_staged(cart_abandonment)
-promotion_performance_job = _on_staged(promotion_performance)
 engaged_session_rate_job = _on_staged(engaged_session_rate)
 active_users_job = _on_staged(active_users)
 hourly_traffic_job = _on_staged(hourly_traffic)
@@ -508,12 +507,22 @@ def page_popularity_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return page_popularity(read_export(spark, source_dir))
 
 
-def page_engagement_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return page_engagement(read_export(spark, source_dir))
+def promotion_performance_job(
+    spark: SparkSession, source_dir: str, start_day: str | None = None, end_day: str | None = None
+) -> DataFrame:
+    return promotion_performance(staged_from_source(spark, source_dir, start_day, end_day))
+
 
+def page_engagement_job(
+    spark: SparkSession, source_dir: str, start_day: str | None = None, end_day: str | None = None
+) -> DataFrame:
+    return page_engagement(read_export(spark, source_dir), start_day, end_day)
 
-def landing_pages_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return landing_pages(read_export(spark, source_dir))
+
+def landing_pages_job(
+    spark: SparkSession, source_dir: str, start_day: str | None = None, end_day: str | None = None
+) -> DataFrame:
+    return landing_pages(read_export(spark, source_dir), start_day, end_day)
 
 
 def page_transitions_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -45,9 +45,13 @@ def read_requests(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.schema(REQUESTS_SCHEMA).parquet(table_path(source_dir, REQUESTS_TABLE))
 
 
-def shard_range(export: DataFrame, start_day: str, end_day: str) -> DataFrame:
-    """Rows of the shards whose day suffix lies in [start_day, end_day]."""
-    return export.where(F.col("event_date").between(F.lit(start_day), F.lit(end_day)))
+def shard_range(export: DataFrame, start_day: str | None, end_day: str | None) -> DataFrame:
+    """Rows of the shards whose day suffix lies in [start_day, end_day]; None leaves that side open."""
+    if start_day is not None:
+        export = export.where(F.col("event_date") >= F.lit(start_day))
+    if end_day is not None:
+        export = export.where(F.col("event_date") <= F.lit(end_day))
+    return export
 
 
 def listed_shard_days(shards: DataFrame, as_of: Column | None = None) -> DataFrame:

@@ -113,3 +113,15 @@ def test_models_produce_well_formed_results(spark, source):
     assert recs.select("user_pseudo_id").distinct().count() == buyers.count()
     fc = models.revenue_forecast(staged).collect()
     assert len(fc) == 14 and all(r.forecast_gross_revenue >= 0 for r in fc)
+
+
+def test_jobs_read_the_whole_export_unless_given_a_range(spark, data_root):
+    source = f"{data_root}/sf0.01"
+    early = "event_date < '2020-11-01'"
+    assert approx.sampled_daily_revenue_job(spark, source).where(early).count() > 0
+    assert approx.sampled_daily_revenue_job(spark, source, "20201101", "20210131").where(early).count() == 0
+    buyers = read_export(spark, source).where("event_name = 'purchase'").select("user_pseudo_id").distinct().dropna()
+    assert models.customer_segments_job(spark, source).count() == buyers.count()
+    assert models.purchase_propensity_job(spark, source).where("first_event_date < '2020-11-01'").count() > 0
+    lines = products.item_lines(read_export(spark, source), None, None).select("user_pseudo_id").distinct().dropna()
+    assert models.product_recommendations_job(spark, source).select("user_pseudo_id").distinct().count() == lines.count()
