@@ -42,3 +42,23 @@ def test_names_and_clean_text(spark, data_root):
     rows = {r.doc_id: r.spans for r in find_personal_data(docs, model).collect()}
     assert rows == {0: "name:17:28", 1: "", 2: "", 3: "", 4: ""}
     assert find_personal_data(docs.limit(0), fit_name_model(docs.limit(0))).count() == 0
+
+
+def test_names_in_longer_runs_and_with_accents(spark, data_root):
+    model = fit_name_model(spark.read.parquet(f"{data_root}/sf0.01/documents.parquet"))
+    cases = [
+        ("Dear Maria Lopez, thank you.", "Maria Lopez"),
+        ("Contact Maria Lopez today.", "Maria Lopez"),
+        ("It rained. Yesterday Maria Lopez came.", "Maria Lopez"),
+        ("Ayer vino José García.", "José García"),
+        ("Ayer vino Jose\u0301 Garci\u0301a.", "Jose\u0301 Garci\u0301a"),
+        ("Wir trafen Peter Müller dort.", "Peter Müller"),
+        ("Sehr geehrte Frau Anna Schröder,", "Anna Schröder"),
+        ("Dear Ulrike Schröder, thank you.", "Ulrike Schröder"),
+        ("we met Anna Maria O'Neill-Lopez there", "Anna Maria O'Neill-Lopez"),
+        ("under the GNU General Public License, version 3.", None),
+    ]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id long, text string")
+    rows = {r.doc_id: r.spans for r in find_personal_data(docs, model).collect()}
+    at = [(text.index(name), len(name)) if name else None for text, name in cases]
+    assert rows == {i: f"name:{a[0]}:{a[0] + a[1]}" if a else "" for i, a in enumerate(at)}
