@@ -26,8 +26,8 @@ KNOWN_FORMS = (
 )
 KINDS = (*(form[0] for form in KNOWN_FORMS), "random")
 
-# Strings judged by the models: 20 characters or more, with a digit.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}"
+# Strings judged by the models: 20 characters or more.
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 
@@ -37,10 +37,20 @@ IDENTIFIER_WORDS = (
     "page file path image report daily weekly summary version release update create delete select filter group "
     "customer product session event message server client request response config default option field record"
 ).split()
+# Long words of English, German, French and Spanish.
+LONG_WORDS = (
+    "internationalization responsibilities telecommunications characteristically misunderstandings notwithstanding "
+    "straightforwardness thoughtlessness acknowledgements whatsoever neighbourhoods breathtaking "
+    "Geschwindigkeitsbegrenzungen Rechtsschutzversicherung Bundesverfassungsgericht Aufmerksamkeit wissenschaftlichen "
+    "Wirtschaftlichkeitsberechnung Krankenversicherungspflicht verantwortungsbewusst Sehenswürdigkeiten Durchschnittszahl "
+    "anticonstitutionnellement institutionnalisation malheureusement approvisionnement quelquefois renouvellement "
+    "professionnelle bouleversement desafortunadamente responsabilidades constitucionalidad aproximadamente "
+    "reconocimiento entretenimiento independientemente quehaceres"
+).replace("ü", "ue").split()
 
 
 def labelled_strings(spark: SparkSession, size: int = 4000) -> DataFrame:
-    """Sample strings (value, is_random): digests in three alphabets, and identifiers in three spellings."""
+    """Sample strings (value, is_random): digests in three alphabets; identifiers and paths with and without numbers, and long words."""
     rows = spark.range(size)
     digest = F.sha2(F.concat(F.lit("sample "), F.col("id")), 256)
     coded = F.regexp_replace(F.base64(F.unhex(digest)), "=", "")
@@ -58,9 +68,19 @@ def labelled_strings(spark: SparkSession, size: int = 4000) -> DataFrame:
         .when(F.col("id") % 3 == 1, F.concat_ws("-", *word[:3], number))
         .otherwise(F.concat(word[0], *(F.initcap(w) for w in word[1:]), number))
     )
-    return rows.select(secret.alias("value"), F.lit(True).alias("is_random")).unionAll(
-        rows.select(plain.alias("value"), F.lit(False).alias("is_random"))
+    long_words = F.array(*map(F.lit, LONG_WORDS))
+    long_word = F.get(long_words, (F.col("id") / 7 % len(LONG_WORDS)).cast("int"))
+    no_number = (
+        F.when(F.col("id") % 7 == 0, F.concat_ws("_", *word))
+        .when(F.col("id") % 7 == 1, F.concat_ws("-", *word))
+        .when(F.col("id") % 7 == 2, F.concat_ws("/", *word))
+        .when(F.col("id") % 7 == 3, F.concat(*(F.initcap(w) for w in word)))
+        .when(F.col("id") % 7 == 4, long_word)
+        .when(F.col("id") % 7 == 5, F.upper(F.concat_ws("_", *word)))
+        .otherwise(F.upper(long_word))
     )
+    labelled = lambda value, is_random: rows.select(value.alias("value"), F.lit(is_random).alias("is_random"))
+    return labelled(secret, True).unionAll(labelled(plain, False)).unionAll(labelled(no_number, False))
 
 
 def _pairs(value: Column) -> Column:
@@ -113,7 +133,11 @@ def find_secrets(text: Column, ratios: list[float], least_ratio: float = 0.5) ->
         return F.transform(long_enough, lambda s: span(s, kind, True))
 
     known = F.concat(*map(of_form, range(len(KNOWN_FORMS))))
-    random = F.filter(match_spans(text, CANDIDATE), lambda s: likelihood_ratio(s["value"], ratios) >= least_ratio)
+    # Lines such as =-=-=-= have fewer different characters than any key.
+    varied = lambda value: F.size(F.array_distinct(F.split(value, ""))) >= 5
+    random = F.filter(
+        match_spans(text, CANDIDATE), lambda s: varied(s["value"]) & (likelihood_ratio(s["value"], ratios) >= least_ratio)
+    )
     return known, F.transform(random, lambda s: span(s, len(KNOWN_FORMS), False))
 
 

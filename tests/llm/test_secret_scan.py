@@ -76,6 +76,15 @@ def test_redaction_keeps_the_rest_of_the_text(spark):
     assert rows == {1: ("a é [secret]' b", "x"), 2: ("clean text", "y"), 3: (None, "z"), 4: ("[secret] [secret]", "z")}
 
 
+def test_keys_without_digits_are_found_and_long_words_are_not(spark):
+    keys = ["qWzRtPxkTvLwYbNfHsDmKj", "ZXKQPLVMTRWJHBGFCDNS", "xkqzvwpjrtbhgfmdnclsyt"]
+    plain = ["getElementsByClassNameAndIndex", "documentation/getting/started", "incomprehensibilities", "=-" * 15, "-" * 40]
+    plain += ["CONFIGURATION_DIRECTORY_PATH", "SpringApplicationContextLoader", "a" * 30]
+    docs = spark.createDataFrame([(1, " ".join(keys)), (2, " ".join(plain))], "doc_id long, text string")
+    rows = {r.doc_id: r.text for r in redact_secrets(docs, fit_pair_ratios(labelled_strings(spark))).collect()}
+    assert rows == {1: "[secret] [secret] [secret]", 2: " ".join(plain)}
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert scan_secrets(docs, [0.0] * 67 * 67).count() == 0
