@@ -17,14 +17,39 @@ from pyspark.sql import functions as F
 
 from cartwheel.llm.decontamination import WORD, normal_words
 
+_GNU = (
+    ("GPL-2.0", "program is free software;", "General", "2"),
+    ("GPL-3.0", "program is free software:", "General", "3"),
+    ("LGPL-2.1", "library is free software;", "Lesser General", "2.1"),
+    ("LGPL-3.0", "program is free software:", "Lesser General", "3"),
+)
+_CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
 # Notices by which a text states its license.
 TEMPLATES = {
     "MIT": ["Released under the MIT License.", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"],
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0.", "you may not use this file except in compliance with the License. You may obtain a copy of the License at"],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"],
     "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
+} | {
+    # The version and kind come late in these notices, so they have to be whole.
+    name: [
+        f"This work is licensed under the GNU {kind} Public License, version {version}.",
+        f"This {subject} you can redistribute it and/or modify it under the terms of the GNU {kind} Public License as published by "
+        f"the Free Software Foundation, either version {version} of the License, or (at your option) any later version.",
+    ]
+    for name, subject, kind, version in _GNU
+} | {
+    f"CC-{code}-4.0": [
+        f"Licensed under CC {code} 4.0.",
+        f"This work is licensed under a Creative Commons {terms} 4.0 International License",
+    ]
+    for code, terms in _CREATIVE_COMMONS.items()
 }
 RUN = 3
 

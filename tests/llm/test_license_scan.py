@@ -2,7 +2,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from cartwheel.llm.license_scan import TEMPLATES, scan_licenses
+from cartwheel.llm.license_scan import TEMPLATES, LicenseIndex, scan_licenses
 
 
 def test_notices_changed_notices_and_none(spark):
@@ -29,3 +29,21 @@ def test_all_notices_of_a_corpus(spark, data_root):
     with_notice = F.col("text").rlike("(?i)licensed? under|under the MIT License")
     rows = scan_licenses(docs).join(docs.select("doc_id", with_notice.alias("expected")), "doc_id")
     assert rows.where("(n_licenses > 0) != expected").count() == 0
+
+
+def test_notices_of_related_licenses_are_told_apart():
+    gnu = (
+        "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License "
+        "as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    )
+    texts = {
+        "GPL-2.0": gnu.format("program", "General", "2"),
+        "GPL-3.0": gnu.format("program", "General", "3"),
+        "LGPL-2.1": gnu.format("library", "Lesser General", "2.1"),
+        "LGPL-3.0": gnu.format("library", "Lesser General", "3"),
+        "CC-BY-4.0": "Licensed under CC BY 4.0.",
+        "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
+        "CC-BY-ND-4.0": "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+    }
+    index = LicenseIndex(TEMPLATES)
+    assert {name: [x["license"] for x in index.find(text, 0.8)] for name, text in texts.items()} == {n: [n] for n in texts}
