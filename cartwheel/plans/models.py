@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions.money import round_money
+from cartwheel.operators.ranking import sequence_numbers
 from cartwheel.plans.customers import customer_summary
 from cartwheel.plans.inputs import staged_from_source
 from cartwheel.plans.products import item_lines, product_pairs
@@ -149,13 +150,20 @@ def product_recommendations(lines: DataFrame, k: int = 5, min_orders: int = 1) -
         .join(owned, ["user_pseudo_id", "item_id"], "left_anti")
         .withColumn("place", F.lit(0))
     )
-    popular = owned.groupBy("item_id").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "item_id").limit(4 * k)
-    places = [F.struct(F.lit(row.item_id).alias("item_id"), F.lit(i).alias("place")) for i, row in enumerate(popular.collect())]
+    buyers = owned.groupBy("item_id").agg(F.count(F.lit(1)).alias("n"))
+    popular = buyers.orderBy(F.desc("n"), "item_id").limit(4 * k).collect()
+    places = [F.struct(F.lit(row.item_id).alias("item_id"), F.lit(i).alias("place")) for i, row in enumerate(popular, 1)]
     if places:
-        others = owned.select("user_pseudo_id").distinct().join(cand, "user_pseudo_id", "left_anti")
-        offered = others.select("user_pseudo_id", F.inline(F.array(*places))).join(
-            owned, ["user_pseudo_id", "item_id"], "left_anti"
+        others = owned.groupBy("user_pseudo_id").agg(F.count(F.lit(1)).cast("int").alias("n_owned"))
+        others = others.join(cand, "user_pseudo_id", "left_anti")
+        few = others.where(F.col("n_owned") <= 3 * k).select("user_pseudo_id", F.inline(F.array(*places)))
+        # Of the first n_owned + k products at least k are new to the buyer.
+        ranked = sequence_numbers(buyers, [F.desc("n"), F.col("item_id")], "place")
+        many = others.where(F.col("n_owned") > 3 * k).select(
+            "user_pseudo_id", F.explode(F.sequence(F.lit(1), F.col("n_owned") + k)).alias("place")
         )
+        many = many.join(ranked, "place").select("user_pseudo_id", "item_id", F.col("place").cast("int"))
+        offered = few.unionByName(many).join(owned, ["user_pseudo_id", "item_id"], "left_anti")
         cand = cand.unionByName(offered.withColumn("score", F.lit(0).cast("long")))
     rank = F.row_number().over(Window.partitionBy("user_pseudo_id").orderBy(F.desc("score"), "place", "item_id"))
     return cand.withColumn("rank", rank).where(F.col("rank") <= k).select(

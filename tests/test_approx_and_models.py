@@ -125,3 +125,12 @@ def test_jobs_read_the_whole_export_unless_given_a_range(spark, data_root):
     assert models.purchase_propensity_job(spark, source).where("first_event_date < '2020-11-01'").count() > 0
     lines = products.item_lines(read_export(spark, source), None, None).select("user_pseudo_id").distinct().dropna()
     assert models.product_recommendations_job(spark, source).select("user_pseudo_id").distinct().count() == lines.count()
+
+
+def test_a_buyer_of_all_best_sellers_is_offered_the_next_products(spark):
+    rows = [(user, i, f"top{i:02}") for user in ("heavy", "other") for i in range(25)]
+    rows += [("third", 100 + i, f"rare{i}") for i in range(6)]
+    lines = spark.createDataFrame(rows, "user_pseudo_id string, event_timestamp long, item_id string")
+    got = models.product_recommendations(lines).orderBy("user_pseudo_id", "rank").collect()
+    assert [r.item_id for r in got if r.user_pseudo_id == "heavy"] == [f"rare{i}" for i in range(5)]
+    assert [r.item_id for r in got if r.user_pseudo_id == "third"] == [f"top{i:02}" for i in range(5)]
