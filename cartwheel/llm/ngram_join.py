@@ -29,8 +29,15 @@ from cartwheel.session import fresh_dir
 SHINGLE_WORDS = 3
 LEAST_PERCENT = 90
 FRAGMENTS = 4
-# Rarity is first counted on the shingles with the lowest fifth of hash values.
-_SAMPLED_BELOW = np.uint64((1 << 64) // 5)
+
+
+def _sampled_below(percent: int) -> np.uint64:
+    """Hash below which shingles are in the sample on which rarity is first counted.
+
+    The sample holds twice the share of shingles that a partner may lack, so
+    that a set is known to have none when half of its sample is its own alone.
+    """
+    return np.uint64(min(2 * (100 - percent), 99) * (1 << 64) // 100)
 
 
 def _sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -57,8 +64,9 @@ def _lists(values: np.ndarray, first: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(values.view(np.int64), pa.int64()))
 
 
-def _fingerprint(text: Column, size: int) -> Column:
+def _fingerprint(text: Column, size: int, percent: int) -> Column:
     """Struct of a text's set as one hash, its size, and the shingles on which rarity is counted."""
+    below = _sampled_below(percent)
 
     @F.arrow_udf("set_id long, n_shingles long, sampled array<long>")
     def fingerprint(texts: pa.Array) -> pa.Array:
@@ -66,7 +74,7 @@ def _fingerprint(text: Column, size: int) -> Column:
         parts = []
         for part in blocks(texts):
             hashes, first = _sets(part, size)
-            low = hashes < _SAMPLED_BELOW
+            low = hashes < below
             before = np.concatenate([[0], np.cumsum(low)])
             columns = [
                 pa.array(RunHashes(hashes).of(first[:-1], first[1:]).view(np.int64), pa.int64()),
@@ -95,6 +103,22 @@ def _marked_slots(ids: DataFrame, slots: int) -> np.ndarray:
     return marked
 
 
+def _in_marked_slot(spark: SparkSession, ids: DataFrame, slots: int) -> Column:
+    """Whether a row's ``doc_id`` may be among the ids; few others are too, more as the ids approach the slots."""
+    marked = spark.sparkContext.broadcast(_marked_slots(ids, slots))
+
+    @F.arrow_udf("boolean")
+    def check(slot: pa.Array) -> pa.Array:
+        return pa.array(_is_marked(marked.value, slot))
+
+    return check(_slot(F.col("doc_id"), slots))
+
+
+def _is_marked(marked: np.ndarray, slot: pa.Array) -> np.ndarray:
+    at = slot.to_numpy(zero_copy_only=False)
+    return (marked[at // 32] >> (at % 32).astype(np.uint32)) & 1 == 1
+
+
 def _whole_sets(documents: DataFrame, wanted: DataFrame, slots: int, size: int) -> DataFrame:
     """The shingles (set_id, n_shingles, part, shingles) of wanted (doc_id, set_id) rows, cut into fragments.
 
@@ -106,8 +130,7 @@ def _whole_sets(documents: DataFrame, wanted: DataFrame, slots: int, size: int)
     @F.arrow_udf("array<array<long>>")
     def fragments(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, slot in batches:
-            at = slot.to_numpy(zero_copy_only=False)
-            use = (marked.value[at // 32] >> (at % 32).astype(np.uint32)) & 1 == 1
+            use = _is_marked(marked.value, slot)
             done = 0
             # Each slice is passed on by itself: together the shingles take more memory than the texts.
             for part in blocks(pc.if_else(pa.array(use), texts, None)):
@@ -203,7 +226,7 @@ def _joined_sets(documents: DataFrame, slots: int, size: int, percent: int) -> t
         rows.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    found = documents.select("doc_id", _fingerprint(F.col("text"), size).alias("f")).select("doc_id", "f.*")
+    found = documents.select("doc_id", _fingerprint(F.col("text"), size, percent).alias("f")).select("doc_id", "f.*")
     sets = stored(found, "sets")
     classes = sets.where("n_shingles > 0").groupBy("set_id", "n_shingles").agg(F.min("doc_id").alias("doc_id"))
     alone = (
@@ -272,20 +295,28 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest id.
 
-    Of repeated rows one stays. Documents without words all stay. All columns are kept.
+    Of repeated rows one stays. Documents without words all stay. All columns
+    are kept. Texts that are alone in their group are passed on where they are; only others are shuffled.
     """
-    _, labels = _joined_sets(documents, slots, size, percent)
+    sets, labels = _joined_sets(documents, slots, size, percent)
+    members = sets.join(labels, ["set_id", "n_shingles"]).select("doc_id", "chosen_set")
+    large = members.groupBy("chosen_set").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    grouped = _in_marked_slot(documents.sparkSession, members.join(large, "chosen_set", "left_semi"), slots)
+
     own = "set_of_" + "_".join(documents.columns)
     known = labels.select(*(F.col(c).alias(f"{own}_{c}") for c in ("set_id", "component_id")), "chosen_set")
     known = known.where(F.col("chosen_set") == F.col(f"{own}_set_id")).drop("chosen_set")
-    rows = documents.withColumn(own, _fingerprint(F.col("text"), size))
+    rows = documents.where(grouped).withColumn(own, _fingerprint(F.col("text"), size, percent))
     worded = rows.where(F.col(f"`{own}`.n_shingles") > 0).withColumn(own, F.col(f"`{own}`.set_id"))
     chosen = worded.join(known, F.col(f"`{own}`") == F.col(f"`{own}_set_id`")).where(
         F.col("doc_id").eqNullSafe(F.col(f"`{own}_component_id`"))
     )
     columns = [F.col(f"`{c}`") for c in documents.columns]
-    return chosen.dropDuplicates([own]).select(*columns).unionByName(
-        rows.where(F.col(f"`{own}`.n_shingles") == 0).select(*columns)
+    wordless = rows.where(F.col(f"`{own}`.n_shingles") == 0)
+    return (
+        documents.where(~grouped)
+        .unionByName(chosen.dropDuplicates([own]).select(*columns))
+        .unionByName(wordless.select(*columns))
     )
 
 
