@@ -18,6 +18,7 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -214,27 +215,44 @@ class WordIds(dict[str, bytes]):
         return found
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """A list of ids for each text; null gives null."""
-        words = (re.findall(WORD, " " + text.replace(SPACE, " ")) if text else () for text in texts.to_pylist())
+        """Struct of a list of ids for each text and whether they decode to it; null gives nulls."""
+        plain = [text and text.replace(SPACE, " ") for text in texts.to_pylist()]
+        words = (re.findall(WORD, " " + text) if text else () for text in plain)
         ids = [b"".join(map(self.__getitem__, found)) for found in words]
         offsets = np.cumsum([0, *map(len, ids)]) // 4
         values = np.frombuffer(b"".join(ids), np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values), mask=texts.is_null())
+        lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values), mask=texts.is_null())
+        whole = [None if t is None else self.pieces.decode(np.frombuffer(i, np.int32).tolist()) == t for t, i in zip(plain, ids)]
+        return pa.StructArray.from_arrays([lists, pa.array(whole, pa.bool_())], ["ids", "whole"])
 
 
-def encode_documents(documents: DataFrame, pieces: Pieces, most_words: int = 300_000, most_chars: int = 40) -> DataFrame:
-    """Piece ids (doc_id, ids) of every text, one row per input row; null gives null, an empty text no ids."""
+@dataclass
+class KnownWords:
+    """The table made by ``encode_words``, sent to the tasks as it is; each process makes one dictionary of it."""
+
+    pieces: Pieces
+    words: pa.Table
+
+    @cached_property
+    def ids(self) -> dict[str, bytes]:
+        lists = self.words["ids"].to_pylist()
+        return {word: np.array(ids, np.int32).tobytes() for word, ids in zip(self.words["word"].to_pylist(), lists)}
+
+
+def encode_and_decode(documents: DataFrame, pieces: Pieces, most_words: int = 300_000, most_chars: int = 40) -> DataFrame:
+    """Piece ids of every text and whether they decode to it: (doc_id, ids, whole), one row per input row.
+
+    Null gives nulls, an empty text no ids. Each mark U+2581 in a text counts as a space.
+    """
     spark = documents.sparkSession
     folder = f"{fresh_dir(spark, 'pieces')}/words"
     encode_words(frequent_words(documents, most_words, most_chars), pieces).write.parquet(folder)
-    words = spark.read.parquet(folder).toArrow()
     # At most ``most_words`` short words.
-    known = {w: np.array(ids, np.int32).tobytes() for w, ids in zip(words["word"].to_pylist(), words["ids"].to_pylist())}
-    shared = spark.sparkContext.broadcast((pieces, known))
+    shared = spark.sparkContext.broadcast(KnownWords(pieces, spark.read.parquet(folder).toArrow()))
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("ids array<int>, whole boolean")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        met = WordIds(*shared.value)
+        met = WordIds(shared.value.pieces, shared.value.ids)
         for texts in batches:
             # Few texts at a time, so that their words and ids take little memory.
             for start in range(0, len(texts), 200):
@@ -242,7 +260,12 @@ def encode_documents(documents: DataFrame, pieces: Pieces, most_words: int = 300
                 if len(met) > 100_000:
                     met.clear()
 
-    return documents.select("doc_id", encoded(F.col("text")).alias("ids"))
+    return documents.select("doc_id", encoded(F.col("text")).alias("found")).select("doc_id", "found.*")
+
+
+def encode_documents(documents: DataFrame, pieces: Pieces, most_words: int = 300_000, most_chars: int = 40) -> DataFrame:
+    """Piece ids (doc_id, ids) of every text, one row per input row; null gives null, an empty text no ids."""
+    return encode_and_decode(documents, pieces, most_words, most_chars).select("doc_id", "ids")
 
 
 def decode_documents(encoded: DataFrame, pieces: Pieces) -> DataFrame:
@@ -262,5 +285,5 @@ def model_path(folder: str | None = None) -> str:
 
 
 def encode_documents_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Piece ids of every document."""
-    return encode_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"), Pieces.read(model_path()))
+    """Piece ids of every document, decoded again to see whether its text comes back whole."""
+    return encode_and_decode(spark.read.parquet(f"{sf_dir}/documents.parquet"), Pieces.read(model_path()))

@@ -5,7 +5,7 @@ import random
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from cartwheel.llm.sentence_pieces import Pieces, decode_documents, encode_documents, encode_words, model_path
+from cartwheel.llm.sentence_pieces import Pieces, decode_documents, encode_and_decode, encode_documents, encode_words, model_path
 
 
 @pytest.fixture(scope="module")
@@ -44,6 +44,12 @@ def test_table_and_single_words_agree(spark, pieces, data_root):
         assert tuple(row.ids) == pieces.encode_word(row.word), row.word
 
 
+def test_texts_come_back_whole(spark, pieces):
+    texts = [None, "", "a  b\n", "mark \u2581 here", "é😀", "é😀"]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, ids string")
+    assert [r.whole for r in encode_and_decode(docs, pieces).orderBy("doc_id").collect()] == [None, *[True] * 5]
+
+
 def test_empty_table(spark, pieces):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert encode_documents(docs, pieces).count() == 0
