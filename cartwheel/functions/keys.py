@@ -1,6 +1,6 @@
 """Derived keys of orders and sessions."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -26,3 +26,18 @@ def row_digest(columns: list[str]) -> Column:
     2^-256, so row equality on the digest is exact in practice.
     """
     return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256)
+
+
+def changed_days(old: DataFrame, new: DataFrame, columns: list[str]) -> list[str]:
+    """Days (event_date) whose rows differ in number or content, whatever their order.
+
+    Each side is reduced to one sum of row digests per day.
+    """
+    part = F.conv(F.substring(row_digest(columns), 1, 15), 16, 10).cast("decimal(38,0)")
+    both = None
+    for rows in (old, new):
+        sums = rows.groupBy("event_date").agg(F.count(F.lit(1)).alias("n"), F.sum(part).alias("total"))
+        both = sums if both is None else both.unionByName(sums)
+    differing = both.groupBy("event_date", "n", "total").agg(F.count(F.lit(1)).alias("sides")).where("sides = 1")
+    # Days are few.
+    return sorted({row["event_date"] for row in differing.collect()})

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.calendar import MICROS_PER_DAY, MICROS_PER_HOUR, local_day_of_micros, parse_day
 from cartwheel.functions.money import money, round_money
-from cartwheel.functions.keys import row_digest
+from cartwheel.functions.keys import changed_days, row_digest
 from cartwheel.functions.params import key_count, param_first
 from cartwheel.operators.flatten import SESSION_ID_KEY, flatten_events
 from cartwheel.operators.staging import stage_events
@@ -18,6 +18,7 @@ from cartwheel.schemas import EXPORT_SCHEMA
 from cartwheel.session import fresh_dir
 from cartwheel.sources.export import listed_shard_days, read_export, read_shards, shard_range
 from cartwheel.sources.raw import RawTable
+from cartwheel.sources.versioned import VersionedTable
 
 EXPORT_COLUMNS = [f.name for f in EXPORT_SCHEMA.fields]
 # Checks whose failure would break a load: such rows are quarantined.
@@ -74,18 +75,23 @@ def validate_export(export: DataFrame, shards: DataFrame, quarantine_path: str,
 def load_validated_events(export: DataFrame, shards: DataFrame, raw: RawTable, quarantine_path: str) -> DataFrame:
     """Load all sound rows into the raw table and write the others, with the checks they fail, to a quarantine table.
 
-    Both are replaced by day or as a whole, so a second run changes neither.
+    Only days whose rows differ from the table's are written, also when none is
+    left, and the quarantine table only if it differs. So a second run changes neither.
     One row per day of the export with its rows and where they went.
     """
+    spark = export.sparkSession
     checked = export_checks(export, shards)
     fatal = F.arrays_overlap("_failed", F.array(*[F.lit(c) for c in FATAL_CHECKS]))
-    checked.where(fatal).withColumnRenamed("_failed", "failed_checks").write.mode("overwrite").parquet(quarantine_path)
-    raw.write_days(flatten_events(checked.where(~fatal)))
-    counted = {
-        "export_rows": export,
-        "loaded_rows": raw.read(),
-        "quarantined_rows": export.sparkSession.read.parquet(quarantine_path),
-    }
+    aside = VersionedTable(spark, quarantine_path)
+    bad = checked.where(fatal).withColumnRenamed("_failed", "failed_checks")
+    if not aside.version().parts or changed_days(aside.read(), bad, bad.columns):
+        aside.replace_all(bad)
+
+    sound = flatten_events(checked.where(~fatal))
+    days = changed_days(raw.read(), sound, [c for c in sound.columns if c != "ingested_at"])
+    if days:
+        raw.write_days(sound.where(F.col("event_date").isin(days)), days)
+    counted = {"export_rows": export, "loaded_rows": raw.read(), "quarantined_rows": aside.read()}
     days = None
     for name, rows in counted.items():
         per_day = rows.groupBy("event_date").agg(F.count(F.lit(1)).alias(name))

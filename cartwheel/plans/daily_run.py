@@ -1,7 +1,7 @@
 """One full daily run: ingest, staging, marts, reports; stops at the first failed stage.
 
 Tables live under one warehouse folder: the day-partitioned raw table, the
-three mart tables (each overwritten in full on every run) and the reports.
+three mart tables and the reports, each replaced as a whole on every run.
 Running it twice loads nothing new the second time and rebuilds identical
 marts and reports.
 """
@@ -22,6 +22,7 @@ from cartwheel.plans.reports import export_reports
 from cartwheel.session import fresh_dir
 from cartwheel.sources.export import read_export, read_shards
 from cartwheel.sources.raw import RawTable
+from cartwheel.sources.versioned import VersionedTable
 
 LOG = logging.getLogger(__name__)
 
@@ -29,9 +30,9 @@ STAGES = ["ingest", "daily_metrics", "weekly_metrics", "top_products", "export"]
 
 
 def write_table(df: DataFrame, path: str) -> int:
-    """Overwrite a table in full and return its row count."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path).count()
+    """Replace a table in full and return its row count. A failed write leaves the old table."""
+    table = VersionedTable(df.sparkSession, path)
+    return table.load_rows(table.replace_all(df))
 
 
 def daily_run(
@@ -57,9 +58,9 @@ def daily_run(
 
     def publish() -> int:
         marts = {
-            "Daily Metrics": spark.read.parquet(tables["daily_metrics"]),
-            "Weekly Metrics": spark.read.parquet(tables["weekly_metrics"]),
-            "Top Products": spark.read.parquet(tables["top_products"]),
+            "Daily Metrics": VersionedTable(spark, tables["daily_metrics"]).read(),
+            "Weekly Metrics": VersionedTable(spark, tables["weekly_metrics"]).read(),
+            "Top Products": VersionedTable(spark, tables["top_products"]).read(),
         }
         return export_reports(marts, f"{warehouse}/reports", stored=True).count()
 

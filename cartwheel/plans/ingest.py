@@ -94,10 +94,7 @@ def incremental_ingest(
     result = IngestResult(days_requested=days, days_loaded=todo, days_skipped=[d for d in days if d in present])
     if todo:
         rows = export.where(F.col("event_date").isin(todo))
-        raw.write_days(flatten_events(rows, run_time))
-        # Flattening writes one row per export row, so the source count is the
-        # written count; it reads only the day column of the loaded days.
-        result.rows_written = rows.count()
+        result.rows_written = raw.load_rows(raw.write_days(flatten_events(rows, run_time)))
     return result
 
 
@@ -298,7 +295,8 @@ def reload_changed_days(
     stale = stale_days(log, shards, export)
     days = [r[0] for r in stale.select("event_date").collect()]
     if days:
-        raw.write_days(flatten_events(export.where(F.col("event_date").isin(days)), run_time))
+        # A shard rewritten to no rows empties its day.
+        raw.write_days(flatten_events(export.where(F.col("event_date").isin(days)), run_time), days)
     return stale
 
 

@@ -186,10 +186,12 @@ def monthly_metrics(staged: DataFrame) -> DataFrame:
     return _period_mart(staged, {"month": month}, "month")
 
 
-def top_products(export: DataFrame, start_day: str = DEFAULT_START, end_day: str = DEFAULT_END) -> DataFrame:
+def top_products(
+    export: DataFrame, start_day: str | None = DEFAULT_START, end_day: str | None = DEFAULT_END
+) -> DataFrame:
     """Revenue, quantity, lines and mean price per (id, name, category), with two ranks.
 
-    Read straight from the export's purchase events in the range. Ranks are
+    Read straight from the export's purchase events in the range; None leaves a side of it open. Ranks are
     SQL ``rank()``: revenue after rounding, quantity with NULL totals last.
     """
     events = shard_range(export, start_day, end_day).where(F.col("event_name") == F.lit("purchase"))

@@ -1003,3 +1003,41 @@ SELECT event_date, {_round2("sum(o)")} AS order_revenue, {_round2("sum(i)")} AS
        {_round2("coalesce(sum(o - i) FILTER (WHERE cause = 'other'), 0)")} AS other
 FROM g GROUP BY 1
 """
+
+# Rows that each day of the default range loses with the monitoring agent's device.
+ERASED_DEVICES_SQL = f"""
+SELECT event_date, count(*) AS rows_before,
+  count(*) FILTER (WHERE user_pseudo_id = '1803359247.1603929600') AS rows_removed,
+  count(*) FILTER (WHERE user_pseudo_id IS DISTINCT FROM '1803359247.1603929600') AS rows_left
+FROM event_export WHERE event_date BETWEEN '{RANGE_START}' AND '{RANGE_END}'
+GROUP BY event_date HAVING rows_removed > 0
+"""
+
+# Rows per day and loader, if days from 20210125 on stream in and a batch loads the earlier ones.
+STREAM_AND_BATCH_SQL = f"""
+WITH days AS (
+  SELECT strftime(CAST(day AS DATE), '%Y%m%d') AS event_date
+  FROM generate_series(DATE '2020-11-01', DATE '2021-01-31', INTERVAL 1 DAY) AS s(day)
+)
+SELECT event_date, 'batch' AS loader, event_date >= '20210125' AS skipped,
+  CASE WHEN event_date < '20210125' THEN count(e.event_name) ELSE 0 END AS rows_loaded
+FROM days LEFT JOIN event_export e USING (event_date) GROUP BY event_date
+UNION ALL
+SELECT event_date, 'stream', false, count(*) FROM event_export WHERE event_date >= '20210125' GROUP BY event_date
+"""
+
+# The export against an earlier version without late rows and without the traffic source of purchases.
+SHARD_CHANGES_SQL = f"""
+WITH earlier AS (
+  SELECT * REPLACE (
+    CASE WHEN event_name = 'purchase' THEN NULL ELSE traffic_source END AS traffic_source,
+    CASE WHEN event_name = 'purchase' THEN NULL ELSE traffic_medium END AS traffic_medium
+  )
+  FROM ({ALL_RAW_EVENTS_SQL})
+  WHERE strftime(make_timestamp(event_timestamp) - INTERVAL 8 HOUR, '%Y%m%d') = event_date
+),
+signed AS (SELECT *, 1 AS sign FROM ({ALL_RAW_EVENTS_SQL}) UNION ALL SELECT *, -1 FROM earlier)
+SELECT * EXCLUDE (sign), CASE WHEN sum(sign) > 0 THEN 'added' ELSE 'removed' END AS change,
+  CAST(abs(sum(sign)) AS BIGINT) AS copies
+FROM signed GROUP BY ALL HAVING sum(sign) <> 0
+"""

@@ -3,7 +3,8 @@
 A report is rendered and numbered on the executors (see
 :mod:`cartwheel.sources.reports`), stored once as numbered lines, then written
 as CSV text from those stored lines, so the file and the line table agree.
-Each publish replaces the report as a whole.
+Each publish makes a new version of the report. A failed one leaves the old
+version as it was; :func:`report_text` names the folder of the current text.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from cartwheel.session import shared_dir
 from cartwheel.session import fresh_dir
 from cartwheel.sources.export import read_export
 from cartwheel.sources.reports import header_line, report_lines, write_report_text
+from cartwheel.sources.versioned import WHOLE, VersionedTable
 
 # Report names and the mart columns each one shows, in order.
 REPORTS = {
@@ -31,6 +33,18 @@ def report_folder(name: str) -> str:
     return name.lower().replace(" ", "_")
 
 
+def report_table(spark: SparkSession, reports_dir: str, name: str) -> VersionedTable:
+    """The numbered data lines of a report."""
+    return VersionedTable(spark, f"{reports_dir.rstrip('/')}/{report_folder(name)}")
+
+
+def report_text(spark: SparkSession, reports_dir: str, name: str) -> str:
+    """Folder that holds the current CSV text of a report."""
+    table = report_table(spark, reports_dir, name)
+    (load,) = table.version().parts[WHOLE]
+    return f"{table.path}/csv-{load}"
+
+
 def publish_report(name: str, mart: DataFrame, reports_dir: str, stored: bool = False) -> DataFrame:
     """Write one report and return its numbered data lines (report, line_no, line).
 
@@ -41,11 +55,11 @@ def publish_report(name: str, mart: DataFrame, reports_dir: str, stored: bool =
     if not stored:
         shared_dir(mart.sparkSession)
         mart = mart.checkpoint(eager=True)
-    folder = f"{reports_dir.rstrip('/')}/{report_folder(name)}"
-    numbered = report_lines(mart).select(F.lit(name).alias("report"), "line_no", "line")
-    numbered.write.mode("overwrite").parquet(f"{folder}/lines")
-    lines = mart.sparkSession.read.parquet(f"{folder}/lines")
-    write_report_text(lines, header_line(mart), f"{folder}/csv")
+    table = report_table(mart.sparkSession, reports_dir, name)
+    load, _ = table.store(report_lines(mart).select(F.lit(name).alias("report"), "line_no", "line"))
+    lines = mart.sparkSession.read.parquet(f"{table.path}/load={load}")
+    write_report_text(lines, header_line(mart), f"{table.path}/csv-{load}")
+    table.use(load)
     return lines
 
 

@@ -1,78 +1,115 @@
-"""The flat raw event table, stored as Parquet partitioned by ``event_date``.
+"""The flat raw event table, partitioned by ``event_date``, which batch and stream loads share.
 
-Days are written with dynamic partition overwrite: each written day replaces
-that day's folder as a whole at job commit, so a failed job adds nothing and a
-retried job cannot duplicate a day.
+It is a versioned table: a load that fails adds nothing, and a repeated one
+replaces its days as a whole. Devices whose events were erased are listed in
+the table, and no later load brings them back.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.schemas import RAW_COLUMNS, RAW_SCHEMA
-from cartwheel.session import fresh_dir
+from cartwheel.sources.versioned import NULL_PART, Version, VersionedTable, new_name
+
+ERASED = "erased_devices"
 
 
-class RawTable:
+class RawTable(VersionedTable):
     """A day-partitioned raw event table at ``path``."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def _open(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(RAW_SCHEMA).parquet(self.path)
-        except AnalysisException as err:
-            if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
-                raise
-            return None
-
-    def read(self) -> DataFrame:
-        """The table in raw column order; empty when it does not exist yet."""
-        df = self._open()
-        if df is None:
-            df = self.spark.createDataFrame([], RAW_SCHEMA)
-        return df.select(*RAW_COLUMNS)
-
-    def days_present(self, days: list[str]) -> set[str]:
-        """Which of ``days`` hold at least one row (only those partitions are read)."""
-        df = self._open()
-        if df is None or not days:
-            return set()
-        rows = df.where(F.col("event_date").isin(days)).select("event_date").distinct().collect()
-        return {r[0] for r in rows}
+        super().__init__(spark, path, RAW_SCHEMA, "event_date")
+
+    def days_present(self, days: Iterable[str]) -> set[str]:
+        """Which of ``days`` hold at least one row; the rows aren't read."""
+        return set(days) & self.version().parts.keys()
 
     def loaded_days(self) -> DataFrame:
         """Distinct days that hold at least one row."""
-        return self.read().select("event_date").distinct()
-
-    def write_days(self, rows: DataFrame) -> None:
-        """Replace the days present in ``rows`` (and only those) with ``rows``."""
-        (
-            rows.select(*RAW_COLUMNS)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("event_date")
-            .parquet(self.path)
-        )
+        days = [(None if day == NULL_PART else day,) for day in sorted(self.version().parts)]
+        return self.spark.createDataFrame(days, "event_date string")
+
+    def erased_devices(self) -> DataFrame | None:
+        """Ids (user_pseudo_id) of all devices erased so far."""
+        lists = self.version().notes.get(ERASED, [])
+        return self.spark.read.parquet(*(f"{self.path}/{name}" for name in lists)).distinct() if lists else None
 
-    def replace_all(self, rows: DataFrame) -> None:
-        """Replace the whole table with ``rows``.
+    def store(self, rows: DataFrame, loader: str = "batch") -> tuple[str, list[str]]:
+        erased = self.erased_devices()
+        if erased is not None:
+            rows = rows.join(erased, "user_pseudo_id", "left_anti")
+        return super().store(rows.select(*RAW_COLUMNS), loader)
 
-        They are first computed in full into a new folder of the shared storage.
-        Rows that can't be computed are an error that leaves the table as it was.
+    def write_days(self, rows: DataFrame, days: Iterable[str] = ()) -> str:
+        """Replace the days present in ``rows``, and ``days`` even if they are left without rows."""
+        return self.replace_parts(rows, days)
+
+    def _without(self, devices: DataFrame, parts: dict[str, list[str]]) -> tuple[dict, dict[str, int]]:
+        """Write those partitions again that hold events of the devices, without them.
+
+        Returns, for each day concerned, the loads to take out and the new one
+        to put in their place, if rows are left; and the number of rows removed per day.
         """
-        staged = fresh_dir(self.spark, "raw-rebuild")
-        rows.select(*RAW_COLUMNS).write.partitionBy("event_date").parquet(staged)
-        (
-            self.spark.read.schema(RAW_SCHEMA)
-            .parquet(staged)
-            .select(*RAW_COLUMNS)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-            .partitionBy("event_date")
-            .parquet(self.path)
+        rows = self._rows(parts, with_load=True)
+        hit = rows.join(devices, "user_pseudo_id", "left_semi").groupBy("event_date", "load").agg(F.count(F.lit(1)).alias("n"))
+        old: dict[str, list[str]] = {}
+        removed: dict[str, int] = {}
+        # One row per day partition of a load.
+        for day, load, n in hit.collect():
+            day = NULL_PART if day is None else day
+            old.setdefault(day, []).append(load)
+            removed[day] = removed.get(day, 0) + n
+        if not old:
+            return {}, {}
+        load, found = super().store(self._rows(old).join(devices, "user_pseudo_id", "left_anti").select(*RAW_COLUMNS), "erase")
+        return {day: (loads, [load] if day in found else []) for day, loads in old.items()}, removed
+
+    def erase(self, devices: DataFrame) -> DataFrame:
+        """Remove all events of the devices (user_pseudo_id), now and from all later loads.
+
+        One version brings both the changed partitions and the longer list of
+        erased devices. Returns (event_date, rows_before, rows_removed,
+        rows_left) for each day that lost rows. Earlier versions still hold the
+        events until the folders that :meth:`unused_folders` lists are removed.
+        """
+        name = new_name("devices")
+        devices.select("user_pseudo_id").where("user_pseudo_id is not null").distinct().write.parquet(f"{self.path}/{name}")
+        listed = self.spark.read.parquet(f"{self.path}/{name}")
+        parts = self.version().parts
+        swaps, removed = self._without(listed, parts)
+
+        def erase(version: Version) -> None:
+            version.notes[ERASED] = [*version.notes.get(ERASED, []), name]
+            _swap(version.parts, swaps)
+
+        self.change(erase)
+        days = self._rows({day: parts[day] for day in removed}).groupBy("event_date").agg(F.count(F.lit(1)).alias("n")).collect()
+        rows = [(day, n, removed[NULL_PART if day is None else day]) for day, n in days]
+        return self.spark.createDataFrame(
+            [(day, n, gone, n - gone) for day, n, gone in rows],
+            "event_date string, rows_before long, rows_removed long, rows_left long",
         )
+
+    def roll_back(self, number: int) -> int:
+        """Make the table what it was in an earlier version, but for devices erased since."""
+        parts, erased = self.version(number).parts, self.erased_devices()
+        if erased is not None:
+            swaps, _ = self._without(erased, parts)
+            _swap(parts, swaps)
+
+        def restore(version: Version) -> None:
+            version.parts = parts
+
+        return self.change(restore)
+
+
+def _swap(parts: dict[str, list[str]], swaps: dict[str, tuple[list[str], list[str]]]) -> None:
+    """Put other loads in place of some; a day left without any goes."""
+    for day, (old, new) in swaps.items():
+        left = [load for load in parts.pop(day, []) if load not in old] + new
+        if left:
+            parts[day] = left

@@ -1,10 +1,9 @@
-"""CSV reports: one header-first file per report, replaced as a whole.
+"""CSV reports: one header-first file per report.
 
 Each report is rendered to text on the executors (dates as YYYY-MM-DD, money
 with two decimals, NULL as an empty field, RFC 4180 quoting), sorted by all
 its columns and numbered. Adaptive execution keeps a small report in one CSV
 file; a larger one has ordered part files that concatenate to the report.
-Writing replaces the previous version as a whole.
 """
 
 from __future__ import annotations
@@ -66,7 +65,7 @@ def csv_text(value: str) -> str:
 
 
 def write_report_text(lines: DataFrame, header: str, path: str) -> None:
-    """Write numbered report lines as a header-first CSV at ``path``, replacing it.
+    """Write numbered report lines as a header-first CSV to the new folder ``path``.
 
     Lines are range-partitioned by number and sorted within partitions, so the
     part files, taken in name order, concatenate to the report.
@@ -74,4 +73,4 @@ def write_report_text(lines: DataFrame, header: str, path: str) -> None:
     spark = lines.sparkSession
     head = spark.createDataFrame([(0, header)], "line_no long, line string")
     body = head.unionByName(lines.select("line_no", "line"))
-    body.repartitionByRange("line_no").sortWithinPartitions("line_no").select("line").write.mode("overwrite").text(path)
+    body.repartitionByRange("line_no").sortWithinPartitions("line_no").select("line").write.text(path)

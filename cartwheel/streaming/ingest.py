@@ -9,9 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartwheel.functions.keys import row_digest
 from cartwheel.operators.flatten import flat_columns, repeated_session_key
-from cartwheel.schemas import EXPORT_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
+from cartwheel.plans.ingest import DEFAULT_END, DEFAULT_START, day_list, incremental_ingest
+from cartwheel.schemas import EXPORT_SCHEMA
 from cartwheel.session import fresh_dir
+from cartwheel.sources.export import read_export, read_shards
+from cartwheel.sources.raw import RawTable
 from cartwheel.sources.stream import read_export_stream
+from cartwheel.sources.versioned import VersionedTable
 from cartwheel.streaming.common import KeyLedger, batch_days, read_table, run_to_end
 
 EXPORT_COLUMNS = [f.name for f in EXPORT_SCHEMA.fields]
@@ -20,35 +24,70 @@ EXPORT_COLUMNS = [f.name for f in EXPORT_SCHEMA.fields]
 def start_stream_ingest(
     stream: DataFrame, raw_path: str, quarantine_path: str, checkpoint_dir: str, trigger: dict | None = None
 ) -> list[StreamingQuery]:
-    """Append flattened rows to the day-partitioned raw table as they arrive.
+    """Append flattened rows to the raw table as they arrive, next to what batches load.
 
     Rows holding the session id parameter more than once cannot be flattened
     and go, unchanged, to a quarantine table instead of failing the stream.
-    Both outputs use the file sink, which commits each micro-batch once, so a
-    restart from the checkpoint neither loses nor repeats rows. ``ingested_at``
-    is the micro-batch time.
+    Both tables remember the last micro-batch of each checkpoint folder, so a
+    restart neither loses nor repeats rows. ``ingested_at`` is the micro-batch time.
     """
-    trigger = trigger or {"availableNow": True}
+    spark = stream.sparkSession
+    raw, aside = RawTable(spark, raw_path), quarantine_table(spark, quarantine_path)
     bad = repeated_session_key()
-    good = stream.where(~bad).select(*flat_columns(unique_session_key=False), F.current_timestamp().alias("ingested_at"))
-    raw_q = (
-        good.select(*RAW_COLUMNS)
-        .writeStream.queryName("stream_ingest_raw")
-        .format("parquet")
-        .partitionBy("event_date")
-        .option("checkpointLocation", f"{checkpoint_dir}/raw")
-        .trigger(**trigger)
-        .start(raw_path)
-    )
-    quarantine_q = (
-        stream.where(bad)
-        .writeStream.queryName("stream_ingest_quarantine")
-        .format("parquet")
-        .option("checkpointLocation", f"{checkpoint_dir}/quarantine")
-        .trigger(**trigger)
-        .start(quarantine_path)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        aside.append_batch(batch.where(bad).select(*EXPORT_COLUMNS), checkpoint_dir, batch_id)
+        good = batch.where(~bad).select(*flat_columns(unique_session_key=False), F.current_timestamp().alias("ingested_at"))
+        raw.append_batch(good, checkpoint_dir, batch_id)
+
+    return [
+        stream.writeStream.queryName("stream_ingest")
+        .foreachBatch(write)
+        .option("checkpointLocation", checkpoint_dir)
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    ]
+
+
+def quarantine_table(spark: SparkSession, path: str) -> VersionedTable:
+    """Export rows that could not be flattened."""
+    return VersionedTable(spark, path, EXPORT_SCHEMA)
+
+
+def load_stream_and_batch(
+    spark: SparkSession,
+    source_dir: str,
+    work_dir: str,
+    live_from: str = "20210125",
+    start_day: str = DEFAULT_START,
+    end_day: str = DEFAULT_END,
+) -> DataFrame:
+    """Load live days from a stream and the range's earlier days in a batch, into one raw table.
+
+    Returns (event_date, loader, skipped, rows_loaded): a row for every day of
+    the batch range and for every day that streamed. Both loaders may run again, in any order.
+    """
+    raw, aside = RawTable(spark, f"{work_dir}/raw_events"), quarantine_table(spark, f"{work_dir}/batch_quarantine")
+    live = read_export_stream(spark, source_dir).where(F.col("event_date") >= live_from)
+    run_to_end(start_stream_ingest(live, raw.path, f"{work_dir}/stream_quarantine", f"{work_dir}/checkpoint"))
+
+    days = day_list(start_day, end_day)
+    older = [day for day in days if day < live_from]
+    if older:
+        export = read_export(spark, source_dir)
+        incremental_ingest(spark, export.where(~repeated_session_key()), read_shards(spark, source_dir), raw, older[0], older[-1])
+        aside.replace_all(export.where(F.col("event_date").between(older[0], older[-1]) & repeated_session_key()))
+
+    loader = F.substring_index("load", "-", 1)
+    counts = raw.read(with_load=True).groupBy("event_date", loader.alias("loader")).agg(F.count(F.lit(1)).alias("n"))
+    batch_days = [(day, "batch", day >= live_from) for day in days]
+    ranged = spark.createDataFrame(batch_days, "event_date string, loader string, skipped boolean")
+    return counts.join(ranged, ["event_date", "loader"], "full").select(
+        "event_date",
+        "loader",
+        F.coalesce("skipped", F.lit(False)).alias("skipped"),
+        F.coalesce("n", F.lit(0)).cast("long").alias("rows_loaded"),
     )
-    return [raw_q, quarantine_q]
 
 
 def start_stream_dedup(stream: DataFrame, out_path: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
@@ -104,7 +143,15 @@ def streaming_ingest_job(spark: SparkSession, source_dir: str, work_dir: str | N
     run_to_end(
         start_stream_ingest(read_export_stream(spark, source_dir), f"{work}/raw_events", f"{work}/quarantine", f"{work}/checkpoints")
     )
-    return spark.read.schema(RAW_SCHEMA).parquet(f"{work}/raw_events").select(*RAW_COLUMNS)
+    return RawTable(spark, f"{work}/raw_events").read()
+
+
+def load_stream_and_batch_job(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Load the last week of January 2021 as a stream and all earlier days in a batch; stores the report as a table."""
+    work = work_dir or fresh_dir(spark, "stream_and_batch")
+    report = VersionedTable(spark, f"{work}/load_report")
+    report.replace_all(load_stream_and_batch(spark, source_dir, work))
+    return report.read()
 
 
 def streaming_dedup_events_job(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:

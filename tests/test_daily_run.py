@@ -7,7 +7,9 @@ import os
 
 from builders import export_rows, purchase, shard_listing
 from cartwheel.plans.daily_run import daily_run
+from cartwheel.plans.reports import REPORTS, report_text
 from cartwheel.schemas import REQUESTS_SCHEMA
+from cartwheel.sources.versioned import VersionedTable
 
 RUN = dt.datetime(2021, 2, 1, 6, tzinfo=dt.timezone.utc)
 
@@ -28,14 +30,15 @@ def _all_days():
     return [(start + dt.timedelta(days=i)).strftime("%Y%m%d") for i in range(92)]
 
 
-def _text(folder):
+def _text(spark, reports):
     out = []
-    for root, _, files in sorted(os.walk(folder)):
-        for f in sorted(files):
-            if f.startswith("part-") and "/csv" in root:
-                with open(os.path.join(root, f), encoding="utf-8") as fh:
-                    out.append((root.split("/")[-2], fh.read()))
-    return sorted(out)
+    for name in REPORTS:
+        folder = report_text(spark, reports, name)
+        for f in sorted(os.listdir(folder)):
+            if f.startswith("part-"):
+                with open(os.path.join(folder, f), encoding="utf-8") as fh:
+                    out.append((name, fh.read()))
+    return out
 
 
 def test_rerun_loads_nothing_and_rebuilds_the_same(spark, tmp_path):
@@ -44,14 +47,14 @@ def test_rerun_loads_nothing_and_rebuilds_the_same(spark, tmp_path):
     first = daily_run(spark, src, wh, run_time=RUN)
     assert [s[2] for s in first] == ["ok"] * 5
     assert first[0][3] == 3 and first[1][3] == 2
-    marts = {n: sorted(tuple(r) for r in spark.read.parquet(f"{wh}/{n}").collect()) for n in ("daily_metrics", "weekly_metrics", "top_products")}
-    reports = _text(f"{wh}/reports")
+    marts = {n: sorted(tuple(r) for r in VersionedTable(spark, f"{wh}/{n}").read().collect()) for n in ("daily_metrics", "weekly_metrics", "top_products")}
+    reports = _text(spark, f"{wh}/reports")
     second = daily_run(spark, src, wh, run_time=RUN)
     assert second[0] == ("ingest", 1, "ok", 0)
     assert second[1:] == first[1:]
     for n, rows in marts.items():
-        assert sorted(tuple(r) for r in spark.read.parquet(f"{wh}/{n}").collect()) == rows
-    assert _text(f"{wh}/reports") == reports
+        assert sorted(tuple(r) for r in VersionedTable(spark, f"{wh}/{n}").read().collect()) == rows
+    assert _text(spark, f"{wh}/reports") == reports
 
 
 def test_failed_stage_stops_later_ones(spark, tmp_path):

@@ -8,6 +8,7 @@ import builders as b
 from cartwheel.plans.audits import backfill_impact, load_validated_events
 from cartwheel.plans.quality import quality_gate
 from cartwheel.sources.raw import RawTable
+from cartwheel.sources.versioned import VersionedTable
 
 
 def _folder(tmp_path, spark, rows, days):
@@ -40,14 +41,24 @@ def test_bad_rows_are_set_aside_and_a_rerun_changes_nothing(spark, tmp_path):
     export, shards = b.export_rows(spark, rows), b.shard_listing(spark, ["20201101"])
     raw, aside = RawTable(spark, str(tmp_path / "raw")), str(tmp_path / "aside")
     want = {("20201101", 3, 2, 1), ("2020-1-1", 1, 0, 1), ("20201109", 1, 0, 1)}
+    held = []
     for _ in range(2):
         assert {tuple(r) for r in load_validated_events(export, shards, raw, aside).collect()} == want
         assert raw.read().count() == 2
-    assert {tuple(r.failed_checks) for r in spark.read.parquet(aside).collect()} == {
+        held.append([sorted(map(str, t.read().collect())) for t in (raw, VersionedTable(spark, aside))])
+    assert held[0] == held[1]
+    assert {tuple(r.failed_checks) for r in VersionedTable(spark, aside).read().collect()} == {
         ("repeated_session_id_key",), ("bad_event_date",), ("unlisted_shard",)
     }
 
 
+def test_a_day_whose_rows_became_unsound_is_emptied(spark, tmp_path):
+    export, raw = b.export_rows(spark, [_start("20201101", 1, "u")]), RawTable(spark, str(tmp_path / "raw"))
+    for listed, want in ((["20201101"], ("20201101", 1, 1, 0)), (["20201102"], ("20201101", 1, 0, 1))):
+        found = load_validated_events(export, b.shard_listing(spark, listed), raw, str(tmp_path / "aside"))
+        assert [tuple(r) for r in found.collect()] == [want]
+
+
 def test_earlier_purchases_turn_new_buyers_into_returning_ones(spark):
     export = b.export_rows(spark, [b.purchase("20201030", 1, "u", 5.0), b.purchase("20201102", 2, "u", 5.0)])
     got = {(str(r.event_date), r.metric): (r.value_before, r.value_after) for r in backfill_impact(export).collect()}

@@ -7,6 +7,7 @@ import pytest
 from cartwheel.plans import (
     audits,
     channels,
+    corrections,
     customers,
     daily_run,
     ingest,
@@ -32,6 +33,9 @@ CASES = {
     "product_margins": (merchandising.product_margins_job, ref.PRODUCT_MARGINS_SQL),
     "abandoned_carts": (merchandising.abandoned_carts_job, ref.ABANDONED_CARTS_SQL),
     "revenue_reconciliation": (merchandising.revenue_reconciliation_job, ref.REVENUE_RECONCILIATION_SQL),
+    "erase_devices": (corrections.erase_devices_job, ref.ERASED_DEVICES_SQL),
+    "shard_changes": (corrections.shard_changes_job, ref.SHARD_CHANGES_SQL),
+    "load_stream_and_batch": (stream_ingest.load_stream_and_batch_job, ref.STREAM_AND_BATCH_SQL),
     "daily_metrics": (marts.daily_metrics_job, ref.DAILY_METRICS_SQL),
     "weekly_metrics": (marts.weekly_metrics_job, ref.WEEKLY_METRICS_SQL),
     "weekly_metrics_iso_year": (marts.weekly_metrics_iso_year_job, ref.WEEKLY_METRICS_ISO_YEAR_SQL),

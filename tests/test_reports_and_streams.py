@@ -7,7 +7,7 @@ import os
 
 from builders import export_rows, params
 from cartwheel.operators.flatten import flatten_events
-from cartwheel.plans.reports import publish_report
+from cartwheel.plans.reports import publish_report, report_text
 from cartwheel.schemas import EXPORT_SCHEMA
 from cartwheel.sources.raw import RawTable
 from cartwheel.sources.stream import read_export_stream
@@ -41,11 +41,11 @@ def test_report_rendering_and_replacement(spark, tmp_path):
         (2, '2020-12-28,80.00,2,0.50,"line\nbreak"'),
         (3, "2021-01-01,15.00,2,,plain"),
     ]
-    text = csv_text(str(tmp_path / "custom" / "csv"))
+    text = csv_text(report_text(spark, str(tmp_path), "Custom"))
     assert text[0] == "day,gross,orders,avg,note"
     assert text[1].startswith("2020-12-27,10.00")
     publish_report("Custom", mart.limit(1), str(tmp_path))
-    assert len(csv_text(str(tmp_path / "custom" / "csv"))) == 2
+    assert len(csv_text(report_text(spark, str(tmp_path), "Custom"))) == 2
 
 
 def _write_batch(spark, rows, folder, name):
