@@ -16,7 +16,7 @@ from __future__ import annotations
 import heapq
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import chain
@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from cartwheel.llm.word_arrays import blocks
 from cartwheel.session import fresh_dir
 
 # No piece has a space after another character, or a line break, so words are encoded apart.
@@ -120,7 +121,7 @@ class Pieces:
             return [self.ids[part][0]]
         return [self.first_byte + b for b in part.encode("utf-8", "replace")]
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: Iterable[int]) -> str:
         """The text of a list of ids; broken byte runs give replacement characters."""
         return b"".join(map(self.texts.__getitem__, ids)).decode("utf-8", "replace")[1:]
 
@@ -214,16 +215,17 @@ class WordIds(dict[str, bytes]):
         self[word] = found
         return found
 
-    def encode(self, texts: pa.Array) -> pa.Array:
-        """Struct of a list of ids for each text and whether they decode to it; null gives nulls."""
-        plain = [text and text.replace(SPACE, " ") for text in texts.to_pylist()]
+    def encode(self, texts: pa.Array, missing: pa.Array) -> pa.Array:
+        """Struct of a list of ids for each text and whether they decode to it; nulls for missing texts."""
+        plain = [text.replace(SPACE, " ") for text in texts.to_pylist()]
         words = (re.findall(WORD, " " + text) if text else () for text in plain)
         ids = [b"".join(map(self.__getitem__, found)) for found in words]
         offsets = np.cumsum([0, *map(len, ids)]) // 4
         values = np.frombuffer(b"".join(ids), np.int32)
-        lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values), mask=texts.is_null())
-        whole = [None if t is None else self.pieces.decode(np.frombuffer(i, np.int32).tolist()) == t for t, i in zip(plain, ids)]
-        return pa.StructArray.from_arrays([lists, pa.array(whole, pa.bool_())], ["ids", "whole"])
+        lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values), mask=missing)
+        whole = np.array([self.pieces.decode(np.frombuffer(i, np.int32)) == t for t, i in zip(plain, ids)], dtype=bool)
+        whole = pa.array(whole, mask=missing.to_numpy(zero_copy_only=False))
+        return pa.StructArray.from_arrays([lists, whole], ["ids", "whole"])
 
 
 @dataclass
@@ -235,8 +237,11 @@ class KnownWords:
 
     @cached_property
     def ids(self) -> dict[str, bytes]:
-        lists = self.words["ids"].to_pylist()
-        return {word: np.array(ids, np.int32).tobytes() for word, ids in zip(self.words["word"].to_pylist(), lists)}
+        # Cut from one buffer, as lists of Python numbers would take many times the memory.
+        lists = pa.concat_arrays(self.words["ids"].chunks) if len(self.words) else pa.array([], pa.list_(pa.int32()))
+        data = lists.values.to_numpy().astype(np.int32).tobytes()
+        borders = (4 * lists.offsets.to_numpy().astype(np.int64)).tolist()
+        return {word: data[a:b] for word, a, b in zip(self.words["word"].to_pylist(), borders, borders[1:])}
 
 
 def encode_and_decode(documents: DataFrame, pieces: Pieces, most_words: int = 300_000, most_chars: int = 40) -> DataFrame:
@@ -254,9 +259,10 @@ def encode_and_decode(documents: DataFrame, pieces: Pieces, most_words: int = 30
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         met = WordIds(shared.value.pieces, shared.value.ids)
         for texts in batches:
-            # Few texts at a time, so that their words and ids take little memory.
-            for start in range(0, len(texts), 200):
-                yield met.encode(texts.slice(start, 200))
+            done = 0
+            for part in blocks(texts):
+                yield met.encode(part, texts.slice(done, len(part)).is_null())
+                done += len(part)
                 if len(met) > 100_000:
                     met.clear()
 
