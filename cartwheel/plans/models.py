@@ -172,12 +172,14 @@ def product_recommendations(lines: DataFrame, k: int = 5, min_orders: int = 1) -
 
 
 def revenue_forecast(staged: DataFrame, horizon: int = 14) -> DataFrame:
-    """Daily gross for the ``horizon`` days after the history, from trend plus weekday effects."""
+    """Daily gross for the ``horizon`` days after the history, from trend plus weekday effects; no rows without a history."""
     shared_dir(staged.sparkSession)
     # One row per calendar day, stored once for the bounds, the fit and the scoring.
     days = daily_gross(staged).select("event_date", F.col("_gross").cast("double").alias("label")).checkpoint(eager=True)
     first, last = days.agg(F.min("event_date"), F.max("event_date")).first()
     spark = staged.sparkSession
+    if last is None:
+        return spark.createDataFrame([], "event_date date, forecast_gross_revenue double")
 
     def featurize(df: DataFrame) -> DataFrame:
         return df.withColumn("t", F.datediff("event_date", F.lit(first)).cast("double")).withColumn(

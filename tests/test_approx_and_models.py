@@ -134,3 +134,8 @@ def test_a_buyer_of_all_best_sellers_is_offered_the_next_products(spark):
     got = models.product_recommendations(lines).orderBy("user_pseudo_id", "rank").collect()
     assert [r.item_id for r in got if r.user_pseudo_id == "heavy"] == [f"rare{i}" for i in range(5)]
     assert [r.item_id for r in got if r.user_pseudo_id == "third"] == [f"top{i:02}" for i in range(5)]
+
+
+def test_no_purchases_give_an_empty_forecast(spark, data_root):
+    staged = staged_from_source(spark, f"{data_root}/sf0.001").where("event_name != 'purchase'")
+    assert models.revenue_forecast(staged).count() == 0
