@@ -202,8 +202,13 @@ def top_products(
         F.count(F.lit(1)).cast("long").alias("total_transactions"),
         safe_mean(F.sum(money("price")), F.count("price")).alias("avg_price"),
     )
-    # One row per product: stored once so the two ranks do not rescan the export.
-    shared_dir(export.sparkSession)
+    return ranked_products(products)
+
+
+def ranked_products(products: DataFrame) -> DataFrame:
+    """The product mart from one row of measures per product."""
+    # Stored once, so the two ranks do not rescan the events.
+    shared_dir(products.sparkSession)
     products = products.checkpoint(eager=True)
     ranked = rank_by(products, "total_revenue", "revenue_rank", descending=True)
     ranked = rank_by(ranked, "total_quantity_sold", "quantity_rank", descending=True)

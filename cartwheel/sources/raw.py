@@ -2,7 +2,8 @@
 
 It is a versioned table: a load that fails adds nothing, and a repeated one
 replaces its days as a whole. Devices whose events were erased are listed in
-the table, and no later load brings them back.
+the table, and no later load brings them back. The same holds for days past
+their retention date.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from cartwheel.schemas import RAW_COLUMNS, RAW_SCHEMA
 from cartwheel.sources.versioned import NULL_PART, Version, VersionedTable, new_name
 
 ERASED = "erased_devices"
+KEPT_FROM = "kept_from"
 
 
 class RawTable(VersionedTable):
@@ -25,8 +27,10 @@ class RawTable(VersionedTable):
         super().__init__(spark, path, RAW_SCHEMA, "event_date")
 
     def days_present(self, days: Iterable[str]) -> set[str]:
-        """Which of ``days`` hold at least one row; the rows aren't read."""
-        return set(days) & self.version().parts.keys()
+        """Which of ``days`` hold at least one row or have expired; the rows aren't read."""
+        version = self.version()
+        kept_from = version.notes.get(KEPT_FROM, "")
+        return {day for day in days if day in version.parts or day < kept_from}
 
     def loaded_days(self) -> DataFrame:
         """Distinct days that hold at least one row."""
@@ -42,6 +46,8 @@ class RawTable(VersionedTable):
         erased = self.erased_devices()
         if erased is not None:
             rows = rows.join(erased, "user_pseudo_id", "left_anti")
+        if kept_from := self.version().notes.get(KEPT_FROM):
+            rows = rows.where(F.col("event_date").isNull() | (F.col("event_date") >= kept_from))
         return super().store(rows.select(*RAW_COLUMNS), loader)
 
     def write_days(self, rows: DataFrame, days: Iterable[str] = ()) -> str:
@@ -94,9 +100,27 @@ class RawTable(VersionedTable):
             "event_date string, rows_before long, rows_removed long, rows_left long",
         )
 
+    def expire(self, keep_from: str) -> DataFrame:
+        """Remove all days (YYYYMMDD) before ``keep_from``, now and from all later loads.
+
+        Rows without a day stay. Returns (event_date, rows_removed) for each
+        day removed. Earlier versions still hold the events until the folders
+        that :meth:`unused_folders` lists are removed.
+        """
+        old = {day: loads for day, loads in self.version().parts.items() if _expired(day, keep_from)}
+
+        def expire(version: Version) -> None:
+            version.notes[KEPT_FROM] = max(keep_from, version.notes.get(KEPT_FROM, ""))
+            version.parts = {day: loads for day, loads in version.parts.items() if not _expired(day, keep_from)}
+
+        self.change(expire)
+        return self._rows(old).groupBy("event_date").agg(F.count(F.lit(1)).alias("rows_removed"))
+
     def roll_back(self, number: int) -> int:
-        """Make the table what it was in an earlier version, but for devices erased since."""
+        """Make the table what it was in an earlier version, but for devices erased and days expired since."""
         parts, erased = self.version(number).parts, self.erased_devices()
+        kept_from = self.version().notes.get(KEPT_FROM, "")
+        parts = {day: loads for day, loads in parts.items() if not _expired(day, kept_from)}
         if erased is not None:
             swaps, _ = self._without(erased, parts)
             _swap(parts, swaps)
@@ -107,6 +131,10 @@ class RawTable(VersionedTable):
         return self.change(restore)
 
 
+def _expired(day: str, kept_from: str) -> bool:
+    return day != NULL_PART and day < kept_from
+
+
 def _swap(parts: dict[str, list[str]], swaps: dict[str, tuple[list[str], list[str]]]) -> None:
     """Put other loads in place of some; a day left without any goes."""
     for day, (old, new) in swaps.items():
