@@ -1,4 +1,4 @@
-"""Margins, forgotten carts, and why product and order revenue differ."""
+"""Margins, effects of new prices, forgotten carts, and why product and order revenue differ."""
 
 from __future__ import annotations
 
@@ -66,6 +66,56 @@ def product_margins(lines: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
+def price_change_effect(
+    lines: DataFrame, prices: DataFrame, start_day: str = DEFAULT_START, end_day: str = DEFAULT_END
+) -> DataFrame:
+    """Days, units and revenue of each product before and after every change of its list price.
+
+    The old price counts from the change before, the new one until the next.
+    Only days of the range count, and a change needs some on both sides. Each
+    sale belongs to one price period, whose totals serve both as "after" its
+    own change and as "before" the next one.
+    """
+    by_date = Window.partitionBy("item_id").orderBy("valid_from")
+    entries = prices.groupBy("item_id", "valid_from").agg(F.max(F.struct("price_id", "list_price"))["list_price"].alias("price"))
+    last = F.lag("price").over(by_date)
+    day = lambda text: parse_day(F.lit(text))
+    end = F.date_add(day(end_day), 1)
+    periods = (
+        entries.withColumn("last", last)
+        .where("last is null or last <> price")
+        .withColumn("until", F.least(F.coalesce(F.lead("valid_from").over(by_date), end), end))
+        .withColumn("since", F.greatest("valid_from", day(start_day)))
+    )
+    sales = (
+        lines.groupBy(F.col("item_id").alias("sold_item"), "event_date")
+        .agg(F.sum("quantity").alias("quantity"), F.sum(money("item_revenue")).alias("amount"))
+        .where(F.col("event_date").between(day(start_day), day(end_day)))
+    )
+    inside = (F.col("item_id") == F.col("sold_item")) & (F.col("event_date") >= F.col("since")) & (F.col("event_date") < F.col("until"))
+    totals = (
+        periods.join(sales, inside, "left")
+        .groupBy("item_id", "valid_from", "price", F.greatest(F.date_diff("until", "since"), F.lit(0)).cast("long").alias("days"))
+        .agg(
+            F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("units"),
+            F.coalesce(round_money(F.sum("amount")), F.lit(0.0)).alias("revenue"),
+        )
+    )
+    before = lambda c: F.lag(c).over(by_date)
+    return totals.select(
+        "item_id",
+        F.col("valid_from").alias("changed_on"),
+        before("price").alias("old_price"),
+        F.col("price").alias("new_price"),
+        before("days").alias("days_before"),
+        F.col("days").alias("days_after"),
+        before("units").alias("units_before"),
+        F.col("units").alias("units_after"),
+        before("revenue").alias("revenue_before"),
+        F.col("revenue").alias("revenue_after"),
+    ).where("days_before > 0 and days_after > 0")
+
+
 def abandoned_carts(export: DataFrame) -> DataFrame:
     """Devices that added products to the cart after their last purchase, with these products and their value.
 
@@ -138,6 +188,13 @@ def product_margins_job(
     return product_margins(item_lines(read_export(spark, source_dir), start_day, end_day), read_prices(spark, source_dir))
 
 
+def price_change_effect_job(
+    spark: SparkSession, source_dir: str, start_day: str = DEFAULT_START, end_day: str = DEFAULT_END
+) -> DataFrame:
+    lines = item_lines(read_export(spark, source_dir), start_day, end_day)
+    return price_change_effect(lines, read_prices(spark, source_dir), start_day, end_day)
+
+
 def abandoned_carts_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return abandoned_carts(read_export(spark, source_dir))
 

@@ -1041,3 +1041,65 @@ SELECT * EXCLUDE (sign), CASE WHEN sum(sign) > 0 THEN 'added' ELSE 'removed' END
   CAST(abs(sum(sign)) AS BIGINT) AS copies
 FROM signed GROUP BY ALL HAVING sum(sign) <> 0
 """
+
+PRICE_CHANGE_EFFECT_SQL = f"""
+WITH l AS ({ITEM_LINES_SQL}),
+p AS (SELECT item_id, valid_from, arg_max(list_price, price_id) AS price FROM product_prices GROUP BY 1, 2),
+q AS (SELECT *, lag(price) OVER (PARTITION BY item_id ORDER BY valid_from) AS last FROM p),
+c AS (
+  SELECT item_id, valid_from AS changed_on, price AS new_price, lag(price) OVER w AS old_price,
+         greatest(lag(valid_from) OVER w, DATE '2020-11-01') AS a, least(valid_from, DATE '2021-02-01') AS b,
+         greatest(valid_from, DATE '2020-11-01') AS c, least(coalesce(lead(valid_from) OVER w, DATE '2021-02-01'), DATE '2021-02-01') AS d,
+         lag(valid_from) OVER w IS NOT NULL AS changed
+  FROM q WHERE last IS NULL OR last <> price WINDOW w AS (PARTITION BY item_id ORDER BY valid_from))
+SELECT c.item_id, changed_on, old_price, new_price, b - a AS days_before, d - c AS days_after,
+       CAST(coalesce(sum(quantity) FILTER (WHERE event_date < changed_on), 0) AS BIGINT) AS units_before,
+       CAST(coalesce(sum(quantity) FILTER (WHERE event_date >= changed_on), 0) AS BIGINT) AS units_after,
+       {_round2(f"coalesce(sum({_money('item_revenue')}) FILTER (WHERE event_date < changed_on), 0)")} AS revenue_before,
+       {_round2(f"coalesce(sum({_money('item_revenue')}) FILTER (WHERE event_date >= changed_on), 0)")} AS revenue_after
+FROM c LEFT JOIN l ON l.item_id = c.item_id AND event_date >= a AND event_date < d
+WHERE changed AND b > a AND d > c GROUP BY ALL
+"""
+
+PARAMETER_BREAKDOWN_SQL = f"""
+WITH r AS (
+  SELECT user_pseudo_id AS u, event_timestamp AS t, event_name = 'purchase' AS bought, {_AMOUNT} AS amount,
+         (list_filter(event_params, lambda p: p.key = 'ga_session_id'))[1].value.int_value AS s,
+         unnest(list_distinct([{{'k': p.key, 's': p.value.string_value, 'i': p.value.int_value, 'd': p.value.double_value}}
+           FOR p IN event_params IF p.key IN ('page_title', 'ga_session_number', 'percent_scrolled', 'session_engaged')])) AS v
+  FROM event_export)
+SELECT v.k AS param_key, v.s AS string_value, v.i AS int_value, v.d AS double_value, count(*) AS events,
+       count(DISTINCT u) AS users, count(DISTINCT (u, s)) FILTER (WHERE u IS NOT NULL AND s IS NOT NULL) AS sessions,
+       count(DISTINCT (u, t)) FILTER (WHERE u IS NOT NULL AND bought) AS orders,
+       {_round2("coalesce(sum(amount) FILTER (WHERE bought), 0)")} AS gross_revenue
+FROM r GROUP BY ALL
+"""
+
+EXPIRED_EVENTS_SQL = f"""
+WITH d AS (SELECT strftime(unnest(generate_series(DATE '2020-11-01', DATE '2021-01-31', INTERVAL 1 DAY)), '%Y%m%d') AS event_date),
+n AS (SELECT event_date, count(*) AS n FROM event_export GROUP BY 1),
+m AS (SELECT strftime(event_date, '%Y%m%d') AS event_date, new_customers, returning_customers FROM ({DAILY_METRICS_SQL}))
+SELECT event_date, CASE WHEN event_date < '20201201' THEN coalesce(n, 0) ELSE 0 END AS rows_removed,
+       CASE WHEN event_date < '20201201' THEN 0 ELSE coalesce(n, 0) END AS rows_left, new_customers, returning_customers
+FROM d LEFT JOIN n USING (event_date) LEFT JOIN m USING (event_date)
+"""
+
+
+def _mart_changes(mart: str, keys: list[str], sql: str) -> str:
+    """Rows of a mart that differ once the days before and after the first load are in it."""
+    first, full = (sql.replace(f"'{RANGE_START}' AND '{RANGE_END}'", days) for days in (
+        "'20201101' AND '20210130'", "'20201025' AND '20210131'"))
+    texts = [f"CAST(b.{key} AS VARCHAR)" for key in keys] + ["NULL"] * (3 - len(keys))
+    return f"""
+SELECT '{mart}' AS mart, {', '.join(f'{text} AS key_{i}' for i, text in enumerate(texts, start=1))},
+       CASE WHEN a.{keys[0]} IS NULL THEN 'inserted' ELSE 'updated' END AS change
+FROM ({full}) b LEFT JOIN ({first}) a ON {' AND '.join(f'a.{key} = b.{key}' for key in keys)}
+WHERE a.{keys[0]} IS NULL OR a IS DISTINCT FROM b
+"""
+
+
+MART_CHANGES_SQL = " UNION ALL ".join([
+    _mart_changes("daily_metrics", ["event_date"], DAILY_METRICS_SQL),
+    _mart_changes("weekly_metrics", ["week_start_date", "year"], WEEKLY_METRICS_SQL),
+    _mart_changes("top_products", ["item_id", "item_name", "item_category"], TOP_PRODUCTS_SQL),
+])

@@ -10,12 +10,14 @@ from cartwheel.plans import (
     corrections,
     customers,
     daily_run,
+    dimensions,
     ingest,
     inputs,
     marts,
     merchandising,
     products,
     quality,
+    refresh,
     reports,
     sessions,
     trends,
@@ -33,6 +35,10 @@ CASES = {
     "product_margins": (merchandising.product_margins_job, ref.PRODUCT_MARGINS_SQL),
     "abandoned_carts": (merchandising.abandoned_carts_job, ref.ABANDONED_CARTS_SQL),
     "revenue_reconciliation": (merchandising.revenue_reconciliation_job, ref.REVENUE_RECONCILIATION_SQL),
+    "price_change_effect": (merchandising.price_change_effect_job, ref.PRICE_CHANGE_EFFECT_SQL),
+    "parameter_breakdown": (dimensions.parameter_breakdown_job, ref.PARAMETER_BREAKDOWN_SQL),
+    "expire_old_events": (refresh.expire_old_events_job, ref.EXPIRED_EVENTS_SQL),
+    "refresh_marts": (refresh.refresh_marts_job, ref.MART_CHANGES_SQL),
     "erase_devices": (corrections.erase_devices_job, ref.ERASED_DEVICES_SQL),
     "shard_changes": (corrections.shard_changes_job, ref.SHARD_CHANGES_SQL),
     "load_stream_and_batch": (stream_ingest.load_stream_and_batch_job, ref.STREAM_AND_BATCH_SQL),
