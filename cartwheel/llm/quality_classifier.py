@@ -138,11 +138,19 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame, sample_rows: int
         .join(F.broadcast(sample), "doc_id")
         .select(feature_shares(F.col("text")).alias("f"), "quality", "doc_id")
         .select("doc_id", "f.buckets", "f.shares", "quality")
-        .toArrow()
-        .sort_by("doc_id")
     )
-    found = zip(rows["buckets"], rows["shares"], rows["quality"])
-    return train([(b.values.to_numpy(), s.values.to_numpy(), q.as_py()) for b, s, q in found])
+
+    def fit(sampled: pa.Table) -> pa.Table:
+        found = sampled.sort_by("doc_id")
+        parts = zip(found["buckets"], found["shares"], found["quality"])
+        model = train([(b.values.to_numpy(), s.values.to_numpy(), q.as_py()) for b, s, q in parts])
+        return pa.table({"weights": pa.array([model.weights], pa.list_(pa.float64())), "bias": [model.bias]})
+
+    # The sample is small enough for one task; only the finished weights come to the driver.
+    fitted = rows.groupBy().applyInArrow(fit, "weights array<double>, bias double").toArrow()
+    if not fitted.num_rows:
+        return train([])
+    return QualityModel(fitted["weights"][0].values.to_numpy(), fitted["bias"][0].as_py())
 
 
 def quality_score(spark: SparkSession, text: Column, model: QualityModel) -> Column:
