@@ -150,20 +150,25 @@ def judge_repetition(
     least_words: int = 20,
     most_repeated_percent: int = 30,
     most_repeated_run: int = 200,
+    free_run: int = 50,
+    most_run_percent: int = 10,
 ) -> DataFrame:
     """Measures and verdict for every document, one row per input row.
 
     ``base_failed``: fewer than ``least_words`` words, or more than
     ``most_repeated_percent`` of the words inside repeats. ``kept`` also asks
-    that no single repeat is longer than ``most_repeated_run`` words.
+    that no single repeat is longer than ``most_repeated_run`` words, nor, beyond
+    ``free_run`` words, than ``most_run_percent`` of the text.
     Null and empty texts have no words and fail. Other columns are ignored.
     """
     rows = documents.select("doc_id", repetition_measures(F.col("text")).alias("m")).select("doc_id", "m.*")
     failed = (F.col("n_words") < least_words) | (
         100 * F.col("n_repeat_words") > most_repeated_percent * F.col("n_words")
     )
+    longest = F.col("longest_repeat")
+    short = (longest <= free_run) | (100 * longest <= most_run_percent * F.col("n_words"))
     return rows.withColumn("base_failed", failed).withColumn(
-        "kept", ~F.col("base_failed") & (F.col("longest_repeat") <= most_repeated_run)
+        "kept", ~F.col("base_failed") & (longest <= most_repeated_run) & short
     )
 
 

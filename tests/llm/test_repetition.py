@@ -71,3 +71,13 @@ def test_a_long_single_repeat_fails_a_document_that_it_covers_little(spark):
 def test_odd_tables(spark, rows):
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_words string")
     assert judge_repetition(docs).count() == len(rows)
+
+
+def test_a_long_passage_pasted_twice_is_judged_by_the_length_of_the_text(spark):
+    """150 words that occur twice are too many for 1250 words, but not for 2300; 45 are always allowed."""
+    words = lambda first, n: [f"w{i}" for i in range(first, first + n)]
+    pasted = lambda run, others: " ".join(words(0, run) + words(1000, others) + words(0, run) + words(9000, 20))
+    texts = [pasted(150, 930), pasted(150, 1980), pasted(45, 250)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = sorted(judge_repetition(docs).select("doc_id", "base_failed", "longest_repeat", "kept").collect())
+    assert [tuple(row) for row in rows] == [(0, False, 150, False), (1, False, 150, True), (2, False, 45, True)]
