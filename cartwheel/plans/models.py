@@ -18,10 +18,11 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartwheel.functions.money import round_money
+from cartwheel.functions.money import money, round_money
 from cartwheel.operators.ranking import sequence_numbers
 from cartwheel.plans.customers import customer_summary
 from cartwheel.plans.inputs import staged_from_source
+from cartwheel.plans.marts import SESSION_START
 from cartwheel.plans.products import item_lines, product_pairs
 from cartwheel.plans.sessions import SESSION, session_rows
 from cartwheel.plans.trends import daily_gross
@@ -48,7 +49,7 @@ EARLY_EVENT_NAMES = [
 
 
 def customer_segments(staged: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
-    """K-means segments of buyers on log-scaled, standardized recency, frequency and money."""
+    """K-means segments of buyers on log-scaled, standardized recency, frequency and money; no rows without buyers."""
     summary = customer_summary(staged)
     last_day = staged.agg(F.max("event_date")).first()[0]
     shared_dir(staged.sparkSession)
@@ -70,6 +71,8 @@ def customer_segments(staged: DataFrame, k: int = 4, seed: int = 7) -> DataFrame
             KMeans(featuresCol="_x", predictionCol="segment", k=k, seed=seed),
         ]
     )
+    if feats.isEmpty():
+        return feats.select("user_pseudo_id", F.lit(0).alias("segment"), "recency_days", "frequency", "monetary")
     model = pipeline.fit(feats)
     return model.transform(feats).select(
         "user_pseudo_id", F.col("segment").cast("int"), "recency_days", "frequency", "monetary"
@@ -104,14 +107,21 @@ def purchase_propensity(staged: DataFrame, early_events: int = 5, holdout_days:
     """Probability that a session ends in a purchase, from its first events.
 
     A logistic regression is trained on sessions that started before the last
-    ``holdout_days`` days and scores every session.
+    ``holdout_days`` days and scores every session. If none did, it is trained
+    on all sessions but those of the last day, or on those too if there is no
+    other day.
     """
     shared_dir(staged.sparkSession)
     # One row per session, stored once for the cutoff, the fit and the scoring.
     feats = session_start_features(staged, early_events).checkpoint(eager=True)
     cols = [f"n_{n}" for n in EARLY_EVENT_NAMES] + ["n_other", "early_engaged"]
-    last_day = feats.agg(F.max("first_event_date")).first()[0]
-    cutoff = last_day - _dt.timedelta(days=holdout_days) if last_day else None
+    first_day, last_day = feats.agg(F.min("first_event_date"), F.max("first_event_date")).first()
+    if last_day is None:
+        score = F.lit(0.0).alias("propensity")
+        return feats.select(*SESSION, "first_event_date", "purchased", score, F.lit(False).alias("in_training"))
+    cutoff = last_day - _dt.timedelta(days=holdout_days)
+    if cutoff <= first_day:
+        cutoff = last_day if first_day < last_day else last_day + _dt.timedelta(days=1)
     labelled = feats.withColumn("label", F.col("purchased").cast("double")).withColumn(
         "in_training", F.col("first_event_date") < F.lit(cutoff)
     )
@@ -202,6 +212,62 @@ def revenue_forecast(staged: DataFrame, horizon: int = 14) -> DataFrame:
     )
 
 
+def buyer_history(staged: DataFrame, day: _dt.date, window: int) -> DataFrame:
+    """What is known about each buyer before a day: purchases and visits, in all and in the last ``window`` days."""
+    recent = F.col("event_date") >= day - _dt.timedelta(days=window)
+    bought = F.col("event_name") == F.lit("purchase")
+    amount = money("purchase_revenue")
+    return (
+        staged.where((F.col("event_date") < day) & F.col("user_pseudo_id").isNotNull())
+        .groupBy("user_pseudo_id")
+        .agg(
+            F.sum(F.when(bought, amount)).cast("double").alias("revenue"),
+            F.coalesce(F.sum(F.when(bought & recent, amount)), F.lit(0)).cast("double").alias("recent_revenue"),
+            F.count_if(bought).cast("double").alias("purchases"),
+            F.count_if(bought & recent).cast("double").alias("recent_purchases"),
+            F.count_if((F.col("event_name") == F.lit(SESSION_START)) & recent).cast("double").alias("recent_visits"),
+            F.date_diff(F.lit(day), F.max(F.when(bought, F.col("event_date")))).cast("double").alias("days_since_purchase"),
+            F.date_diff(F.lit(day), F.max("event_date")).cast("double").alias("days_since_visit"),
+        )
+        .where("purchases > 0")
+    )
+
+
+def buyer_value_forecast(staged: DataFrame, horizon: int = 30) -> DataFrame:
+    """Each buyer's expected revenue over the ``horizon`` days after the history.
+
+    A regression learns from what buyers known ``horizon`` days before the end
+    have spent since. Without any such buyer, spending is expected to go on as
+    in the last ``horizon`` days. One row per buyer, none without purchases.
+    """
+    last = staged.agg(F.max("event_date")).first()[0]
+    if last is None:
+        columns = "user_pseudo_id string, purchases long, revenue double, recent_revenue double, expected_revenue double"
+        return staged.sparkSession.createDataFrame([], columns)
+    end = last + _dt.timedelta(days=1)
+    shared_dir(staged.sparkSession)
+    now = buyer_history(staged, end, horizon).checkpoint(eager=True)
+    cut = end - _dt.timedelta(days=horizon)
+    spent = (
+        staged.where((F.col("event_name") == F.lit("purchase")) & (F.col("event_date") >= cut))
+        .groupBy("user_pseudo_id")
+        .agg(F.sum(money("purchase_revenue")).cast("double").alias("label"))
+    )
+    then = buyer_history(staged, cut, horizon).join(spent, "user_pseudo_id", "left").fillna(0.0, ["label"]).checkpoint(eager=True)
+    if then.isEmpty():
+        expected = now.withColumn("prediction", F.col("recent_revenue"))
+    else:
+        assembler = VectorAssembler(inputCols=now.columns[1:], outputCol="_x")
+        model = LinearRegression(featuresCol="_x", labelCol="label", regParam=1.0).fit(assembler.transform(then))
+        expected = model.transform(assembler.transform(now))
+    return expected.select(
+        "user_pseudo_id",
+        F.col("purchases").cast("long"),
+        *[F.round(c, 2).alias(c) for c in ("revenue", "recent_revenue")],
+        F.round(F.greatest("prediction", F.lit(0.0)), 2).alias("expected_revenue"),
+    )
+
+
 def customer_segments_job(
     spark: SparkSession, source_dir: str, start_day: str | None = None, end_day: str | None = None
 ) -> DataFrame:
@@ -224,3 +290,9 @@ def revenue_forecast_job(
     spark: SparkSession, source_dir: str, start_day: str | None = None, end_day: str | None = None
 ) -> DataFrame:
     return revenue_forecast(staged_from_source(spark, source_dir, start_day, end_day))
+
+
+def buyer_value_forecast_job(
+    spark: SparkSession, source_dir: str, start_day: str | None = None, end_day: str | None = None
+) -> DataFrame:
+    return buyer_value_forecast(staged_from_source(spark, source_dir, start_day, end_day))

@@ -139,3 +139,31 @@ def test_a_buyer_of_all_best_sellers_is_offered_the_next_products(spark):
 def test_no_purchases_give_an_empty_forecast(spark, data_root):
     staged = staged_from_source(spark, f"{data_root}/sf0.001").where("event_name != 'purchase'")
     assert models.revenue_forecast(staged).count() == 0
+
+
+def test_short_histories_give_defined_results(spark, data_root):
+    staged = staged_from_source(spark, f"{data_root}/sf0.01", "20201101", "20201110")
+    scored = models.purchase_propensity(staged)
+    assert scored.where("in_training").count() > 0 and scored.where("propensity is null").count() == 0
+    unsold = staged.where("event_name <> 'purchase'")
+    assert models.customer_segments(unsold).count() == 0
+    assert models.buyer_value_forecast(unsold).count() == 0
+    assert models.purchase_propensity(staged.limit(0)).count() == 0
+    assert models.buyer_value_forecast(staged.limit(0)).count() == 0
+    # Nobody can have bought 30 days before the end, so spending goes on as it was.
+    early = models.buyer_value_forecast(staged)
+    assert early.count() > 0 and early.where("expected_revenue <> recent_revenue").count() == 0
+
+
+def test_expected_value_of_buyers_beats_their_last_month(spark, data_root):
+    """The last 30 days aren't shown to the model; its error there is smaller than that of carrying on as before."""
+    staged = staged_from_source(spark, f"{data_root}/sf0.1", None, None)
+    cut = staged.agg(F.date_sub(F.max("event_date"), 30)).first()[0]
+    forecast = models.buyer_value_forecast(staged.where(F.col("event_date") <= cut))
+    later = staged.where((F.col("event_date") > cut) & (F.col("event_name") == "purchase"))
+    spent = later.groupBy("user_pseudo_id").agg(F.sum("purchase_revenue").alias("spent"))
+    error = lambda c: F.avg(F.pow(F.col(c) - F.col("spent"), 2))
+    row = forecast.join(spent, "user_pseudo_id", "left").fillna(0.0, ["spent"]).agg(
+        F.count("*").alias("n"), error("expected_revenue").alias("model"), error("recent_revenue").alias("same")
+    ).first()
+    assert row.n > 100 and row.model < row.same
