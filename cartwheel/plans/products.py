@@ -70,15 +70,17 @@ def product_pairs(lines: DataFrame, min_orders: int = 2) -> DataFrame:
 
     An order is a (user, timestamp) pair; its distinct items are paired with
     each other, so work per order grows with the square of the distinct items
-    on that one purchase event, never with the size of a user or a day.
+    on that one purchase event, never with the size of a user or a day. Items in
+    fewer than ``min_orders`` orders can't be in a pair and are left out before.
     """
     shared_dir(lines.sparkSession)
     # Stored once: the order total and the pair counts both read it.
     baskets = lines.where(F.col("user_pseudo_id").isNotNull()).select(*ORDER, "item_id").distinct().checkpoint(eager=True)
     total_orders = baskets.select(*ORDER).distinct().count()
     per_item = baskets.groupBy("item_id").agg(F.count(F.lit(1)).cast("long").alias("_orders"))
-    a = baskets.select(*ORDER, F.col("item_id").alias("item_a"))
-    b = baskets.select(*ORDER, F.col("item_id").alias("item_b"))
+    common = baskets.join(per_item.where(F.col("_orders") >= min_orders), "item_id", "left_semi")
+    a = common.select(*ORDER, F.col("item_id").alias("item_a"))
+    b = common.select(*ORDER, F.col("item_id").alias("item_b"))
     pairs = (
         a.join(b, ORDER)
         .where(F.col("item_a") < F.col("item_b"))
