@@ -13,7 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm.text_spans import match_spans
+from cartwheel.llm.text_spans import match_spans, replace_spans, running, with_value
 
 ASSIGNMENT = (
     r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -29,6 +29,9 @@ KINDS = (*(form[0] for form in KNOWN_FORMS), "random")
 # Strings judged by the models: 20 characters or more.
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 
+# Behind the end of every text.
+LAST = 2**31 - 1
+
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 
 # Parts of ordinary identifiers.
@@ -148,13 +151,21 @@ def with_secrets(documents: DataFrame, ratios: list[float], name: str) -> DataFr
     models found. A random string that overlaps a known form isn't added.
     Null and empty texts have none.
     """
-    known, random = find_secrets(F.col("text"), ratios)
-    rows = documents.withColumn(name, F.struct(known.alias("known"), random.alias("random")))
-    known, random = F.col(f"`{name}`.known"), F.col(f"`{name}`.random")
-    apart = F.filter(
-        random, lambda r: ~F.exists(known, lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"]))
-    )
-    return rows.withColumn(name, F.sort_array(F.concat(known, apart)))
+    found = F.sort_array(F.concat(*find_secrets(F.col("text"), ratios)))
+
+    def apart(spans: Column) -> Column:
+        # Known forms before a random string must end before it, and those after it begin after it.
+        ends = running(F.transform(spans, lambda s: F.when(s["known"], s["end"]).otherwise(0)), F.greatest)
+        starts = F.transform(F.reverse(spans), lambda s: F.when(s["known"], s["start"]).otherwise(LAST))
+        around = F.arrays_zip(
+            spans.alias("span"), ends.alias("before"), F.reverse(running(starts, F.least, LAST)).alias("after")
+        )
+        kept = F.filter(
+            around, lambda a: a["span"]["known"] | ((a["before"] <= a["span"]["start"]) & (a["after"] >= a["span"]["end"]))
+        )
+        return F.transform(kept, lambda a: a["span"])
+
+    return documents.withColumn(name, with_value(found, apart))
 
 
 def span_text(spans: Column) -> Column:
@@ -171,22 +182,8 @@ def redact_secrets(documents: DataFrame, ratios: list[float], mark: str = "[secr
     Overlapping secrets get one mark. Texts without a secret stay as they are.
     """
     name = "secrets_of_" + "_".join(documents.columns)
-    text, spans = F.col("text"), F.col(f"`{name}`")
-
-    def add(state: Column, span: Column) -> Column:
-        before = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        fresh = span["start"] >= state["at"]
-        return F.struct(
-            F.greatest(state["at"], span["end"]).alias("at"),
-            F.when(fresh, F.concat(state["text"], before, F.lit(mark))).otherwise(state["text"]).alias("text"),
-        )
-
-    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    clean = F.aggregate(
-        spans, begin, add, lambda state: F.concat(state["text"], F.substring(text, state["at"] + 1, F.length(text)))
-    )
     rows = with_secrets(documents, ratios, name)
-    return rows.withColumn("text", F.when(F.size(spans) > 0, clean).otherwise(text)).drop(name)
+    return rows.withColumn("text", replace_spans(F.col("text"), F.col(f"`{name}`"), mark)).drop(name)
 
 
 def scan_secrets(documents: DataFrame, ratios: list[float]) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 
 from cartwheel.llm.secret_scan import (
     fit_pair_ratios,
@@ -85,6 +86,24 @@ def test_keys_without_digits_are_found_and_long_words_are_not(spark):
     assert rows == {1: "[secret] [secret] [secret]", 2: " ".join(plain)}
 
 
+def test_thousands_of_keys_in_one_text(spark):
+    n = 20_000
+    key = lambda i: hashlib.sha256(str(i).encode()).hexdigest()
+    text = " ".join(f"é{i} {key(i)}" if i % 2 else f"{i} q7Rz0PxkT3vLw9Yb{key(i)[:12].upper()}" for i in range(n))
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    ratios = fit_pair_ratios(labelled_strings(spark))
+    began = time.monotonic()
+    row = scan_secrets(docs, ratios).first()
+    assert row.asDict().items() >= brute_force(text).items()
+    random_spans = [s for s in row.spans.split(",") if s.startswith("random")]
+    assert len(random_spans) > 0.9 * n / 2
+    clean = redact_secrets(docs, ratios).first().text
+    assert clean.count("[secret]") == len(row.spans.split(","))
+    assert clean.split(" ")[2::4] == [f"é{i}" for i in range(1, n, 2)]
+    # Copying all earlier matches at each one takes minutes.
+    assert time.monotonic() - began < 60
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert scan_secrets(docs, [0.0] * 67 * 67).count() == 0
