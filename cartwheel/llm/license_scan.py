@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from bisect import bisect_left
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,11 +18,13 @@ from pyspark.sql import functions as F
 
 from cartwheel.llm.decontamination import WORD, normal_words
 
+# Name, how its notice begins, kind and version.
 _GNU = (
     ("GPL-2.0", "program is free software;", "General", "2"),
     ("GPL-3.0", "program is free software:", "General", "3"),
     ("LGPL-2.1", "library is free software;", "Lesser General", "2.1"),
     ("LGPL-3.0", "program is free software:", "Lesser General", "3"),
+    ("AGPL-3.0", "program is free software:", "Affero General", "3"),
 )
 _CREATIVE_COMMONS = {
     "BY": "Attribution",
@@ -31,29 +34,63 @@ _CREATIVE_COMMONS = {
     "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
-# Notices by which a text states its license.
+# Versions of the Creative Commons licenses and what follows them in a notice.
+_CREATIVE_COMMONS_VERSIONS = {"4.0": "International", "3.0": "Unported", "2.5": "Generic", "2.0": "Generic"}
+# Notices by which a text states its license. What stands between asterisks names the license or its version:
+# it has to be in the text word for word, or as one of the ways after a bar.
 TEMPLATES = {
-    "MIT": ["Released under the MIT License.", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"],
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0.", "you may not use this file except in compliance with the License. You may obtain a copy of the License at"],
+    "MIT": ["Released under the *MIT License*.", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"],
+    "Apache-2.0": [
+        "Licensed under the *Apache License*, *Version 2.0*.",
+        "Licensed under the *Apache License v2.0|Apache License 2.0*",
+        "you may not use this file except in compliance with the License. You may obtain a copy of the License at",
+    ],
     "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"],
+    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"],
+    "MPL-2.0": [
+        "Licensed under the *Mozilla Public License*, *version 2.0|v2.0|License 2.0*.",
+        "This Source Code Form is subject to the terms of the *Mozilla Public License*, *v. 2.0|version 2.0|v2.0*.",
+    ],
+    "EPL-2.0": [
+        "Licensed under the *Eclipse Public License*, *version 2.0|v2.0|v 2.0|License 2.0*.",
+        "are made available under the terms of the *Eclipse Public License* *v. 2.0|version 2.0|v2.0|License 2.0*",
+    ],
 } | {
-    # The version and kind come late in these notices, so they have to be whole.
     name: [
-        f"This work is licensed under the GNU {kind} Public License, version {version}.",
-        f"This {subject} you can redistribute it and/or modify it under the terms of the GNU {kind} Public License as published by "
-        f"the Free Software Foundation, either version {version} of the License, or (at your option) any later version.",
+        f"This work is licensed under the *GNU {kind} Public License*, *version {version}*.",
+        f"This work is licensed under the *GNU {kind} Public License v{version}|GNU {kind} Public License {version}*.",
+        f"This {subject} you can redistribute it and/or modify it under the terms of the *GNU {kind} Public License* as published by "
+        f"the Free Software Foundation, either *version {version}* of the License, or (at your option) any later version.",
     ]
     for name, subject, kind, version in _GNU
 } | {
-    f"CC-{code}-4.0": [
-        f"Licensed under CC {code} 4.0.",
-        f"This work is licensed under a Creative Commons {terms} 4.0 International License",
+    f"CC-{code}-{version}": [
+        f"Licensed under *CC {code} {version}*.",
+        f"This work is licensed under a *Creative Commons {terms} {version}* {scope} License",
     ]
     for code, terms in _CREATIVE_COMMONS.items()
+    for version, scope in _CREATIVE_COMMONS_VERSIONS.items()
 }
 RUN = 3
 
 
+def read_template(text: str) -> tuple[list[bytes], list[list[bytes]]]:
+    """A template's words, and for each part that has to be there the ways to write it."""
+    words, needed = [], []
+    for i, part in enumerate(text.split("*")):
+        ways = [normal_words(way) for way in part.split("|")]
+        words += ways[0]
+        if i % 2:
+            needed.append([b" %s " % b" ".join(way) for way in ways])
+    return words, needed
+
+
+def has_all(words: list[bytes], needed: list[list[bytes]]) -> bool:
+    """Whether the words hold each needed part in one of its ways, without other words in between."""
+    line = b" %s " % b" ".join(words)
+    return all(any(way in line for way in ways) for ways in needed)
+
+
 def winnowed(words: list[bytes], window: int = 2) -> dict[tuple[bytes, ...], int]:
     """Of each ``window`` neighbouring runs of words the one with the least hash, with its place."""
     runs = list(zip(*(words[k:] for k in range(RUN))))
@@ -85,9 +122,9 @@ class LicenseIndex:
     """Inverted index of the templates' fingerprints."""
 
     def __init__(self, templates: dict[str, list[str]]) -> None:
-        self.templates = [(name, normal_words(text)) for name, texts in templates.items() for text in texts]
+        self.templates = [(name, *read_template(text)) for name, texts in templates.items() for text in texts]
         self.places: dict[tuple[bytes, ...], list[tuple[int, int]]] = {}
-        for number, (_, words) in enumerate(self.templates):
+        for number, (_, words, _) in enumerate(self.templates):
             for run, place in winnowed(words).items():
                 self.places.setdefault(run, []).append((number, place))
 
@@ -98,18 +135,23 @@ class LicenseIndex:
         starts = {(number, i - place) for i, hit in enumerate(hits) if hit for number, place in hit}
         found = []
         for number, offset in sorted(starts):
-            name, template = self.templates[number]
-            matched, start, end = align(template, words, offset, 2 + len(template) // 10)
-            if matched >= least_coverage * len(template):
+            name, template, needed = self.templates[number]
+            band = 2 + len(template) // 10
+            if not has_all(words[max(offset - band, 0) : offset + len(template) + band], needed):
+                continue
+            matched, start, end = align(template, words, offset, band)
+            if matched >= least_coverage * len(template) and has_all(words[start:end], needed):
                 found.append((-matched / len(template), -matched, start, end, name))
-        kept: list[tuple] = []
-        for one in sorted(set(found)):
-            if all(one[3] <= other[2] or other[3] <= one[2] for other in kept):
-                kept.append(one)
+        # Kept notices lie apart and in order, so a new one can only overlap its neighbours.
+        kept: list[tuple[int, int, float, str]] = []
+        for share, _, start, end, name in sorted(set(found)):
+            at = bisect_left(kept, (start,))
+            if (at == 0 or kept[at - 1][1] <= start) and (at == len(kept) or end <= kept[at][0]):
+                kept.insert(at, (start, end, share, name))
         at = [m.span() for m in re.finditer(WORD, text)] if kept else []
         return [
             {"license": name, "coverage": -share, "start": at[start][0], "end": at[end - 1][1]}
-            for share, _, start, end, name in sorted(kept, key=lambda k: k[2])
+            for start, end, share, name in kept
         ]
 
 
@@ -126,7 +168,10 @@ def licenses(spark: SparkSession, text: Column, templates: dict[str, list[str]],
 
 
 def scan_licenses(documents: DataFrame, templates: dict[str, list[str]] = TEMPLATES) -> DataFrame:
-    """License notices of every document (doc_id, n_licenses, licenses), one row per input row."""
+    """License notices of every document (doc_id, n_licenses, licenses), one row per input row.
+
+    Null and empty texts have none.
+    """
     rows = documents.select("doc_id", licenses(documents.sparkSession, F.col("text"), templates).alias("licenses"))
     return rows.select("doc_id", F.size("licenses").alias("n_licenses"), "licenses")
 

@@ -1,8 +1,11 @@
 from __future__ import annotations
 
+import random
+import time
+
 from pyspark.sql import functions as F
 
-from cartwheel.llm.license_scan import TEMPLATES, LicenseIndex, scan_licenses
+from cartwheel.llm.license_scan import TEMPLATES, LicenseIndex, align, read_template, scan_licenses
 
 
 def test_notices_changed_notices_and_none(spark):
@@ -47,3 +50,56 @@ def test_notices_of_related_licenses_are_told_apart():
     }
     index = LicenseIndex(TEMPLATES)
     assert {name: [x["license"] for x in index.find(text, 0.8)] for name, text in texts.items()} == {n: [n] for n in texts}
+
+
+def test_name_and_version_have_to_match():
+    texts = {
+        "This work is licensed under the GNU Affero General Public License, version 3.": ["AGPL-3.0"],
+        "This work is licensed under the GNU General Public License v3.": ["GPL-3.0"],
+        "Licensed under the Eclipse Public License, Version 2.0.": ["EPL-2.0"],
+        "Licensed under the Mozilla Public License, Version 2.0.": ["MPL-2.0"],
+        "Licensed under the Mozilla Public License, Version 1.1.": [],
+        "Licensed under the Apache License, Version 1.0.": [],
+        "Licensed under the Apache License v2.0": ["Apache-2.0"],
+        "Licensed under CC BY 3.0.": ["CC-BY-3.0"],
+        "Licensed under CC BY 1.0.": [],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 2.5 Generic License": ["CC-BY-SA-2.5"],
+        "Released under the Zlib License.": [],
+    }
+    index = LicenseIndex(TEMPLATES)
+    assert {text: [x["license"] for x in index.find(text, 0.8)] for text in texts} == texts
+
+
+def plain_alignment(template: list[bytes], words: list[bytes]) -> int:
+    """Best score of any alignment, without a band: 2 for a match, -1 for each word that differs."""
+    best, before = 0, [0] * (len(words) + 1)
+    for expected in template:
+        row = [0]
+        for j, word in enumerate(words):
+            row.append(max(0, before[j] + (2 if word == expected else -1), before[j + 1] - 1, row[j] - 1))
+        best, before = max(best, *row), row
+    return best
+
+
+def test_changed_notices_are_aligned_like_without_a_band():
+    pick = random.Random(3)
+    for _, texts in sorted(TEMPLATES.items()):
+        template, _ = read_template(texts[-1])
+        words = list(template)
+        for _ in range(len(words) // 10):
+            at = pick.randrange(len(words))
+            words[at : at + pick.randrange(2)] = [b"changed"] * pick.randrange(2)
+        words = [b"before"] * 5 + words + [b"after"] * 5
+        matched, start, end = align(template, words, 5, 2 + len(template) // 10)
+        # The span found holds an alignment as good as the best of the whole text.
+        assert plain_alignment(template, words[start:end]) == plain_alignment(template, words)
+        assert matched <= end - start
+
+
+def test_a_text_of_megabytes_with_thousands_of_notices():
+    index = LicenseIndex(TEMPLATES)
+    part = "Some words of a text without a notice. " * 10
+    began = time.monotonic()
+    found = index.find((part + "Released under the MIT License. " + part + "Licensed under CC BY 3.0. ") * 5000, 0.8)
+    assert [x["license"] for x in found] == ["MIT", "CC-BY-3.0"] * 5000
+    assert time.monotonic() - began < 60
