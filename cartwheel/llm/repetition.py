@@ -19,6 +19,9 @@ from cartwheel.llm.word_arrays import RunHashes, Words, blocks, byte_codes, text
 # Characters counted as symbols.
 SYMBOLS = b"#*$%&|<>"
 
+# Neighbours in the suffix array that are compared at a time.
+NEIGHBOURS = 1 << 17
+
 _IS_SYMBOL = np.zeros(256, dtype=bool)
 _IS_SYMBOL[list(SYMBOLS)] = True
 
@@ -30,8 +33,8 @@ def repeat_lengths(words: np.ndarray) -> np.ndarray:
 
     ``words`` holds word numbers; runs may overlap. The suffix array is built by
     prefix doubling: sorting by the first 1, 2, 4, ... words, and only suffixes
-    that still tie are sorted again. The ranks of each step are kept, so that
-    the common prefix of two neighbours is put together from halving lengths.
+    that still tie are sorted again. The common prefix of two neighbours is then
+    found by binary search over hashes of their beginnings.
     """
     n = len(words)
     if n < 2:
@@ -44,7 +47,6 @@ def repeat_lengths(words: np.ndarray) -> np.ndarray:
     rank = np.empty(n + 1, dtype=np.int64)
     rank[order] = np.maximum.accumulate(np.where(new, np.arange(n), 0))
     rank[n] = -1
-    levels = [rank.copy()]
     step = 1
     while True:
         tied = ~new
@@ -62,18 +64,20 @@ def repeat_lengths(words: np.ndarray) -> np.ndarray:
         fresh[1:] = (group[1:] != group[:-1]) | (following[1:] != following[:-1])
         new[at] = fresh
         rank[suffix] = at[np.maximum.accumulate(np.where(fresh, np.arange(len(at)), 0))]
-        levels.append(rank.copy())
         step *= 2
 
-    left, right = order[:-1].copy(), order[1:].copy()
+    hashes = RunHashes(words.astype(np.uint64))
     common = np.zeros(n - 1, dtype=np.int64)
-    alive = np.flatnonzero(levels[0][left] == levels[0][right])
-    a, b, length = left[alive], right[alive], common[alive]
-    for k in range(len(levels) - 1, -1, -1):
-        same = (a < n) & (b < n) & (levels[k][a] == levels[k][b])
-        jump = same * (1 << k)
-        a, b, length = np.minimum(a + jump, n), np.minimum(b + jump, n), length + jump
-    common[alive] = length
+    alike = np.flatnonzero(ordered[1:] == ordered[:-1])
+    for part in np.array_split(alike, len(alike) // NEIGHBOURS + 1):
+        a, b = order[part], order[part + 1]
+        for k in range(n.bit_length() - 1, -1, -1):
+            inside = np.flatnonzero(np.maximum(a, b) + (1 << k) <= n)
+            x, y = a[inside], b[inside]
+            same = inside[hashes.of(x, x + (1 << k)) == hashes.of(y, y + (1 << k))]
+            a[same] += 1 << k
+            b[same] += 1 << k
+        common[part] = a - order[part]
     longest = np.zeros(n, dtype=np.int64)
     np.maximum.at(longest, order[:-1], common)
     np.maximum.at(longest, order[1:], common)

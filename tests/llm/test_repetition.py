@@ -2,10 +2,12 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
+import numpy as np
 import pytest
 
-from cartwheel.llm.repetition import judge_repetition
+from cartwheel.llm.repetition import judge_repetition, repeat_lengths
 
 
 def brute_force(text: str | None) -> dict:
@@ -81,3 +83,15 @@ def test_a_long_passage_pasted_twice_is_judged_by_the_length_of_the_text(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     rows = sorted(judge_repetition(docs).select("doc_id", "base_failed", "longest_repeat", "kept").collect())
     assert [tuple(row) for row in rows] == [(0, False, 150, False), (1, False, 150, True), (2, False, 45, True)]
+
+
+def test_a_long_text_of_one_word_needs_little_memory():
+    n = 1_000_000
+    words = np.full(n, 7, dtype=np.uint64)
+    tracemalloc.start()
+    longest = repeat_lengths(words)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert longest.tolist() == [n - 1, *range(n - 1, 0, -1)]
+    # Fewer than twenty arrays of the text's length; one for each doubling would come on top.
+    assert peak < 20 * 8 * n
