@@ -48,6 +48,10 @@ EARLY_EVENT_NAMES = [
 ]
 
 
+# Rows that one task gets at a time, on average at most, when partners of products are offered to buyers.
+OFFERS_PER_TASK = 500_000
+
+
 def customer_segments(staged: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """K-means segments of buyers on log-scaled, standardized recency, frequency and money; no rows without buyers."""
     summary = customer_summary(staged)
@@ -138,6 +142,38 @@ def purchase_propensity(staged: DataFrame, early_events: int = 5, holdout_days:
     )
 
 
+def offered_partners(owned: DataFrame, both: DataFrame) -> DataFrame:
+    """Every partner of every product of each buyer: (user_pseudo_id, item_id, n), over as many partitions as they need.
+
+    A product has as many rows here as its buyers times its partners, far more
+    than either table. So the buyers of a product with many are dealt to groups
+    that are joined apart.
+    """
+    sizes = (
+        owned.groupBy("item_id")
+        .agg(F.count(F.lit(1)).alias("_buyers"))
+        .join(both.groupBy("item_id").agg(F.count(F.lit(1)).alias("_partners")), "item_id")
+        .select("item_id", (F.col("_buyers") * F.col("_partners")).alias("_offers"))
+    )
+    total = sizes.agg(F.sum("_offers")).first()[0] or 0
+    tasks = total // OFFERS_PER_TASK + owned.sparkSession.sparkContext.defaultParallelism
+    groups = sizes.select("item_id", F.floor(F.col("_offers") / OFFERS_PER_TASK + 1).cast("int").alias("_groups"))
+    group = F.pmod(F.xxhash64("user_pseudo_id"), F.col("_groups")).cast("int").alias("_group")
+    buyers = owned.join(groups, "item_id").select("user_pseudo_id", "item_id", group)
+    each = F.explode(F.sequence(F.lit(0), F.col("_groups") - 1)).alias("_group")
+    partners = both.join(groups, "item_id").select("item_id", "partner", "orders_together", each)
+    key = ["item_id", "_group"]
+    offered = buyers.repartition(tasks, *key).join(partners.repartition(tasks, *key), key)
+    offered = offered.select("user_pseudo_id", F.col("partner").alias("item_id"), F.col("orders_together").alias("n"))
+    # What a buyer has comes along without a count. A buyer of very many products is spread over some tasks.
+    part = F.pmod(F.hash("item_id"), F.lit(16)).alias("_part")
+    return (
+        offered.unionByName(owned.select("user_pseudo_id", "item_id", F.lit(None).cast("long").alias("n")))
+        .select("*", part)
+        .repartition(tasks, "user_pseudo_id", "_part")
+    )
+
+
 def product_recommendations(lines: DataFrame, k: int = 5, min_orders: int = 1) -> DataFrame:
     """Top ``k`` products per buyer, scored by how often they were bought with the buyer's products.
 
@@ -149,16 +185,26 @@ def product_recommendations(lines: DataFrame, k: int = 5, min_orders: int = 1) -
     Buyers without any candidate get the products with most buyers, scored 0.
     """
     pairs = product_pairs(lines, min_orders)
-    both = pairs.select(F.col("item_a").alias("_from"), F.col("item_b").alias("_to"), "orders_together").unionByName(
-        pairs.select(F.col("item_b").alias("_from"), F.col("item_a").alias("_to"), "orders_together")
+    # Both are stored once, as they are counted before they are joined.
+    both = (
+        pairs.select(F.col("item_a").alias("item_id"), F.col("item_b").alias("partner"), "orders_together")
+        .unionByName(pairs.select(F.col("item_b").alias("item_id"), F.col("item_a").alias("partner"), "orders_together"))
+        .checkpoint(eager=True)
     )
     owned = lines.where(F.col("user_pseudo_id").isNotNull()).select("user_pseudo_id", "item_id").distinct()
+    owned = owned.checkpoint(eager=True)
+    scored = (
+        offered_partners(owned, both)
+        .groupBy("user_pseudo_id", "_part", "item_id")
+        .agg(F.sum("n").alias("score"), F.max(F.col("n").isNull()).alias("_has"))
+        .where(~F.col("_has"))
+    )
+    best = F.row_number().over(Window.partitionBy("user_pseudo_id").orderBy(F.desc("score"), "item_id"))
     cand = (
-        owned.join(both, owned["item_id"] == both["_from"])
-        .groupBy("user_pseudo_id", F.col("_to").alias("item_id"))
-        .agg(F.sum("orders_together").cast("long").alias("score"))
-        .join(owned, ["user_pseudo_id", "item_id"], "left_anti")
-        .withColumn("place", F.lit(0))
+        scored.withColumn("_best", best)
+        .where(F.col("_best") <= k)
+        .select("user_pseudo_id", "item_id", "score", F.lit(0).alias("place"))
+        .checkpoint(eager=True)
     )
     buyers = owned.groupBy("item_id").agg(F.count(F.lit(1)).alias("n"))
     popular = buyers.orderBy(F.desc("n"), "item_id").limit(4 * k).collect()

@@ -136,6 +136,23 @@ def test_a_buyer_of_all_best_sellers_is_offered_the_next_products(spark):
     assert [r.item_id for r in got if r.user_pseudo_id == "third"] == [f"top{i:02}" for i in range(5)]
 
 
+def test_partners_of_best_sellers_are_offered_in_many_small_tasks(spark, monkeypatch):
+    monkeypatch.setattr(models, "OFFERS_PER_TASK", 500)
+    # Everybody has the best seller, which was once bought with each of the others.
+    rows = [(f"u{u:03}", u, item) for u in range(300) for item in ("best", f"p{u % 60:02}")]
+    lines = spark.createDataFrame(rows, "user_pseudo_id string, event_timestamp long, item_id string")
+    partners = {f"p{i:02}": 5 for i in range(60)}
+    both = [("best", p, n) for p, n in partners.items()] + [(p, "best", n) for p, n in partners.items()]
+    both = spark.createDataFrame(both, "item_id string, partner string, orders_together long")
+    offered = models.offered_partners(lines.select("user_pseudo_id", "item_id"), both)
+    per_task = [r["count"] for r in offered.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 300 * 61 + 600 and max(per_task) < 3000
+    got = {(r.user_pseudo_id, r.rank): (r.item_id, r.score) for r in models.product_recommendations(lines).collect()}
+    for u in range(300):
+        others = [p for p in partners if p != f"p{u % 60:02}"][:5]
+        assert [got[f"u{u:03}", i] for i in range(1, 6)] == [(p, 5) for p in others]
+
+
 def test_no_purchases_give_an_empty_forecast(spark, data_root):
     staged = staged_from_source(spark, f"{data_root}/sf0.001").where("event_name != 'purchase'")
     assert models.revenue_forecast(staged).count() == 0
