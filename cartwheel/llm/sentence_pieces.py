@@ -16,9 +16,10 @@ from __future__ import annotations
 import heapq
 import os
 import re
+from array import array
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -27,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from cartwheel.llm.word_arrays import blocks
+from cartwheel.llm.word_arrays import blocks, text_bytes
 from cartwheel.session import fresh_dir
 
 # No piece has a space after another character, or a line break, so words are encoded apart.
@@ -204,12 +205,12 @@ def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
 class WordIds(dict[str, bytes]):
     """Ids of the words met so far, each as the bytes of 32-bit numbers; new words are looked up or encoded."""
 
-    def __init__(self, pieces: Pieces, known: dict[str, bytes]) -> None:
+    def __init__(self, known: KnownWords) -> None:
         super().__init__()
-        self.pieces, self.known = pieces, known
+        self.pieces, self.known = known.pieces, known
 
     def __missing__(self, word: str) -> bytes:
-        found = self.known.get(word)
+        found = self.known.find(word)
         if found is None:
             found = np.array(self.pieces.encode_word(word), np.int32).tobytes()
         self[word] = found
@@ -230,18 +231,37 @@ class WordIds(dict[str, bytes]):
 
 @dataclass
 class KnownWords:
-    """The table made by ``encode_words``, sent to the tasks as it is; each process makes one dictionary of it."""
+    """The words and ids made by ``encode_words``, each end to end in one buffer with its borders.
+
+    Words are in the order of their bytes and found by halving, as a dictionary
+    of them would take many times the memory in every process.
+    """
 
     pieces: Pieces
-    words: pa.Table
+    words: bytes
+    word_ends: array[int]
+    ids: bytes
+    id_ends: array[int]
 
-    @cached_property
-    def ids(self) -> dict[str, bytes]:
-        # Cut from one buffer, as lists of Python numbers would take many times the memory.
-        lists = pa.concat_arrays(self.words["ids"].chunks) if len(self.words) else pa.array([], pa.list_(pa.int32()))
-        data = lists.values.to_numpy().astype(np.int32).tobytes()
-        borders = (4 * lists.offsets.to_numpy().astype(np.int64)).tolist()
-        return {word: data[a:b] for word, a, b in zip(self.words["word"].to_pylist(), borders, borders[1:])}
+    @staticmethod
+    def of(pieces: Pieces, table: pa.Table) -> KnownWords:
+        """From a table (word, ids) that is sorted by word."""
+        if not len(table):
+            return KnownWords(pieces, b"", array("q", [0]), b"", array("q", [0]))
+        words, word_ends = text_bytes(pa.concat_arrays(table["word"].chunks).cast(pa.large_string()))
+        lists = pa.concat_arrays(table["ids"].chunks)
+        id_ends = 4 * lists.offsets.to_numpy().astype(np.int64)
+        ids = lists.values.to_numpy().astype(np.int32).tobytes()
+        return KnownWords(pieces, words.tobytes(), array("q", word_ends.tobytes()), ids, array("q", id_ends.tobytes()))
+
+    def _word(self, i: int) -> bytes:
+        return self.words[self.word_ends[i] : self.word_ends[i + 1]]
+
+    def find(self, word: str) -> bytes | None:
+        """Ids of a word as the bytes of 32-bit numbers; None if it isn't here."""
+        wanted, n = word.encode(), len(self.word_ends) - 1
+        i = bisect_left(range(n), wanted, key=self._word)
+        return self.ids[self.id_ends[i] : self.id_ends[i + 1]] if i < n and self._word(i) == wanted else None
 
 
 def encode_and_decode(documents: DataFrame, pieces: Pieces, most_words: int = 300_000, most_chars: int = 40) -> DataFrame:
@@ -253,11 +273,11 @@ def encode_and_decode(documents: DataFrame, pieces: Pieces, most_words: int = 30
     folder = f"{fresh_dir(spark, 'pieces')}/words"
     encode_words(frequent_words(documents, most_words, most_chars), pieces).write.parquet(folder)
     # At most ``most_words`` short words.
-    shared = spark.sparkContext.broadcast(KnownWords(pieces, spark.read.parquet(folder).toArrow()))
+    shared = spark.sparkContext.broadcast(KnownWords.of(pieces, spark.read.parquet(folder).orderBy("word").toArrow()))
 
     @F.arrow_udf("ids array<int>, whole boolean")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        met = WordIds(shared.value.pieces, shared.value.ids)
+        met = WordIds(shared.value)
         for texts in batches:
             done = 0
             for part in blocks(texts):

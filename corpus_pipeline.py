@@ -16,19 +16,37 @@ from cartwheel.llm import decontamination, ngram_join, quality_classifier, secre
 from cartwheel.session import fresh_dir
 
 
+# Texts that are handed to a Python process at a time.
+TEXTS_AT_ONCE = 1000
+
+
+def hand_over_few_texts(spark: SparkSession) -> None:
+    """Lower the session's Arrow batches to what suits whole texts.
+
+    Spark's default of 10,000 rows takes over a hundred MB outside the heap of
+    each executor. A smaller setting stays.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= TEXTS_AT_ONCE:
+        spark.conf.set(name, TEXTS_AT_ONCE)
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts, trained on the labels of those at hand."""
+    hand_over_few_texts(spark)
     model = quality_classifier.fit_quality_model(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return docs.where(quality_classifier.quality_score(spark, F.col("text"), model) >= 0.5)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group whose shingles of five words agree to 80 %."""
+    hand_over_few_texts(spark)
     return ngram_join.drop_near_duplicates(docs, size=5, percent=80)
 
 
 def cut_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without benchmark passages."""
+    hand_over_few_texts(spark)
     return decontamination.remove_contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
@@ -40,6 +58,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Ids of the pieces of each text."""
+    hand_over_few_texts(spark)
     return sentence_pieces.encode_documents(docs, sentence_pieces.Pieces.read(sentence_pieces.model_path()))
 
 

@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-from corpus_pipeline import STAGES, keep_one_of_each_group, run
+from corpus_pipeline import STAGES, encode, keep_one_of_each_group, run
 
 
 def test_stages_keep_the_columns_and_clean_documents(spark, data_root):
@@ -28,3 +28,12 @@ def test_copies_with_a_changed_passage_are_dropped(spark):
     changed = words[:50] + [f"x{i}" for i in range(6)] + words[56:]
     docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed))], "doc_id long, text string")
     assert [r.doc_id for r in keep_one_of_each_group(spark, docs, "").collect()] == [1]
+
+
+def test_texts_are_handed_over_in_small_batches(spark, set_conf):
+    docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    for before, after in (("10000", "1000"), ("0", "1000"), ("200", "200")):
+        set_conf(name, before)
+        encode(spark, docs, "")
+        assert spark.conf.get(name) == after

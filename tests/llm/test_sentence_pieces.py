@@ -1,11 +1,23 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from cartwheel.llm.sentence_pieces import Pieces, decode_documents, encode_and_decode, encode_documents, encode_words, model_path
+from cartwheel.llm.sentence_pieces import (
+    KnownWords,
+    Pieces,
+    WordIds,
+    decode_documents,
+    encode_and_decode,
+    encode_documents,
+    encode_words,
+    model_path,
+)
 
 
 @pytest.fixture(scope="module")
@@ -53,3 +65,17 @@ def test_texts_come_back_whole(spark, pieces):
 def test_empty_table(spark, pieces):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert encode_documents(docs, pieces).count() == 0
+
+
+def test_known_words_are_found_without_a_copy_of_them_all(pieces):
+    words = sorted([f" é{i}" for i in range(100_000)], key=str.encode)
+    table = pa.table({"word": words, "ids": pa.array([[i, 7] for i in range(100_000)], pa.list_(pa.int32()))})
+    known = KnownWords.of(pieces, table)
+    tracemalloc.start()
+    met = WordIds(known)
+    for i in (0, 1, 50_000, 99_999):
+        assert np.frombuffer(met[words[i]], np.int32).tolist() == [i, 7]
+    assert np.frombuffer(met[" é"], np.int32).tolist() == list(pieces.encode_word(" é"))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 100_000
