@@ -229,7 +229,8 @@ def remove_contamination(
         )
 
     others = [c for c in documents.columns if c != "text"]
-    new = cleaned(F.col("text"))
+    # Else Spark would run the function a second time, in a process of its own, for the filter on its result.
+    new = cleaned.asNondeterministic()(F.col("text"))
     holder = "cleaned_" + "_".join(["text", *others])
     rows = documents.withColumn(holder, new).where(~F.col(f"`{holder}`.dropped"))
     return rows.select(*(F.col(f"`{holder}`.text").alias("text") if c == "text" else F.col(f"`{c}`") for c in documents.columns))

@@ -103,15 +103,26 @@ def _marked_slots(ids: DataFrame, slots: int) -> np.ndarray:
     return marked
 
 
-def _in_marked_slot(spark: SparkSession, ids: DataFrame, slots: int) -> Column:
-    """Whether a row's ``doc_id`` may be among the ids; few others are too, more as the ids approach the slots."""
-    marked = spark.sparkContext.broadcast(_marked_slots(ids, slots))
+def _marked_sets(documents: DataFrame, ids: DataFrame, slots: int, size: int) -> Column:
+    """Struct of a text's set as one hash and its size, where ``doc_id`` may be among the ids; null elsewhere.
 
-    @F.arrow_udf("boolean")
-    def check(slot: pa.Array) -> pa.Array:
-        return pa.array(_is_marked(marked.value, slot))
+    Few others are taken for one of them, more as the ids approach the slots.
+    """
+    marked = documents.sparkSession.sparkContext.broadcast(_marked_slots(ids, slots))
+
+    @F.arrow_udf("set_id long, n_shingles long")
+    def sets(texts: pa.Array, slot: pa.Array) -> pa.Array:
+        use = _is_marked(marked.value, slot)
+        set_ids, sizes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for part in blocks(pc.if_else(pa.array(use), texts, None)):
+            hashes, first = _sets(part, size)
+            set_ids.append(RunHashes(hashes).of(first[:-1], first[1:]).view(np.int64))
+            sizes.append(np.diff(first))
+        columns = [pa.array(np.concatenate(set_ids)), pa.array(np.concatenate(sizes))]
+        return pa.StructArray.from_arrays(columns, ["set_id", "n_shingles"], mask=pa.array(~use))
 
-    return check(_slot(F.col("doc_id"), slots))
+    # Else Spark would run the function a second time, in a process of its own, for filters on its result.
+    return sets.asNondeterministic()(F.col("text"), _slot(F.col("doc_id"), slots))
 
 
 def _is_marked(marked: np.ndarray, slot: pa.Array) -> np.ndarray:
@@ -143,7 +154,9 @@ def _whole_sets(documents: DataFrame, wanted: DataFrame, slots: int, size: int)
                 yield pa.ListArray.from_arrays(whole, _lists(hashes, cuts), mask=unused)
                 done += len(part)
 
-    rows = documents.select("doc_id", fragments(F.col("text"), _slot(F.col("doc_id"), slots)).alias("parts"))
+    # Else Spark would run the function a second time, in a process of its own, for the filter on its result.
+    parts = fragments.asNondeterministic()(F.col("text"), _slot(F.col("doc_id"), slots))
+    rows = documents.select("doc_id", parts.alias("parts"))
     n = F.aggregate("parts", F.lit(0), lambda total, part: total + F.size(part)).cast("long")
     return (
         rows.where("parts is not null")
@@ -301,23 +314,20 @@ def drop_near_duplicates(
     sets, labels = _joined_sets(documents, slots, size, percent)
     members = sets.join(labels, ["set_id", "n_shingles"]).select("doc_id", "chosen_set")
     large = members.groupBy("chosen_set").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    grouped = _in_marked_slot(documents.sparkSession, members.join(large, "chosen_set", "left_semi"), slots)
+    grouped = members.join(large, "chosen_set", "left_semi")
 
     own = "set_of_" + "_".join(documents.columns)
     known = labels.select(*(F.col(c).alias(f"{own}_{c}") for c in ("set_id", "component_id")), "chosen_set")
     known = known.where(F.col("chosen_set") == F.col(f"{own}_set_id")).drop("chosen_set")
-    rows = documents.where(grouped).withColumn(own, _fingerprint(F.col("text"), size, percent))
-    worded = rows.where(F.col(f"`{own}`.n_shingles") > 0).withColumn(own, F.col(f"`{own}`.set_id"))
+    rows = documents.withColumn(own, _marked_sets(documents, grouped, slots, size))
+    n = F.col(f"`{own}`.n_shingles")
+    worded = rows.where(n > 0).withColumn(own, F.col(f"`{own}`.set_id"))
     chosen = worded.join(known, F.col(f"`{own}`") == F.col(f"`{own}_set_id`")).where(
         F.col("doc_id").eqNullSafe(F.col(f"`{own}_component_id`"))
     )
     columns = [F.col(f"`{c}`") for c in documents.columns]
-    wordless = rows.where(F.col(f"`{own}`.n_shingles") == 0)
-    return (
-        documents.where(~grouped)
-        .unionByName(chosen.dropDuplicates([own]).select(*columns))
-        .unionByName(wordless.select(*columns))
-    )
+    alone = rows.where(n.isNull() | (n == 0))
+    return alone.select(*columns).unionByName(chosen.dropDuplicates([own]).select(*columns))
 
 
 def near_duplicate_groups_job(spark: SparkSession, sf_dir: str) -> DataFrame:

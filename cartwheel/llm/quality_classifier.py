@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -141,9 +142,10 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame, sample_rows: int
     )
 
     def fit(sampled: pa.Table) -> pa.Table:
-        found = sampled.sort_by("doc_id")
-        parts = zip(found["buckets"], found["shares"], found["quality"])
-        model = train([(b.values.to_numpy(), s.values.to_numpy(), q.as_py()) for b, s, q in parts])
+        # Rows are taken in order where they are; a sorted copy would stay in the process's memory for later tasks.
+        buckets, shares, quality = (sampled[name] for name in ("buckets", "shares", "quality"))
+        order = pc.sort_indices(sampled["doc_id"]).to_pylist()
+        model = train([(buckets[i].values.to_numpy(), shares[i].values.to_numpy(), quality[i].as_py()) for i in order])
         return pa.table({"weights": pa.array([model.weights], pa.list_(pa.float64())), "bias": [model.bias]})
 
     # The sample is small enough for one task; only the finished weights come to the driver.

@@ -3,7 +3,7 @@ from __future__ import annotations
 import random
 import re
 
-from cartwheel.llm.ngram_join import drop_near_duplicates, near_duplicate_groups
+from cartwheel.llm.ngram_join import _whole_sets, drop_near_duplicates, near_duplicate_groups
 
 
 def brute_force(rows, size=3, percent=90):
@@ -65,3 +65,14 @@ def test_one_document_of_each_group_stays(spark):
     kept = sorted((tuple(r) for r in drop_near_duplicates(docs).collect()), key=str)
     assert kept == sorted([rows[1], *rows[3:]], key=str)
     assert drop_near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_no_task_cuts_a_text_into_shingles_twice(spark):
+    docs = spark.createDataFrame([(1, "a b c d"), (2, "a b c d"), (3, "x y z")], "doc_id long, text string")
+    wanted = spark.createDataFrame([(1, 5, 2)], "doc_id long, set_id long, n_shingles long")
+    python_steps = lambda rows: rows._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython")
+    assert python_steps(_whole_sets(docs, wanted, 1 << 10, 3)) == 1
+    # Texts are read once to pass them on and once to choose one of each group.
+    chosen = drop_near_duplicates(docs)
+    assert python_steps(chosen) == 2
+    assert sorted(r.doc_id for r in chosen.collect()) == [1, 3]
