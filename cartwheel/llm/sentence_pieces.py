@@ -35,7 +35,73 @@ from cartwheel.session import fresh_dir
 WORD = r" *[^ \n]+| +|\n"
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-NO_PIECE = float("-inf")
+# Characters up to which words are merged together; each takes as many steps as the longest.
+MOST_CHARS_TOGETHER = 30
+
+
+class Merges:
+    """All pairs of parts whose union is a piece, as arrays, to merge the parts of many words at once.
+
+    A part is a piece or a single character, and has a number. The last number
+    stands for every character that is in no piece, and for no part at all.
+    """
+
+    def __init__(self, ids: dict[str, tuple[int, float]]) -> None:
+        parts = [*ids, *sorted({char for piece in ids for char in piece} - ids.keys())]
+        number = {part: i for i, part in enumerate(parts)}
+        self.none = len(parts)
+        self.ids = np.full(self.none + 1, -1, np.int32)
+        self.ids[: len(ids)] = [i for i, _ in ids.values()]
+        # The best score has rank 0; what isn't a piece comes after all.
+        self.ranks = np.full(self.none + 1, self.none, np.int64)
+        self.ranks[: len(ids)] = np.unique([-score for _, score in ids.values()], return_inverse=True)[1]
+        chars = {ord(part): i for part, i in number.items() if len(part) == 1}
+        self.of_char = np.full(max(chars, default=0) + 2, self.none, np.int64)
+        self.of_char[list(chars)] = list(chars.values())
+        pairs = sorted(
+            (self._pair(number[piece[:cut]], number[piece[cut:]]), number[piece])
+            for piece in ids
+            for cut in range(1, len(piece))
+            if piece[:cut] in number and piece[cut:] in number
+        )
+        # The last pair is no real one, so that each search ends at some pair.
+        self.pairs = np.array([*(pair for pair, _ in pairs), np.iinfo(np.int64).max])
+        self.unions = np.array([*(union for _, union in pairs), self.none])
+
+    def _pair(self, left: int | np.ndarray, right: int | np.ndarray) -> int | np.ndarray:
+        return left * (self.none + 1) + right
+
+    def _union(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        wanted = self._pair(left, right)
+        found = np.searchsorted(self.pairs, wanted)
+        return np.where(self.pairs[found] == wanted, self.unions[found], self.none)
+
+    def merge(self, codes: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """Number of the part that begins at each character, -1 inside of parts; ``word`` is each character's word."""
+        parts = self.of_char[np.minimum(codes, len(self.of_char) - 1)]
+        # Where the parts of unfinished words begin, and what each makes with the next part of its word.
+        at, union = np.arange(len(parts)), np.full(len(parts), self.none)
+        inner = np.flatnonzero(word[1:] == word[:-1])
+        union[inner] = self._union(parts[inner], parts[inner + 1])
+        while len(at):
+            n, owner = len(at), word[at]
+            first = np.flatnonzero(np.diff(owner, prepend=-1))
+            # Each word's union with the best score, the first of equals.
+            rank, left = np.divmod(np.minimum.reduceat(self.ranks[union] * n + np.arange(n), first), n)
+            merges = rank < self.none
+            left = left[merges]
+            parts[at[left]], parts[at[left + 1]] = union[left], -1
+            stays = np.repeat(merges, np.diff(first, append=n))
+            stays[left + 1] = False
+            left = np.cumsum(stays)[left] - 1
+            at, union, owner = at[stays], union[stays], owner[stays]
+            # The new part makes other unions with its neighbours.
+            union[left] = self.none
+            changed = np.concatenate([left, left[left > 0] - 1])
+            changed = changed[changed < len(at) - 1]
+            changed = changed[owner[changed] == owner[changed + 1]]
+            union[changed] = self._union(parts[at[changed]], parts[at[changed + 1]])
+        return parts
 
 
 @dataclass
@@ -47,11 +113,7 @@ class Pieces:
     first_byte: int
 
     def __post_init__(self) -> None:
-        self.scores = {piece: score for piece, (_, score) in self.ids.items()}
-
-    def score(self, text: str) -> float:
-        """Score of a piece; other texts are below all pieces."""
-        return self.scores.get(text, NO_PIECE)
+        self.merges = Merges(self.ids)
 
     @staticmethod
     def read(model_file: str) -> Pieces:
@@ -71,26 +133,36 @@ class Pieces:
             raise ValueError(f"{model_file} has pieces that reach over words")
         return Pieces(ids, texts, model.piece_to_id("<0x00>"))
 
-    def encode_word(self, word: str) -> tuple[int, ...]:
-        """Ids of one word of any length."""
-        # Looking through all neighbours for each merge is quickest for few, but grows with their square.
-        parts = self._merge_few(word) if len(word) <= 100 else self._merge_many(word)
-        return tuple(chain.from_iterable(map(self._part_ids, parts)))
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of each word, as the bytes of 32-bit numbers."""
+        short = [word for word in words if len(word) <= MOST_CHARS_TOGETHER]
+        together = iter(self._encode_short(short) if short else ())
+        return [
+            next(together) if len(word) <= MOST_CHARS_TOGETHER else np.array(self.encode_word(word), np.int32).tobytes()
+            for word in words
+        ]
+
+    def _encode_short(self, words: list[str]) -> list[bytes]:
+        codes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
+        word = np.repeat(np.arange(len(words)), [len(w) for w in words])
+        parts = self.merges.merge(codes, word)
+        begins = np.flatnonzero(parts >= 0)
+        ids = self.merges.ids[parts[begins]]
+        # Characters that are no piece become their bytes.
+        others = codes[begins[ids < 0]]
+        sizes = np.ones(len(ids), np.int64)
+        sizes[ids < 0] += (others > 0x7F).astype(int) + (others > 0x7FF) + (others > 0xFFFF)
+        ids = np.repeat(ids, sizes)
+        ids[ids < 0] = self.first_byte + np.frombuffer(others.tobytes().decode("utf-32-le").encode(), np.uint8).astype(np.int32)
+        ends = 4 * np.cumsum(np.bincount(word[begins], weights=sizes, minlength=len(words)).astype(np.int64))
+        data = ids.tobytes()
+        return [data[start:end] for start, end in zip([0, *ends[:-1].tolist()], ends.tolist())]
 
-    def _merge_few(self, word: str) -> list[str]:
-        parts = list(word)
-        scores = [self.score(a + b) for a, b in zip(parts, parts[1:])]
-        while scores and (best := max(scores)) > NO_PIECE:
-            left = scores.index(best)
-            parts[left] += parts.pop(left + 1)
-            del scores[left]
-            if left < len(scores):
-                scores[left] = self.score(parts[left] + parts[left + 1])
-            if left:
-                scores[left - 1] = self.score(parts[left - 1] + parts[left])
-        return parts
+    def encode_word(self, word: str) -> tuple[int, ...]:
+        """Ids of one word of any length, in time that hardly grows faster than it."""
+        return tuple(chain.from_iterable(map(self._part_ids, self._merge(word))))
 
-    def _merge_many(self, word: str) -> list[str]:
+    def _merge(self, word: str) -> list[str]:
         parts = list(word)
         after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
         waiting: list[tuple[float, int, str]] = []
@@ -134,7 +206,7 @@ def frequent_words(documents: DataFrame, most_words: int, most_chars: int) -> Da
     whole step fits. So no task has to sort or hold them all.
     """
     spark = documents.sparkSession
-    text = F.concat(F.lit(" "), F.translate("text", SPACE, " "))
+    text = F.concat(F.lit(" "), F.replace("text", F.lit(SPACE), F.lit(" ")))
     words = documents.select(F.explode(F.regexp_extract_all(text, F.lit(WORD), 0)).alias("word"))
     counts = words.where(F.length("word") <= most_chars).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     # Stored, as it is read twice and takes a pass over all texts.
@@ -210,21 +282,26 @@ class WordIds(dict[str, bytes]):
         self.pieces, self.known = known.pieces, known
 
     def __missing__(self, word: str) -> bytes:
-        found = self.known.find(word)
-        if found is None:
-            found = np.array(self.pieces.encode_word(word), np.int32).tobytes()
-        self[word] = found
-        return found
+        self.add([word])
+        return self[word]
+
+    def add(self, words: list[str]) -> None:
+        """Look up new words, and encode together those that aren't known."""
+        self.update((word, ids) for word, ids in zip(words, self.known.find(words)) if ids is not None)
+        rare = [word for word in words if word not in self]
+        self.update(zip(rare, self.pieces.encode_words(rare)))
 
     def encode(self, texts: pa.Array, missing: pa.Array) -> pa.Array:
         """Struct of a list of ids for each text and whether they decode to it; nulls for missing texts."""
         plain = [text.replace(SPACE, " ") for text in texts.to_pylist()]
-        words = (re.findall(WORD, " " + text) if text else () for text in plain)
+        words = [re.findall(WORD, " " + text) if text else () for text in plain]
+        # In order, since neighbours in the table are found faster one after the other.
+        self.add(sorted(word for word in set().union(*words) if word not in self))
         ids = [b"".join(map(self.__getitem__, found)) for found in words]
         offsets = np.cumsum([0, *map(len, ids)]) // 4
         values = np.frombuffer(b"".join(ids), np.int32)
         lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values), mask=missing)
-        whole = np.array([self.pieces.decode(np.frombuffer(i, np.int32)) == t for t, i in zip(plain, ids)], dtype=bool)
+        whole = np.array([self.pieces.decode(memoryview(i).cast("i")) == t for t, i in zip(plain, ids)], dtype=bool)
         whole = pa.array(whole, mask=missing.to_numpy(zero_copy_only=False))
         return pa.StructArray.from_arrays([lists, whole], ["ids", "whole"])
 
@@ -234,7 +311,8 @@ class KnownWords:
     """The words and ids made by ``encode_words``, each end to end in one buffer with its borders.
 
     Words are in the order of their bytes and found by halving, as a dictionary
-    of them would take many times the memory in every process.
+    of them would take many times the memory in every process. Their first
+    bytes as numbers leave few to look through.
     """
 
     pieces: Pieces
@@ -243,6 +321,14 @@ class KnownWords:
     ids: bytes
     id_ends: array[int]
 
+    def __post_init__(self) -> None:
+        self.beginnings = self._beginnings(map(self._word, range(len(self.word_ends) - 1)))
+
+    @staticmethod
+    def _beginnings(words: Iterable[bytes]) -> np.ndarray:
+        """The first eight bytes of each word as a number, in the same order as the words."""
+        return np.array([word[:8] for word in words], "S8").view(">u8").astype(np.uint64)
+
     @staticmethod
     def of(pieces: Pieces, table: pa.Table) -> KnownWords:
         """From a table (word, ids) that is sorted by word."""
@@ -257,11 +343,14 @@ class KnownWords:
     def _word(self, i: int) -> bytes:
         return self.words[self.word_ends[i] : self.word_ends[i + 1]]
 
-    def find(self, word: str) -> bytes | None:
-        """Ids of a word as the bytes of 32-bit numbers; None if it isn't here."""
-        wanted, n = word.encode(), len(self.word_ends) - 1
-        i = bisect_left(range(n), wanted, key=self._word)
-        return self.ids[self.id_ends[i] : self.id_ends[i + 1]] if i < n and self._word(i) == wanted else None
+    def find(self, words: list[str]) -> Iterator[bytes | None]:
+        """Ids of each word as the bytes of 32-bit numbers; None if it isn't here."""
+        wanted = [word.encode() for word in words]
+        alike = self._beginnings(wanted)
+        first, end = (np.searchsorted(self.beginnings, alike, side).tolist() for side in ("left", "right"))
+        for word, low, high in zip(wanted, first, end):
+            i = low if high - low < 2 else bisect_left(range(high), word, low, high, key=self._word)
+            yield self.ids[self.id_ends[i] : self.id_ends[i + 1]] if i < high and self._word(i) == word else None
 
 
 def encode_and_decode(documents: DataFrame, pieces: Pieces, most_words: int = 300_000, most_chars: int = 40) -> DataFrame:
@@ -280,10 +369,10 @@ def encode_and_decode(documents: DataFrame, pieces: Pieces, most_words: int = 30
         met = WordIds(shared.value)
         for texts in batches:
             done = 0
-            for part in blocks(texts):
+            for part in blocks(texts, most_bytes=500_000):
                 yield met.encode(part, texts.slice(done, len(part)).is_null())
                 done += len(part)
-                if len(met) > 100_000:
+                if len(met) > 250_000:
                     met.clear()
 
     return documents.select("doc_id", encoded(F.col("text")).alias("found")).select("doc_id", "found.*")

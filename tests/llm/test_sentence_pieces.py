@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import time
 import tracemalloc
 
 import numpy as np
@@ -79,3 +80,18 @@ def test_known_words_are_found_without_a_copy_of_them_all(pieces):
     most = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert most < 100_000
+
+
+def test_many_rare_words_are_encoded_together(pieces, model):
+    rng = random.Random(4)
+    # Made-up words, among them characters that no piece has.
+    words = [" " + "".join(rng.choice("aeinrstlouéß漢😀Ж-.\0") for _ in range(rng.randint(1, 14))) for _ in range(20_000)]
+    words += [" " * n + "x" for n in range(1, 120)] + ["\n", "=" * 59, "=" * 200]
+    begin = time.process_time()
+    together = pieces.encode_words(words)
+    middle = time.process_time()
+    apart = [pieces.encode_word(word) for word in words]
+    assert middle - begin < (time.process_time() - middle) / 2
+    assert [tuple(np.frombuffer(ids, np.int32).tolist()) for ids in together] == apart
+    assert all(list(ids) == model.encode(word[1:]) for word, ids in zip(words, apart) if word[0] == " ")
+    assert pieces.encode_words([]) == []
